@@ -89,6 +89,7 @@ def monthly_counts(years: Iterable[int] = YEARS) -> Tally:
         {"year": F.year(day), "month": F.month(day)},
         where=F.year(day).isin(list(years)),
         order=["year", "month"],
+        precount=["date_text"],
     )
 
 
@@ -98,6 +99,7 @@ def months_by_volume(after_year: int = 2014) -> Tally:
         {"month": temporal.month_label("date_text")},
         where=temporal.split_year("date_text") > after_year,
         order=smallest_first("month"),
+        precount=["date_text"],
     )
 
 

@@ -161,12 +161,9 @@ def observance_uplift(
         .where("day IS NOT NULL")
         .withColumn("week", F.expr(f"explode(sequence({-weeks}, {weeks}))"))
     )
-    margin = timedelta(weeks=weeks)
-    daily = (
-        with_day(records)
-        .where(F.col("day").between(date(first_year, 1, 1) - margin, date(last_year, 12, 31) + margin))
-        .groupBy(F.col("day").alias("counted_day"))
-        .agg(F.count("*").alias("records"))
+    # A day has only one valid spelling, so the text can be counted before it is parsed.
+    daily = with_day(records.groupBy("date_text").count()).selectExpr(
+        "day AS counted_day", "count AS records"
     )
     return (
         occasions.join(daily, F.expr("counted_day = date_add(day, 7 * week)"), "left")

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.text import ColumnOrName, as_column, concat_fields, split_field
+from blotter.functions.text import ColumnOrName, as_column, concat_fields, split_field, to_integer
 from blotter.schema import WEEKDAYS
 
 # Formats of the published Date and Time columns.
@@ -55,12 +55,12 @@ def month_label(date_text: ColumnOrName) -> Column:
 
 def split_month(date_text: ColumnOrName) -> Column:
     """The first field as an integer, or null."""
-    return split_field(date_text, "/", 0).try_cast("int")
+    return to_integer(split_field(date_text, "/", 0))
 
 
 def split_year(date_text: ColumnOrName) -> Column:
     """The third field as an integer, or null."""
-    return split_field(date_text, "/", 2).try_cast("int")
+    return to_integer(split_field(date_text, "/", 2))
 
 
 def hour_label(time_text: ColumnOrName) -> Column:

@@ -34,6 +34,11 @@ def to_number(value: ColumnOrName) -> Column:
     return F.when((F.typeof(value) != "string") | ends_in_digit, value.try_cast("double"))
 
 
+def to_integer(text: ColumnOrName) -> Column:
+    """Whole-number text as a 32-bit integer, ignoring outer spaces; null for anything else."""
+    return F.regexp_substr(text, F.lit(r"^ *[+-]?\d+ *\z")).try_cast("int")
+
+
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or only spaces; null for null."""
     return F.trim(text) == ""

@@ -8,6 +8,9 @@ from blotter.sources.versioned import VersionedTable
 
 _MONTH = ("year", "month")
 
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class MonthlyTable:
     """Raw and typed columns, partitioned by year and month. Undated rows form a null partition."""
@@ -20,9 +23,13 @@ class MonthlyTable:
         self._write(with_clock(with_calendar(records)))
 
     def publish_month(self, records: DataFrame, year: int | None, month: int | None) -> None:
-        """Replace one month with its rows among ``records``. ``None`` names the undated rows."""
-        typed = with_clock(with_calendar(records))
-        self._write(typed.where(F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month)))
+        """Replace one month with its rows among ``records``, even if there are none.
+
+        ``None`` for both names the undated rows.
+        """
+        in_month = F.col("year").eqNullSafe(year) & F.col("month").eqNullSafe(month)
+        folder = f"year={year or _NULL_FOLDER}/month={month or _NULL_FOLDER}"
+        self._write(with_clock(with_calendar(records)).where(in_month), folder)
 
     def read(self) -> DataFrame:
         """The published records. Filters on ``year`` and ``month`` skip the other folders."""
@@ -41,6 +48,6 @@ class MonthlyTable:
             )
         )
 
-    def _write(self, typed: DataFrame) -> None:
+    def _write(self, typed: DataFrame, *even_if_empty: str) -> None:
         # Rebalancing gives small months one file and splits large ones among many tasks.
-        self._table.append(typed.hint("rebalance", *_MONTH), partition_by=_MONTH)
+        self._table.replace_partitions(typed.hint("rebalance", *_MONTH), _MONTH, even_if_empty)

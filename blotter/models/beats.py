@@ -78,7 +78,7 @@ def _connected_territories(cells: DataFrame) -> DataFrame:
 
 def _draw(territory: pd.DataFrame) -> pd.DataFrame:
     """Number the cells of one district by beat."""
-    beats = int(territory["beats"].iloc[0])
+    beats = min(territory["beats"].iloc[0], len(territory))
     # A cell that outweighs a whole beat counts as one, so that the others still come out even.
     ranked = territory["count"].sort_values(ascending=False).to_numpy()
     fair = min(ranked[heavy:].sum() / (beats - heavy) for heavy in range(beats))

@@ -38,7 +38,8 @@ class RiskModel:
     turn those into the terms, and each Newton step of the fit is one aggregation over them.
 
     Args:
-        until: The last day to learn from. By default, the latest day with an offence.
+        until: The last day to learn from. By default it is the latest day with an offence,
+            passing over a lone date far ahead of all others, which is taken for a typing error.
 
     Attributes:
         rates: Each term's rate. For a trigger, the extra offences per cell and day that one causes.
@@ -59,7 +60,7 @@ class RiskModel:
             .agg(F.count_distinct("lon", "lat").alias("count"))
         )
         last, days = _observed_period(counts, until)
-        self._terms = checkpoint(_terms(counts, last, days, city))
+        self._terms = checkpoint(_terms(counts.where(F.col("t") <= last), last, days, city))
         self._next_day = last + 1
 
         exposures = _exposures(self._terms, last, days * len(city.cell_columns) * len(city.cell_rows))
@@ -89,7 +90,9 @@ def _observed_period(counts: DataFrame, until: datetime.date | None) -> tuple[in
     """The number of the last day, and how many days were observed up to it."""
     gap = F.col("t") - F.lag("t").over(Window.orderBy("t"))
     observed = F.when(F.col("gap") <= _LONGEST_LULL, F.col("gap")).otherwise(1)
-    latest = F.max("t") if until is None else F.unix_date(F.lit(until))
+    latest = F.expr(f"coalesce(max(t) FILTER (WHERE gap <= {_LONGEST_LULL}), max(t))")
+    if until is not None:
+        latest = F.unix_date(F.lit(until))
     last, days = counts.select("t").distinct().withColumn("gap", gap).agg(latest, F.sum(observed)).first()
     return last or 0, days or 1
 

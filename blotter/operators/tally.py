@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import ColumnOrName, as_column
+from blotter.operators.typed import derive_once
 from blotter.workspace import checkpoint
 
 
@@ -24,6 +25,8 @@ class Tally:
         having: Condition on the output columns.
         order: Sort order, in terms of the output columns.
         limit: How many of the first rows to keep. Ties never extend it.
+        precount: All the input columns used, if they have few values but are dear to parse. Rows
+            are then counted by these first, and each value is parsed only once.
     """
 
     keys: Mapping[str, ColumnOrName]
@@ -31,6 +34,7 @@ class Tally:
     having: Column | None = None
     order: Sequence[ColumnOrName] = ()
     limit: int | None = None
+    precount: Sequence[str] = ()
 
     @classmethod
     def by(cls, *columns: str, **clauses: Any) -> "Tally":
@@ -39,8 +43,12 @@ class Tally:
 
     def over(self, records: DataFrame) -> DataFrame:
         """The counts of ``records``, as a lazy frame."""
-        chosen = records if self.where is None else records.where(self.where)
-        return self.arrange(chosen.groupBy(*self.key_columns()).count())
+        condition = F.lit(True) if self.where is None else self.where
+        if not self.precount:
+            return self.arrange(records.where(condition).groupBy(*self.key_columns()).count())
+        values = derive_once(records.groupBy(*self.precount).count(), _chosen=condition)
+        groups = values.where("_chosen").groupBy(*self.key_columns())
+        return self.arrange(groups.agg(F.sum("count").alias("count")))
 
     def key_columns(self) -> list[Column]:
         """The key expressions under their output names."""

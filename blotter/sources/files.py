@@ -10,6 +10,7 @@ class Folder:
     """A folder seen through Hadoop's file system API. It can list, read and create only."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._java = spark.sparkContext._jvm
         self._path_class = self._java.org.apache.hadoop.fs.Path
         self._root = self._path_class(path)

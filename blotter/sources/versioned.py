@@ -56,17 +56,24 @@ class VersionedTable:
         """Whether anything has been committed."""
         return self.version() >= 0
 
-    def append(
-        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
-    ) -> bool:
+    def append(self, rows: DataFrame, version: int | None = None) -> bool:
         """Add rows. Does nothing and returns false if ``version`` has been reached already."""
-        return self._write(rows, version, partition_by, "append")
+        return self._write(rows, "append", version)
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> bool:
-        """Make ``rows`` the whole content. Does nothing if ``version`` has been reached already."""
-        return self._write(rows, version, partition_by, "replace")
+        """Make ``rows`` the whole content, unless ``version`` has been reached already."""
+        return self._write(rows, "replace", version, partition_by)
+
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: Sequence[str], even_if_empty: Sequence[str] = ()
+    ) -> None:
+        """Write whole partitions anew, for ``read_newest_partitions`` to pick up.
+
+        These are the partitions that occur in ``rows`` and those named as in ``year=2016/month=3``.
+        """
+        self._write(rows, "append", None, partition_by, even_if_empty)
 
     def live_commits(self, as_of: int | None = None) -> list[Commit]:
         """The commits that make up the content: the last replacement and all after it."""
@@ -101,7 +108,12 @@ class VersionedTable:
         return [f"{self.path}/{commit.folder}" for commit in self.commits() if commit not in live]
 
     def _write(
-        self, rows: DataFrame, version: int | None, partition_by: Sequence[str], kind: str
+        self,
+        rows: DataFrame,
+        kind: str,
+        version: int | None,
+        partition_by: Sequence[str] = (),
+        even_if_empty: Sequence[str] = (),
     ) -> bool:
         newest = self.version()
         version = newest + 1 if version is None else version
@@ -109,6 +121,8 @@ class VersionedTable:
             return False
         name = f"{version:010d}_{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/commit={name}")
+        for partition in even_if_empty:
+            self._folder.write_text(f"commit={name}/{partition}/_replaced", "")
         self._folder.write_text(f"commit={name}/_schema.json", rows.schema.json())
         self._folder.write_text(f"_commits/{name}.{kind}", "")
         return True
@@ -121,6 +135,8 @@ class VersionedTable:
         if schema is None:
             raise FileNotFoundError(f"Nothing has been committed to {self.path}.")
         schema = schema.toNullable().add("commit", "string")
+        if not folders:
+            return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.parquet(*paths).select(*schema.names)

@@ -1,7 +1,9 @@
 """Holding Spark results against DuckDB statements."""
 
+import io
 import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,19 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the folder's tables."""
+    with connect(data_dir) as connection:
+        return connection.execute(statement).fetchall()
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows(frame: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in the frame's order."""
     return [tuple(row) for row in frame.collect()]
