@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, City
 from blotter.functions.temporal import minute_of_day, parse_date
+from blotter.operators.joins import broadcast_if_small
 from blotter.operators.ranking import first_per_group, top_per_group
 from blotter.operators.tally import largest_first
 from blotter.operators.typed import derive_once, placed, with_position
@@ -20,7 +21,8 @@ _BLOCK_PREFIX = "^[0-9]+ BLOCK OF "
 
 def top_addresses(records: DataFrame, k: int = 10) -> DataFrame:
     """Each district's ``k`` busiest addresses, with the running share of its records they hold."""
-    counts = records.dropna(subset=["pddistrict", "address"]).groupBy("pddistrict", "address").count()
+    keys = ["pddistrict", "address"]
+    counts = records.dropna(subset=keys).groupBy(*keys).count()
     totals = counts.groupBy("pddistrict").agg(F.sum("count").alias("total"))
     running = F.sum("count").over(Window.partitionBy("pddistrict").orderBy("rank"))
     return (
@@ -103,7 +105,7 @@ def fill_missing_positions(records: DataFrame, city: City = CITY) -> DataFrame:
     """
     unplaced = with_position(records).where(~city.bounds.holds("lon", "lat").eqNullSafe(True))
     return (
-        unplaced.join(usual_positions(records, city), "address", "left")
+        unplaced.join(broadcast_if_small(usual_positions(records, city)), "address", "left")
         .select("record_id", "address", "filled_x", "filled_y", "support")
         .fillna(0, "support")
     )
@@ -125,17 +127,14 @@ def repeat_gaps(records: DataFrame, stretch_days: int = 91) -> DataFrame:
         .distinct()
         .withColumn("stretch", F.floor(F.col("minute") / (stretch_days * _DAY_MINUTES)))
     )
-    previous = F.lag("minute").over(Window.partitionBy("address", "stretch").orderBy("minute"))
-    within = occasions.select("address", (F.col("minute") - previous).alias("gap"))
-
-    previous_end = F.lag("end").over(Window.partitionBy("address").orderBy("stretch"))
-    between = (
-        occasions.groupBy("address", "stretch")
-        .agg(F.min("minute").alias("start"), F.max("minute").alias("end"))
-        .select("address", (F.col("start") - previous_end).alias("gap"))
-    )
+    in_stretch = Window.partitionBy("address", "stretch").orderBy("minute")
+    unless_end_point = F.expr("if(previous IS NULL OR is_last, NULL, stretch)")
+    end_points = Window.partitionBy("address", unless_end_point).orderBy("minute")
+    previous = F.coalesce("previous", F.lag("minute").over(end_points))
     return (
-        within.union(between)
+        occasions.withColumn("previous", F.lag("minute").over(in_stretch))
+        .withColumn("is_last", F.lead("minute").over(in_stretch).isNull())
+        .withColumn("gap", F.col("minute") - previous)
         .where("gap IS NOT NULL")
         .groupBy("address")
         .agg(

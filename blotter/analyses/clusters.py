@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotter.analyses.questions import THEFT
 from blotter.functions.geo import CITY, City
 from blotter.operators.components import with_component
-from blotter.operators.grid import CELL, spread, with_cell, with_steps
+from blotter.operators.grid import CELL, cell_number, spread, with_cell, with_steps
 from blotter.workspace import checkpoint
 
 _SITE = ["site_x", "site_y"]
@@ -23,7 +23,7 @@ def hotspot_regions(records: DataFrame, city: City = CITY) -> DataFrame:
     """
     cells = checkpoint(with_cell(records, city).groupBy(*CELL).count())
     least = cells.selectExpr("(sum(count) + count(*) - 1) div greatest(count(*), 1)").scalar()
-    dense = cells.where(F.col("count") >= least).withColumn("node", F.concat_ws(":", *CELL))
+    dense = cells.where(F.col("count") >= least).withColumn("node", cell_number())
     touching = spread(dense).join(dense.selectExpr(*CELL, "node AS other"), CELL)
 
     region = Window.partitionBy("component")
@@ -75,15 +75,14 @@ def density_clusters(
 
     # All sites of a block this small are neighbours, so blocks can be the nodes of the graph.
     width, height = (int(metres / math.sqrt(2) / step) + 1 for step in (step_x, step_y))
-    block = f"concat_ws(':', floor({{0}}_x / {width}), floor({{0}}_y / {height}))"
-    links = checkpoint(
-        _core_neighbours(sites, intervals)
-        .selectExpr(*_SITE, "is_core", f"{block.format('core')} AS node")
-        .distinct()
-    )
-    edges = links.where("is_core").selectExpr(block.format("site"), "node")
+    own_block = cell_number(f"floor(site_x / {width})", f"floor(site_y / {height})")
+    core_block = cell_number(f"floor(core_x / {width})", f"floor(core_y / {height})").alias("node")
+    neighbours = _core_neighbours(sites, intervals)
+    links = checkpoint(neighbours.select(*_SITE, "is_core", core_block).distinct())
+    edges = links.where("is_core").select(own_block, "node")
     labelled = with_component(links, edges)
-    names = labelled.where("is_core").groupBy("component").agg(F.min(F.struct(*_SITE)).alias("name"))
+    lowest_site = F.min(F.struct(*_SITE)).alias("name")
+    names = labelled.where("is_core").groupBy("component").agg(lowest_site)
     clusters = labelled.join(names, "component").groupBy(*_SITE).agg(F.min("name").alias("name"))
     return sites.join(clusters, _SITE, "left").selectExpr(
         *_SITE,

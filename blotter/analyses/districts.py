@@ -27,17 +27,31 @@ def district_category_year_cube(records: DataFrame) -> DataFrame:
 
     ``level`` tells a total from a null value. It adds 4 if districts are totalled over, 2 if
     categories are and 1 if years are.
+
+    A plain distinct count would shuffle every incident number eight times. Here each is shuffled
+    once, to find its set of combinations, which cannot outgrow the finest level of the result.
+    Incidents with the same set are then rolled up together.
     """
     keys = ["pddistrict", "category", "year"]
+    typed = records.withColumn("year", F.year(parse_date("date_text")))
+    rows = typed.groupBy(F.array(F.struct(*keys)).alias("cells")).count()
+    incidents = (
+        typed.where("incidntnum IS NOT NULL")
+        .groupBy("incidntnum")
+        .agg(F.sort_array(F.collect_set(F.struct(*keys))).alias("cells"))
+        .groupBy("cells")
+        .agg(F.count("*").alias("incident_numbers"))
+    )
+    kept = ", ".join(
+        f"if(level & {bit} = 0, cell.{key}, NULL) AS {key}" for key, bit in zip(keys, (4, 2, 1))
+    )
     return (
-        records.withColumn("year", F.year(parse_date("date_text")))
-        .cube(*keys)
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            F.count("*").alias("count"),
-            F.count_distinct("incidntnum").alias("incident_numbers"),
-        )
-        .select("level", *keys, "count", "incident_numbers")
+        rows.unionByName(incidents, allowMissingColumns=True)
+        .fillna(0)
+        .withColumn("level", F.expr("explode(sequence(0, 7))"))
+        .selectExpr("*", f"inline(array_distinct(transform(cells, cell -> struct({kept}))))")
+        .groupBy("level", *keys)
+        .agg(F.sum("count").alias("count"), F.sum("incident_numbers").alias("incident_numbers"))
     )
 
 
@@ -93,7 +107,8 @@ def top_categories(records: DataFrame, k: int = 5) -> DataFrame:
 
     ``quotient`` divides that by the category's share of the city, so 1 means as common as anywhere.
     """
-    counts = records.dropna(subset=["pddistrict", "category"]).groupBy("pddistrict", "category").count()
+    keys = ["pddistrict", "category"]
+    counts = records.dropna(subset=keys).groupBy(*keys).count()
     city_total = counts.agg(F.sum("count")).scalar()
     city_share = F.sum("count").over(Window.partitionBy("category")) / city_total
     share = F.col("count") / F.sum("count").over(Window.partitionBy("pddistrict"))

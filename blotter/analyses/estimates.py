@@ -17,7 +17,7 @@ _SKETCH_BITS = 14
 
 
 def distinct_incidents(records: DataFrame) -> DataFrame:
-    """Exact records, and estimated distinct incident numbers and addresses, per district and year."""
+    """Per district and year: exact records, estimated distinct incident numbers and addresses."""
     return records.groupBy("pddistrict", F.year(parse_date("date_text")).alias("year")).agg(
         F.count("*").alias("count"),
         _estimate(_sketch("incidntnum")).alias("incident_numbers"),
@@ -83,11 +83,13 @@ def frequent_addresses(records: DataFrame, share: float = 0.005, error: float =
     ``share - error`` is reported.
     """
     # A frequent-items sketch of m counters errs by less than 3.5 / m of the rows. It is sized for
-    # half the allowed error, and the cut lies midway between the two shares.
+    # half the allowed error, and the cut lies midway between the two shares. No more than
+    # ``most`` addresses can each hold the lower share.
     counters, cut = ceil(7 / error), share - error / 2
+    most = ceil(1 / (share - error))
     return (
         records.where("address IS NOT NULL")
-        .selectExpr(f"approx_top_k(address, {ceil(1 / (share - error))}, {counters}) AS top", "count(*) AS total")
+        .selectExpr(f"approx_top_k(address, {most}, {counters}) AS top", "count(*) AS total")
         .selectExpr("inline(top) AS (address, estimate)", "total")
         .where(F.col("estimate") >= F.col("total") * cut)
         .drop("total")

@@ -7,6 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.temporal import is_clock_time
 from blotter.functions.text import is_arrest, is_incident_number
 from blotter.operators.typed import with_day
 from blotter.workspace import checkpoint
@@ -34,6 +35,30 @@ def collapse_to_incidents(records: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_reports(records: DataFrame) -> DataFrame:
+    """Offences that seem to have been filed under more than one incident number.
+
+    Reports match if address, valid date, valid time, category and description are all equal. Each
+    group of matches is one row, with its number of ``incidents`` and their lowest and highest
+    number, so a large group costs no more than a small one.
+    """
+    keys = ["address", "day", "time_text", "category", "descript"]
+    return (
+        with_day(records.where(is_incident_number() & is_clock_time("time_text")))
+        .dropna(subset=keys)
+        .groupBy(*keys, "incidntnum")
+        .count()
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("incidents"),
+            F.sum("count").alias("count"),
+            F.min("incidntnum").alias("first_number"),
+            F.max("incidntnum").alias("last_number"),
+        )
+        .where("incidents > 1")
+    )
+
+
 def frequent_category_sets(
     records: DataFrame, min_incidents: int = 5, min_share: float = 0.001
 ) -> DataFrame:

@@ -85,7 +85,11 @@ def linked_series(
     )
     return (
         members.groupBy("component")
-        .agg(F.min("first").alias("first"), F.max("last.t").alias("end"), F.sum("events").alias("events"))
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last.t").alias("end"),
+            F.sum("events").alias("events"),
+        )
         .where("events >= 2")
         .join(places, "component")
         .selectExpr(
@@ -107,18 +111,23 @@ def _connect(boxes: DataFrame, events: DataFrame, reach: Reach) -> DataFrame:
     """
     ends = product(("first", "last"), repeat=2)
     evident = reduce(or_, (reach.holds(f"a.{one}", f"b.{other}") for one, other in ends))
-    pairs = reach.candidate_pairs(boxes, boxes).where("a.box < b.box")
+    pairs = checkpoint(
+        reach.candidate_pairs(boxes, boxes)
+        .where("a.box < b.box")
+        .select("a.box", "b.box", evident)
+        .toDF("box", "other_box", "evident")
+    )
     nodes = boxes.withColumn("node", F.col("box"))
-    groups = with_component(nodes, pairs.where(evident).select("a.box", "b.box"))
+    groups = with_component(nodes, pairs.where("evident").drop("evident"))
 
-    def with_groups(frame: DataFrame, box: str, other_box: str) -> DataFrame:
-        own = groups.selectExpr("box AS own", "component AS own_group")
-        other = groups.selectExpr("box AS other", "component AS other_group")
-        return frame.join(own, F.expr(f"{box} = own")).join(other, F.expr(f"{other_box} = other"))
+    def summarised(box_pairs: DataFrame) -> DataFrame:
+        own = groups.selectExpr("box", "struct(*) AS a")
+        other = groups.selectExpr("box AS other_box", "struct(*) AS b")
+        return box_pairs.join(own, "box").join(other, "other_box")
 
-    doubtful = with_groups(pairs.where(~evident), "a.box", "b.box").where("own_group != other_group")
+    doubtful = summarised(pairs.where("NOT evident")).where("a.component != b.component")
     links = reach.search(doubtful, events).select("box", "other_box").distinct()
-    bridges = with_groups(links, "box", "other_box").select("own_group", "other_group")
+    bridges = summarised(links).select("a.component", "b.component")
     return with_component(groups.drop("node").withColumnRenamed("component", "node"), bridges)
 
 

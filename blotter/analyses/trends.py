@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import DOWNTOWN_A, DOWNTOWN_B, DOWNTOWN_B_WIDE, Box
 from blotter.functions.temporal import month_number, month_numbers, parse_date, year_and_month
+from blotter.operators.ranking import first_per_group
 from blotter.operators.series import fill_gaps
 from blotter.operators.typed import dated, with_day, with_position
 from blotter.schema import WEEKDAYS
@@ -21,7 +22,9 @@ Years = tuple[int, int]
 DOWNTOWN_BOXES = {"box_a": DOWNTOWN_A, "box_b_wide": DOWNTOWN_B_WIDE, "box_b": DOWNTOWN_B}
 
 
-def monthly_series(records: DataFrame, keys: list[str], first_year: int, last_year: int) -> DataFrame:
+def monthly_series(
+    records: DataFrame, keys: list[str], first_year: int, last_year: int
+) -> DataFrame:
     """``count`` per group and ``period``, a month number, with empty months counted as 0."""
     months = month_numbers(first_year, last_year)
     chosen = dated(records, first_year, last_year)
@@ -103,6 +106,34 @@ def linear_trends(records: DataFrame, first_year: int = 2015, last_year: int = 2
     )
 
 
+def level_shifts(
+    records: DataFrame, first_year: int = 2013, last_year: int = 2018, min_score: float = 3
+) -> DataFrame:
+    """The month from which each category rose most clearly, and the one from which it fell.
+
+    The twelve months from a candidate month are set against the twelve before it, so seasons
+    cancel. ``score`` is their difference in Poisson standard errors. Shifts below ``min_score``
+    are left out, and ties go to the earliest month.
+    """
+    in_order = Window.partitionBy("category").orderBy("period")
+    months = month_numbers(first_year, last_year)
+    shifts = (
+        monthly_series(records, ["category"], first_year, last_year)
+        .withColumn("year_before", F.sum("count").over(in_order.rowsBetween(-12, -1)))
+        .withColumn("year_after", F.sum("count").over(in_order.rowsBetween(0, 11)))
+        .where(F.col("period").between(months.start + 12, months.stop - 12))
+        .selectExpr(
+            "*",
+            "if(year_after > year_before, 'rise', 'fall') AS direction",
+            "try_divide(abs(year_after - year_before), sqrt(year_after + year_before)) AS score",
+        )
+        .where(F.col("score") >= min_score)
+    )
+    keys = ["category", "direction"]
+    clearest = first_per_group(shifts, keys, [F.desc("score"), "period"])
+    return clearest.select(*keys, *year_and_month("period"), "year_before", "year_after", "score")
+
+
 def daily_spikes(
     records: DataFrame,
     first_day: date = date(2015, 1, 1),
@@ -114,7 +145,7 @@ def daily_spikes(
 
     ``baseline`` and ``deviation`` are the mean and population standard deviation of the days
     before. A spike lies strictly more than ``deviations`` of them above the baseline. That test
-    is made on whole numbers, so a count exactly on the threshold is never misjudged.
+    is made on whole numbers, so a count exactly on the threshold is never taken for a spike.
     """
     # Days outside the span are pooled just ahead of it, so that their districts are still listed.
     start = first_day - timedelta(days=baseline_days + 1)

@@ -1,6 +1,7 @@
 """Fields, numbers and labels inside text columns."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +40,12 @@ def to_integer(text: ColumnOrName) -> Column:
     return F.regexp_substr(text, F.lit(r"^ *[+-]?\d+ *\z")).try_cast("int")
 
 
+def fingerprint(columns: Sequence[str], seed: int) -> Column:
+    """A 64-bit hash of the columns. Spark's hashes skip nulls, so their places are hashed too."""
+    values = ", ".join(f"`{column}`, isnull(`{column}`)" for column in columns)
+    return F.expr(f"xxhash64({seed:d}, {values})")
+
+
 def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is empty or only spaces; null for null."""
     return F.trim(text) == ""

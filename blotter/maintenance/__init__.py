@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables: checking, loading, publishing and correcting records.
+"""Jobs that keep stored tables: checking, repairing, loading, publishing and correcting records.
 
-All of them write through ``VersionedTable``, so they can be stopped at any point and run again.
+All writes go through ``VersionedTable``, so a job can be stopped at any point and run again.
 """

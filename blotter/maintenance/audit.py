@@ -9,6 +9,7 @@ from blotter.operators.joins import broadcast_if_small
 from blotter.operators.typed import derive_once
 from blotter.schema import CSV_HEADERS
 from blotter.sources.versioned import VersionedTable
+from blotter.workspace import checkpoint
 
 _FAULTS = ("broken", "short", "long")
 
@@ -30,11 +31,12 @@ def audit_lines(lines: DataFrame, quarantine: VersionedTable) -> DataFrame:
     blank = is_blank("line_text")
     filled_line_no = F.when(~blank, F.col("line_no"))
     expected = F.lit([name.lower() for name in CSV_HEADERS])
-    files = broadcast_if_small(
+    header = header_names(F.min_by("line_text", filled_line_no))
+    files = checkpoint(
         lines.groupBy("file_id")
         .agg(
             F.min(filled_line_no).alias("header_no"),
-            F.coalesce(header_names(F.min_by("line_text", filled_line_no)), F.array()).alias("names"),
+            F.coalesce(header, F.array()).alias("names"),
             F.count_if(blank).alias("blank_lines"),
             F.greatest(F.count(filled_line_no) - 1, F.lit(0)).alias("data_lines"),
         )
@@ -48,7 +50,9 @@ def audit_lines(lines: DataFrame, quarantine: VersionedTable) -> DataFrame:
         "CASE WHEN NOT well_formed THEN 'broken'"
         " WHEN surplus < 0 THEN 'short' WHEN surplus > 0 THEN 'long' END"
     )
-    data = lines.where(~blank).join(files, "file_id").where("line_no > header_no")
+    data = lines.join(broadcast_if_small(files, store=False), "file_id").where(
+        ~blank & F.expr("line_no > header_no")
+    )
     quarantine.replace(
         derive_once(data, well_formed=is_well_formed("line_text"), surplus=surplus)
         .select("file_id", "line_no", reason.alias("reason"), "line_text")

@@ -109,4 +109,5 @@ def _contribution(records: DataFrame, sign: int) -> DataFrame:
 
 
 def _total(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(*_COUNT_KEYS).agg(F.sum("count").alias("count")).where("count != 0")
+    totals = contributions.groupBy(*_COUNT_KEYS).agg(F.sum("count").alias("count"))
+    return totals.where("count != 0")

@@ -60,7 +60,8 @@ class ArrestModel:
         if self.fitted is None:
             return records.withColumn("probability", F.lit(0.5))
         scored = self.fitted.transform(self._with_factors(records))
-        return scored.select(*records.columns, vector_to_array("probability")[1].alias("probability"))
+        of_arrest = vector_to_array("probability")[1]
+        return scored.select(*records.columns, of_arrest.alias("probability"))
 
     def _with_factors(self, records: DataFrame) -> DataFrame:
         zone = F.concat_ws(" ", *self._zones.cell().values())

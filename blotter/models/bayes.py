@@ -42,17 +42,20 @@ class NaiveBayes:
         weight = F.when(is_prior, F.log("prior")).otherwise(evidence).cast("decimal(8, 6)")
         return cls(counts.join(priors, "label").select("feature", "label", weight.alias("weight")))
 
-    def predict(self, cases: DataFrame) -> DataFrame:
-        """The ``predicted`` label of each ``case``, a unique key that comes with ``features``."""
+    def predict(self, cases: DataFrame, *keys: str) -> DataFrame:
+        """The ``predicted`` label of each case, a row with ``features`` and short, unique keys."""
+        # Cases multiply by features and labels, so their size on input says little about the work.
+        tasks = cases.sparkSession.sparkContext.defaultParallelism
         return (
-            _by_feature(cases.select("case", "features"))
+            _by_feature(cases.select(*keys, "features").repartition(tasks, *keys))
             .join(broadcast_if_small(self.weights), "feature")
-            .groupBy("case", "label")
+            .groupBy(*keys, "label")
             .agg(F.sum("weight").alias("score"))
-            .groupBy("case")
+            .groupBy(*keys)
             .agg(commonest("label", "score").alias("predicted"))
         )
 
 
 def _by_feature(frame: DataFrame) -> DataFrame:
-    return frame.withColumn("feature", F.explode(F.array_append("features", _ALWAYS))).drop("features")
+    features = F.array_append("features", _ALWAYS)
+    return frame.withColumn("feature", F.explode(features)).drop("features")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import CITY, City
 from blotter.models.boundaries import DistrictMap
 from blotter.operators.components import with_component
-from blotter.operators.grid import CELL, NEIGHBOURHOOD, spread, with_cell
+from blotter.operators.grid import CELL, NEIGHBOURHOOD, cell_number, spread, with_cell
 from blotter.operators.ranking import commonest, first_per_group
 from blotter.operators.series import apportion
 from blotter.workspace import checkpoint
@@ -33,7 +33,7 @@ def patrol_beats(
     Spark reduces the records to loads per cell and gives each listed district with records one
     connected territory. Each territory, never larger than the map grid, is then cut in a task of
     its own, into one beat per ``officers_per_beat``. A single cell cannot be split, so loads can
-    still differ; ``beat_officers`` shares the district's officers by ``beat_count`` to even that out.
+    still differ; ``beat_officers`` shares the district's officers by ``beat_count`` to make up.
     """
     counts = checkpoint(with_cell(records, city).groupBy(*CELL).count())
     owners = DistrictMap(records.join(districts, "pddistrict", "left_semi"), city).cells
@@ -57,9 +57,10 @@ def patrol_beats(
 
 def _connected_territories(cells: DataFrame) -> DataFrame:
     """Keep each district's busiest piece, and give the others to the district around them."""
-    nodes = checkpoint(cells.withColumn("node", F.concat_ws(":", *CELL)))
+    nodes = checkpoint(cells.withColumn("node", cell_number()))
     beside = spread(nodes, _SIDES).selectExpr(*CELL, "pddistrict", "node AS other")
-    pieces = with_component(nodes, nodes.join(beside, [*CELL, "pddistrict"]).select("node", "other"))
+    same_district = nodes.join(beside, [*CELL, "pddistrict"])
+    pieces = with_component(nodes, same_district.select("node", "other"))
 
     sizes = pieces.groupBy("pddistrict", "component").agg(
         F.sum("count").alias("load"), F.min("node").alias("name")
@@ -67,15 +68,26 @@ def _connected_territories(cells: DataFrame) -> DataFrame:
     busiest = first_per_group(sizes, ["pddistrict"], [F.desc("load"), "name"])
     pieces = pieces.select(*CELL, "count", "component")
     cells = checkpoint(pieces.join(busiest.select("component", "pddistrict"), "component", "left"))
-    while not (strays := cells.where("pddistrict IS NULL")).isEmpty():
-        around = spread(cells.where("pddistrict IS NOT NULL"), _SIDES).selectExpr(*CELL, "pddistrict AS host")
-        borders = strays.join(around, CELL).groupBy("component", "host").count()
-        hosts = borders.groupBy("component").agg(commonest("host").alias("host"))
-        adopted = cells.join(hosts, "component", "left")
-        cells = checkpoint(adopted.withColumn("pddistrict", F.coalesce("pddistrict", "host")).drop("host"))
+    while not cells.where("pddistrict IS NULL").isEmpty():
+        cells = checkpoint(_adopt_strays(cells))
     return cells.drop("component")
 
 
+def _adopt_strays(cells: DataFrame) -> DataFrame:
+    """Give each piece without a district to the one it shares the longest border with, if any."""
+    settled = cells.where("pddistrict IS NOT NULL").selectExpr(*CELL, "pddistrict AS host")
+    hosts = (
+        cells.where("pddistrict IS NULL")
+        .join(spread(settled, _SIDES), CELL)
+        .groupBy("component", "host")
+        .count()
+        .groupBy("component")
+        .agg(commonest("host").alias("host"))
+    )
+    adopted = cells.join(hosts, "component", "left")
+    return adopted.withColumn("pddistrict", F.coalesce("pddistrict", "host")).drop("host")
+
+
 def _draw(territory: pd.DataFrame) -> pd.DataFrame:
     """Number the cells of one district by beat."""
     beats = min(territory["beats"].iloc[0], len(territory))

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import CITY, City
 from blotter.functions.temporal import parse_hour
 from blotter.models.bayes import NaiveBayes
+from blotter.operators.grid import cell_number
 from blotter.operators.joins import broadcast_if_small
 from blotter.operators.ranking import commonest
-from blotter.operators.typed import derive_once, with_position
+from blotter.operators.typed import with_position
 from blotter.workspace import checkpoint
 
+_CASE = ["_hour", "_area", "_cell"]
+_CASE_FEATURES = "array('hour ' || _hour, _area || ' ' || _cell) AS features"
+
 
 class PlaceTimeClassifier:
     """The likeliest category at an hour and in a map cell, by naive Bayes.
@@ -26,32 +30,37 @@ class PlaceTimeClassifier:
         self._city = city
         examples = (
             self._with_case(training.where("category IS NOT NULL"))
-            .groupBy("case", F.col("category").alias("label"))
+            .groupBy(*_CASE, F.col("category").alias("label"))
             .count()
         )
-        self.bayes = NaiveBayes.fit(examples.withColumn("features", F.split("case", ";", 2)), caution)
+        self.bayes = NaiveBayes.fit(examples.selectExpr("*", _CASE_FEATURES), caution)
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``predicted``. Each distinct hour and place is scored only once."""
         keyed = self._with_case(records)
-        cases = keyed.select("case").distinct().withColumn("features", F.split("case", ";", 2))
-        answers = broadcast_if_small(self.bayes.predict(cases))
-        return keyed.join(answers, "case", "left").select(*records.columns, "predicted")
+        cases = keyed.select(*_CASE).distinct().selectExpr("*", _CASE_FEATURES)
+        answers = broadcast_if_small(self.bayes.predict(cases, *_CASE))
+        return keyed.join(answers, _CASE, "left").select(*records.columns, "predicted")
 
     def _with_case(self, records: DataFrame) -> DataFrame:
-        hour = F.concat_ws(" ", F.lit("hour"), parse_hour("time_text"))
-        place = F.when(
-            self._city.bounds.holds("lon", "lat"),
-            F.concat_ws(" ", F.lit("cell"), *self._city.cell().values()),
-        ).otherwise(F.concat_ws(" ", F.lit("district"), "pddistrict"))
-        return derive_once(with_position(records), case=F.concat_ws(";", hour, place))
+        """Add the columns that a prediction depends on, none of them null."""
+        located = with_position(records).withColumns(self._city.cell())
+        inside = self._city.bounds.holds("lon", "lat")
+        district = F.concat_ws(" ", F.lit("district"), "pddistrict")
+        return located.withColumns(
+            {
+                "_hour": F.coalesce(parse_hour("time_text"), F.lit(-1)),
+                "_cell": F.when(inside, cell_number()).otherwise(0),
+                "_area": F.when(inside, "cell").otherwise(district),
+            }
+        )
 
 
 class DescriptionClassifier:
     """The category that a description suggests, whatever its case.
 
     Descriptions are mostly stock phrases, so one that was seen often enough gets the category that
-    it had most. Any other is judged by naive Bayes on all its words.
+    it had most. Any other is scored by naive Bayes on all its words.
 
     Args:
         training: Raw records. Those without a category are ignored.
@@ -74,12 +83,12 @@ class DescriptionClassifier:
         """Add ``predicted``. Each distinct description is scored only once."""
         keyed = _with_text(records)
         cases = checkpoint(keyed.select("text").distinct().withColumn("case", F.sha2("text", 256)))
-        answers = (
-            cases.join(self.bayes.predict(_with_words(cases)), "case")
+        answers = broadcast_if_small(
+            cases.join(self.bayes.predict(_with_words(cases), "case"), "case")
             .join(self.phrases, "text", "left")
             .selectExpr("text", "coalesce(usual, predicted) AS predicted")
         )
-        return keyed.join(broadcast_if_small(answers), "text", "left").select(*records.columns, "predicted")
+        return keyed.join(answers, "text", "left").select(*records.columns, "predicted")
 
 
 def _with_text(records: DataFrame) -> DataFrame:

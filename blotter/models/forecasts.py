@@ -30,8 +30,9 @@ def daily_counts(
         .fillna(0, "count")
     )
     past = F.year("day") < year
-    usual = F.avg(F.when(past, F.col("count"))).over(Window.partitionBy("pddistrict", F.weekday("day")))
-    city_series = series.groupBy("day").agg(F.sum(F.when(past, F.col("count"))).alias("total"))
+    known = F.when(past, F.col("count"))
+    usual = F.avg(known).over(Window.partitionBy("pddistrict", F.weekday("day")))
+    city_series = series.groupBy("day").agg(F.sum(known).alias("total"))
     return (
         series.withColumn("usual", usual)
         .where(~past)
@@ -60,8 +61,9 @@ def hotspots(
     )
     # Whole-number weights keep the ranking independent of the order of adding.
     weight = f"bigint(1e6 * pow(0.5, (target - period) / {half_life_months}))"
+    targets = F.expr(f"sequence(greatest(period, {months[0]}), {months[-1]})")
     scores = (
-        counts.selectExpr("*", f"explode(sequence(greatest(period, {months[0]}), {months[-1]})) AS target")
+        counts.withColumn("target", F.explode(targets))
         .groupBy("target", *CELL)
         .agg(
             F.expr(f"sum(count * {weight}) FILTER (WHERE period < target) AS score"),

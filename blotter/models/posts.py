@@ -43,7 +43,9 @@ def city_posts(
     return (
         assign(points, scales, posts)
         .groupBy("cluster")
-        .agg(F.sum("weight").alias("count"), F.expr("sum(sqrt(squared_distance) * weight) AS metres"))
+        .agg(
+            F.sum("weight").alias("count"), F.expr("sum(sqrt(squared_distance) * weight) AS metres")
+        )
         .select(
             F.expr("cluster + 1 AS post"),
             F.get(x, "cluster").alias("post_x"),
@@ -56,7 +58,7 @@ def city_posts(
 
 
 def district_posts(records: DataFrame, city: City = CITY) -> DataFrame:
-    """Each district's standby point: its mean distance to the records is within 0.1% of the least."""
+    """Each district's standby point, within 0.1% of the least mean distance to its records."""
     points = _positions(records.where("pddistrict IS NOT NULL"), city, "pddistrict")
     medians = geometric_medians(points.withColumnRenamed("pddistrict", "key"), city)
     return medians.toDF("pddistrict", "count", "post_x", "post_y", "mean_metres")
@@ -87,7 +89,9 @@ def _settle_on_cells(
         if np.array_equal(owners, errors.argmin(axis=1)):
             break
         owners = errors.argmin(axis=1)
-        means = [np.average(centroids, 0, weights * (owners == owner)) for owner in np.unique(owners)]
+        means = [
+            np.average(centroids, 0, weights * (owners == owner)) for owner in np.unique(owners)
+        ]
         worst_served = np.argsort(-errors.min(axis=1) * weights)[: across * down - len(means)]
         centres = np.vstack([means, centroids[worst_served]])
     return centres / scale

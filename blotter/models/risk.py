@@ -9,7 +9,6 @@ by how many days ago they happened.
 
 import datetime
 from collections.abc import Iterable
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -63,13 +62,14 @@ class RiskModel:
         self._terms = checkpoint(_terms(counts.where(F.col("t") <= last), last, days, city))
         self._next_day = last + 1
 
-        exposures = _exposures(self._terms, last, days * len(city.cell_columns) * len(city.cell_rows))
+        cell_days = days * len(city.cell_columns) * len(city.cell_rows)
+        exposures = _exposures(self._terms, last, cell_days)
         explained = _fit(self._terms.where("here > 0"), exposures)
         self.rates = {term: count / exposures[term] for term, count in explained.items()}
         self.shares = {term: count / sum(explained.values()) for term, count in explained.items()}
 
     def next_day(self) -> DataFrame:
-        """Every cell's expected offences on the following day: ``background`` plus ``triggered``."""
+        """Every cell's expected offences on the next day: ``background`` plus ``triggered``."""
 
         def total(terms: Iterable[str]) -> str:
             return " + ".join(f"{self.rates.get(term, 0.0)}D * {term}" for term in terms)
@@ -93,7 +93,8 @@ def _observed_period(counts: DataFrame, until: datetime.date | None) -> tuple[in
     latest = F.expr(f"coalesce(max(t) FILTER (WHERE gap <= {_LONGEST_LULL}), max(t))")
     if until is not None:
         latest = F.unix_date(F.lit(until))
-    last, days = counts.select("t").distinct().withColumn("gap", gap).agg(latest, F.sum(observed)).first()
+    busy_days = counts.select("t").distinct().withColumn("gap", gap)
+    last, days = busy_days.agg(latest, F.sum(observed)).first()
     return last or 0, days or 1
 
 
@@ -141,24 +142,29 @@ def _fit(events: DataFrame, exposures: dict[str, float], max_steps: int = 40) ->
         return {}
     names, scale = list(exposures), np.array(list(exposures.values()))
     events = checkpoint(events.groupBy(*names).agg(F.sum("here").alias("here")))
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
     explained = np.full(len(names), exposures["level_here"] / len(names))
     for _ in range(max_steps):
-        expected = " + ".join(f"{rate}D * {name}" for name, rate in zip(names, (explained / scale).tolist()))
-        weighted = events.selectExpr("*", f"here / pow({expected}, 2) AS weight")
-        sums = weighted.selectExpr(*(f"sum(weight * {names[i]} * {names[j]})" for i, j in pairs))
-        curvature = np.zeros((len(names), len(names)))
-        for (i, j), value in zip(pairs, sums.first()):
-            curvature[i, j] = curvature[j, i] = value / (scale[i] * scale[j])
+        curvature = _curvature(events, names, explained / scale) / np.outer(scale, scale)
         slope = curvature @ explained - 1
-        step = _bounded_newton_step(curvature, slope, lowest=-0.95 * explained)
+        step = _newton_step(curvature, slope, lowest=-0.95 * explained)
         explained += step
         if slope @ step < 0.05:
             break
     return dict(zip(names, explained.tolist()))
 
 
-def _bounded_newton_step(curvature: np.ndarray, slope: np.ndarray, lowest: np.ndarray) -> np.ndarray:
+def _curvature(events: DataFrame, names: list[str], rates: np.ndarray) -> np.ndarray:
+    """Minus the second derivatives of the log-likelihood by the rates, from one aggregation."""
+    expected = " + ".join(f"{rate}D * {name}" for name, rate in zip(names, rates.tolist()))
+    weighted = events.selectExpr("*", f"here / pow({expected}, 2) AS weight")
+    upper = np.triu_indices(len(names))
+    sums = weighted.selectExpr(*(f"sum(weight * {names[i]} * {names[j]})" for i, j in zip(*upper)))
+    matrix = np.zeros((len(names), len(names)))
+    matrix[upper] = matrix.T[upper] = sums.first()
+    return matrix
+
+
+def _newton_step(curvature: np.ndarray, slope: np.ndarray, lowest: np.ndarray) -> np.ndarray:
     """Maximise the quadratic model by coordinate ascent, keeping every rate positive."""
     step = np.zeros_like(slope)
     for _ in range(300):

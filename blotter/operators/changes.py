@@ -75,3 +75,21 @@ def valid_at(history: DataFrame, moment: datetime.datetime) -> DataFrame:
     instant = F.lit(moment.isoformat()).cast("timestamp_ntz")
     ended = (F.col("valid_to") <= instant).eqNullSafe(True)
     return history.where((F.col("valid_from") <= instant) & ~ended)
+
+
+def daily_standing_counts(history: DataFrame, key: str = "category") -> DataFrame:
+    """Per ``key``, the records that stood at the end of each day on which one was touched.
+
+    ``opened`` and ``closed`` count the versions that began and ended that day. Their running
+    balance restates every day at once, where ``valid_at`` would take a pass for each.
+    """
+    changes = history.selectExpr(
+        key, "stack(2, date(valid_from), 1, 0, date(valid_to), 0, 1) AS (day, opened, closed)"
+    )
+    balance = F.sum(F.expr("opened - closed")).over(Window.partitionBy(key).orderBy("day"))
+    return (
+        changes.where("day IS NOT NULL")
+        .groupBy(key, "day")
+        .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+        .withColumn("count", balance)
+    )

@@ -17,13 +17,14 @@ TASK_EDGES = 1_000_000
 
 
 def with_component(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Add ``component`` to rows that have a text column ``node``.
+    """Add ``component`` to rows that have a bigint column ``node``.
 
-    ``edges`` has two columns of node names; direction, repeats and loops do not matter. Two rows
+    ``edges`` has two columns of nodes; direction, repeats and loops do not matter. Two rows
     get the same ``component`` exactly if a chain of edges connects their nodes.
     """
     labels = broadcast_if_small(_components(edges.toDF("a", "b"), task_edges, depth=0))
-    return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = nodes.join(labels, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
 def _components(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
@@ -32,7 +33,7 @@ def _components(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
         edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     )
     if edges.count() <= task_edges:
-        return edges.groupBy().applyInPandas(_merge_trees, "node string, component string")
+        return edges.groupBy().applyInPandas(_merge_trees, "node bigint, component bigint")
 
     # Every node merges into whichever of itself and its neighbours draws the lowest lot.
     leaders = checkpoint(

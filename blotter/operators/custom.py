@@ -1,4 +1,4 @@
-"""Columns and groups from the caller's own Python functions, where no built-in expression will do."""
+"""Columns and groups from the caller's Python functions, where no built-in expression fits."""
 
 from collections.abc import Callable, Mapping
 from typing import Any

@@ -24,6 +24,11 @@ def with_cell(records: DataFrame, city: City = CITY) -> DataFrame:
     return placed(records, city).withColumns(city.cell())
 
 
+def cell_number(x: str = "cell_x", y: str = "cell_y") -> Column:
+    """One bigint that identifies a pair of 32-bit grid coordinates, given as SQL."""
+    return F.expr(f"shiftleft(bigint({x}), 32) + {y}")
+
+
 def all_cells(spark: SparkSession, city: City = CITY) -> DataFrame:
     """``cell_x`` and ``cell_y`` of every map cell of the city."""
     columns, rows = city.cell_columns, city.cell_rows

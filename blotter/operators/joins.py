@@ -10,19 +10,23 @@ BROADCAST_SETTING = "spark.blotter.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Store and measure ``frame``, then mark it for a broadcast join or a sort-merge join.
+def broadcast_if_small(frame: DataFrame, store: bool = True) -> DataFrame:
+    """Measure ``frame``, then mark it for a broadcast join or a sort-merge join.
 
     Spark can only guess the size of a derived frame. By the time adaptive execution knows it, the
     large side has been shuffled already, which is the cost worth avoiding. Beyond the limit in
     ``spark.blotter.maxBroadcastBytes`` both sides are shuffled, and adaptive execution splits the
     partitions of dominant keys.
+
+    Args:
+        store: Checkpoint the frame, so that it is computed only once. Turn this off for a frame
+            that is stored already.
     """
     limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    stored = checkpoint(frame)
-    row_bytes = " + ".join(["16L", *map(_field_bytes, stored.schema)])
-    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    side = checkpoint(frame) if store else frame
+    row_bytes = " + ".join(["16L", *map(_field_bytes, side.schema)])
+    [(size,)] = side.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    return F.broadcast(side) if size <= limit else side.hint("merge")
 
 
 def _field_bytes(field: StructField) -> str:

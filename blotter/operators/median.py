@@ -8,8 +8,8 @@ guess comes close enough to that bound, which usually takes two passes.
 """
 
 import math
-from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,17 +29,25 @@ _SECTORS = 128
 _RING_RATIO = 1.1
 
 _MAX_PASSES = 50
-_VERDICT = (
+_ASSESSMENT = (
     "key string, weight bigint, x double, y double, mean_metres double,"
     " settled boolean, next_x double, next_y double"
 )
 
 
+class Outline(NamedTuple):
+    """One pass's bins: their centroids in metres from the latest guess, and shares of weight."""
+
+    centroids: np.ndarray
+    shares: np.ndarray
+
+
 def geometric_medians(points: DataFrame, city: City = CITY) -> DataFrame:
     """Per ``key``: its total ``weight``, a point ``x``, ``y``, and the ``mean_metres`` to it.
 
     ``points`` has a non-null text ``key``, ``lon``, ``lat`` and a positive whole ``weight``.
     """
+    scale = np.array([city.metres_per_x, city.metres_per_y])
     points = checkpoint(points)
     guesses = points.groupBy("key").agg(_mean("lon", "x"), _mean("lat", "y"))
     bins, answers = None, []
@@ -47,9 +55,11 @@ def geometric_medians(points: DataFrame, city: City = CITY) -> DataFrame:
         guesses = broadcast_if_small(guesses)
         fresh = checkpoint(_bins(points.join(guesses, "key"), attempt, city))
         bins = fresh if bins is None else bins.join(guesses, "key", "left_semi").union(fresh)
-        verdicts = checkpoint(bins.groupBy("key").applyInPandas(_judge_in(city), _VERDICT))
-        answers.append(verdicts.where("settled").select("key", "weight", "x", "y", "mean_metres"))
-        guesses = verdicts.where("NOT settled").selectExpr("key", "next_x AS x", "next_y AS y")
+        assessed = checkpoint(
+            bins.groupBy("key").applyInPandas(lambda group: _assess(group, scale), _ASSESSMENT)
+        )
+        answers.append(assessed.where("settled").select("key", "weight", "x", "y", "mean_metres"))
+        guesses = assessed.where("NOT settled").selectExpr("key", "next_x AS x", "next_y AS y")
         if guesses.isEmpty():
             return reduce(DataFrame.union, answers)
     raise RuntimeError(f"Geometric medians did not settle in {_MAX_PASSES} passes.")
@@ -71,35 +81,33 @@ def _bins(points: DataFrame, attempt: int, city: City) -> DataFrame:
             f" * {_SECTORS / math.tau}) AS sector",
         )
         .groupBy("key", "attempt", "x", "y", "ring", "sector")
-        .agg(*(_mean(name, name) for name in ("dx", "dy", "metres")), F.sum("weight").alias("weight"))
+        .agg(
+            *(_mean(name, name) for name in ("dx", "dy", "metres")), F.sum("weight").alias("weight")
+        )
     )
 
 
-def _judge_in(city: City) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    scale = np.array([city.metres_per_x, city.metres_per_y])
+def _assess(bins: pd.DataFrame, scale: np.ndarray) -> pd.DataFrame:
+    """Whether one group's latest guess is good enough, and where to try next."""
+    passes = [frame for _, frame in bins.groupby("attempt")]
+    latest = passes[-1]
+    guess = latest[["x", "y"]].to_numpy()[0]
+    outlines = [
+        Outline(
+            (frame[["x", "y"]].to_numpy() - guess + frame[["dx", "dy"]].to_numpy()) * scale,
+            (frame["weight"] / frame["weight"].sum()).to_numpy(),
+        )
+        for frame in passes
+    ]
+    mean = np.average(latest["metres"], weights=latest["weight"])
+    best, bound = _minimise(outlines, radius=2 * mean)
+    settled = mean <= bound * (1 + TOLERANCE)
+    row = [latest["key"].iloc[0], latest["weight"].sum(), *guess, mean, settled]
+    return pd.DataFrame([[*row, *(guess + best / scale)]])
+
 
-    def judge(bins: pd.DataFrame) -> pd.DataFrame:
-        passes = [frame for _, frame in bins.groupby("attempt")]
-        latest = passes[-1]
-        guess = latest[["x", "y"]].to_numpy()[0]
-        outlines = [
-            (
-                (frame[["x", "y"]].to_numpy() - guess + frame[["dx", "dy"]].to_numpy()) * scale,
-                (frame["weight"] / frame["weight"].sum()).to_numpy(),
-            )
-            for frame in passes
-        ]
-        mean = np.average(latest["metres"], weights=latest["weight"])
-        best, bound = _minimise(outlines, radius=2 * mean)
-        settled = mean <= bound * (1 + TOLERANCE)
-        row = [latest["key"].iloc[0], latest["weight"].sum(), *guess, mean, settled]
-        return pd.DataFrame([[*row, *(guess + best / scale)]])
-
-    return judge
-
-
-def _minimise(outlines: list[tuple[np.ndarray, np.ndarray]], radius: float) -> tuple[np.ndarray, float]:
-    """The ellipsoid method on the greatest mean distance over all passes' centroids and shares.
+def _minimise(outlines: list[Outline], radius: float) -> tuple[np.ndarray, float]:
+    """The ellipsoid method on the greatest mean distance over the outlines of all passes.
 
     Taking the greatest keeps the search from returning to a guess that has been disproved. Returns
     the best point and a lower bound on its value.

@@ -24,7 +24,7 @@ EVENTS_PER_SEARCH = 20_000
 class Reach:
     """When one event reaches another: at most ``metres`` away and a range of days later.
 
-    Negative days mean earlier. Events have ``lon``, ``lat`` and ``t``, a day number.
+    Negative days mean earlier. Events have ``lon`` and ``lat`` in the city, and a day number ``t``.
     """
 
     metres: float
@@ -45,14 +45,19 @@ class Reach:
         return in_time & (metres <= self.metres)
 
     def with_box(self, events: DataFrame, days_per_box: int) -> DataFrame:
-        """Add ``square_x`` and ``square_y``, and ``box``, the name of the event's box."""
+        """Add ``square_x`` and ``square_y``, and ``box``, the number of the event's box."""
         # Just under the side whose diagonal is the reach, to stay clear of floating-point error.
         side = self.metres / math.sqrt(2) * 0.999
+        per_x, per_y = self.city.metres_per_x / side, self.city.metres_per_y / side
+        bounds = self.city.bounds
+        columns = int((bounds.x_max - bounds.x_min) * per_x) + 1
+        rows = int((bounds.y_max - bounds.y_min) * per_y) + 1
+        box = f"(floor(t / {days_per_box}) * {columns} + square_x) * {rows} + square_y"
         return events.selectExpr(
             "*",
-            f"floor(lon * {self.city.metres_per_x / side}D) AS square_x",
-            f"floor(lat * {self.city.metres_per_y / side}D) AS square_y",
-        ).selectExpr("*", f"concat_ws(':', square_x, square_y, floor(t / {days_per_box})) AS box")
+            f"floor((lon - {bounds.x_min}D) * {per_x}D) AS square_x",
+            f"floor((lat - {bounds.y_min}D) * {per_y}D) AS square_y",
+        ).withColumn("box", F.expr(box))
 
     def candidate_pairs(self, boxes: DataFrame, others: DataFrame) -> DataFrame:
         """Summaries ``a`` and ``b`` of different boxes whose extents allow ``a`` to reach ``b``.
@@ -102,7 +107,9 @@ class Reach:
         )
         searched = broadcast_if_small(pairs.selectExpr("other_box AS box", "parts").distinct())
         targets = events.join(searched, "box").selectExpr(
-            "box AS target_box", "pmod(hash(t, lon, lat), parts) AS target_part", f"{event} AS target"
+            "box AS target_box",
+            "pmod(hash(t, lon, lat), parts) AS target_part",
+            f"{event} AS target",
         )
         seekers = (
             events.join(pairs, "box")
@@ -112,7 +119,8 @@ class Reach:
             )
         )
         same_part = F.expr("other_box = target_box AND part = target_part")
-        return seekers.join(targets, same_part & self.holds("event", "target"), "left_semi").drop("part")
+        matched = seekers.join(targets, same_part & self.holds("event", "target"), "left_semi")
+        return matched.drop("part")
 
     def _may_reach_b(self, west: str, east: str, south: str, north: str) -> Column:
         """Whether a rectangle comes within the distance of the extent of box ``b``."""

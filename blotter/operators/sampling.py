@@ -1,15 +1,18 @@
-"""Exact-size, repeatable samples from every stratum of a table."""
+"""Exact-size, repeatable samples from every stratum of a table.
+
+Every row gets a ticket between 0 and 1, a hash of its values and the seed, and the lowest tickets
+of a stratum win. The sample therefore depends on the data and the seed, but not on row order.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.text import fingerprint
 from blotter.operators.joins import broadcast_if_small
 from blotter.workspace import checkpoint
 
-_BAND_BITS = 12
-
 
 def stratified_sample(
     records: DataFrame,
@@ -17,51 +20,66 @@ def stratified_sample(
     one_in: int = 100,
     seed: int = 0,
     copies_per_task: int = 1_000_000,
+    margin: float = 25,
 ) -> DataFrame:
     """From each stratum of n rows, ``ceil(n / one_in)`` rows drawn without replacement.
 
-    Every row gets a ticket, a hash of its values and the seed, and the lowest tickets win. The
-    sample therefore depends on the data and the seed but not on row order. No stratum is sorted:
-    tickets are counted in 4096 bands, bands below the cut win outright, and only the band that
-    the cut falls in is ranked. Null is a value of each stratum column.
+    Null is a value of each stratum column. No stratum is sorted. Only tickets below a bar that the
+    last winner is almost sure to clear are kept (Meng, "Scalable simple random sampling and
+    stratified sampling", 2013), and these are ranked in narrow bands.
+
+    Args:
+        copies_per_task: More copies of one row than this get their tickets from several tasks.
+        margin: The bar is too low with probability ``exp(-margin)``. The draw is then repeated
+            with a higher one, so the margin never changes the sample.
     """
     columns = records.columns
-    distinct = checkpoint(records.groupBy(*columns).agg(F.count("*").alias("_copies")))
-
-    # The hash skips nulls, so their places are hashed as well.
-    ticket = F.xxhash64(F.lit(seed), "_copy", *columns, *map(F.isnull, columns))
-    tickets = (
-        _number_copies(distinct, copies_per_task)
-        .withColumn("_ticket", ticket)
-        .withColumn("_stratum", F.struct(*strata))
-        .withColumn("_band", F.shiftright("_ticket", 64 - _BAND_BITS))
+    bar = f"(_quota + {margin} + sqrt({margin} * ({margin} + 2 * _quota))) / _rows"
+    quotas = checkpoint(
+        records.groupBy(*strata)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_quota", F.expr(f"(_rows + {one_in - 1}) div {one_in}"))
+        .select(F.struct(*strata).alias("_stratum"), "_quota", F.expr(bar).alias("_bar"))
     )
-
-    stratum = Window.partitionBy("_stratum")
-    places = (
-        tickets.groupBy("_stratum", "_band")
-        .count()
-        .withColumn("rows", F.sum("count").over(stratum))
-        .withColumn("ahead", F.sum("count").over(stratum.orderBy("_band")) - F.col("count"))
-        .selectExpr("_stratum", "_band", f"(rows + {one_in - 1}) div {one_in} - ahead AS _places")
-        .where("_places > 0")
+    hopeful = (
+        records.groupBy(*columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumns({"_stratum": F.struct(*strata), "_row": fingerprint(columns, seed)})
+        .join(broadcast_if_small(quotas, store=False), "_stratum")
+        .where(f"_copies > 1 OR {_ticket('1L')} < _bar")
     )
-    place = F.row_number().over(Window.partitionBy("_stratum", "_band").orderBy("_ticket", *columns))
-    return (
-        tickets.join(broadcast_if_small(places), ["_stratum", "_band"])
-        .withColumn("_place", place)
-        .where("_place <= _places")
-        .select(*columns)
+    tickets = checkpoint(
+        _number_copies(hopeful, copies_per_task)
+        .withColumn("_ticket", F.expr(_ticket("_copy")))
+        .where("_ticket < _bar")
     )
 
+    entered = quotas.join(tickets.groupBy("_stratum").count(), "_stratum", "left")
+    if entered.where("coalesce(count, 0) < _quota").isEmpty():
+        return _winners(tickets, columns)
+    return stratified_sample(records, strata, one_in, seed, copies_per_task, 4 * margin + 25)
+
+
+def _winners(tickets: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of each stratum's ``_quota`` lowest tickets."""
+    band = ["_stratum", "_band"]
+    banded = tickets.withColumn("_band", F.expr("floor(_ticket / _bar * sqrt(_quota))"))
+    running = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_band"))
+    ahead = banded.groupBy(*band).count().select(*band, (running - F.col("count")).alias("_ahead"))
+    in_band = F.row_number().over(Window.partitionBy(*band).orderBy("_ticket", *columns))
+    placed = banded.join(ahead, band).withColumn("_place", F.col("_ahead") + in_band)
+    return placed.where("_place <= _quota").select(*columns)
+
+
+def _ticket(copy: str) -> str:
+    return f"shiftrightunsigned(xxhash64(_row, {copy}), 11) / {2**53}D"
+
 
 def _number_copies(distinct: DataFrame, copies_per_task: int) -> DataFrame:
     """Repeat each row ``_copies`` times, numbered in ``_copy`` so that each gets its own ticket."""
-    few = distinct.where(f"_copies <= {copies_per_task}").selectExpr("*", "1L AS _first")
-    many = (
-        distinct.where(f"_copies > {copies_per_task}")
-        .selectExpr("*", f"explode(sequence(1, _copies, {copies_per_task})) AS _first")
-        .repartition(distinct.sparkSession.sparkContext.defaultParallelism, "_first")
-    )
     last = f"least(_first + {copies_per_task - 1}, _copies)"
-    return few.union(many).selectExpr("*", f"explode(sequence(_first, {last})) AS _copy")
+    return (
+        distinct.selectExpr("*", f"explode(sequence(1, _copies, {copies_per_task})) AS _first")
+        .repartition(distinct.sparkSession.sparkContext.defaultParallelism, "_row", "_first")
+        .selectExpr("*", f"explode(sequence(_first, {last})) AS _copy")
+    )

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from blotter.functions.text import ColumnOrName, as_column
 from blotter.operators.typed import derive_once
 from blotter.workspace import checkpoint
 
+# This many finished counts are sorted faster in one partition than through a shuffle per tally.
+_FEW_COUNTS = 100_000
+
 
 @dataclass(frozen=True, eq=False)
 class Tally:
@@ -88,23 +92,22 @@ def tally_together(records: DataFrame, tallies: Mapping[str, Tally]) -> dict[str
     keys = {name: tally.key_columns() for name, tally in tallies.items()}
     slots = [f"key_{index}" for index in range(max(map(len, keys.values())))]
     votes = []
-    for name, tally in tallies.items():
-        votes.append(F.lit(name) if tally.where is None else F.when(tally.where, name))
-        votes.extend(key.cast("string") for key in keys[name])
-        votes.extend(F.lit(None) for _ in slots[len(keys[name]) :])
-    counts = checkpoint(
-        records.select(F.stack(F.lit(len(tallies)), *votes).alias("tally", *slots))
-        .where("tally IS NOT NULL")
-        .groupBy("tally", *slots)
-        .count()
-    )
+    for number, (name, tally) in enumerate(tallies.items()):
+        padded = zip_longest(slots, keys[name], fillvalue=F.lit(None))
+        texts = (key.cast("string").alias(slot) for slot, key in padded)
+        vote = F.struct(F.lit(number).alias("tally"), *texts)
+        votes.append(vote if tally.where is None else F.when(tally.where, vote))
+    cast_votes = records.select(F.inline(F.array(*votes))).where("tally IS NOT NULL")
+    counts = checkpoint(cast_votes.groupBy("tally", *slots).count())
+    if counts.count() <= _FEW_COUNTS:
+        counts = counts.coalesce(1)
 
     results = {}
-    for name, tally in tallies.items():
+    for number, (name, tally) in enumerate(tallies.items()):
         typed_keys = [
             f"try_cast({slot} AS {key_type}) AS `{key}`"
             for slot, (key, key_type) in zip(slots, records.select(*keys[name]).dtypes)
         ]
-        own_counts = counts.where(F.col("tally") == name).selectExpr(*typed_keys, "count")
+        own_counts = counts.where(f"tally = {number}").selectExpr(*typed_keys, "count")
         results[name] = tally.arrange(own_counts)
     return results

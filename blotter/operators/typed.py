@@ -45,8 +45,8 @@ def with_day(records: DataFrame) -> DataFrame:
 
 
 def with_listed(records: DataFrame, districts: DataFrame) -> DataFrame:
-    """Add ``listed``: whether the record's district is exactly one of ``districts``."""
-    names = broadcast_if_small(districts.selectExpr("pddistrict AS _name").distinct())
+    """Add ``listed``: whether the record's district is exactly one of the unique ``districts``."""
+    names = broadcast_if_small(districts.selectExpr("pddistrict AS _name"), store=False)
     matched = records.join(names, F.expr("pddistrict = _name"), "left")
     return matched.withColumn("listed", F.isnotnull("_name")).drop("_name")
 

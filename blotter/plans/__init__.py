@@ -3,7 +3,7 @@
 A job binds tables and default parameters to the library's analyses, models, maintenance jobs and
 streams. Whatever it has to store goes to a fresh folder on shared storage.
 
-Where a result can be stated exactly, the constant ``<JOB>_SQL`` beside the job states it in DuckDB's
-dialect, as plainly as possible and with no regard for scale. The tests hold the two against each
-other.
+Where a result can be stated exactly, the constant ``<JOB>_SQL`` beside the job states it in
+DuckDB's dialect, as plainly as possible and with no regard for scale. The tests hold the two
+against each other.
 """

@@ -64,7 +64,8 @@ links AS (SELECT a, b FROM near WHERE a IN (FROM nodes) AND b IN (FROM nodes)),
 {sql.LABELS},
 chosen AS (SELECT a AS id, min(root) AS root FROM near JOIN labels ON labels.id = b GROUP BY a)
 SELECT s.site_x, s.site_y, s.count,
-    CASE WHEN s.id IN (FROM nodes) THEN 'core' WHEN root IS NULL THEN 'noise' ELSE 'border' END AS role,
+    CASE WHEN s.id IN (FROM nodes) THEN 'core'
+        WHEN root IS NULL THEN 'noise' ELSE 'border' END AS role,
     r.site_x AS cluster_x, r.site_y AS cluster_y
 FROM sites s LEFT JOIN chosen USING (id) LEFT JOIN sites r ON r.id = root
 """

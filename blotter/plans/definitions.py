@@ -12,7 +12,8 @@ def parsed_date(text: str) -> str:
 def typed(table: str) -> str:
     """The rows with their parsed date, time and position, and whether that lies in the city."""
     return f"""(
-    SELECT *, year(day)::INTEGER AS year, month(day)::INTEGER AS month, hour(clock)::INTEGER AS hour,
+    SELECT *, year(day)::INTEGER AS year, month(day)::INTEGER AS month,
+        hour(clock)::INTEGER AS hour,
         coalesce(lon > -122.52 AND lon < -122.36 AND lat > 37.70 AND lat < 37.82, false) AS placed,
         TRY_CAST(floor(lon * 500) AS INTEGER) AS cell_x,
         TRY_CAST(floor(lat * 500) AS INTEGER) AS cell_y
@@ -44,7 +45,9 @@ LATEST_MESSAGES = """(
     QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY sent_at DESC, message_id DESC) = 1
 )"""
 
-MONTHS = "(SELECT (2015 + n // 12)::INTEGER AS year, (n % 12 + 1)::INTEGER AS month FROM range(48) r(n))"
+MONTHS = """(
+    SELECT (2015 + n // 12)::INTEGER AS year, (n % 12 + 1)::INTEGER AS month FROM range(48) r(n)
+)"""
 YEARS = "(SELECT n::INTEGER AS year FROM range(2015, 2019) r(n))"
 HOURS = "(SELECT n::INTEGER AS hour FROM range(24) r(n))"
 WEEKDAY_LIST = "['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday']"

@@ -97,7 +97,7 @@ FROM counts QUALIFY rank <= 5
 
 
 def district_yearly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records per thousand residents and per officer, and the arrest share, by district and year."""
+    """Each district's yearly records per thousand residents and per officer, and arrest share."""
     staff = read_table(spark, data_dir, "districts")
     return districts.yearly_rates(read_incidents(spark, data_dir), staff)
 

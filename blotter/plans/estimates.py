@@ -27,7 +27,7 @@ def approx_frequent_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each category takes to be reported, to judge how incomplete recent counts are."""
+    """How long each category takes to be reported, to tell how incomplete recent counts are."""
     return estimates.reporting_delay_quantiles(read_table(spark, data_dir, "incident_feed"))
 
 

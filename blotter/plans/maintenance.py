@@ -6,7 +6,7 @@ from blotter.maintenance.audit import audit_lines
 from blotter.maintenance.corrections import CorrectedRecords, MonthlyCounts
 from blotter.maintenance.publishing import MonthlyTable
 from blotter.maintenance.validation import ValidatedRecords
-from blotter.operators.changes import version_history
+from blotter.operators.changes import daily_standing_counts, version_history
 from blotter.plans import definitions as sql
 from blotter.schema import CSV_HEADERS
 from blotter.sources.tables import read_incidents, read_table
@@ -40,6 +40,7 @@ def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_lines(read_table(spark, data_dir, "export_lines"), quarantine)
 
 
+_EXPECTED = [name.lower() for name in CSV_HEADERS]
 CSV_LINE_AUDIT_SQL = f"""
 WITH lines AS (
     SELECT *, trim(line_text, ' ') = '' AS blank,
@@ -52,7 +53,7 @@ headers AS (
     SELECT file_id, list_transform(fields, lambda name: lower(name)) AS names
     FROM lines WHERE line_no = header_no
 ),
-judged AS (
+shapes AS (
     SELECT *, CASE
         WHEN blank THEN 'blank' WHEN line_no = header_no THEN 'header'
         WHEN NOT well_formed THEN 'broken' WHEN len(fields) < len(names) THEN 'short'
@@ -60,14 +61,13 @@ judged AS (
     FROM lines LEFT JOIN headers USING (file_id)
 )
 SELECT file_id, coalesce(len(names), 0)::INTEGER AS header_fields,
-    (12 - coalesce(len(list_intersect(names, {[name.lower() for name in CSV_HEADERS]})), 0))::INTEGER
-        AS missing_columns,
+    (12 - coalesce(len(list_intersect(names, {_EXPECTED})), 0))::INTEGER AS missing_columns,
     count(*) FILTER (shape = 'blank') AS blank_lines,
     count(*) FILTER (shape = 'broken') AS broken_lines,
     count(*) FILTER (shape = 'short') AS short_lines,
     count(*) FILTER (shape = 'good') AS good_lines,
     count(*) FILTER (shape = 'long') AS long_lines
-FROM judged GROUP BY file_id, names
+FROM shapes GROUP BY file_id, names
 """
 
 
@@ -87,7 +87,8 @@ FROM {sql.RECORDS} GROUP BY 1, 2
 
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's inserts, updates and deletes into the records, and return the result."""
-    table = CorrectedRecords(spark, scratch_folder(spark, "merged"), read_incidents(spark, data_dir))
+    originals = read_incidents(spark, data_dir)
+    table = CorrectedRecords(spark, scratch_folder(spark, "merged"), originals)
     table.merge(read_table(spark, data_dir, "incident_feed"))
     return table.read()
 
@@ -117,7 +118,7 @@ FROM {sql.typed(_BOTH_STATES)} WHERE day IS NOT NULL GROUP BY 1, 2, 3
 
 
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of the feed's records, so that counts can be restated as of any moment."""
+    """Store every version of the feed's records, to restate counts as of any moment."""
     history = VersionedTable(spark, scratch_folder(spark, "history"))
     history.replace(version_history(read_table(spark, data_dir, "incident_feed")))
     return history.read()
@@ -131,3 +132,17 @@ FROM (SELECT DISTINCT * FROM incident_feed)
 WINDOW sent AS (PARTITION BY record_id ORDER BY sent_at, message_id)
 QUALIFY change_kind != 'delete'
 """
+
+
+def restated_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the feed's records stood in each category at the end of each day."""
+    return daily_standing_counts(version_history(read_table(spark, data_dir, "incident_feed")))
+
+
+RESTATED_DAILY_COUNTS_SQL = f"""
+SELECT category, day, count(*) FILTER (valid_from::DATE = day) AS opened,
+    count(*) FILTER (valid_to::DATE = day) AS closed,
+    count(*) FILTER (valid_from::DATE <= day AND coalesce(valid_to::DATE > day, true)) AS count
+FROM ({RECORD_HISTORY_SQL}), (SELECT DISTINCT sent_at::DATE AS day FROM incident_feed)
+GROUP BY 1, 2 HAVING opened + closed > 0
+"""

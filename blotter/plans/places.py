@@ -29,7 +29,10 @@ def grid_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 GRID_HEATMAP_SQL = f"""
 SELECT cell_x, cell_y, year, sum(n)::BIGINT AS count,
     first(category ORDER BY n DESC, category) FILTER (category IS NOT NULL) AS top_category
-FROM (SELECT cell_x, cell_y, year, category, count(*) AS n FROM {sql.RECORDS} WHERE placed GROUP BY ALL)
+FROM (
+    SELECT cell_x, cell_y, year, category, count(*) AS n
+    FROM {sql.RECORDS} WHERE placed GROUP BY ALL
+)
 GROUP BY 1, 2, 3
 """
 

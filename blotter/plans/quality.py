@@ -1,8 +1,9 @@
-"""Jobs that measure the dirt in the raw records."""
+"""Jobs that measure the dirt in the raw records, and undo what can be undone."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.analyses import offences, quality
+from blotter.maintenance.repair import repair
 from blotter.plans import definitions as sql
 from blotter.schema import TEXT_COLUMNS
 from blotter.sources.tables import read_incidents
@@ -89,3 +90,23 @@ FROM {sql.RECORDS}
 WHERE NOT regexp_full_match(incidntnum, '0*')
 GROUP BY incidntnum
 """
+
+
+def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offences that seem to have been filed under several incident numbers."""
+    return offences.duplicate_reports(read_incidents(spark, data_dir))
+
+
+DUPLICATE_REPORTS_SQL = f"""
+SELECT address, day, time_text, category, descript, count(DISTINCT incidntnum) AS incidents,
+    count(*) AS count, min(incidntnum) AS first_number, max(incidntnum) AS last_number
+FROM {sql.RECORDS}
+WHERE NOT regexp_full_match(incidntnum, '0*') AND day + clock IS NOT NULL
+    AND address || category || descript IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5 HAVING count(DISTINCT incidntnum) > 1
+"""
+
+
+def repair_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record with its recoverable faults undone, and the names of the columns changed."""
+    return repair(read_incidents(spark, data_dir))

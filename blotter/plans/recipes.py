@@ -142,7 +142,9 @@ FROM incidents GROUP BY 1, 2 HAVING year BETWEEN 2015 AND 2018
 
 def count_by_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records by weekday and outcome, grouped by position in the select list."""
-    statement = "SELECT dayofweek, resolution, count(*) AS count FROM incident_records GROUP BY 1, 2"
+    statement = """
+        SELECT dayofweek, resolution, count(*) AS count FROM incident_records GROUP BY 1, 2
+    """
     return run_sql(read_incidents(spark, data_dir), statement)
 
 

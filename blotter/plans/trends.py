@@ -56,6 +56,28 @@ FROM series GROUP BY pddistrict, category
 """
 
 
+def category_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each category's level rose and fell most clearly, found from the data."""
+    return trends.level_shifts(read_incidents(spark, data_dir))
+
+
+CATEGORY_LEVEL_SHIFTS_SQL = f"""
+WITH spans AS (
+    SELECT category, start,
+        count(*) FILTER (day < start AND day >= start - INTERVAL 1 YEAR) AS year_before,
+        count(*) FILTER (day >= start AND day < start + INTERVAL 1 YEAR) AS year_after
+    FROM {sql.RECORDS},
+        generate_series(DATE '2014-01-01', DATE '2018-01-01', INTERVAL 1 MONTH) s(start)
+    GROUP BY 1, 2
+)
+SELECT category, if(year_after > year_before, 'rise', 'fall') AS direction,
+    year(start)::INTEGER AS year, month(start)::INTEGER AS month, year_before, year_after,
+    abs(year_after - year_before) / sqrt(greatest(year_after + year_before, 1)) AS score
+FROM spans WHERE score >= 3
+QUALIFY row_number() OVER (PARTITION BY category, direction ORDER BY score DESC, start) = 1
+"""
+
+
 def daily_district_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's daily series with a moving baseline, and its unusually busy days."""
     return trends.daily_spikes(read_incidents(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.csv_text import close_open_quote, header_names
 from blotter.operators.joins import broadcast_if_small
 from blotter.schema import CSV_HEADERS, TEXT_COLUMNS
+from blotter.workspace import checkpoint
 
 # A Unicode noncharacter. As the separator, it makes Spark's CSV reader hand over whole lines.
 _NO_SEPARATOR = "\uffff"
@@ -37,7 +38,7 @@ def read_exports(
         options: Options for finding and decoding the files, such as ``pathGlobFilter``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    layouts = broadcast_if_small(_layouts(spark.read.options(**options).text(paths), sep))
+    layouts = checkpoint(_layouts(spark.read.options(**options).text(paths), sep))
     width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
 
     # The reader drops blank lines and each file's header. Fields are split in a second step,
@@ -55,7 +56,8 @@ def read_exports(
     values = [
         f"get(fields, positions[{index}] - 1) AS {name}" for index, name in enumerate(TEXT_COLUMNS)
     ]
-    records = fields.join(layouts, "source_file", "left").selectExpr(*values, "source_file")
+    laid_out = fields.join(broadcast_if_small(layouts, store=False), "source_file", "left")
+    records = laid_out.selectExpr(*values, "source_file")
     return records if with_source else records.drop("source_file")
 
 

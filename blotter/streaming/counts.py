@@ -48,7 +48,9 @@ def area_sliding_counts(
     return UpsertedTable(counts, path, ["area_id", "window_start"])
 
 
-def address_bursts(feed: DataFrame, path: str, gap: timedelta = timedelta(hours=6)) -> UpsertedTable:
+def address_bursts(
+    feed: DataFrame, path: str, gap: timedelta = timedelta(hours=6)
+) -> UpsertedTable:
     """Runs of new reports at one address in which none follows the last by more than ``gap``.
 
     Without a watermark, a session window would rewrite every burst in every batch. The stream

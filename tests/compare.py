@@ -57,19 +57,23 @@ def in_any_order(values: Iterable[tuple]) -> list[tuple]:
     """The rows in a canonical order, with floats compared last and coarsely."""
 
     def key(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
+        exact = ["" if isinstance(value, float) else repr(value) for value in row]
         return exact, [f"{value:.9g}" for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, values), key=key)
 
 
-def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], ordered: bool = False) -> None:
+def assert_same_rows(
+    actual: Iterable[tuple], expected: Iterable[tuple], ordered: bool = False
+) -> None:
     """The two hold the same rows equally often, allowing for floating-point error."""
     arrange = list if ordered else in_any_order
     actual, expected = arrange(actual), arrange(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            close = [pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted]
+            close = [
+                pytest.approx(v, rel=1e-9, abs=1e-9) if isinstance(v, float) else v for v in wanted
+            ]
             assert list(got) == close
     assert len(actual) == len(expected)
 

@@ -64,10 +64,11 @@ def odd_tables() -> dict[str, list[dict]]:
 
 def _odd_record(chance: random.Random) -> dict:
     district, (east, north) = chance.choice(list(_CENTRES.items()))
+    hour, minute = chance.choice([0, 1, 2, 2, 9, 12, 18, 23]), chance.choice([0, 30, 59])
     row = record(
         incidntnum=f"{chance.randrange(1, 500):011d}",
         category=chance.choice(_CATEGORIES),
-        time_text=f"{chance.choice([0, 1, 2, 2, 9, 12, 18, 23]):02d}:{chance.choice([0, 30, 59]):02d}",
+        time_text=f"{hour:02d}:{minute:02d}",
         pddistrict=district,
         resolution=chance.choice(["NONE", "NONE", "ARREST, BOOKED"]),
         address=f"{int(chance.paretovariate(0.6)) % 60}00 Block of TEST ST",

@@ -38,7 +38,8 @@ def test_rolling_addresses(spark, data_dir):
         SELECT category, year, month, count(covered), count(DISTINCT covered)
         FROM (
             SELECT category, m.*,
-                if((m.year - r.year) * 12 + m.month - r.month BETWEEN 0 AND 11, address, NULL) AS covered
+                if((m.year - r.year) * 12 + m.month - r.month BETWEEN 0 AND 11, address, NULL)
+                    AS covered
             FROM {sql.RECORDS} r, {sql.MONTHS} m
             WHERE address IS NOT NULL AND r.year BETWEEN 2014 AND 2018
         ) GROUP BY 1, 2, 3
@@ -49,14 +50,23 @@ def test_rolling_addresses(spark, data_dir):
 
 
 def test_any_run_of_months_can_be_answered_from_the_summaries(spark):
-    visits = [("11/30/2015", "A"), ("12/01/2015", "B"), ("01/31/2016", "B"), ("01/31/2016", ""), ("02/01/2016", "C")]
+    visits = [
+        ("11/30/2015", "A"),
+        ("12/01/2015", "B"),
+        ("01/31/2016", "B"),
+        ("01/31/2016", ""),
+        ("02/01/2016", "C"),
+    ]
     records = frame(spark, [record(date_text=day, address=address) for day, address in visits])
     summaries = estimates.monthly_address_summaries(records)
-    assert rows(estimates.addresses_between(summaries, (2015, 12), (2016, 1))) == [("BURGLARY", 3, 2)]
+    winter = estimates.addresses_between(summaries, (2015, 12), (2016, 1))
+    assert rows(winter) == [("BURGLARY", 3, 2)]
 
 
 def test_frequent_addresses(spark, data_dir):
-    exact = dict(query(data_dir, "SELECT address, count(*) FROM incidents WHERE address NOTNULL GROUP BY 1"))
+    exact = dict(
+        query(data_dir, "SELECT address, count(*) FROM incidents WHERE address NOTNULL GROUP BY 1")
+    )
     total = sum(exact.values())
     found = dict(rows(jobs.approx_frequent_addresses(spark, data_dir)))
     assert {address for address, count in exact.items() if count >= 0.005 * total} <= set(found)
@@ -66,7 +76,7 @@ def test_frequent_addresses(spark, data_dir):
 
 
 def test_frequent_addresses_among_far_more_than_the_sketch_holds(spark):
-    address = "CASE WHEN id % 200 = 0 THEN 'often' WHEN id % 260 = 1 THEN 'less' ELSE string(id) END"
+    address = "if(id % 200 = 0, 'often', if(id % 260 = 1, 'less', string(id)))"
     records = spark.range(400_000).selectExpr(f"{address} AS address")
     assert rows(estimates.frequent_addresses(records)) == [("often", pytest.approx(2000, abs=400))]
 

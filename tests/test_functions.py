@@ -46,7 +46,9 @@ def test_the_three_readings_of_a_date(check):
 
 
 def test_the_three_readings_of_a_time(check):
-    readings = [temporal.slice_hour, temporal.parse_hour, temporal.hour_label, temporal.minute_of_day]
+    readings = [
+        temporal.slice_hour, temporal.parse_hour, temporal.hour_label, temporal.minute_of_day
+    ]
     expected = {
         "07:05": ("07", 7, "07", 425),
         "23:59": ("23", 23, "23", 1439),
@@ -108,8 +110,12 @@ def test_the_shape_of_a_csv_line(check):
 
 
 def test_a_box_excludes_its_edges_and_missing_positions(spark):
-    points = [(0.5, 0.5), (0.0, 0.5), (1.0, 0.5), (0.5, 0.0), (0.5, 1.0), (float("nan"), 0.5), (0.5, None)]
-    inside = spark.createDataFrame(points, "x double, y double").where(Box(0, 1, 0, 1).holds("x", "y"))
+    points = [
+        (0.5, 0.5), (0.0, 0.5), (1.0, 0.5), (0.5, 0.0), (0.5, 1.0), (float("nan"), 0.5), (0.5, None)
+    ]
+    inside = spark.createDataFrame(points, "x double, y double").where(
+        Box(0, 1, 0, 1).holds("x", "y")
+    )
     assert rows(inside) == [(0.5, 0.5)]
 
 

@@ -27,20 +27,27 @@ def odd_feed(spark, odd_dir):
     return read_table(spark, odd_dir, "incident_feed")
 
 
-def test_every_record_is_either_accepted_or_quarantined_unchanged(spark, odd_dir, odd_records, tmp_path):
+def test_every_record_is_either_accepted_or_quarantined_unchanged(
+    spark, odd_dir, odd_records, tmp_path
+):
     tables = ValidatedRecords(spark, tmp_path / "t")
     tables.validate(odd_records, read_table(spark, odd_dir, "districts"))
     accepted, quarantined = rows(tables.accepted()), rows(tables.quarantined())
     assert accepted and all(row[-1].startswith("bad_") for row in quarantined)
-    assert Counter(accepted) + Counter(row[:-1] for row in quarantined) == Counter(rows(odd_records))
+    assert Counter(accepted) + Counter(row[:-1] for row in quarantined) == Counter(
+        rows(odd_records)
+    )
 
 
 def test_malformed_lines_are_set_aside_with_their_reason(spark, tmp_path):
     # Lines made up and damaged for the test.
     texts = [" ", "Category,X", "A,1", "B", "C,1,2", 'D,"1', ""]
-    lines = [{"file_id": 1, "line_no": number, "line_text": text} for number, text in enumerate(texts)]
+    lines = [
+        {"file_id": 1, "line_no": number, "line_text": text} for number, text in enumerate(texts)
+    ]
     quarantine = VersionedTable(spark, tmp_path / "q")
-    assert rows(audit_lines(frame(spark, lines, "export_lines"), quarantine)) == [(1, 2, 10, 2, 1, 1, 1, 1)]
+    audit = audit_lines(frame(spark, lines, "export_lines"), quarantine)
+    assert rows(audit) == [(1, 2, 10, 2, 1, 1, 1, 1)]
     expected = [(1, 3, "short", "B"), (1, 4, "long", "C,1,2"), (1, 5, "broken", 'D,"1')]
     assert_same_rows(rows(quarantine.read()), expected)
 
@@ -105,7 +112,9 @@ def in_pieces(feed):
     return [feed.where(late), feed.where(~late), feed]
 
 
-def test_a_feed_can_be_merged_in_any_order_and_again(spark, odd_dir, odd_records, odd_feed, tmp_path):
+def test_a_feed_can_be_merged_in_any_order_and_again(
+    spark, odd_dir, odd_records, odd_feed, tmp_path
+):
     for number, piece in enumerate(in_pieces(odd_feed)):
         table = CorrectedRecords(spark, tmp_path / "t", odd_records)
         table.merge(piece)
@@ -115,13 +124,17 @@ def test_a_feed_can_be_merged_in_any_order_and_again(spark, odd_dir, odd_records
 
 def test_a_stopped_merge_leaves_the_old_table(spark, tmp_path):
     table = CorrectedRecords(spark, tmp_path / "merged", frame(spark, [record()]))
-    table.merge(frame(spark, [message(1, "2019-07-01", "update", 1, category="A")], "incident_feed"))
+    table.merge(
+        frame(spark, [message(1, "2019-07-01", "update", 1, category="A")], "incident_feed")
+    )
     with stop_before_commit("merged"), pytest.raises(Stopped):
         table.merge(frame(spark, [message(2, "2019-07-02", "delete", 1)], "incident_feed"))
     assert rows(table.read().select("record_id", "category")) == [(1, "A")]
 
 
-def test_counts_can_be_refreshed_in_any_order_and_after_a_stop(spark, odd_dir, odd_records, odd_feed, tmp_path):
+def test_counts_can_be_refreshed_in_any_order_and_after_a_stop(
+    spark, odd_dir, odd_records, odd_feed, tmp_path
+):
     first, *others = in_pieces(odd_feed)
     counts = MonthlyCounts(spark, tmp_path / "t", odd_records)
     counts.refresh(first)

@@ -23,17 +23,24 @@ from tests.compare import assert_same_rows, physical_plan, rows
 
 
 def test_gaps_are_filled_before_between_and_after(spark):
-    days = [date(2016, 2, 27), date(2016, 2, 28), date(2016, 2, 29), date(2016, 3, 1), date(2016, 3, 2)]
+    days = [
+        date(2016, 2, 27), date(2016, 2, 28), date(2016, 2, 29), date(2016, 3, 1), date(2016, 3, 2)
+    ]
     counts = spark.createDataFrame(
-        [(None, days[1], 3, "a"), (None, days[3], 4, "b")], "key string, day date, count long, note string"
+        [(None, days[1], 3, "a"), (None, days[3], 4, "b")],
+        "key string, day date, count long, note string",
     )
     filled = fill_gaps(counts, ["key"], "day", days[0], days[-1])
-    assert_same_rows(rows(filled), zip([None] * 5, days, [0, 3, 0, 4, 0], [None, "a", None, "b", None]))
+    assert_same_rows(
+        rows(filled), zip([None] * 5, days, [0, 3, 0, 4, 0], [None, "a", None, "b", None])
+    )
 
 
 def test_shares_are_exact_even_when_the_products_exceed_64_bits(spark):
     huge = 2**61
-    claims = [("g", 2_000_000_000, slot, count) for slot, count in enumerate([huge, huge + 1, 0, huge])]
+    claims = [
+        ("g", 2_000_000_000, slot, count) for slot, count in enumerate([huge, huge + 1, 0, huge])
+    ]
     counts = spark.createDataFrame(claims, "key string, total int, slot int, count long")
     shares = apportion(counts, ["key"], "total", "slot", "share").orderBy("slot")
     assert [row.share for row in shares.collect()] == [666_666_667, 666_666_667, 0, 666_666_666]
@@ -83,7 +90,9 @@ def test_components_of_chains_stars_and_scattered_edges(spark, task_edges):
 
 def test_searching_crowded_boxes_in_parts_finds_every_event_in_reach(spark):
     chance = random.Random(5)
-    points = [(chance.uniform(0, 900), chance.uniform(0, 200), chance.randrange(4)) for _ in range(300)]
+    points = [
+        (chance.uniform(0, 900), chance.uniform(0, 200), chance.randrange(4)) for _ in range(300)
+    ]
     as_event = [(t, -122.44 + x / 88_000, 37.76 + y / 111_000) for x, y, t in points]
     expected = {
         event
@@ -105,10 +114,10 @@ def test_the_nearest_of_many_sites_is_found(spark):
 
     sites = [(site, *position(0.1)) for site in range(400)]
     points = [position(0) for _ in range(1500)]
-    expected = [
-        (x, y, *reversed(min((hypot((x - u) * 88_000, (y - v) * 111_000), site) for site, u, v in sites)))
-        for x, y in points
-    ]
+    expected = []
+    for x, y in points:
+        metres, site = min((hypot((x - u) * 88_000, (y - v) * 111_000), s) for s, u, v in sites)
+        expected.append((x, y, site, metres))
     found = join_nearest(
         spark.createDataFrame(points, "lon double, lat double"),
         spark.createDataFrame(sites, "site int, site_x double, site_y double"),
@@ -146,3 +155,8 @@ def test_copies_of_a_row_are_drawn_one_by_one(spark):
     values = Counter(row.value for row in sample.collect())
     assert values.total() == 3000
     assert 900 < values[-1] < 1100
+
+
+def test_a_bar_that_proves_too_low_does_not_change_the_sample(odd_records):
+    tight, usual = (stratified_sample(odd_records, ["category"], margin=m) for m in (0, 25))
+    assert Counter(tight.collect()) == Counter(usual.collect())

@@ -21,8 +21,12 @@ LAYOUTS = {
     "heavy_position": [(500, 500)] * 41 + [(37 * i, -11 * i) for i in range(40)],
     "nearly_heavy": [(500, 500)] * 39 + [(900 + i, 500 + i % 7) for i in range(40)],
     "one_street_corner": [(i % 7, i // 7) for i in range(49)],
-    "two_crowds": [(side * 4000 + 25 * (i % 6), 25 * (i // 6)) for side in (-1, 1) for i in range(36)],
-    "even_lattice": [(440 * x + 220, 444 * y + 222) for x in range(-16, 16) for y in range(-15, 15)],
+    "two_crowds": [
+        (side * 4000 + 25 * (i % 6), 25 * (i // 6)) for side in (-1, 1) for i in range(36)
+    ],
+    "even_lattice": [
+        (440 * x + 220, 444 * y + 222) for x in range(-16, 16) for y in range(-15, 15)
+    ],
     "far_outlier": [(i % 30 / 100, i // 30 / 100) for i in range(900)] + [(6000, 6000)],
 }
 
@@ -37,7 +41,9 @@ def distances(points, centres):
 
 def check_city_posts(result, points):
     result = result.collect()
-    assert [row.post for row in result] == list(range(1, min(20, len(np.unique(points, axis=0))) + 1))
+    assert [row.post for row in result] == list(
+        range(1, min(20, len(np.unique(points, axis=0))) + 1)
+    )
     if not result:
         return
     centres = np.array([(row.post_x, row.post_y) for row in result])
@@ -64,7 +70,9 @@ def least_mean_distance(points):
         return cost(low)
 
     def best_at(x):
-        return search(lambda y: np.hypot(xs - x, ys - y) @ weights / len(points), ys.min(), ys.max())
+        return search(
+            lambda y: np.hypot(xs - x, ys - y) @ weights / len(points), ys.min(), ys.max()
+        )
 
     return search(best_at, xs.min(), xs.max())
 
@@ -96,17 +104,23 @@ def test_district_posts(spark, data_dir):
         SELECT pddistrict, list([lon, lat]) FROM {RECORDS}
         WHERE placed AND pddistrict IS NOT NULL GROUP BY 1
     """
-    check_district_posts(jobs.district_median_posts(spark, data_dir), dict(query(data_dir, statement)))
+    check_district_posts(
+        jobs.district_median_posts(spark, data_dir), dict(query(data_dir, statement))
+    )
 
 
 def test_district_posts_on_awkward_layouts(spark):
     chance = random.Random(2)
     layouts = dict(LAYOUTS)
     for number in range(40):
-        spots = [(chance.gauss(0, 900), chance.gauss(0, 900) * (number % 3)) for _ in range(2 + number % 5)]
+        spots = [
+            (chance.gauss(0, 900), chance.gauss(0, 900) * (number % 3))
+            for _ in range(2 + number % 5)
+        ]
         layouts[f"random_{number}"] = chance.choices(spots, k=30)
     by_district = {
-        name: [record(pddistrict=name, **at(*point)) for point in layout] for name, layout in layouts.items()
+        name: [record(pddistrict=name, **at(*point)) for point in layout]
+        for name, layout in layouts.items()
     }
     records = frame(spark, [row for district in by_district.values() for row in district])
     expected = {name: positions(district) for name, district in by_district.items()}
@@ -118,9 +132,13 @@ def test_address_groups(spark, data_dir):
         SELECT address, list(hour) FROM {RECORDS}
         WHERE address IS NOT NULL AND hour IS NOT NULL GROUP BY 1 HAVING count(*) >= 10
     """
-    hours = {address: np.bincount(values, minlength=24) for address, values in query(data_dir, statement)}
+    hours = {
+        address: np.bincount(values, minlength=24) for address, values in query(data_dir, statement)
+    }
     result = jobs.address_hour_profiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in result) == sorted((key, n.sum(), n.argmax()) for key, n in hours.items())
+    assert sorted(row[:3] for row in result) == sorted(
+        (key, n.sum(), n.argmax()) for key, n in hours.items()
+    )
     if not result:
         return
     shares = np.array([hours[row.address] / row["count"] for row in result])
@@ -138,9 +156,16 @@ def test_address_groups(spark, data_dir):
 
 
 def test_equal_profiles_share_a_group(spark):
-    times = {"a": ["01:00", "02:00", "03:00"], "b": ["01:10", "02:10", "03:10"] * 2, "c": ["04:00"] * 3}
-    records = [record(address=key, time_text=time) for key, value in times.items() for time in value * 4]
-    groups = {row.address: row.cluster for row in profiles.cluster_addresses(frame(spark, records)).collect()}
+    times = {
+        "a": ["01:00", "02:00", "03:00"], "b": ["01:10", "02:10", "03:10"] * 2, "c": ["04:00"] * 3
+    }
+    records = [
+        record(address=key, time_text=time) for key, value in times.items() for time in value * 4
+    ]
+    groups = {
+        row.address: row.cluster
+        for row in profiles.cluster_addresses(frame(spark, records)).collect()
+    }
     assert groups["a"] == groups["b"] != groups["c"]
 
 
@@ -165,7 +190,9 @@ def test_beats_are_connected_and_account_for_all_records_and_officers(spark, dat
     districts = by_beat(jobs.balanced_patrol_beats(spark, data_dir))
     officers = dict(query(data_dir, "SELECT pddistrict, officers FROM districts"))
     cells = [cell for district in districts.values() for beat in district.values() for cell in beat]
-    assert len({(cell.cell_x, cell.cell_y) for cell in cells}) == len(cells) == (4800 if officers else 0)
+    assert len({(cell.cell_x, cell.cell_y) for cell in cells}) == len(cells) == (
+        4800 if officers else 0
+    )
     placed = query(data_dir, f"SELECT count(*) FROM {RECORDS} WHERE placed")[0][0]
     assert sum(cell["count"] for cell in cells) == placed
     for name, district in districts.items():
@@ -187,7 +214,8 @@ def test_an_evenly_loaded_district_is_cut_into_compact_equal_beats(spark):
     records = frame(spark, [record(**at(*point)) for point in LAYOUTS["even_lattice"]])
     staff = frame(spark, [{"pddistrict": "MISSION", "officers": 100}], "districts")
     district = by_beat(beats.patrol_beats(records, staff))["MISSION"]
-    assert [(beat[0].beat_count, beat[0].beat_officers) for beat in district.values()] == [(240, 25)] * 4
+    staffing = [(beat[0].beat_count, beat[0].beat_officers) for beat in district.values()]
+    assert staffing == [(240, 25)] * 4
     for beat in district.values():
         width, height = np.ptp([(cell.cell_x, cell.cell_y) for cell in beat], axis=0) + 1
         assert len(beat) > 0.9 * width * height

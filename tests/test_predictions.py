@@ -44,7 +44,9 @@ CLASSIFIERS = {
 
 
 def earlier(data_dir, columns, condition="true"):
-    return query(data_dir, f"SELECT {columns} FROM {RECORDS} WHERE year < 2018 AND {condition} GROUP BY ALL")
+    return query(
+        data_dir, f"SELECT {columns} FROM {RECORDS} WHERE year < 2018 AND {condition} GROUP BY ALL"
+    )
 
 
 @pytest.mark.parametrize("name", CLASSIFIERS)
@@ -66,17 +68,22 @@ def test_place_and_time_beat_the_hour_alone(spark, sample_dir):
 def test_words_beat_looking_up_the_whole_description(spark, sample_dir):
     usual = dict(earlier(sample_dir, "lower(descript), mode(category)"))
     scored = jobs.classify_description(spark, sample_dir).dropna().collect()
-    baseline = fmean(row.category == usual.get(row.descript.lower(), "LARCENY/THEFT") for row in scored)
+    baseline = fmean(
+        row.category == usual.get(row.descript.lower(), "LARCENY/THEFT") for row in scored
+    )
     assert fmean(row.category == row.predicted for row in scored) > baseline
 
 
 def test_a_description_is_read_to_its_end_whatever_its_case(spark):
-    training = [record(descript="SHED ENTERED")] * 60 + [record(descript="BIN LIT", category="ARSON")] * 50
+    training = [record(descript="SHED ENTERED")] * 60
+    training += [record(descript="BIN LIT", category="ARSON")] * 50
     texts = ["filler " * 5000 + "Bin lit", "shed entered", "never seen", None]
     scored = DescriptionClassifier(frame(spark, training)).predict(
         frame(spark, [record(descript=text) for text in texts])
     )
-    assert dict(rows(scored.select("descript", "predicted"))) == dict(zip(texts, ["ARSON"] + ["BURGLARY"] * 3))
+    assert dict(rows(scored.select("descript", "predicted"))) == dict(
+        zip(texts, ["ARSON"] + ["BURGLARY"] * 3)
+    )
 
 
 def test_learned_boundaries_beat_the_nearest_district_centre(spark, sample_dir):
@@ -87,14 +94,20 @@ def test_learned_boundaries_beat_the_nearest_district_centre(spark, sample_dir):
         return min(centres, key=lambda c: math.hypot((x - c[1]) * 88, (y - c[2]) * 111))[0]
 
     names = [name for name, *_ in centres]
-    scored = [row for row in jobs.predict_district(spark, sample_dir).collect() if row.pddistrict in names]
+    scored = [
+        row for row in jobs.predict_district(spark, sample_dir).collect() if row.pddistrict in names
+    ]
     baseline = fmean(row.pddistrict == nearest(row) for row in scored)
     assert fmean(row.pddistrict == row.predicted for row in scored) > baseline
 
 
 def test_a_reporting_desk_does_not_annex_its_surroundings(spark):
     desk = [record(pddistrict="DESK", **at(0, 0))] * 5000
-    streets = [record(pddistrict="STREETS", **at(east, north)) for east in range(200, 900, 90) for north in (-100, 20, 130)]
+    streets = [
+        record(pddistrict="STREETS", **at(east, north))
+        for east in range(200, 900, 90)
+        for north in (-100, 20, 130)
+    ]
     asked = frame(spark, [record(**at(0, 0)), record(**at(350, 240))])
     scored = DistrictMap(frame(spark, desk + streets)).predict(asked)
     assert [row.predicted for row in scored.orderBy("y").collect()] == ["DESK", "STREETS"]
@@ -120,14 +133,17 @@ def test_arrest_probabilities_are_as_good_as_the_category_shares(spark, sample_d
 @pytest.mark.parametrize(("resolution", "probability"), [("NONE", 0), ("ARREST", 1), (None, 0.5)])
 def test_arrests_can_be_learned_from_one_outcome_or_none(spark, resolution, probability):
     records = frame(spark, [record(resolution=resolution)] * 500)
-    assert ArrestModel(records).predict(records).first().probability == pytest.approx(probability, abs=0.01)
+    assert ArrestModel(records).predict(records).first().probability == pytest.approx(
+        probability, abs=0.01
+    )
 
 
 def test_daily_forecasts_cover_every_district_and_day(spark, data_dir):
     result = rows(jobs.forecast_daily_counts(spark, data_dir))
     statement = f"""
         SELECT pddistrict, day, count(placed)
-        FROM (SELECT pddistrict, DATE '2018-01-01' + i::INTEGER AS day FROM districts, range(365) r(i))
+        FROM districts
+        CROSS JOIN (SELECT DATE '2018-01-01' + i::INTEGER AS day FROM range(365) r(i))
         LEFT JOIN {RECORDS} USING (pddistrict, day) GROUP BY 1, 2
     """
     assert_same_rows([row[:-1] for row in result], query(data_dir, statement))
@@ -139,7 +155,9 @@ def test_daily_forecasts_beat_the_weekday_mean(spark, sample_dir):
     totals = earlier(sample_dir, "pddistrict, isodow(day), count(*)", "year >= 2013")
     means = defaultdict(float, {(name, weekday): count / 261 for name, weekday, count in totals})
     result = jobs.forecast_daily_counts(spark, sample_dir).collect()
-    baseline = fmean((means[row.pddistrict, row.day.isoweekday()] - row.actual) ** 2 for row in result)
+    baseline = fmean(
+        (means[row.pddistrict, row.day.isoweekday()] - row.actual) ** 2 for row in result
+    )
     assert fmean((row.forecast - row.actual) ** 2 for row in result) < baseline
 
 
@@ -161,7 +179,9 @@ def test_forecast_hotspots_are_cells_with_a_past(spark, data_dir):
         known = {cell for other, cells in months.items() if other < month for cell in cells}
         chosen = {(x, y): (rank, actual) for m, rank, x, y, actual in result if m == month}
         assert set(chosen) <= known
-        assert sorted(rank for rank, _ in chosen.values()) == list(range(1, min(50, len(known)) + 1))
+        assert sorted(rank for rank, _ in chosen.values()) == list(
+            range(1, min(50, len(known)) + 1)
+        )
         assert all(actual == months[month][cell] for cell, (_, actual) in chosen.items())
 
 
@@ -176,18 +196,32 @@ def test_forecast_hotspots_catch_as_much_as_last_years_busiest(spark, sample_dir
 
 def test_forecasts_do_not_look_ahead(spark, odd_dir, odd_records):
     districts = read_table(spark, odd_dir, "districts")
-    flooded = odd_records.union(frame(spark, [record(date_text="12/05/2018", **at(3000, -3000))] * 900))
-    for forecast in (lambda records: forecasts.daily_counts(records, districts), forecasts.hotspots):
-        assert_same_rows(rows(forecast(flooded).drop("actual")), rows(forecast(odd_records).drop("actual")))
+    flooded = odd_records.union(
+        frame(spark, [record(date_text="12/05/2018", **at(3000, -3000))] * 900)
+    )
+    for forecast in (
+        lambda records: forecasts.daily_counts(records, districts), forecasts.hotspots
+    ):
+        assert_same_rows(
+            rows(forecast(flooded).drop("actual")), rows(forecast(odd_records).drop("actual"))
+        )
 
 
 def burglaries(offspring):
     """Three years of made-up burglaries. Each causes on average ``offspring`` more close by."""
     chance, counts = random.Random(11), np.random.default_rng(11)
-    events = [(chance.gauss(0, 1500), chance.gauss(0, 1500), chance.randrange(1095)) for _ in range(5000)]
+    events = [
+        (chance.gauss(0, 1500), chance.gauss(0, 1500), chance.randrange(1095)) for _ in range(5000)
+    ]
     for east, north, day in events:
         for _ in range(counts.poisson(offspring)):
-            events.append((east + chance.gauss(0, 40), north + chance.gauss(0, 40), day + chance.randint(1, 7)))
+            events.append(
+                (
+                    east + chance.gauss(0, 40),
+                    north + chance.gauss(0, 40),
+                    day + chance.randint(1, 7),
+                )
+            )
     start = date(2015, 1, 1)
     return [record(**at(x, y), **on(start + timedelta(day))) for x, y, day in events if day < 1095]
 

@@ -90,14 +90,17 @@ def test_the_old_year_comes_before_the_new(records):
 
 
 def test_parameters_replace_the_defaults(records):
-    assert rows(questions.monthly_category_counts("ARSON", [2019]).over(records)) == [("2019", "01", 1)]
+    arson = questions.monthly_category_counts("ARSON", [2019]).over(records)
+    assert rows(arson) == [("2019", "01", 1)]
     assert rows(questions.hours_by_volume("03/08/2015").over(records)) == [("02", 1)]
     northern = questions.district_category_hour_counts(["NORTHERN"]).over(records)
     assert rows(northern) == [(None, 2, 1), ("ARSON", 1, 1)]
 
 
 def test_a_tie_never_extends_the_top_groups(records):
-    assert rows(top_keys(records, "pddistrict", 3)) == [(1, "SOUTHERN"), (2, "MISSION"), (3, "DISTRICT_0")]
+    assert rows(top_keys(records, "pddistrict", 3)) == [
+        (1, "SOUTHERN"), (2, "MISSION"), (3, "DISTRICT_0")
+    ]
     assert within_top_groups(records, "pddistrict", 3).count() == 11
 
 
@@ -117,7 +120,8 @@ def test_the_report_gives_each_question_its_own_answer(odd_records):
     assert len(report.results) == 15
     for name, tally in questions.standard_questions().items():
         alone = tally.over(odd_records)
-        assert (report.results[name].dtypes, rows(report.results[name])) == (alone.dtypes, rows(alone))
+        assert report.results[name].dtypes == alone.dtypes
+        assert rows(report.results[name]) == rows(alone)
     assert rows(report.chart_series()) == rows(charts.chart_series(odd_records))
 
 

@@ -1,4 +1,7 @@
-"""CSV exports, views, local hand-over and versioned tables. Damaged lines are made up for the tests."""
+"""CSV exports, views, local hand-over and versioned tables.
+
+The damaged lines are made up for the tests.
+"""
 
 import csv
 import gzip
@@ -20,14 +23,21 @@ from tests.compare import assert_same_rows, rows
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("IncidntNum,Category,X\n007,ARSON,1.50\n")
-    (tmp_path / "b 100%.csv").write_text('\n  \nx,Extra,"CATEGORY",category\r\n2,e, FRAUD ,later\r\n')
+    (tmp_path / "b 100%.csv").write_text(
+        '\n  \nx,Extra,"CATEGORY",category\r\n2,e, FRAUD ,later\r\n'
+    )
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress("\ufeffCategory\nCAFÉ\nCategory\n".encode()))
     (tmp_path / "d.csv").write_text("IncidntNum,Category\n")
     loaded = read_exports(spark, str(tmp_path))
     assert loaded.dtypes == [(name, "string") for name in TEXT_COLUMNS]
     assert_same_rows(
         rows(loaded.select("incidntnum", "category", "x")),
-        [("007", "ARSON", "1.50"), (None, " FRAUD ", "2"), (None, "CAFÉ", None), (None, "Category", None)],
+        [
+            ("007", "ARSON", "1.50"),
+            (None, " FRAUD ", "2"),
+            (None, "CAFÉ", None),
+            (None, "Category", None),
+        ],
     )
 
 
@@ -58,7 +68,8 @@ def test_another_dialect_can_be_named(spark, tmp_path):
 def test_registering_a_view_again_replaces_it(spark):
     register_view(frame(spark, [record()]), "replaced")
     register_view(frame(spark, [record()] * 2), "replaced")
-    assert (spark.table("replaced").count(), spark.table("replaced").columns) == (2, list(TEXT_COLUMNS))
+    assert spark.table("replaced").count() == 2
+    assert spark.table("replaced").columns == list(TEXT_COLUMNS)
 
 
 def test_a_parameter_is_never_statement_text(spark):

@@ -36,7 +36,9 @@ class Inbox:
 
     def deliver(self, rows):
         self._files += 1
-        write_rows(self._folder / f"{self._table}.parquet" / f"{self._files}.parquet", self._table, rows)
+        write_rows(
+            self._folder / f"{self._table}.parquet" / f"{self._files}.parquet", self._table, rows
+        )
 
     def stream(self):
         return stream_table(self._spark, str(self._folder), self._table, files_per_batch=1)
@@ -55,7 +57,9 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, odd_dir, tmp_path,
             inbox.deliver(arriving[piece::3])
         table = STREAMS[name](inbox.stream(), *areas, str(tmp_path / "out")).catch_up()
 
-    result = records.daily_timeliness(table.read()) if name == "stream_late_reports" else table.read()
+    result = table.read()
+    if name == "stream_late_reports":
+        result = records.daily_timeliness(result)
     assert_matches_sql(result, defining_sql(name), odd_dir)
 
 
@@ -76,7 +80,9 @@ def test_an_interrupted_batch_is_counted_once(spark, tmp_path, after):
 def test_compaction_keeps_the_newest_row_of_every_key(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "incidents")
     for batch in range(5):
-        inbox.deliver([record(record_id=key, category=str(batch)) for key in range(batch, batch + 2)])
+        inbox.deliver(
+            [record(record_id=key, category=str(batch)) for key in range(batch, batch + 2)]
+        )
     table = UpsertedTable(inbox.stream(), str(tmp_path / "out"), ["record_id"], compact_after=2)
     found = rows(table.catch_up().read().select("record_id", "category"))
     assert_same_rows(found, enumerate("012344"))
@@ -85,7 +91,9 @@ def test_compaction_keeps_the_newest_row_of_every_key(spark, tmp_path):
 
 def test_a_late_message_joins_two_bursts_of_a_running_stream(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "incident_feed")
-    inbox.deliver([message(1, "2019-07-01 01:00", "insert", 1), message(2, "2019-07-01 13:00", "insert", 2)])
+    inbox.deliver(
+        [message(1, "2019-07-01 01:00", "insert", 1), message(2, "2019-07-01 13:00", "insert", 2)]
+    )
     bursts = counts.address_bursts(inbox.stream(), str(tmp_path / "out"))
     running = bursts.start(every="100 milliseconds")
     try:
@@ -95,7 +103,9 @@ def test_a_late_message_joins_two_bursts_of_a_running_stream(spark, tmp_path):
         running.processAllAvailable()
     finally:
         running.stop()
-    assert rows(bursts.read().drop("address")) == [(datetime(2019, 7, 1, 1), datetime(2019, 7, 1, 13), 3)]
+    assert rows(bursts.read().drop("address")) == [
+        (datetime(2019, 7, 1, 1), datetime(2019, 7, 1, 13), 3)
+    ]
 
 
 def test_reports_that_are_not_on_time_go_to_their_own_folder(spark, tmp_path):
@@ -106,7 +116,9 @@ def test_reports_that_are_not_on_time_go_to_their_own_folder(spark, tmp_path):
     records.routed_reports(inbox.stream(), str(tmp_path / "out")).catch_up()
 
     def folder(route):
-        return rows(spark.read.parquet(f"{tmp_path}/out/table/route={route}").select("record_id", "status"))
+        return rows(
+            spark.read.parquet(f"{tmp_path}/out/table/route={route}").select("record_id", "status")
+        )
 
     assert_same_rows(folder("on_time"), [(1, "on_time"), (2, "on_time")])
     assert_same_rows(folder("held"), [(0, "future"), (3, "late"), (4, "undated")])
