@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ class Report:
         path: str,
         overrides: Mapping[str, Tally] | None = None,
         view: str = DEFAULT_VIEW,
-    ) -> "Report":
+    ) -> Self:
         """Report on the CSV exports at ``path``, leaving them as ``view`` for follow-up SQL."""
         register_view(read_exports(spark, path), view)
         return cls(spark.table(view), overrides)

@@ -1,12 +1,13 @@
 """How likely a record is to end in an arrest."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, City
@@ -19,56 +20,67 @@ _FACTORS = ["kind", "dayofweek", "clock_hour", "pddistrict", "zone"]
 _ZONES_PER_DEGREE = 50
 
 
+@dataclass(frozen=True)
 class ArrestModel:
     """Logistic regression on category, weekday, hour, district and a coarse zone of the city.
 
     Equal examples are merged into weighted ones first, so the optimiser's passes run over the
     combinations that occur and not over the records. Factors are hashed, which fixes the model's
     size and lets it score values that it has never seen.
+    """
 
-    Args:
-        training: Raw records. Those without a resolution are ignored.
-        penalty: The ridge penalty on the summed loss. It fades as examples accumulate.
+    fitted: PipelineModel
+    city: City = CITY
 
-    Attributes:
-        fitted: The MLlib model, which can be saved and loaded; ``None`` without any example.
-    """
+    @classmethod
+    def fit(cls, training: DataFrame, penalty: float = 1.0, city: City = CITY) -> Self:
+        """Learn from the raw records that have a resolution.
 
-    def __init__(self, training: DataFrame, penalty: float = 1.0, city: City = CITY) -> None:
-        self._zones = replace(city, cells_per_degree=_ZONES_PER_DEGREE)
+        ``penalty`` is the ridge penalty on the summed loss, so it fades as examples accumulate.
+        """
         examples = checkpoint(
-            self._with_factors(training.where("resolution IS NOT NULL"))
+            _with_factors(training.where("resolution IS NOT NULL"), city)
             .groupBy(*_FACTORS, is_arrest().cast("double").alias("label"))
             .count()
         )
         total = examples.agg(F.sum("count")).first()[0]
-        self.fitted = None
-        if total:
-            hasher = FeatureHasher(inputCols=_FACTORS, outputCol="features", numFeatures=1 << 15)
-            regression = LogisticRegression(
-                family="binomial",
-                weightCol="count",
-                regParam=penalty / total,
-                standardization=False,
-                maxIter=25,
-                tol=1e-4,
-            )
-            self.fitted = Pipeline(stages=[hasher, regression]).fit(examples)
+        if total is None:
+            return cls(PipelineModel([]), city)
+        hasher = FeatureHasher(inputCols=_FACTORS, outputCol="features", numFeatures=1 << 15)
+        regression = LogisticRegression(
+            family="binomial",
+            weightCol="count",
+            regParam=penalty / total,
+            standardization=False,
+            maxIter=25,
+            tol=1e-4,
+        )
+        return cls(Pipeline(stages=[hasher, regression]).fit(examples), city)
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``probability``. A model that had nothing to learn from says one half."""
-        if self.fitted is None:
+        if not self.fitted.stages:
             return records.withColumn("probability", F.lit(0.5))
-        scored = self.fitted.transform(self._with_factors(records))
+        scored = self.fitted.transform(_with_factors(records, self.city))
         of_arrest = vector_to_array("probability")[1]
         return scored.select(*records.columns, of_arrest.alias("probability"))
 
-    def _with_factors(self, records: DataFrame) -> DataFrame:
-        zone = F.concat_ws(" ", *self._zones.cell().values())
-        return with_position(records).withColumns(
-            {
-                "kind": F.concat_ws(" ", F.lit("category"), "category"),
-                "clock_hour": parse_hour("time_text").cast("string"),
-                "zone": F.when(self._zones.bounds.holds("lon", "lat"), zone),
-            }
-        )
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.fitted.save(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, city: City = CITY) -> Self:
+        """A saved model. ``city`` must be the one that it was fitted on."""
+        return cls(PipelineModel.read().session(spark).load(path), city)
+
+
+def _with_factors(records: DataFrame, city: City) -> DataFrame:
+    zone = F.concat_ws(" ", *replace(city, cells_per_degree=_ZONES_PER_DEGREE).cell().values())
+    return with_position(records).withColumns(
+        {
+            "kind": F.concat_ws(" ", F.lit("category"), "category"),
+            "clock_hour": parse_hour("time_text").cast("string"),
+            "zone": F.when(city.bounds.holds("lon", "lat"), zone),
+        }
+    )

@@ -1,6 +1,7 @@
 """A naive Bayes classifier whose model is a table, so neither features nor labels are limited."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,12 @@ _ALWAYS = ""
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``weights`` has the ``weight`` of each ``feature`` for each ``label`` seen with it.
-
-    It is an ordinary frame: write it to keep the model, and read it to get the model back.
-    """
+    """``weights`` has the ``weight`` of each ``feature`` for each ``label`` seen with it."""
 
     weights: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, caution: float) -> "NaiveBayes":
+    def fit(cls, examples: DataFrame, caution: float) -> Self:
         """Learn from ``label``, ``features`` (distinct, non-empty texts) and ``count``.
 
         Each feature's mix of labels is blended with ``caution`` examples of the overall mix, so a

@@ -36,7 +36,7 @@ def patrol_beats(
     still differ; ``beat_officers`` shares the district's officers by ``beat_count`` to make up.
     """
     counts = checkpoint(with_cell(records, city).groupBy(*CELL).count())
-    owners = DistrictMap(records.join(districts, "pddistrict", "left_semi"), city).cells
+    owners = DistrictMap.fit(records.join(districts, "pddistrict", "left_semi"), city).cells
     cells = owners.withColumnRenamed("predicted", "pddistrict").join(counts, CELL, "left")
     staff = districts.selectExpr(
         "pddistrict",

@@ -1,19 +1,22 @@
 """District boundaries learned from where each district's records lie."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, City
 from blotter.operators.grid import CELL, all_cells, with_cell
 from blotter.operators.joins import broadcast_if_small
 from blotter.operators.ranking import commonest
+from blotter.workspace import checkpoint
 
 # Cells of about 90 by 110 metres, fine enough to follow a boundary along a street.
 STREET_GRID = replace(CITY, cells_per_degree=1000)
 
 
+@dataclass(frozen=True)
 class DistrictMap:
     """The district of every cell of a grid, by a vote of the cells around it.
 
@@ -22,42 +25,55 @@ class DistrictMap:
     covers the city, and each doubling counts far less. Nearby evidence thus decides wherever there
     is any, and every cell gets an answer.
 
-    Args:
-        training: Raw records whose district can be trusted.
-
     Attributes:
         cells: ``cell_x``, ``cell_y`` and the ``predicted`` district.
     """
 
-    def __init__(self, training: DataFrame, grid: City = STREET_GRID) -> None:
-        self._grid = grid
+    cells: DataFrame
+    grid: City = STREET_GRID
+
+    @classmethod
+    def fit(cls, training: DataFrame, grid: City = STREET_GRID) -> Self:
+        """Learn from raw records whose district can be trusted."""
         square = ["level", "square_x", "square_y"]
         counts = with_cell(training, grid).groupBy(*CELL, "pddistrict").count()
         share = F.col("count") / F.sum("count").over(Window.partitionBy(*CELL))
         votes = (
-            self._in_squares(counts.withColumn("vote", (share * 1_000_000).cast("long")))
+            _in_squares(counts.withColumn("vote", (share * 1_000_000).cast("long")), grid)
             .groupBy(*square, "pddistrict")
             .agg(F.sum("vote").alias("votes"))
         )
-        self.cells = (
-            self._in_squares(all_cells(training.sparkSession, grid))
+        cells = (
+            _in_squares(all_cells(training.sparkSession, grid), grid)
             .join(votes, square)
             .groupBy(*CELL, "pddistrict")
             .agg(F.expr("sum(votes / pow(16, level)) AS score"))
             .groupBy(*CELL)
             .agg(commonest("pddistrict", "score").alias("predicted"))
         )
+        return cls(checkpoint(cells), grid)
 
     def predict(self, records: DataFrame) -> DataFrame:
         """The records inside the city, with ``predicted`` added."""
-        located = with_cell(records, self._grid).join(broadcast_if_small(self.cells), CELL, "left")
+        cells = broadcast_if_small(self.cells, store=False)
+        located = with_cell(records, self.grid).join(cells, CELL, "left")
         return located.select(*records.columns, "predicted")
 
-    def _in_squares(self, cells: DataFrame) -> DataFrame:
-        columns, rows = self._grid.cell_columns, self._grid.cell_rows
-        top = max(len(columns), len(rows)).bit_length()
-        return cells.selectExpr("*", f"explode(sequence(0, {top})) AS level").selectExpr(
-            "*",
-            f"shiftright(cell_x - {columns.start}, level) AS square_x",
-            f"shiftright(cell_y - {rows.start}, level) AS square_y",
-        )
+    def save(self, path: str) -> None:
+        """Write the map to a new folder."""
+        self.cells.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, grid: City = STREET_GRID) -> Self:
+        """A saved map. ``grid`` must be the one that it was fitted on."""
+        return cls(spark.read.parquet(path), grid)
+
+
+def _in_squares(cells: DataFrame, grid: City) -> DataFrame:
+    columns, rows = grid.cell_columns, grid.cell_rows
+    top = max(len(columns), len(rows)).bit_length()
+    return cells.selectExpr("*", f"explode(sequence(0, {top})) AS level").selectExpr(
+        "*",
+        f"shiftright(cell_x - {columns.start}, level) AS square_x",
+        f"shiftright(cell_y - {rows.start}, level) AS square_y",
+    )

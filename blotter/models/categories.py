@@ -1,6 +1,9 @@
 """Predicting a record's category, from its place and time or from its description."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, City
@@ -16,80 +19,105 @@ _CASE = ["_hour", "_area", "_cell"]
 _CASE_FEATURES = "array('hour ' || _hour, _area || ' ' || _cell) AS features"
 
 
+@dataclass(frozen=True)
 class PlaceTimeClassifier:
     """The likeliest category at an hour and in a map cell, by naive Bayes.
 
     The district stands in for the cell where a record has no usable position. Using both would
     count the place twice, which lowers held-out accuracy.
-
-    Args:
-        training: Raw records. Those without a category are ignored.
     """
 
-    def __init__(self, training: DataFrame, caution: float = 100, city: City = CITY) -> None:
-        self._city = city
+    bayes: NaiveBayes
+    city: City = CITY
+
+    @classmethod
+    def fit(cls, training: DataFrame, caution: float = 100, city: City = CITY) -> Self:
+        """Learn from the raw records that have a category."""
         examples = (
-            self._with_case(training.where("category IS NOT NULL"))
+            _with_case(training.where("category IS NOT NULL"), city)
             .groupBy(*_CASE, F.col("category").alias("label"))
             .count()
         )
-        self.bayes = NaiveBayes.fit(examples.selectExpr("*", _CASE_FEATURES), caution)
+        return cls(NaiveBayes.fit(examples.selectExpr("*", _CASE_FEATURES), caution), city)
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``predicted``. Each distinct hour and place is scored only once."""
-        keyed = self._with_case(records)
+        keyed = _with_case(records, self.city)
         cases = keyed.select(*_CASE).distinct().selectExpr("*", _CASE_FEATURES)
         answers = broadcast_if_small(self.bayes.predict(cases, *_CASE))
         return keyed.join(answers, _CASE, "left").select(*records.columns, "predicted")
 
-    def _with_case(self, records: DataFrame) -> DataFrame:
-        """Add the columns that a prediction depends on, none of them null."""
-        located = with_position(records).withColumns(self._city.cell())
-        inside = self._city.bounds.holds("lon", "lat")
-        district = F.concat_ws(" ", F.lit("district"), "pddistrict")
-        return located.withColumns(
-            {
-                "_hour": F.coalesce(parse_hour("time_text"), F.lit(-1)),
-                "_cell": F.when(inside, cell_number()).otherwise(0),
-                "_area": F.when(inside, "cell").otherwise(district),
-            }
-        )
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.bayes.weights.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, city: City = CITY) -> Self:
+        """A saved model. ``city`` must be the one that it was fitted on."""
+        return cls(NaiveBayes(spark.read.parquet(path)), city)
 
 
+@dataclass(frozen=True)
 class DescriptionClassifier:
     """The category that a description suggests, whatever its case.
 
     Descriptions are mostly stock phrases, so one that was seen often enough gets the category that
     it had most. Any other is scored by naive Bayes on all its words.
-
-    Args:
-        training: Raw records. Those without a category are ignored.
     """
 
-    def __init__(self, training: DataFrame, min_sightings: int = 3, caution: float = 100) -> None:
+    phrases: DataFrame
+    bayes: NaiveBayes
+
+    @classmethod
+    def fit(cls, training: DataFrame, min_sightings: int = 3, caution: float = 100) -> Self:
+        """Learn from the raw records that have a category."""
         texts = checkpoint(
             _with_text(training.where("category IS NOT NULL"))
             .groupBy("text", F.col("category").alias("label"))
             .count()
         )
-        self.phrases = (
+        phrases = (
             texts.groupBy("text")
-            .agg(commonest("label").alias("usual"), F.sum("count").alias("sightings"))
+            .agg(commonest("label").alias("predicted"), F.sum("count").alias("sightings"))
             .where(F.col("sightings") >= min_sightings)
+            .drop("sightings")
         )
-        self.bayes = NaiveBayes.fit(_with_words(texts), caution)
+        return cls(phrases, NaiveBayes.fit(_with_words(texts), caution))
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``predicted``. Each distinct description is scored only once."""
         keyed = _with_text(records)
-        cases = checkpoint(keyed.select("text").distinct().withColumn("case", F.sha2("text", 256)))
-        answers = broadcast_if_small(
-            cases.join(self.bayes.predict(_with_words(cases), "case"), "case")
-            .join(self.phrases, "text", "left")
-            .selectExpr("text", "coalesce(usual, predicted) AS predicted")
-        )
+        texts = checkpoint(keyed.select("text").distinct().join(self.phrases, "text", "left"))
+        unusual = texts.where("predicted IS NULL").select("text", F.sha2("text", 256).alias("key"))
+        guessed = unusual.join(self.bayes.predict(_with_words(unusual), "key"), "key").drop("key")
+        answers = broadcast_if_small(texts.where("predicted IS NOT NULL").union(guessed))
         return keyed.join(answers, "text", "left").select(*records.columns, "predicted")
 
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.phrases.write.parquet(f"{path}/phrases")
+        self.bayes.weights.write.parquet(f"{path}/words")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A saved model."""
+        words = NaiveBayes(spark.read.parquet(f"{path}/words"))
+        return cls(spark.read.parquet(f"{path}/phrases"), words)
+
+
+def _with_case(records: DataFrame, city: City) -> DataFrame:
+    """Add the columns that a prediction from place and time depends on, none of them null."""
+    located = with_position(records).withColumns(city.cell())
+    inside = city.bounds.holds("lon", "lat")
+    district = F.concat_ws(" ", F.lit("district"), "pddistrict")
+    return located.withColumns(
+        {
+            "_hour": F.coalesce(parse_hour("time_text"), F.lit(-1)),
+            "_cell": F.when(inside, cell_number()).otherwise(0),
+            "_area": F.when(inside, "cell").otherwise(district),
+        }
+    )
+
 
 def _with_text(records: DataFrame) -> DataFrame:
     return records.withColumn("text", F.expr("coalesce(lower(descript), '')"))

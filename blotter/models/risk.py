@@ -9,6 +9,8 @@ by how many days ago they happened.
 
 import datetime
 from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -30,28 +32,36 @@ TRIGGERS = {f"{zone}_{low}_{high}": (zone, low, high) for zone in _ZONES for low
 _LONGEST_LULL = 90
 
 
+@dataclass(frozen=True)
 class RiskModel:
     """The maximum-likelihood fit to one category's distinct positions and dates.
 
     Records are reduced to counts per cell and day, which the map and the calendar bound. Windows
     turn those into the terms, and each Newton step of the fit is one aggregation over them.
 
-    Args:
-        until: The last day to learn from. By default it is the latest day with an offence,
-            passing over a lone date far ahead of all others, which is taken for a typing error.
-
     Attributes:
         rates: Each term's rate. For a trigger, the extra offences per cell and day that one causes.
         shares: The share of all offences that each term explains.
+        outlook: The value of every term in every cell on the day after the last.
     """
 
-    def __init__(
-        self,
+    rates: dict[str, float]
+    shares: dict[str, float]
+    outlook: DataFrame
+
+    @classmethod
+    def fit(
+        cls,
         records: DataFrame,
         category: str = BURGLARY,
         until: datetime.date | None = None,
         city: City = CITY,
-    ) -> None:
+    ) -> Self:
+        """Learn from the raw records dated up to ``until``.
+
+        By default that is the latest day with an offence, passing over a lone date far ahead of
+        all others, which is taken for a typing error.
+        """
         chosen = with_cell(dated(records.where(F.col("category") == category)), city)
         counts = checkpoint(
             chosen.where(F.col("day") <= (until or datetime.date.max))
@@ -59,14 +69,15 @@ class RiskModel:
             .agg(F.count_distinct("lon", "lat").alias("count"))
         )
         last, days = _observed_period(counts, until)
-        self._terms = checkpoint(_terms(counts.where(F.col("t") <= last), last, days, city))
-        self._next_day = last + 1
-
-        cell_days = days * len(city.cell_columns) * len(city.cell_rows)
-        exposures = _exposures(self._terms, last, cell_days)
-        explained = _fit(self._terms.where("here > 0"), exposures)
-        self.rates = {term: count / exposures[term] for term, count in explained.items()}
-        self.shares = {term: count / sum(explained.values()) for term, count in explained.items()}
+        terms = checkpoint(_terms(counts.where(F.col("t") <= last), last, days, city))
+
+        exposures = _exposures(terms, last, days * len(city.cell_columns) * len(city.cell_rows))
+        explained = _fit(terms.where("here > 0"), exposures)
+        return cls(
+            rates={term: count / exposures[term] for term, count in explained.items()},
+            shares={term: count / sum(explained.values()) for term, count in explained.items()},
+            outlook=terms.where(F.col("t") == last + 1),
+        )
 
     def next_day(self) -> DataFrame:
         """Every cell's expected offences on the next day: ``background`` plus ``triggered``."""
@@ -74,16 +85,12 @@ class RiskModel:
         def total(terms: Iterable[str]) -> str:
             return " + ".join(f"{self.rates.get(term, 0.0)}D * {term}" for term in terms)
 
-        return (
-            self._terms.where(F.col("t") == self._next_day)
-            .selectExpr(
-                "date_from_unix_date(t) AS day",
-                *CELL,
-                f"{total(BACKGROUND)} AS background",
-                f"{total(TRIGGERS)} AS triggered",
-            )
-            .withColumn("risk", F.expr("background + triggered"))
-        )
+        return self.outlook.selectExpr(
+            "date_from_unix_date(t) AS day",
+            *CELL,
+            f"{total(BACKGROUND)} AS background",
+            f"{total(TRIGGERS)} AS triggered",
+        ).withColumn("risk", F.expr("background + triggered"))
 
 
 def _observed_period(counts: DataFrame, until: datetime.date | None) -> tuple[int, int]:

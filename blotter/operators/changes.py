@@ -5,7 +5,10 @@ messages sent at the same moment, the ``message_id``.
 """
 
 import datetime
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,9 +22,26 @@ NOT_DELETED = "change_kind IS DISTINCT FROM 'delete'"
 HISTORY_COLUMNS = ("category", "pddistrict", "date_text", "resolution")
 
 
+def once_each(messages: DataFrame) -> DataFrame:
+    """One row per ``message_id``, however often it was delivered. Works on streams too.
+
+    A stream's deduplication shuffles every copy, so a message caught in a redelivery loop would
+    swamp one task. Copies that arrive close together are therefore dropped before the shuffle.
+    """
+    if not messages.isStreaming:
+        return messages.distinct()
+    return messages.mapInArrow(_first_copies, messages.schema).dropDuplicates(["message_id"])
+
+
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        _, first = np.unique(batch["message_id"].to_numpy(), return_index=True)
+        yield batch.take(first)
+
+
 def new_reports(feed: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """The given columns of each insert, once however often it was delivered. Works on streams."""
-    return feed.where(IS_INSERT).select("message_id", *columns).dropDuplicates(["message_id"])
+    """``message_id`` and the given columns of each insert, once."""
+    return once_each(feed.where(IS_INSERT).select("message_id", *columns))
 
 
 def reporting_delay() -> Column:

@@ -64,7 +64,7 @@ def join_areas(points: DataFrame, areas: DataFrame, city: City = CITY) -> DataFr
         tiled = tiled.withColumn(axis, F.explode(F.sequence(low[axis], high[axis])))
     return (
         points.withColumns(_tile("lon", "lat", city))
-        .join(broadcast_if_small(tiled), list(low))
+        .join(broadcast_if_small(tiled, store=False), list(low))
         .where("x_min < lon AND lon < x_max AND y_min < lat AND lat < y_max")
         .select(*points.columns, "area_id")
     )

@@ -20,7 +20,7 @@ def broadcast_if_small(frame: DataFrame, store: bool = True) -> DataFrame:
 
     Args:
         store: Checkpoint the frame, so that it is computed only once. Turn this off for a frame
-            that is stored already.
+            that is stored already or cheap to compute.
     """
     limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     side = checkpoint(frame) if store else frame

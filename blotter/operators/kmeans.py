@@ -38,8 +38,8 @@ def assign(points: DataFrame, scales: Scales, centres: np.ndarray) -> DataFrame:
     """Add ``cluster``, the index of the first nearest centre, and its ``squared_distance``."""
 
     def squared_distance(centre: np.ndarray) -> str:
-        offsets = (f"(({c} - {at}D) * {scales[c]}D)" for c, at in zip(scales, centre.tolist()))
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+        offsets = zip(scales.items(), centre.tolist())
+        return " + ".join(f"pow(({name} - {at}D) * {scale}D, 2)" for (name, scale), at in offsets)
 
     distances = ", ".join(map(squared_distance, centres))
     return (

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ class Tally:
     precount: Sequence[str] = ()
 
     @classmethod
-    def by(cls, *columns: str, **clauses: Any) -> "Tally":
+    def by(cls, *columns: str, **clauses: Any) -> Self:
         """A tally whose keys are existing columns under their own names."""
         return cls({column: column for column in columns}, **clauses)
 

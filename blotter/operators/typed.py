@@ -40,7 +40,9 @@ def with_position(records: DataFrame) -> DataFrame:
 
 
 def with_day(records: DataFrame) -> DataFrame:
-    """Add ``day``, the parsed date, null where it is not valid."""
+    """Add ``day``, the date, null where it is not valid. Typed records are not parsed again."""
+    if _has_calendar(records):
+        return records.withColumn("day", F.col("incidentdate"))
     return derive_once(records, day=parse_date("date_text"))
 
 
@@ -52,8 +54,12 @@ def with_listed(records: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def dated(records: DataFrame, first_year: int = 1, last_year: int = 9999) -> DataFrame:
-    """The records with a valid date in the given years, both included, with ``day`` added."""
-    return with_day(records).where(F.year("day").between(first_year, last_year))
+    """The records with a valid date in the given years, both included, with ``day`` added.
+
+    On a table published by month, the other years are not even opened.
+    """
+    year = F.col("year") if _has_calendar(records) else F.year("day")
+    return with_day(records).where(year.between(first_year, last_year))
 
 
 def timed(records: DataFrame) -> DataFrame:
@@ -64,3 +70,7 @@ def timed(records: DataFrame) -> DataFrame:
 def placed(records: DataFrame, city: City = CITY) -> DataFrame:
     """The records with a position inside the city, with ``lon`` and ``lat`` added."""
     return with_position(records).where(city.bounds.holds("lon", "lat"))
+
+
+def _has_calendar(records: DataFrame) -> bool:
+    return {("incidentdate", "date"), ("month", "int"), ("year", "int")} <= set(records.dtypes)

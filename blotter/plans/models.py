@@ -19,7 +19,7 @@ _LATER = "day >= DATE '2018-01-01'"
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest category at each later record's place and hour, beside the recorded one."""
     records = with_day(read_incidents(spark, data_dir).where("category IS NOT NULL"))
-    scored = PlaceTimeClassifier(records.where(_EARLIER)).predict(records.where(_LATER))
+    scored = PlaceTimeClassifier.fit(records.where(_EARLIER)).predict(records.where(_LATER))
     hour = parse_hour("time_text").alias("hour")
     return scored.select("record_id", "category", hour, "predicted")
 
@@ -27,7 +27,7 @@ def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_arrest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each later record was to end in an arrest, beside whether it did."""
     records = with_day(read_incidents(spark, data_dir).where("resolution IS NOT NULL"))
-    scored = ArrestModel(records.where(_EARLIER)).predict(records.where(_LATER))
+    scored = ArrestModel.fit(records.where(_EARLIER)).predict(records.where(_LATER))
     return scored.select("record_id", "category", is_arrest().alias("arrested"), "probability")
 
 
@@ -35,7 +35,7 @@ def classify_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category that the description suggests, for later records and those without one."""
     records = with_day(read_incidents(spark, data_dir))
     wanted = records.where(f"category IS NULL OR {_LATER}")
-    scored = DescriptionClassifier(records.where(_EARLIER)).predict(wanted)
+    scored = DescriptionClassifier.fit(records.where(_EARLIER)).predict(wanted)
     return scored.select("record_id", "descript", "category", "predicted")
 
 
@@ -44,7 +44,7 @@ def predict_district(spark: SparkSession, data_dir: str) -> DataFrame:
     districts = read_table(spark, data_dir, "districts")
     records = with_listed(with_day(read_incidents(spark, data_dir)), districts)
     wanted = records.where(f"NOT listed OR {_LATER}")
-    scored = DistrictMap(records.where(f"listed AND {_EARLIER}")).predict(wanted)
+    scored = DistrictMap.fit(records.where(f"listed AND {_EARLIER}")).predict(wanted)
     return scored.select("record_id", "x", "y", "pddistrict", "predicted")
 
 
@@ -61,7 +61,7 @@ def forecast_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def self_exciting_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next day's expected burglaries per map cell, given that each one invites more nearby."""
-    return RiskModel(read_incidents(spark, data_dir)).next_day()
+    return RiskModel.fit(read_incidents(spark, data_dir)).next_day()
 
 
 def patrol_post_centres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ def read_exports(
         options: Options for finding and decoding the files, such as ``pathGlobFilter``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
+    options = {"recursiveFileLookup": "true", **options}
     layouts = checkpoint(_layouts(spark.read.options(**options).text(paths), sep))
     width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
 

@@ -1,6 +1,7 @@
 """Small files on whatever file system Spark is configured to reach."""
 
 import re
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -16,10 +17,14 @@ class Folder:
         self._root = self._path_class(path)
         self._system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def names(self, pattern: str, depth: int = 1) -> list[str]:
-        """The last ``depth`` components of every path that matches a pattern, sorted."""
+    def names(self, pattern: str, depth: int = 1) -> Iterator[str]:
+        """The last ``depth`` components of every path that matches a pattern, highest first.
+
+        Each name costs a call into the JVM, so they are fetched only as they are asked for.
+        """
         matches = self._system.globStatus(self._path_class(self._root, pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        for match in reversed(matches):
+            yield "/".join(match.getPath().toString().split("/")[-depth:])
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,18 +40,9 @@ class VersionedTable:
         self.path = str(path)
         self._folder = Folder(spark, self.path)
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        by_version = {}
-        for marker in self._folder.names("_commits/*"):
-            name, kind = marker.split(".")
-            version = int(name.split("_")[0])
-            by_version[version] = Commit(version, f"commit={name}", kind == "replace")
-        return sorted(by_version.values())
-
     def version(self) -> int:
         """The number of the newest commit; -1 before the first."""
-        return max((commit.version for commit in self.commits()), default=-1)
+        return next((commit.version for commit in self._newest_first()), -1)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -77,9 +69,13 @@ class VersionedTable:
 
     def live_commits(self, as_of: int | None = None) -> list[Commit]:
         """The commits that make up the content: the last replacement and all after it."""
-        commits = [c for c in self.commits() if as_of is None or c.version <= as_of]
-        start = max((index for index, c in enumerate(commits) if c.replaces), default=0)
-        return commits[start:]
+        live = []
+        for commit in self._newest_first():
+            if as_of is None or commit.version <= as_of:
+                live.append(commit)
+                if commit.replaces:
+                    break
+        return live[::-1]
 
     def read(self, as_of: int | None = None, with_commit: bool = False) -> DataFrame:
         """The content now, or at version ``as_of``.
@@ -104,8 +100,16 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """Paths of the commits that a later replacement has taken out of the content."""
-        live = self.live_commits()
-        return [f"{self.path}/{commit.folder}" for commit in self.commits() if commit not in live]
+        first_live = min((commit.version for commit in self.live_commits()), default=0)
+        older = (commit for commit in self._newest_first() if commit.version < first_live)
+        return [f"{self.path}/{commit.folder}" for commit in older]
+
+    def _newest_first(self) -> Iterator[Commit]:
+        # Should two attempts ever finish the same version, only one of them counts.
+        markers = self._folder.names("_commits/*")
+        for version, attempts in groupby(markers, key=lambda marker: int(marker.split("_")[0])):
+            name, kind = next(attempts).split(".")
+            yield Commit(version, f"commit={name}", kind == "replace")
 
     def _write(
         self,

@@ -5,14 +5,20 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.changes import IS_INSERT, NOT_DELETED, new_reports, reporting_delay
+from blotter.operators.changes import (
+    IS_INSERT,
+    NOT_DELETED,
+    new_reports,
+    once_each,
+    reporting_delay,
+)
 from blotter.schema import TEXT_COLUMNS
 from blotter.streaming.sinks import AppendedTable, UpsertedTable
 
 
 def message_archive(feed: DataFrame, path: str) -> AppendedTable:
     """Every message once and unchanged, however long after the first copy another one comes."""
-    return AppendedTable(feed.dropDuplicates(["message_id"]), path)
+    return AppendedTable(once_each(feed), path)
 
 
 def current_records(feed: DataFrame, path: str) -> UpsertedTable:
@@ -29,27 +35,29 @@ def current_records(feed: DataFrame, path: str) -> UpsertedTable:
 
 
 def quick_corrections(
-    feed: DataFrame, path: str, within: timedelta = timedelta(hours=24)
+    feed: DataFrame, path: str, within: timedelta = timedelta(hours=24), lanes: int = 4
 ) -> AppendedTable:
     """Each insert paired with every change to its record sent at most ``within`` after it.
 
-    Either may arrive first. The join key includes the day of the change, which spreads a record
-    that changes all the time over many tasks and keeps an insert from meeting its later changes.
+    Either may arrive first. A record that changes all the time is split up by the day of the
+    change and, within a day, into ``lanes``; each insert waits in every lane of the days that it
+    can match. Like ``within``, that number must stay the same for the life of the table.
     """
     inserts = (
         new_reports(feed, "record_id", "sent_at", "category")
         .toDF("insert_id", "record_id", "inserted_at", "first_category")
         .withColumn("deadline", F.col("inserted_at") + F.lit(within))
         .withColumn("day", F.expr("explode(sequence(date(inserted_at), date(deadline)))"))
+        .withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
     )
+    others = feed.where(f"NOT {IS_INSERT}")
     changes = (
-        feed.where(f"NOT {IS_INSERT}")
-        .selectExpr("message_id AS change_id", "record_id", "sent_at", "change_kind", "category")
-        .dropDuplicates(["change_id"])
-        .withColumn("day", F.to_date("sent_at"))
+        once_each(others.select("message_id", "record_id", "sent_at", "change_kind", "category"))
+        .withColumnRenamed("message_id", "change_id")
+        .selectExpr("*", "date(sent_at) AS day", f"pmod(hash(change_id), {lanes}) AS lane")
     )
     pairs = (
-        inserts.join(changes, ["record_id", "day"])
+        inserts.join(changes, ["record_id", "day", "lane"])
         .where("sent_at BETWEEN inserted_at AND deadline")
         .selectExpr(
             "insert_id",

@@ -1,6 +1,7 @@
 """Stored tables: what lands where, and what a stop or a second run does to them."""
 
 import os
+import re
 from collections import Counter
 from datetime import date, datetime
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from blotter.analyses import trends
 from blotter.maintenance.audit import audit_lines
 from blotter.maintenance.corrections import CorrectedRecords, MonthlyCounts
 from blotter.maintenance.loading import ExportLoader
@@ -18,7 +20,7 @@ from blotter.plans.maintenance import MERGE_CORRECTIONS_SQL, REFRESH_MONTHLY_COU
 from blotter.sources.tables import read_table
 from blotter.sources.versioned import VersionedTable
 from tests.builders import frame, message, record
-from tests.compare import assert_matches_sql, assert_same_rows, rows
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows
 from tests.faults import Stopped, stop_before_commit
 
 
@@ -106,6 +108,15 @@ def test_a_query_for_one_month_opens_no_other(spark, odd_records, tmp_path):
     assert table.read().where("year = 2016 AND month = 3").count() > 400
 
 
+def test_analyses_of_a_published_table_skip_the_other_years(spark, odd_records, tmp_path):
+    table = MonthlyTable(spark, tmp_path / "t")
+    table.publish(odd_records)
+    result = trends.linear_trends(table.read(), 2016, 2017)
+    assert re.search(r"PartitionFilters:.*year#\d+ >= 2016", physical_plan(result))
+    assert "date_text" not in physical_plan(result)
+    assert_same_rows(rows(result), rows(trends.linear_trends(odd_records, 2016, 2017)))
+
+
 def in_pieces(feed):
     """Later messages first, then earlier ones, then all of them again."""
     late = F.dayofmonth("sent_at") > 14

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from blotter.models import forecasts
 from blotter.models.arrests import ArrestModel
 from blotter.models.boundaries import DistrictMap
-from blotter.models.categories import DescriptionClassifier
+from blotter.models.categories import DescriptionClassifier, PlaceTimeClassifier
 from blotter.models.risk import TRIGGERS, RiskModel
 from blotter.plans import models as jobs
 from blotter.plans.definitions import RECORDS
@@ -58,6 +58,16 @@ def test_every_wanted_row_gets_a_label_seen_in_training(spark, data_dir, name):
     assert {row[-1:] for row in scored} <= set(earlier(data_dir, label)) - {(None,)}
 
 
+@pytest.mark.parametrize(
+    "kind", [ArrestModel, DescriptionClassifier, DistrictMap, PlaceTimeClassifier]
+)
+def test_a_saved_model_predicts_as_before(spark, odd_records, tmp_path, kind):
+    model = kind.fit(odd_records)
+    model.save(str(tmp_path / "model"))
+    loaded = kind.load(spark, str(tmp_path / "model"))
+    assert_same_rows(rows(loaded.predict(odd_records)), rows(model.predict(odd_records)))
+
+
 def test_place_and_time_beat_the_hour_alone(spark, sample_dir):
     usual = dict(earlier(sample_dir, "hour, mode(category)"))
     scored = jobs.predict_category(spark, sample_dir).collect()
@@ -78,7 +88,7 @@ def test_a_description_is_read_to_its_end_whatever_its_case(spark):
     training = [record(descript="SHED ENTERED")] * 60
     training += [record(descript="BIN LIT", category="ARSON")] * 50
     texts = ["filler " * 5000 + "Bin lit", "shed entered", "never seen", None]
-    scored = DescriptionClassifier(frame(spark, training)).predict(
+    scored = DescriptionClassifier.fit(frame(spark, training)).predict(
         frame(spark, [record(descript=text) for text in texts])
     )
     assert dict(rows(scored.select("descript", "predicted"))) == dict(
@@ -109,7 +119,7 @@ def test_a_reporting_desk_does_not_annex_its_surroundings(spark):
         for north in (-100, 20, 130)
     ]
     asked = frame(spark, [record(**at(0, 0)), record(**at(350, 240))])
-    scored = DistrictMap(frame(spark, desk + streets)).predict(asked)
+    scored = DistrictMap.fit(frame(spark, desk + streets)).predict(asked)
     assert [row.predicted for row in scored.orderBy("y").collect()] == ["DESK", "STREETS"]
 
 
@@ -133,7 +143,7 @@ def test_arrest_probabilities_are_as_good_as_the_category_shares(spark, sample_d
 @pytest.mark.parametrize(("resolution", "probability"), [("NONE", 0), ("ARREST", 1), (None, 0.5)])
 def test_arrests_can_be_learned_from_one_outcome_or_none(spark, resolution, probability):
     records = frame(spark, [record(resolution=resolution)] * 500)
-    assert ArrestModel(records).predict(records).first().probability == pytest.approx(
+    assert ArrestModel.fit(records).predict(records).first().probability == pytest.approx(
         probability, abs=0.01
     )
 
@@ -229,7 +239,7 @@ def burglaries(offspring):
 @pytest.mark.parametrize("offspring", [0.0, 0.35])
 def test_the_risk_model_recovers_how_contagious_burglaries_are(spark, offspring):
     history = burglaries(offspring)
-    model = RiskModel(frame(spark, [*history, record(date_text="01/01/1970")]))
+    model = RiskModel.fit(frame(spark, [*history, record(date_text="01/01/1970")]))
     assert sum(model.shares.get(term, 0) for term in TRIGGERS) == pytest.approx(offspring, abs=0.04)
     assert model.shares["here_8_14"] < 0.02
 
@@ -241,7 +251,7 @@ def test_the_risk_model_recovers_how_contagious_burglaries_are(spark, offspring)
 
 def test_the_risk_model_can_be_asked_about_an_earlier_day(spark):
     fresh = record(**at(6000, 6000), **on(date(2016, 6, 30)))
-    model = RiskModel(frame(spark, [*burglaries(0.35), fresh]), until=date(2016, 6, 30))
+    model = RiskModel.fit(frame(spark, [*burglaries(0.35), fresh]), until=date(2016, 6, 30))
     corner = model.next_day().where("cell_x > -61190 AND cell_y > 18903")
     riskiest = corner.orderBy(F.desc("risk")).first()
     assert (riskiest.day, riskiest.cell_x, riskiest.cell_y) == (date(2016, 7, 1), -61186, 18907)

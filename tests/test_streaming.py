@@ -77,6 +77,20 @@ def test_an_interrupted_batch_is_counted_once(spark, tmp_path, after):
     assert catch_up().read().first()["count"] == 6
 
 
+def test_a_redelivery_loop_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "incident_feed")
+    inbox.deliver([message(1, "2019-07-01", "insert", 1)] * 30_000)
+    archive = records.message_archive(inbox.stream(), str(tmp_path / "out"))
+    running = archive.start(every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    (state,) = running.recentProgress[0]["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 10
+    assert archive.read().count() == 1
+
+
 def test_compaction_keeps_the_newest_row_of_every_key(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "incidents")
     for batch in range(5):
