@@ -1,52 +1,61 @@
 """The tables behind the standard bar charts. Drawing is left to the caller's plotting tool."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.analyses import questions
-from blotter.operators.ranking import numbered
 from blotter.operators.tally import Tally
 from blotter.sources.local import to_local
 
 
 class Chart(NamedTuple):
-    """A bar for each row of a one-key tally."""
+    """A bar for each row of a one-key tally, ordered by count and then by label, null last."""
 
     question: Callable[[], Tally]
-    logarithmic: bool
+    tallest_first: bool = False
+    logarithmic: bool = False
 
 
 CHARTS = {
-    "category_counts": Chart(questions.category_counts, logarithmic=True),
-    "district_counts": Chart(questions.district_counts, logarithmic=True),
-    "months_by_volume": Chart(questions.months_by_volume, logarithmic=False),
-    "hours_by_volume": Chart(questions.hours_by_volume, logarithmic=False),
+    "category_counts": Chart(questions.category_counts, tallest_first=True, logarithmic=True),
+    "district_counts": Chart(questions.district_counts, tallest_first=True, logarithmic=True),
+    "months_by_volume": Chart(questions.months_by_volume),
+    "hours_by_volume": Chart(questions.hours_by_volume),
 }
 
 
 def chart_series(records: DataFrame) -> DataFrame:
     """The bars of all standard charts, counted from raw records."""
-    return bars({name: chart.question().over(records) for name, chart in CHARTS.items()})
+    unsorted = {name: replace(chart.question(), order=()) for name, chart in CHARTS.items()}
+    return bars({name: tally.over(records) for name, tally in unsorted.items()})
 
 
 def bars(results: Mapping[str, DataFrame]) -> DataFrame:
     """One row per bar from finished counts: chart, position from 1, label, count and height."""
-    series = []
-    for name, chart in CHARTS.items():
-        tally = chart.question()
-        (label,) = tally.keys
-        height = F.log10("count") if chart.logarithmic else F.col("count").cast("double")
-        series.append(
-            numbered(results[name], tally.order, "position")
-            .select(F.lit(name), "position", label, "count", height)
-            .toDF("chart", "position", "label", "count", "height")
+    series = [
+        results[name]
+        .toDF("label", "count")
+        .select(
+            F.lit(name).alias("chart"),
+            "*",
+            F.expr("log10(count)" if chart.logarithmic else "double(count)").alias("height"),
+            F.expr("-count" if chart.tallest_first else "count").alias("sort_key"),
         )
-    return reduce(DataFrame.union, series).orderBy("chart", "position")
+        for name, chart in CHARTS.items()
+    ]
+    in_chart = Window.partitionBy("chart").orderBy("sort_key", F.asc_nulls_last("label"))
+    return (
+        reduce(DataFrame.union, series)
+        .withColumn("position", F.row_number().over(in_chart))
+        .select("chart", "position", "label", "count", "height")
+        .orderBy("chart", "position")
+    )
 
 
 def local_charts(series: DataFrame, max_bars: int = 100_000) -> dict[str, pd.DataFrame]:

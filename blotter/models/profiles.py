@@ -23,7 +23,7 @@ def hour_profiles(records: DataFrame, min_records: int = 10) -> DataFrame:
             "address",
             "count",
             "int(array_position(by_hour, array_max(by_hour))) - 1 AS peak_hour",
-            *(f"nvl(by_hour[{hour}] / count, 0D) AS {name}" for hour, name in enumerate(_SHARES)),
+            *(f"by_hour[{hour}] / count AS {name}" for hour, name in enumerate(_SHARES)),
         )
     )
 

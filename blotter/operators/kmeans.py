@@ -8,6 +8,7 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,18 +37,16 @@ class Step(NamedTuple):
 
 def assign(points: DataFrame, scales: Scales, centres: np.ndarray) -> DataFrame:
     """Add ``cluster``, the index of the first nearest centre, and its ``squared_distance``."""
+    scale = np.array(list(scales.values()))
 
-    def squared_distance(centre: np.ndarray) -> str:
-        offsets = zip(scales.items(), centre.tolist())
-        return " + ".join(f"pow(({name} - {at}D) * {scale}D, 2)" for (name, scale), at in offsets)
+    # As SQL, every new set of centres would compile to a method too long for the JIT.
+    @F.pandas_udf("cluster int, squared_distance double")
+    def nearest(coordinates: pd.DataFrame) -> pd.DataFrame:
+        errors = (((coordinates.to_numpy()[:, None] - centres) * scale) ** 2).sum(axis=2)
+        return pd.DataFrame({"cluster": errors.argmin(1), "squared_distance": errors.min(1)})
 
-    distances = ", ".join(map(squared_distance, centres))
-    return (
-        points.withColumn("_to_each", F.expr(f"CAST(array({distances}) AS array<double>)"))
-        .withColumn("squared_distance", F.array_min("_to_each"))
-        .withColumn("cluster", F.expr("int(array_position(_to_each, squared_distance)) - 1"))
-        .drop("_to_each")
-    )
+    found = points.withColumn("_nearest", nearest(F.struct(*scales)))
+    return found.select(*points.columns, "_nearest.*")
 
 
 def group_means(points: DataFrame, scales: Scales, *keys: str) -> DataFrame:
@@ -70,7 +69,7 @@ def lloyd_steps(
     successor: dict[int, int] = {}
     for _ in range(max_steps):
         before = assign(points, scales, earlier).withColumnRenamed("cluster", "before")
-        assigned = assign(before, scales, centres)
+        assigned = assign(before.drop("squared_distance"), scales, centres)
         flows = group_means(assigned, scales, "before", "cluster").toArrow().to_pandas()
 
         weights = flows.groupby("cluster")["weight"].sum()

@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from blotter.operators.ranking import first_per_group
 from blotter.sources.versioned import VersionedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Used where the session does not say otherwise.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,7 +49,7 @@ class LiveTable(ABC):
         """The stream with its output mode and sink."""
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        with _state_defaults(self._stream.sparkSession):
+        with _state_settings(self._stream.sparkSession):
             return self._writer().trigger(**trigger).start(checkpointLocation=self._checkpoint)
 
 
@@ -73,7 +76,8 @@ class UpsertedTable(LiveTable):
 
     Args:
         keys: The columns that identify a row.
-        newest_first: Decides between rows of one key. By default the one written last wins.
+        newest_first: Decides between rows of one key. Without it, a batch must have at most one
+            row per key, as an aggregation does, and the one written last wins.
         view: Turns the stored rows into what ``read`` returns.
         compact_after: The number of commits at which they are folded together.
     """
@@ -90,7 +94,7 @@ class UpsertedTable(LiveTable):
         super().__init__(stream, path)
         self._table = VersionedTable(stream.sparkSession, self._output, stream.schema)
         self._keys = keys
-        self._order = [*newest_first, F.desc("commit")]
+        self._newest_first = newest_first
         self._view = view
         self._compact_after = compact_after
 
@@ -103,33 +107,38 @@ class UpsertedTable(LiveTable):
 
     def _store(self, changed: DataFrame, batch_id: int) -> None:
         commits = self._table.live_commits()
+        incoming = changed.withColumn("commit", F.lit(batch_id))
         if commits and commits[-1].version >= batch_id:
             # A repeated batch is in the table already, but must still run to rebuild its state.
             changed.write.format("noop").mode("append").save()
         elif len(commits) < self._compact_after:
-            self._table.append(changed, batch_id)
+            self._table.append(self._newest(incoming) if self._newest_first else changed, batch_id)
         else:
-            incoming = changed.withColumn("commit", F.lit(batch_id))
             rows = incoming.unionByName(self._table.read(with_commit=True))
             self._table.replace(self._newest(rows), batch_id)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self._keys, self._order).drop("commit")
+        order = [*self._newest_first, F.desc("commit")]
+        return first_per_group(rows, self._keys, order).drop("commit")
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, for as long as it takes to start a query."""
-    defaults = dict(_STATE_DEFAULTS)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Adjust the session for as long as it takes to start a query, which copies its settings."""
+    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
     context = spark.sparkContext
     if context.master.startswith("local"):
-        # State partitions are never coalesced, and 200 of them would swamp a single machine.
-        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+        # Every state partition is a database that each batch opens, and they are never coalesced.
+        # A single machine gains nothing from having more of them than cores.
+        settings[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), context.defaultParallelism)
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

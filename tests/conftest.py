@@ -16,9 +16,9 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in a zone with daylight saving, so that zone mistakes show."""
+    """A local session that retries a failed task, in a zone with daylight saving."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.ui.retainedExecutions", "10")

@@ -1,9 +1,12 @@
-"""Stopping a job at the worst moments."""
+"""Stopping a job, or its tasks, at the worst moments."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
 from blotter.sources.files import Folder
 
 
@@ -25,3 +28,14 @@ def stop_before_commit(table: str, after: bool = False) -> Iterator[None]:
 
     with patch.object(Folder, "write_text", interrupted):
         yield
+
+
+def failing_once(frame: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them is lost on its first attempt, near its end."""
+
+    def flaky(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("task lost on purpose")
+
+    return frame.mapInArrow(flaky, frame.schema)

@@ -7,6 +7,7 @@ import pytest
 from blotter.operators.joins import BROADCAST_SETTING
 from blotter.plans.catalog import JOBS, defining_sql
 from tests.compare import assert_matches_sql, physical_plan
+from tests.faults import failing_once
 
 DEFINED_JOBS = [name for name in JOBS if defining_sql(name)]
 
@@ -40,5 +41,12 @@ def test_result_is_the_same_when_nothing_may_be_broadcast(spark, configure, odd_
     assert_matches_sql(result, defining_sql(name), odd_dir)
 
 
+@pytest.mark.parametrize("name", ["density_clusters", "merge_corrections", "validate_incidents"])
+def test_result_is_the_same_when_tasks_are_lost(spark, monkeypatch, odd_dir, odd_records, name):
+    job = JOBS[name]
+    monkeypatch.setattr(f"{job.__module__}.read_incidents", lambda *_: failing_once(odd_records))
+    assert_matches_sql(job(spark, odd_dir), defining_sql(name), odd_dir)
+
+
 def test_every_job_says_what_it_does():
     assert [name for name, job in JOBS.items() if not job.__doc__] == []
