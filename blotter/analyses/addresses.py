@@ -128,6 +128,7 @@ def repeat_gaps(records: DataFrame, stretch_days: int = 91) -> DataFrame:
         .withColumn("stretch", F.floor(F.col("minute") / (stretch_days * _DAY_MINUTES)))
     )
     in_stretch = Window.partitionBy("address", "stretch").orderBy("minute")
+    # Only the first and last occasions of an address's stretches meet in one group.
     unless_end_point = F.expr("if(previous IS NULL OR is_last, NULL, stretch)")
     end_points = Window.partitionBy("address", unless_end_point).orderBy("minute")
     previous = F.coalesce("previous", F.lag("minute").over(end_points))

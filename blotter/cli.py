@@ -11,6 +11,7 @@ from blotter.maintenance.loading import ExportLoader
 from blotter.maintenance.publishing import MonthlyTable
 from blotter.maintenance.validation import ValidatedRecords
 from blotter.plans.catalog import JOBS
+from blotter.sources.exports import read_exported_incidents
 from blotter.sources.tables import read_incidents, read_table, stream_table
 from blotter.sources.views import run_sql
 from blotter.streaming import counts, records
@@ -61,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_run, "--data", "--out").add_argument("job", choices=JOBS, metavar="job")
     command(_report, "--exports", "--out")
+    command(_convert, "--exports", "--data")
     sql = command(_sql, "--data", "--out")
     sql.add_argument("statement")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
@@ -89,6 +91,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         _deliver(result)
 
 
+def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn CSV exports into the incidents table of a new data folder."""
+    _deliver(read_exported_incidents(spark, options.exports), f"{options.data}/incidents.parquet")
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run SQL over the view incident_records."""
     incidents = read_incidents(spark, options.data)

@@ -1,13 +1,13 @@
 """Headered CSV exports whose columns differ from file to file."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.csv_text import close_open_quote, header_names
 from blotter.operators.joins import broadcast_if_small
-from blotter.schema import CSV_HEADERS, TEXT_COLUMNS
+from blotter.schema import CSV_HEADERS
 from blotter.workspace import checkpoint
 
 # A Unicode noncharacter. As the separator, it makes Spark's CSV reader hand over whole lines.
@@ -18,6 +18,7 @@ def read_exports(
     spark: SparkSession,
     paths: str | Sequence[str],
     *,
+    headers: Mapping[str, str] = CSV_HEADERS,
     with_source: bool = False,
     sep: str = ",",
     escape: str = '"',
@@ -31,6 +32,7 @@ def read_exports(
     and a quote left open closes at the end of its line. Large files are still split among tasks.
 
     Args:
+        headers: The header names to look for, each with the column that it becomes.
         with_source: Also return ``source_file``, the URI that each record came from.
         sep: The character between fields.
         escape: The character before a quote inside a quoted field. By default such quotes are
@@ -39,7 +41,7 @@ def read_exports(
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     options = {"recursiveFileLookup": "true", **options}
-    layouts = checkpoint(_layouts(spark.read.options(**options).text(paths), sep))
+    layouts = checkpoint(_layouts(spark.read.options(**options).text(paths), list(headers), sep))
     width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
 
     # The reader drops blank lines and each file's header. Fields are split in a second step,
@@ -55,22 +57,32 @@ def read_exports(
     ).selectExpr("source_file", "array(row.*) AS fields")
 
     values = [
-        f"get(fields, positions[{index}] - 1) AS {name}" for index, name in enumerate(TEXT_COLUMNS)
+        f"get(fields, positions[{index}] - 1) AS `{name}`"
+        for index, name in enumerate(headers.values())
     ]
     laid_out = fields.join(broadcast_if_small(layouts, store=False), "source_file", "left")
     records = laid_out.selectExpr(*values, "source_file")
     return records if with_source else records.drop("source_file")
 
 
-def _layouts(text: DataFrame, sep: str) -> DataFrame:
-    """Per file, the position from 1 of each wanted column in its header, or 0 if it is missing."""
-    headers = (
+def read_exported_incidents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The exports shaped like the ``incidents`` table, with ``record_id`` where they have it."""
+    records = read_exports(spark, paths, headers={**CSV_HEADERS, "RecordId": "record_id"})
+    return records.withColumn("record_id", F.col("record_id").try_cast("bigint"))
+
+
+def _layouts(text: DataFrame, wanted: list[str], sep: str) -> DataFrame:
+    """Per file, the position from 1 of each wanted name in its header, or 0 if it is missing."""
+    positions = F.transform(
+        F.lit([name.lower() for name in wanted]),
+        lambda name: F.array_position("names", name).cast("int"),
+    )
+    return (
         text.where(r"_metadata.file_block_start = 0 AND value RLIKE '[^\\x00-\\x20]'")
         .selectExpr(
             "_metadata.file_path AS source_file", "value", "monotonically_increasing_id() AS line"
         )
         .groupBy("source_file")
         .agg(header_names(F.min_by("value", "line"), sep).alias("names"))
+        .select("source_file", positions.alias("positions"))
     )
-    positions = ", ".join(f"int(array_position(names, '{name.lower()}'))" for name in CSV_HEADERS)
-    return headers.selectExpr("source_file", f"array({positions}) AS positions")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.schema import TABLE_SCHEMAS
+from blotter.session import local_session
 from blotter.sources.tables import read_incidents
 from tests.builders import write_rows
 from tests.odd_tables import odd_tables
@@ -16,17 +17,8 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session that retries a failed task, in a zone with daylight saving."""
-    session = (
-        SparkSession.builder.master("local[*, 2]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    """A local session in a zone with daylight saving, so that zone mistakes show."""
+    session = local_session(4, settings={"spark.sql.session.timeZone": "America/Los_Angeles"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -4,7 +4,7 @@ import pytest
 
 from blotter.cli import main
 from blotter.plans.catalog import JOBS, defining_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -13,7 +13,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 def exports(tmp_path):
     folder = tmp_path / "exports"
     folder.mkdir()
-    (folder / "a.csv").write_text("Category,Date\nARSON ,12/15/2017\nFRAUD,\nFRAUD,\n")
+    (folder / "a.csv").write_text("Category,Date,RecordId\nARSON ,12/15/2017,7\nFRAUD,\nFRAUD,\n")
     return str(folder)
 
 
@@ -36,6 +36,13 @@ def test_report_writes_each_analysis_in_order(exports, tmp_path):
     assert categories.read_text() == "category,count\nFRAUD,2\nARSON ,1\n"
 
 
+def test_converted_exports_can_be_used_by_any_job(spark, exports, tmp_path):
+    tables = str(tmp_path / "tables")
+    main(["convert", "--exports", exports, "--data", tables])
+    kept = JOBS["within_top_groups"](spark, tables).select("category", "record_id")
+    assert_same_rows(rows(kept), [("ARSON ", 7), ("FRAUD", None), ("FRAUD", None)])
+
+
 def test_sql_binds_parameters(odd_dir, capsys):
     statement = "SELECT DISTINCT lower(category) FROM incident_records WHERE category = :name"
     main(["sql", statement, "--data", odd_dir, "--param", "name", "O'HARA"])
