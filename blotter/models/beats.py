@@ -1,7 +1,7 @@
 """Redrawing districts into connected, compact patrol beats of about equal load."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -105,16 +105,29 @@ def _bisect(loads: Loads, beats: int) -> list[Loads]:
     """Cut a connected area in two along the best of eight headings, and so on down to one beat."""
     if beats == 1 or len(loads) == 1:
         return [loads]
-    per_beat = sum(loads.values()) / beats
-    target = per_beat * (beats // 2)
-
-    def cost(halves: tuple[Loads, Loads]) -> float:
-        near, far = halves
-        cut = sum((x + dx, y + dy) in far for x, y in near for dx, dy in _SIDES)
-        return abs(sum(near.values()) - target) / per_beat + _COMPACTNESS * cut / len(loads) ** 0.5
-
-    near, far = min((_cut(loads, target, heading) for heading in _HEADINGS), key=cost)
-    return _bisect(near, beats // 2) + _bisect(far, beats - beats // 2)
+    shares = (beats // 2, beats - beats // 2)
+    target = sum(loads.values()) * shares[0] / beats
+    cuts = [_cut(loads, target, heading) for heading in _HEADINGS]
+    cuts.sort(key=lambda halves: _cost(halves, shares))
+
+    # Near the end, an even cut can leave a half that its heavy cells make impossible to split
+    # evenly, so there several cuts are followed through.
+    outcomes = [
+        _bisect(near, shares[0]) + _bisect(far, shares[1])
+        for near, far in cuts[: 4 if beats <= 4 else 1]
+    ]
+    return min(outcomes, key=lambda areas: (-len(areas), _cost(areas, [1] * len(areas))))
+
+
+def _cost(areas: Sequence[Loads], shares: Sequence[int]) -> float:
+    """The worst departure from a fair load, in beats, plus a charge for long borders."""
+    totals = [sum(area.values()) for area in areas]
+    per_beat = sum(totals) / sum(shares)
+    imbalance = max(abs(total / per_beat - share) for total, share in zip(totals, shares))
+    edges = sum(
+        (x + dx, y + dy) not in area for area in areas for x, y in area for dx, dy in _SIDES
+    )
+    return imbalance + _COMPACTNESS * edges / 2 / sum(map(len, areas)) ** 0.5
 
 
 def _cut(loads: Loads, target: float, heading: Cell) -> tuple[Loads, Loads]:

@@ -119,17 +119,16 @@ offences AS (
 ),
 total AS (SELECT count(DISTINCT incidntnum) AS n FROM offences),
 items AS (
-    SELECT offences.*, count(*) OVER (PARTITION BY category) / n AS share FROM offences, total
-    QUALIFY count(*) OVER (PARTITION BY category) >= 5
+    SELECT *, count(*) OVER (PARTITION BY category) / n AS share FROM offences, total
 ),
 subsets AS (
     SELECT incidntnum, [category] AS members, share AS by_chance FROM items
     UNION ALL
     SELECT incidntnum, list_append(members, category), by_chance * share
     FROM subsets JOIN items USING (incidntnum) WHERE category > members[-1]
+    QUALIFY count(*) OVER (PARTITION BY members, category) >= greatest(5, n / 1000)
 )
 SELECT array_to_string(members, '|') AS categories, len(members)::INTEGER AS size,
     count(*) AS support, count(*) / n / min(by_chance) AS lift
-FROM subsets, total WHERE len(members) >= 2
-GROUP BY members, n HAVING count(*) >= 5 AND 1000 * count(*) >= n
+FROM subsets, total WHERE len(members) >= 2 GROUP BY members, n
 """

@@ -2,6 +2,8 @@
 
 import io
 import re
+import tempfile
+import uuid
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -26,7 +28,10 @@ _DUCKDB_TYPES = {
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB session that sees the folder's tables under their names."""
-    connection = duckdb.connect()
+    # By default DuckDB would spill into the working directory, without limit.
+    spill = Path(tempfile.gettempdir(), f"duckdb-{uuid.uuid4().hex}")
+    settings = {"temp_directory": str(spill), "max_temp_directory_size": "2GB"}
+    connection = duckdb.connect(config=settings)
     for name in TABLE_SCHEMAS:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():

@@ -85,7 +85,8 @@ def _odd_record(chance: random.Random) -> dict:
 def _incidents(chance: random.Random) -> list[dict]:
     rows = [_odd_record(chance) for _ in range(1800)]
     only_long_ago = record(pddistrict="CLOSED DOWN", date_text="05/05/2001")
-    return [*rows, *rows[:100], *[record(pddistrict=None)] * 400, only_long_ago]
+    sprawling = [record(incidntnum="77", category=f"KIND {number}") for number in range(40)]
+    return [*rows, *rows[:100], *[record(pddistrict=None)] * 400, only_long_ago, *sprawling]
 
 
 def _feed(chance: random.Random) -> list[dict]:
