@@ -11,7 +11,7 @@ from blotter.functions.text import is_arrest
 from blotter.operators.ranking import commonest, top_per_group
 from blotter.operators.series import apportion, fill_gaps
 from blotter.operators.tally import largest_first
-from blotter.operators.typed import dated, timed
+from blotter.operators.typed import count_by_day, timed
 from blotter.schema import WEEKDAYS
 
 
@@ -126,9 +126,9 @@ def yearly_rates(
     Every listed district gets a row for every year. A ratio is null unless its divisor is positive.
     """
     counts = (
-        dated(records, first_year, last_year)
+        count_by_day(records, ["pddistrict", is_arrest().alias("arrested")], first_year, last_year)
         .groupBy("pddistrict", F.year("day").alias("year"))
-        .agg(F.count("*").alias("count"), F.count_if(is_arrest()).alias("arrests"))
+        .agg(F.sum("count").alias("count"), F.expr("sum(if(arrested, count, 0)) AS arrests"))
     )
     return (
         districts.withColumn("year", F.expr(f"explode(sequence({first_year}, {last_year}))"))

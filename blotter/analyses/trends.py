@@ -14,7 +14,7 @@ from blotter.functions.geo import DOWNTOWN_A, DOWNTOWN_B, DOWNTOWN_B_WIDE, Box
 from blotter.functions.temporal import month_number, month_numbers, parse_date, year_and_month
 from blotter.operators.ranking import first_per_group
 from blotter.operators.series import fill_gaps
-from blotter.operators.typed import dated, with_day, with_position
+from blotter.operators.typed import count_by_day, dated, with_position
 from blotter.schema import WEEKDAYS
 
 Years = tuple[int, int]
@@ -67,14 +67,15 @@ def category_shift(
     """
     periods = {"rate_before": before, "rate_peak": peak, "rate_after": after}
     years = {year for first, last in periods.values() for year in range(first, last + 1)}
-    year = F.year("day")
     rates = [
-        (F.count_if(year.between(first, last)) / _days_in(first, last)).alias(name)
+        F.expr(
+            f"sum(if(year(day) BETWEEN {first} AND {last}, count, 0)) / {_days_in(first, last)}"
+        ).alias(name)
         for name, (first, last) in periods.items()
     ]
     return (
-        with_day(records)
-        .where(year.isin(sorted(years)))
+        count_by_day(records, ["category"], min(years), max(years))
+        .where(F.year("day").isin(sorted(years)))
         .groupBy("category")
         .agg(*rates)
         .selectExpr(
@@ -150,8 +151,11 @@ def daily_spikes(
     # Days outside the span are pooled just ahead of it, so that their districts are still listed.
     start = first_day - timedelta(days=baseline_days + 1)
     day = F.when(F.col("day").between(start, last_day), F.col("day")).otherwise(start)
-    chosen = dated(records.where("pddistrict IS NOT NULL"))
-    counts = chosen.groupBy("pddistrict", day.alias("day")).count()
+    counts = (
+        count_by_day(records.where("pddistrict IS NOT NULL"), ["pddistrict"])
+        .groupBy("pddistrict", day.alias("day"))
+        .agg(F.sum("count").alias("count"))
+    )
     before = Window.partitionBy("pddistrict").orderBy("day").rowsBetween(-baseline_days, -1)
     sums = (
         fill_gaps(counts, ["pddistrict"], "day", start, last_day)
@@ -192,10 +196,7 @@ def observance_uplift(
         .where("day IS NOT NULL")
         .withColumn("week", F.expr(f"explode(sequence({-weeks}, {weeks}))"))
     )
-    # A day has only one valid spelling, so the text can be counted before it is parsed.
-    daily = with_day(records.groupBy("date_text").count()).selectExpr(
-        "day AS counted_day", "count AS records"
-    )
+    daily = count_by_day(records, []).selectExpr("day AS counted_day", "count AS records")
     return (
         occasions.join(daily, F.expr("counted_day = date_add(day, 7 * week)"), "left")
         .fillna(0, "records")

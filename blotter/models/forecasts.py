@@ -9,7 +9,7 @@ from blotter.functions.geo import CITY, City
 from blotter.functions.temporal import month_number, month_numbers
 from blotter.operators.grid import CELL, with_cell
 from blotter.operators.ranking import top_per_group
-from blotter.operators.typed import dated
+from blotter.operators.typed import count_by_day, dated
 from blotter.workspace import checkpoint
 
 
@@ -22,7 +22,7 @@ def daily_counts(
     busy the whole city usually is in that month and on that day of the year.
     """
     first_year = year - history_years
-    counts = dated(records, first_year, year).groupBy("pddistrict", "day").count()
+    counts = count_by_day(records, ["pddistrict"], first_year, year)
     days = F.explode(F.sequence(F.lit(date(first_year, 1, 1)), F.lit(date(year, 12, 31))))
     series = checkpoint(
         districts.select("pddistrict", days.alias("day"))

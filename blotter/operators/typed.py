@@ -1,11 +1,13 @@
 """Typed columns derived from the raw text of incident records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, City
 from blotter.functions.temporal import parse_date, parse_hour, parse_time
-from blotter.functions.text import to_number
+from blotter.functions.text import ColumnOrName, to_number
 from blotter.operators.joins import broadcast_if_small
 
 
@@ -62,6 +64,20 @@ def dated(records: DataFrame, first_year: int = 1, last_year: int = 9999) -> Dat
     return with_day(records).where(year.between(first_year, last_year))
 
 
+def count_by_day(
+    records: DataFrame, keys: Sequence[ColumnOrName], first_year: int = 1, last_year: int = 9999
+) -> DataFrame:
+    """``count`` per key and valid ``day`` of the given years.
+
+    A day has only one valid spelling, so the text is counted first and only the counts are parsed.
+    That pays off while the keys have no more than a few dozen values.
+    """
+    if _has_calendar(records):
+        return dated(records, first_year, last_year).groupBy(*keys, "day").count()
+    counts = records.groupBy(*keys, "date_text").count()
+    return dated(counts, first_year, last_year).drop("date_text")
+
+
 def timed(records: DataFrame) -> DataFrame:
     """The records with a valid time, with ``hour`` added."""
     return derive_once(records, hour=parse_hour("time_text")).where("hour IS NOT NULL")

@@ -280,7 +280,7 @@ SUBSTRING_TAIL_SQL = "SELECT date_text[7:] AS year, count(*) AS count FROM incid
 
 def parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per calendar day. Bad dates form the null group."""
-    daily = Tally({"incidentdate": temporal.parse_date("date_text")})
+    daily = Tally({"incidentdate": temporal.parse_date("date_text")}, precount=["date_text"])
     return daily.over(read_incidents(spark, data_dir))
 
 
@@ -289,7 +289,7 @@ PARSE_DATE_SQL = f"SELECT day AS incidentdate, count(*) AS count FROM {sql.RECOR
 
 def month_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per month of the year, all years pooled."""
-    seasonal = Tally({"month": F.month(temporal.parse_date("date_text"))})
+    seasonal = Tally({"month": F.month(temporal.parse_date("date_text"))}, precount=["date_text"])
     return seasonal.over(read_incidents(spark, data_dir))
 
 
@@ -298,7 +298,7 @@ MONTH_OF_SQL = f"SELECT month, count(*) AS count FROM {sql.RECORDS} GROUP BY 1"
 
 def year_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per calendar year."""
-    yearly = Tally({"year": F.year(temporal.parse_date("date_text"))})
+    yearly = Tally({"year": F.year(temporal.parse_date("date_text"))}, precount=["date_text"])
     return yearly.over(read_incidents(spark, data_dir))
 
 
@@ -307,7 +307,7 @@ YEAR_OF_SQL = f"SELECT year, count(*) AS count FROM {sql.RECORDS} GROUP BY 1"
 
 def parse_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per minute of the day. Bad times form the null group."""
-    by_minute = Tally({"incidenttime": temporal.parse_time("time_text")})
+    by_minute = Tally({"incidenttime": temporal.parse_time("time_text")}, precount=["time_text"])
     return by_minute.over(read_incidents(spark, data_dir))
 
 
@@ -318,7 +318,8 @@ SELECT DATE '1970-01-01' + clock AS incidenttime, count(*) AS count FROM {sql.RE
 
 def hour_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per parsed hour of the day."""
-    return Tally({"hour": temporal.parse_hour("time_text")}).over(read_incidents(spark, data_dir))
+    hourly = Tally({"hour": temporal.parse_hour("time_text")}, precount=["time_text"])
+    return hourly.over(read_incidents(spark, data_dir))
 
 
 HOUR_OF_SQL = f"SELECT hour, count(*) AS count FROM {sql.RECORDS} GROUP BY 1"
@@ -361,7 +362,8 @@ FROM {sql.RECORDS} GROUP BY 1, 2
 
 def month_year_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per month label split from the date text, over all years."""
-    return Tally({"month": temporal.month_label("date_text")}).over(read_incidents(spark, data_dir))
+    monthly = Tally({"month": temporal.month_label("date_text")}, precount=["date_text"])
+    return monthly.over(read_incidents(spark, data_dir))
 
 
 MONTH_YEAR_LABEL_SQL = f"""
@@ -371,7 +373,8 @@ SELECT {sql.MONTH_LABEL} AS month, count(*) AS count FROM incidents GROUP BY 1
 
 def year_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per year field of the date text, which also takes in unpadded dates."""
-    return Tally({"year": temporal.split_year("date_text")}).over(read_incidents(spark, data_dir))
+    yearly = Tally({"year": temporal.split_year("date_text")}, precount=["date_text"])
+    return yearly.over(read_incidents(spark, data_dir))
 
 
 YEAR_FROM_TEXT_SQL = f"SELECT {sql.SPLIT_YEAR} AS year, count(*) AS count FROM incidents GROUP BY 1"
