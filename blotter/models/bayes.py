@@ -10,13 +10,18 @@ from blotter.operators.joins import broadcast_if_small
 from blotter.operators.ranking import commonest
 from blotter.workspace import checkpoint
 
-# Every example has this feature, so its weights are the labels' priors.
+# Every example has this feature, so its counts are those of the labels.
 _ALWAYS = ""
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """``weights`` has the ``weight`` of each ``feature`` for each ``label`` seen with it."""
+    """A fitted classifier.
+
+    Attributes:
+        weights: The ``evidence`` of each ``feature`` for each ``label`` seen with it, and that
+            label's ``log_prior``. They are decimals, whose sums do not depend on their order.
+    """
 
     weights: DataFrame
 
@@ -35,10 +40,17 @@ class NaiveBayes:
         priors = counts.where(is_prior).select("label", (F.col("count") / total).alias("prior"))
 
         # Up to a term that all labels share, this is the log of the blended mix over the prior. It
-        # is 0 for unseen pairs, and as a decimal its sums do not depend on the order of adding.
-        evidence = F.expr(f"log1p(count / ({caution} * prior))")
-        weight = F.when(is_prior, F.log("prior")).otherwise(evidence).cast("decimal(8, 6)")
-        return cls(counts.join(priors, "label").select("feature", "label", weight.alias("weight")))
+        # is 0 for unseen pairs, so of the labels without evidence only the commonest can win.
+        evidence = F.when(is_prior, 0).otherwise(F.expr(f"log1p(count / ({caution} * prior))"))
+        fallback = counts.where(is_prior).agg(commonest("label")).scalar()
+        useful = counts.where(~is_prior | (F.col("label") == fallback))
+        weights = useful.join(priors, "label").select(
+            "feature",
+            "label",
+            evidence.cast("decimal(8, 6)").alias("evidence"),
+            F.log("prior").cast("decimal(8, 6)").alias("log_prior"),
+        )
+        return cls(weights)
 
     def predict(self, cases: DataFrame, *keys: str) -> DataFrame:
         """The ``predicted`` label of each case, a row with ``features`` and short, unique keys."""
@@ -48,7 +60,7 @@ class NaiveBayes:
             _by_feature(cases.select(*keys, "features").repartition(tasks, *keys))
             .join(broadcast_if_small(self.weights), "feature")
             .groupBy(*keys, "label")
-            .agg(F.sum("weight").alias("score"))
+            .agg(F.expr("sum(evidence) + max(log_prior) AS score"))
             .groupBy(*keys)
             .agg(commonest("label", "score").alias("predicted"))
         )
