@@ -60,7 +60,8 @@ def read_exports(
         f"get(fields, positions[{index}] - 1) AS `{name}`"
         for index, name in enumerate(headers.values())
     ]
-    laid_out = fields.join(broadcast_if_small(layouts, store=False), "source_file", "left")
+    # A file that has arrived since the headers were read finds no layout and is left out whole.
+    laid_out = fields.join(broadcast_if_small(layouts, store=False), "source_file")
     records = laid_out.selectExpr(*values, "source_file")
     return records if with_source else records.drop("source_file")
 

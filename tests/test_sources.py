@@ -17,6 +17,7 @@ from blotter.sources.exports import read_exports
 from blotter.sources.local import ResultTooLarge, to_local
 from blotter.sources.versioned import VersionedTable
 from blotter.sources.views import register_view, run_sql
+from blotter.workspace import checkpoint
 from tests.builders import frame, record
 from tests.compare import assert_same_rows, rows
 
@@ -59,6 +60,17 @@ def test_quoting_and_ragged_lines_agree_with_the_csv_module(spark, configure, tm
     assert loaded.rdd.getNumPartitions() > 5
 
 
+def test_a_file_that_arrives_after_the_headers_were_read_is_left_out(spark, monkeypatch, tmp_path):
+    def checkpoint_then_deliver(layouts):
+        stored = checkpoint(layouts)
+        (tmp_path / "late.csv").write_text("Category\nFRAUD\n")
+        return stored
+
+    (tmp_path / "early.csv").write_text("Category\nARSON\n")
+    monkeypatch.setattr("blotter.sources.exports.checkpoint", checkpoint_then_deliver)
+    assert rows(read_exports(spark, str(tmp_path)).select("category")) == [("ARSON",)]
+
+
 def test_another_dialect_can_be_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Descript;Category\n"say \\"hi; ok";ARSON\n')
     loaded = read_exports(spark, str(tmp_path), sep=";", escape="\\")
