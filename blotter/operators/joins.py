@@ -22,10 +22,19 @@ def broadcast_if_small(frame: DataFrame, store: bool = True) -> DataFrame:
         store: Checkpoint the frame, so that it is computed only once. Turn this off for a frame
             that is stored already or cheap to compute.
     """
-    limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     side = checkpoint(frame) if store else frame
     row_bytes = " + ".join(["16L", *map(_field_bytes, side.schema)])
     [(size,)] = side.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    return _marked(side, size)
+
+
+def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
+    """The same choice for a frame of numbers that is known to have at most ``rows`` rows."""
+    return _marked(frame, rows * (16 + 8 * len(frame.columns)))
+
+
+def _marked(side: DataFrame, size: int) -> DataFrame:
+    limit = int(side.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     return F.broadcast(side) if size <= limit else side.hint("merge")
 
 

@@ -28,6 +28,7 @@ def local_session(
         .appName("blotter")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cores)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map={**_SINGLE_MACHINE, **(settings or {})})
         .getOrCreate()
     )

@@ -17,6 +17,11 @@ class Folder:
         self._root = self._path_class(path)
         self._system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self, pattern: str, depth: int = 1) -> Iterator[str]:
         """The last ``depth`` components of every path that matches a pattern, highest first.
 

@@ -5,11 +5,24 @@ Everything goes below the folder that the cluster names in ``spark.checkpoint.di
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NARROW_ROWS_PER_TASK = 10_000
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Row groups stay small even if single rows hold megabytes, so that readers can split the files.
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": 16 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder on shared storage.
@@ -35,3 +48,38 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and cut its lineage, so that later steps start from stored rows."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def counted_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint of narrow rows and their number, for loops whose data shrinks step by step.
+
+    Nearly empty partitions are read together, so that late steps do not pay for idle tasks.
+    """
+    stored = checkpoint(frame)
+    rows = stored.count()
+    return stored.coalesce(1 + rows // _NARROW_ROWS_PER_TASK), rows
+
+
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, for large frames that are read by column or filter.
+
+    The shuffle files behind the frame are released as soon as it is written.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, purpose)
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
+        frame.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Hold a session setting for the length of a block, unless the caller has chosen one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

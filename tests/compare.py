@@ -12,8 +12,6 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from blotter.schema import TABLE_SCHEMAS
-
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",
     "boolean": "BOOLEAN",
@@ -32,11 +30,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     spill = Path(tempfile.gettempdir(), f"duckdb-{uuid.uuid4().hex}")
     settings = {"temp_directory": str(spill), "max_temp_directory_size": "2GB"}
     connection = duckdb.connect(config=settings)
-    for name in TABLE_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return connection
 
 
