@@ -1,66 +1,65 @@
 """Connected components of a graph given as a table of edges.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020), which takes a logarithmic number of steps even on long chains.
+component analysis", 2020) until no edge is left. That takes a logarithmic number of steps even on
+long chains, and a node with very many edges costs a partial aggregate and a splittable join.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import broadcast_if_small
-from blotter.workspace import checkpoint
+from blotter.operators.joins import broadcast_if_few, broadcast_if_small
+from blotter.workspace import checkpoint, counted_checkpoint
 
-# A graph that has been counted at no more than this many edges is finished in one task.
-TASK_EDGES = 1_000_000
 
-
-def with_component(nodes: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to rows that have a bigint column ``node``.
 
     ``edges`` has two columns of nodes; direction, repeats and loops do not matter. Two rows
     get the same ``component`` exactly if a chain of edges connects their nodes.
     """
-    labels = broadcast_if_small(_components(edges.toDF("a", "b"), task_edges, depth=0))
-    labelled = nodes.join(labels, "node", "left")
+    labelled = nodes.join(broadcast_if_small(components(edges), store=False), "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
-def _components(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
-    """``node`` and ``component`` of every node that has an edge to another."""
-    edges = checkpoint(
-        edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def components(edges: DataFrame) -> DataFrame:
+    """Every ``node`` that has an edge to another, and as ``component`` the least one it reaches."""
+    steps = []
+    edges, remaining = _simplified(edges)
+    while remaining:
+        leaders, nodes = counted_checkpoint(_leaders(edges, seed=len(steps)))
+        steps.append((leaders, nodes))
+        side = broadcast_if_few(leaders, nodes)
+        edges, remaining = _simplified(
+            edges.join(side.toDF("a", "leader_a"), "a")
+            .join(side.toDF("b", "leader_b"), "b")
+            .select("leader_a", "leader_b")
+        )
+    if not steps:
+        return edges.toDF("node", "component")
+
+    roots, known = steps.pop()
+    for leaders, nodes in reversed(steps):
+        above = broadcast_if_few(roots.toDF("leader", "root"), known)
+        roots = leaders.join(above, "leader", "left")
+        roots, known = roots.selectExpr("node", "coalesce(root, leader) AS leader"), nodes
+    roots = checkpoint(roots) if steps else roots
+    least = roots.groupBy("leader").agg(F.min("node").alias("component"))
+    return checkpoint(roots.join(broadcast_if_few(least, known), "leader").drop("leader"))
+
+
+def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct edges between different nodes, stored, and their number."""
+    proper = edges.toDF("a", "b").where("a != b")
+    return counted_checkpoint(
+        proper.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     )
-    if edges.count() <= task_edges:
-        return edges.groupBy().applyInPandas(_merge_trees, "node bigint, component bigint")
 
-    # Every node merges into whichever of itself and its neighbours draws the lowest lot.
-    leaders = checkpoint(
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Every node merges into whichever of itself and its neighbours draws the lowest lot."""
+    return (
         edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         .groupBy("node")
-        .agg(F.min_by("other", F.xxhash64(F.lit(depth), "other")).alias("leader"))
+        .agg(F.min_by("other", F.xxhash64(F.lit(seed), "other")).alias("leader"))
     )
-    contracted = (
-        edges.join(leaders.toDF("a", "leader_a"), "a")
-        .join(leaders.toDF("b", "leader_b"), "b")
-        .selectExpr("leader_a AS a", "leader_b AS b")
-    )
-    merged = _components(contracted, task_edges, depth + 1).toDF("leader", "component")
-    return checkpoint(
-        leaders.join(merged, "leader", "left").selectExpr(
-            "node", "coalesce(component, leader) AS component"
-        )
-    )
-
-
-def _merge_trees(edges: pd.DataFrame) -> pd.DataFrame:
-    """Vectorised union-find: hook each root under its lowest neighbouring root, then flatten."""
-    ends, names = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(names))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pd.DataFrame({"node": names, "component": names[root]})

@@ -71,8 +71,9 @@ def test_a_custom_column_is_text_unless_a_type_is_named(spark):
     assert_same_rows(rows(counts), [(2, 2), (0, 1)])
 
 
-@pytest.mark.parametrize("task_edges", [40, 10_000], ids=["contracted", "one_task"])
-def test_components_of_chains_stars_and_scattered_edges(spark, task_edges):
+@pytest.mark.parametrize("limit", ["0", "1000000"], ids=["shuffled", "broadcast"])
+def test_components_of_chains_stars_and_scattered_edges(spark, configure, limit):
+    configure(BROADCAST_SETTING, limit)
     chance = random.Random(3)
     edges = [(node, node + 1) for node in range(150)]
     edges += [(299, node) for node in range(200, 300)]
@@ -82,10 +83,9 @@ def test_components_of_chains_stars_and_scattered_edges(spark, task_edges):
         merged = groups[a] | groups[b]
         groups.update(dict.fromkeys(merged, merged))
 
-    nodes = spark.range(500).selectExpr("id", "string(id) AS node")
-    named = spark.createDataFrame([(str(a), str(b)) for a, b in edges * 2], "a string, b string")
-    found = with_component(nodes, named, task_edges).groupBy("component").agg(F.collect_set("id"))
-    assert {frozenset(members) for _, members in rows(found)} == set(groups.values())
+    links = spark.createDataFrame(edges * 2, "a long, b long")
+    found = with_component(spark.range(500).toDF("node"), links)
+    assert dict(rows(found)) == {node: min(group) for node, group in groups.items()}
 
 
 def test_searching_crowded_boxes_in_parts_finds_every_event_in_reach(spark):
