@@ -9,12 +9,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space: as a pattern, and as a table of its bytes.
+# A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-WORD_BYTES = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+WHITE_SPACE = b" \t\n\v\f\r"
 
-# The same with ASCII punctuation as a separator too.
-PLAIN_WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
+_ASCII_MARKS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 SLICE_BYTES = 2 * 1024 * 1024
 
@@ -81,6 +80,20 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def among(data: np.ndarray, members: bytes) -> np.ndarray:
+    """For each byte, whether it is one of ``members``."""
+    table = bytes(byte in members for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
+def find_in(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is in a sorted array, and the places there of those that are."""
+    place = np.searchsorted(ordered, values)
+    found = place < len(ordered)
+    found[found] = ordered[place[found]] == values[found]
+    return found, place[found]
+
+
 def as_list(values: pa.Array) -> list:
     """The values of a binary or string array. This is many times faster than ``to_pylist``."""
     return values.to_numpy(zero_copy_only=False).tolist()
@@ -118,10 +131,14 @@ class Words:
         starts, ends: Each word's range in ``data``, the bytes of all the texts.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool, word_bytes: np.ndarray = WORD_BYTES) -> None:
-        """Split at the bytes that ``word_bytes`` excludes. ``lower`` folds only A to Z."""
+    def __init__(self, texts: pa.Array, lower: bool, plain: bool = False) -> None:
+        """``lower`` folds only A to Z. ``plain`` splits at punctuation as well as white space."""
         self.data, self.text_offsets = flat_bytes(texts)
-        inside = np.frombuffer(self.data.tobytes().translate(word_bytes.tobytes()), bool)
+        inside = ~among(self.data, _ASCII_MARKS if plain else WHITE_SPACE)
+        if plain:
+            # Latin-1 signs begin with byte C2, and typographic marks and symbols with E2.
+            for lead, length in ((0xC2, 2), (0xE2, 3)):
+                inside[np.flatnonzero(self.data == lead)[:, None] + np.arange(length)] = False
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
         joined[self.text_offsets] = False

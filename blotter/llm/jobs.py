@@ -7,11 +7,16 @@ result. A ``<JOB>_SQL`` constant states a job's result in DuckDB's dialect, for
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.llm.exact_duplicates import exact_duplicates
+from blotter.llm.language_model import language_model_scores
 from blotter.llm.mixing import Mix, mix_sources, repeating_weights
+from blotter.llm.near_duplicates import near_duplicates
 from blotter.llm.packing import pack_documents, packed_pieces
+from blotter.llm.quality import quality_verdicts
+from blotter.llm.shingles import Similarity
 from blotter.llm.warc import Archive
 from blotter.workspace import scratch_folder
 
@@ -31,6 +36,11 @@ def training_mix(documents: DataFrame) -> Mix:
     return mix_sources(documents, repeating_weights([5, 2, 1]), volume=1.5, max_epochs=2)
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether ``doc_id`` falls into the second of so many folds, which no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 1
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     documents = read_corpus_table(spark, data_dir)
@@ -42,6 +52,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_mix(read_corpus_table(spark, data_dir)).taken()
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, among texts linked by 85% of their three-word shingles."""
+    return near_duplicates(read_corpus_table(spark, data_dir), Similarity(words=3, threshold=0.85))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the newest one, by id, that has the very same text."""
     return exact_duplicates(read_corpus_table(spark, data_dir), keep="largest")
@@ -56,6 +71,16 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether they are usual for its language and source."""
+    return quality_verdicts(read_corpus_table(spark, data_dir))
+
+
+def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of four fifths of the corpus."""
+    return language_model_scores(read_corpus_table(spark, data_dir), is_held_out(5), order=3)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to a web archive, and describe each record as it is read back."""
     archive = Archive(spark, scratch_folder(spark, "archive"))

@@ -86,8 +86,8 @@ def pack_documents(
     return sequences.withColumn("token_ids", padded)
 
 
-def packed_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the sequences, with the CRC-32 of the ids that lie in its place."""
+def packed_pieces(sequences: DataFrame, with_ids: bool = False) -> DataFrame:
+    """One row per piece, with the CRC-32 of the ids in its place and, if wanted, those ids."""
     ids = F.expr("substring(token_ids, int(4 * offset + 1), int(4 * length))")
     return sequences.select("sequence_id", "token_ids", F.inline("pieces")).select(
         "doc_id",
@@ -97,6 +97,7 @@ def packed_pieces(sequences: DataFrame) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         "offset",
+        *([ids.alias("token_ids")] if with_ids else []),
     )
 
 
