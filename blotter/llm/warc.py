@@ -66,14 +66,15 @@ class Archive:
         again, and a row without an id is left out.
         """
         pages = texts_of(pages, id_col, html_col, url=pages[url_col].cast("string"))
-        pages = pages.withColumn("content", F.unhex(F.sha2("text", 256)))
-        large = pages.where(F.length("text") >= min_revisit_bytes)
+        quick, strong = F.xxhash64("text"), F.sha2("text", 256)
         repeated = (
-            large.groupBy("content")
+            pages.where(F.length("text") >= min_revisit_bytes if min_revisit_bytes else "true")
+            .groupBy(quick.alias("quick"), strong.alias("strong"))
             .agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
             .where("original < last")
-            .select("content", "original")
         )
+        # Only the quick hash is a join key, so the strong one is recomputed for matches alone.
+        same = (quick == F.col("quick")) & F.startswith(strong, "strong")
         write = partial(
             _write_files,
             uri=self._records_uri,
@@ -81,7 +82,7 @@ class Archive:
             file_bytes=file_bytes,
         )
         (
-            pages.join(broadcast_if_small(repeated), "content", "left")
+            pages.join(broadcast_if_small(repeated), same, "left")
             .selectExpr("doc_id", "url", "text", "nullif(original, doc_id) AS refers_to")
             .mapInArrow(write, _ddl(_INDEX))
             .write.parquet(self._index_path)
@@ -94,6 +95,7 @@ class Archive:
     def read(
         self,
         where: Column | str = "true",
+        payloads: bool = True,
         gap_bytes: int = 64 * 1024,
         read_bytes: int = 4 * _MIB,
     ) -> DataFrame:
@@ -102,6 +104,7 @@ class Archive:
         A record that does not match its checksum or its index row fails the job.
 
         Args:
+            payloads: Return them. Otherwise they are only read, measured and verified.
             gap_bytes: Records at most this far apart are fetched by one read.
             read_bytes: Files are shared among tasks in stretches of this size, and no read goes
                 further than one record beyond its stretch.
@@ -111,12 +114,15 @@ class Archive:
             ``payload_bytes`` of the full payload. A response has its ``payload``, and a revisit
             has the page that holds it in ``refers_to``.
         """
-        read = partial(_read_ranges, uri=self._records_uri, gap_bytes=gap_bytes)
+        chosen = self.index().where(where)
+        chosen = chosen.selectExpr(
+            "file", f"offset div {read_bytes} AS stretch", "offset", "length", "digest"
+        )
+        # Index rows are tiny, so the number of tasks must follow the bytes that they point to.
+        [(size,)] = chosen.selectExpr("coalesce(sum(length), 0)").collect()
+        read = partial(_read_ranges, uri=self._records_uri, gap_bytes=gap_bytes, payloads=payloads)
         return (
-            self.index()
-            .where(where)
-            .selectExpr("file", f"offset div {read_bytes} AS stretch", "offset", "length", "digest")
-            .repartition("file", "stretch")
+            chosen.repartition(1 + size // (2 * read_bytes), "file", "stretch")
             .sortWithinPartitions("file", "offset")
             .mapInArrow(read, _ddl(_RECORDS))
         )
@@ -161,7 +167,7 @@ def _write_files(
 
 
 def _read_ranges(
-    batches: Iterator[pa.RecordBatch], uri: str, gap_bytes: int
+    batches: Iterator[pa.RecordBatch], uri: str, gap_bytes: int, payloads: bool
 ) -> Iterator[pa.RecordBatch]:
     system, folder = FileSystem.from_uri(uri)
     entries = (entry for batch in batches for entry in batch.to_pylist())
@@ -174,7 +180,7 @@ def _read_ranges(
             record = _parse_record(data[entry["offset"] - start :][: entry["length"]])
             if record["digest"] != entry["digest"]:
                 raise ValueError(f"Wrong digest at byte {entry['offset']} of {entry['file']}.")
-            records.append(record)
+            records.append(record if payloads else record | {"payload": None})
             size += len(record["payload"] or b"")
             if size > 4 * _MIB or entry is run[-1]:
                 yield _batch(records, _RECORDS)
