@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from blotter.llm.exact_duplicates import exact_duplicates
 from blotter.llm.language_model import language_model_scores
+from blotter.llm.licenses import scan_licenses
 from blotter.llm.mixing import Mix, mix_sources, repeating_weights
 from blotter.llm.near_duplicates import near_duplicates
 from blotter.llm.packing import pack_documents, packed_pieces
+from blotter.llm.pii import BASE_KINDS, listed, personal_spans
 from blotter.llm.quality import quality_verdicts
 from blotter.llm.shingles import Similarity
+from blotter.llm.toxicity import fit_toxicity
 from blotter.llm.warc import Archive
 from blotter.workspace import scratch_folder
 
@@ -71,6 +74,46 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the base ones."""
+    found = personal_spans(read_corpus_table(spark, data_dir))
+    return found.withColumn("base", F.expr("filter(spans, span -> span.base)")).select(
+        "doc_id",
+        *(
+            F.expr(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}")
+            for kind in BASE_KINDS
+        ),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending offsets, learned from two thirds of the labels."""
+    documents = read_corpus_table(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out(3))
+    scores = fit_toxicity(documents, labels).score(documents)
+    return scores.select(
+        "doc_id",
+        is_held_out(3).alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.7D) AS predicted"),
+        F.expr("array_join(transform(spans, span -> span.start || ':' || span.end), ',') AS spans"),
+    )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main licence, null if it has none, and all its matches with their offsets."""
+    each = "transform(matches, match -> concat_ws(':', match.license, match.start, match.end))"
+    return scan_licenses(read_corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "get(matches, 0).license AS license",
+        "get(matches, 0).dice AS dice",
+        "bigint(size(matches)) AS n_matches",
+        f"array_join({each}, ',') AS matches",
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether they are usual for its language and source."""
     return quality_verdicts(read_corpus_table(spark, data_dir))
