@@ -3,6 +3,7 @@
 Everything goes below the folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -72,6 +73,16 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def release_unused(spark: SparkSession) -> None:
+    """Let Spark drop the broadcasts, shuffle files and checkpoints that no frame refers to.
+
+    Spark notices them only when garbage is collected, by default as rarely as every half hour. A
+    job of many short steps calls this between its phases, so that they do not pile up.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Hold a session setting for the length of a block, unless the caller has chosen one."""
