@@ -33,10 +33,13 @@ class ArrestModel:
     city: City = CITY
 
     @classmethod
-    def fit(cls, training: DataFrame, penalty: float = 1.0, city: City = CITY) -> Self:
+    def fit(
+        cls, training: DataFrame, penalty: float = 1.0, city: City = CITY, max_steps: int = 1000
+    ) -> Self:
         """Learn from the raw records that have a resolution.
 
         ``penalty`` is the ridge penalty on the summed loss, so it fades as examples accumulate.
+        The fit ends when the loss stops falling; it is an error if that takes ``max_steps``.
         """
         examples = checkpoint(
             _with_factors(training.where("resolution IS NOT NULL"), city)
@@ -52,10 +55,13 @@ class ArrestModel:
             weightCol="count",
             regParam=penalty / total,
             standardization=False,
-            maxIter=25,
+            maxIter=max_steps,
             tol=1e-4,
         )
-        return cls(Pipeline(stages=[hasher, regression]).fit(examples), city)
+        fitted = Pipeline(stages=[hasher, regression]).fit(examples)
+        if fitted.stages[-1].summary.totalIterations >= max_steps:
+            raise RuntimeError(f"The arrest model has not converged in {max_steps} steps.")
+        return cls(fitted, city)
 
     def predict(self, records: DataFrame) -> DataFrame:
         """Add ``probability``. A model that had nothing to learn from says one half."""

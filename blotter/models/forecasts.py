@@ -1,7 +1,5 @@
 """Forecasts for staffing and for directing patrols, each set beside what actually happened."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,25 +12,30 @@ from blotter.workspace import checkpoint
 
 
 def daily_counts(
-    records: DataFrame, districts: DataFrame, year: int = 2018, history_years: int = 5
+    records: DataFrame, districts: DataFrame, year: int = 2018, half_life_years: float = 5
 ) -> DataFrame:
     """Every listed district's ``forecast`` and ``actual`` records for each day of ``year``.
 
-    The forecast uses only the years before. It is the district's mean on that weekday, times how
-    busy the whole city usually is in that month and on that day of the year.
+    The forecast is the district's mean on that weekday, times how busy the whole city usually is in
+    that month and on that day of the year. It uses every day of every earlier month that has any
+    record, each counting half as much for every ``half_life_years`` of its age.
     """
-    first_year = year - history_years
-    counts = count_by_day(records, ["pddistrict"], first_year, year)
-    days = F.explode(F.sequence(F.lit(date(first_year, 1, 1)), F.lit(date(year, 12, 31))))
+    counts = checkpoint(count_by_day(records, ["pddistrict"], last_year=year))
+    recorded = F.collect_set(F.trunc("day", "month"))
+    coming = F.expr(f"transform(sequence(1, 12), month -> make_date({year}, month, 1))")
+    months = counts.agg(F.array_union(recorded, coming)).scalar()
     series = checkpoint(
-        districts.select("pddistrict", days.alias("day"))
+        districts.select("pddistrict", months.alias("months"))
+        .selectExpr("pddistrict", "explode(months) AS month")
+        .selectExpr("pddistrict", "explode(sequence(month, last_day(month))) AS day")
         .join(counts, ["pddistrict", "day"], "left")
         .fillna(0, "count")
     )
     past = F.year("day") < year
-    known = F.when(past, F.col("count"))
-    usual = F.avg(known).over(Window.partitionBy("pddistrict", F.weekday("day")))
-    city_series = series.groupBy("day").agg(F.sum(known).alias("total"))
+    age = (year - F.year("day")) / half_life_years
+    series = series.withColumn("weight", F.when(past, F.pow(0.5, age)))
+    usual = F.coalesce(_mean("count", Window.partitionBy("pddistrict", F.weekday("day"))), F.lit(0))
+    city_series = series.groupBy("day", "weight").agg(F.sum("count").alias("total"))
     return (
         series.withColumn("usual", usual)
         .where(~past)
@@ -77,11 +80,11 @@ def hotspots(
 
 
 def _season(city_series: DataFrame) -> DataFrame:
-    """Per ``day``, the factor ``season``, learned from the days whose ``total`` is not null."""
+    """Per ``day``, the factor ``season``, learned from the days whose ``weight`` is not null."""
     # One row per calendar day: a single partition spares each window a shuffle.
     days = city_series.repartition(1).withColumnRenamed("total", "ratio")
     for explained in (F.weekday("day"), F.year("day")):
-        level = F.avg("ratio").over(Window.partitionBy(explained))
+        level = _mean("ratio", Window.partitionBy(explained))
         days = days.withColumn("ratio", F.try_divide("ratio", level))
     same_month = Window.partitionBy(F.month("day"))
     same_day = Window.partitionBy(F.month("day"), F.dayofmonth("day"))
@@ -91,7 +94,16 @@ def _season(city_series: DataFrame) -> DataFrame:
 
 def _shrunk_ratio(alike: WindowSpec, default: Column) -> Column:
     """The mean ratio of like days, trusted only as far as it lies beyond two standard errors."""
-    departure = F.avg("ratio").over(alike) - default
-    noise = 4 * F.try_divide(F.var_samp("ratio").over(alike), F.count("ratio").over(alike))
+    mean = _mean("ratio", alike)
+    departure = mean - default
+    effective_days = F.try_divide(F.sum("weight").over(alike), _mean("weight", alike))
+    variance = F.greatest(_mean("ratio * ratio", alike) - mean * mean, F.lit(0.0))
+    noise = F.when(effective_days > 1.01, 4 * variance / (effective_days - 1))
     trust = F.greatest(1 - F.try_divide(noise, departure * departure), F.lit(0.0))
     return F.coalesce(default + trust * departure, default)
+
+
+def _mean(value: str, days: WindowSpec) -> Column:
+    """The mean of an SQL expression by ``weight``, over the days that have both."""
+    total, weight = (F.expr(f"sum(weight * {term})") for term in (value, f"nvl2({value}, 1, 0)"))
+    return F.try_divide(total.over(days), weight.over(days))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from blotter.analyses.repeats import BURGLARY
 from blotter.functions.geo import CITY, City
 from blotter.operators.grid import CELL, all_cells, spread, with_cell
-from blotter.operators.typed import dated
+from blotter.operators.typed import count_by_day, dated
 from blotter.workspace import checkpoint
 
 _ZONES = ("here", "around")
@@ -28,9 +28,6 @@ _LAGS = ((1, 2), (3, 7), (8, 14))
 BACKGROUND = ("constant", *(f"level_{zone}" for zone in _ZONES))
 TRIGGERS = {f"{zone}_{low}_{high}": (zone, low, high) for zone in _ZONES for low, high in _LAGS}
 
-# A longer run of days without any offence is taken as time in which nothing was recorded.
-_LONGEST_LULL = 90
-
 
 @dataclass(frozen=True)
 class RiskModel:
@@ -59,17 +56,18 @@ class RiskModel:
     ) -> Self:
         """Learn from the raw records dated up to ``until``.
 
-        By default that is the latest day with an offence, passing over a lone date far ahead of
-        all others, which is taken for a typing error.
+        By default that is the last day of any record, unless it lies in the future. A day was
+        observed if it has a record of any category, so quiet days count against the rates and days
+        outside the table's span do not.
         """
+        last, days = _observed_period(records, until)
         chosen = with_cell(dated(records.where(F.col("category") == category)), city)
         counts = checkpoint(
-            chosen.where(F.col("day") <= (until or datetime.date.max))
+            chosen.where(F.unix_date("day") <= last)
             .groupBy(*CELL, F.unix_date("day").alias("t"))
             .agg(F.count_distinct("lon", "lat").alias("count"))
         )
-        last, days = _observed_period(counts, until)
-        terms = checkpoint(_terms(counts.where(F.col("t") <= last), last, days, city))
+        terms = checkpoint(_terms(counts, last, days, city))
 
         exposures = _exposures(terms, last, days * len(city.cell_columns) * len(city.cell_rows))
         explained = _fit(terms.where("here > 0"), exposures)
@@ -93,15 +91,10 @@ class RiskModel:
         ).withColumn("risk", F.expr("background + triggered"))
 
 
-def _observed_period(counts: DataFrame, until: datetime.date | None) -> tuple[int, int]:
+def _observed_period(records: DataFrame, until: datetime.date | None) -> tuple[int, int]:
     """The number of the last day, and how many days were observed up to it."""
-    gap = F.col("t") - F.lag("t").over(Window.orderBy("t"))
-    observed = F.when(F.col("gap") <= _LONGEST_LULL, F.col("gap")).otherwise(1)
-    latest = F.expr(f"coalesce(max(t) FILTER (WHERE gap <= {_LONGEST_LULL}), max(t))")
-    if until is not None:
-        latest = F.unix_date(F.lit(until))
-    busy_days = counts.select("t").distinct().withColumn("gap", gap)
-    last, days = busy_days.agg(latest, F.sum(observed)).first()
+    observed = count_by_day(records, []).where(F.col("day") <= (until or datetime.date.today()))
+    last, days = observed.agg(F.unix_date(F.nvl(F.lit(until), F.max("day"))), F.count("*")).first()
     return last or 0, days or 1
 
 
@@ -143,7 +136,7 @@ def _exposures(terms: DataFrame, last: int, cell_days: int) -> dict[str, float]:
     return {term: float(total) for term, total in sums.first().asDict().items() if total}
 
 
-def _fit(events: DataFrame, exposures: dict[str, float], max_steps: int = 40) -> dict[str, float]:
+def _fit(events: DataFrame, exposures: dict[str, float], max_steps: int = 200) -> dict[str, float]:
     """The number of offences that each term explains at the maximum of the Poisson likelihood."""
     if not exposures:
         return {}
@@ -156,8 +149,8 @@ def _fit(events: DataFrame, exposures: dict[str, float], max_steps: int = 40) ->
         step = _newton_step(curvature, slope, lowest=-0.95 * explained)
         explained += step
         if slope @ step < 0.05:
-            break
-    return dict(zip(names, explained.tolist()))
+            return dict(zip(names, explained.tolist()))
+    raise RuntimeError(f"The risk model has not converged in {max_steps} steps.")
 
 
 def _curvature(events: DataFrame, names: list[str], rates: np.ndarray) -> np.ndarray:

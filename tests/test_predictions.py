@@ -258,6 +258,28 @@ def test_the_risk_model_can_be_asked_about_an_earlier_day(spark):
     assert riskiest.triggered > 10 * riskiest.background
 
 
+def test_sparse_burglaries_are_all_fitted_and_the_map_follows_the_last_record(spark):
+    days = [date(2015, 1, 4)] + [date(2015, 1, 5) + timedelta(100 * step) for step in range(13)]
+    history = [record(**at(400 * number, 0), **on(day)) for number, day in enumerate(days)]
+    history += [record(category="FRAUD", **on(date(2018, 5, day))) for day in range(1, 7)]
+    risks = RiskModel.fit(frame(spark, history)).next_day().collect()
+    assert {row.day for row in risks} == {date(2018, 5, 7)}
+    assert sum(row.risk for row in risks) == pytest.approx(14 / 20, rel=0.05)
+
+
+def test_an_arrest_model_that_has_not_converged_is_an_error(odd_records):
+    with pytest.raises(RuntimeError, match="converged"):
+        ArrestModel.fit(odd_records, max_steps=2)
+
+
+def test_the_daily_forecast_learns_from_old_years_too(spark):
+    old = [record(**on(date(2009, 1, 1) + timedelta(day))) for day in range(365)] * 2
+    districts = frame(spark, [{"pddistrict": "MISSION"}, {"pddistrict": "DUNES"}], "districts")
+    found = forecasts.daily_counts(frame(spark, old), districts)
+    levels = found.select("pddistrict", F.round("forecast", 6)).distinct()
+    assert_same_rows(rows(levels), [("MISSION", 2.0), ("DUNES", 0.0)])
+
+
 def test_risks_are_finite_and_not_negative(spark, data_dir):
     risks = jobs.self_exciting_risk_model(spark, data_dir).collect()
     assert len(risks) == (4800 if query(data_dir, "SELECT 1 FROM incidents LIMIT 1") else 0)
