@@ -34,9 +34,20 @@ def raw_fields(line: ColumnOrName, separator: str = ",") -> Column:
     return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
 
 
+def field_values(line: ColumnOrName, separator: str = ",", escape: str = '"') -> Column:
+    """The fields without their quotes, and null where empty. Every other character is kept."""
+    mark, quote = re.escape(separator), re.escape(escape) + '"'
+    body = rf'(?:{quote}|[^"])*+'
+    field = rf'{mark}((?:"{body}"?)?[^{mark}]*+)'
+
+    def unquoted(raw: Column) -> Column:
+        inner = F.replace(F.regexp_extract(raw, f'^"({body})', 1), F.lit(escape + '"'), F.lit('"'))
+        value = F.when(raw.startswith('"'), inner).otherwise(raw)
+        return F.when(value != "", value)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field)), unquoted)
+
+
 def header_names(line: ColumnOrName, separator: str = ",") -> Column:
     """The names in a header line, unquoted and in lower case."""
-    return F.transform(
-        raw_fields(F.lower(line), separator),
-        lambda field: F.regexp_replace(field, rf'^"({_QUOTED_BODY})"?\z', "$1"),
-    )
+    return field_values(F.lower(line), separator)

@@ -1,17 +1,22 @@
 """Headered CSV exports whose columns differ from file to file."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.csv_text import close_open_quote, header_names
+from blotter.functions.csv_text import close_open_quote, field_values, header_names
+from blotter.functions.text import is_blank
 from blotter.operators.joins import broadcast_if_small
+from blotter.operators.ranking import first_per_group
+from blotter.operators.typed import derive_once
 from blotter.schema import CSV_HEADERS
 from blotter.workspace import checkpoint
 
-# A Unicode noncharacter. As the separator, it makes Spark's CSV reader hand over whole lines.
-_NO_SEPARATOR = "\uffff"
+_FIRST_LINES = "source_file string, header_split bigint, header string, copies bigint"
 
 
 def read_exports(
@@ -22,6 +27,7 @@ def read_exports(
     with_source: bool = False,
     sep: str = ",",
     escape: str = '"',
+    encoding: str = "UTF-8",
     **options: str,
 ) -> DataFrame:
     """The records of CSV files, folders or patterns, as the twelve text columns.
@@ -37,32 +43,39 @@ def read_exports(
         sep: The character between fields.
         escape: The character before a quote inside a quoted field. By default such quotes are
             doubled and backslashes are ordinary.
-        options: Options for finding and decoding the files, such as ``pathGlobFilter``.
+        encoding: That of the files. It must write line ends as ASCII does.
+        options: Options for finding the files, such as ``pathGlobFilter``.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    options = {"recursiveFileLookup": "true", **options}
-    layouts = checkpoint(_layouts(spark.read.options(**options).text(paths), list(headers), sep))
-    width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
-
-    # The reader drops blank lines and each file's header. Fields are split in a second step,
-    # because the reader garbles some lines that were cut off inside quotes.
-    lines = spark.read.options(**options).csv(
-        paths, schema="line string", header=True, sep=_NO_SEPARATOR, quote=""
+    # The files are listed once, here, so one that arrives later is left out whole.
+    text = spark.read.options(**{"recursiveFileLookup": "true", **options}).text(
+        [paths] if isinstance(paths, str) else list(paths)
     )
-    line = close_open_quote("line") if escape == '"' else F.col("line")
-    schema = ", ".join(f"field_{index} string" for index in range(width))
-    fields = lines.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.from_csv(line, schema, {"sep": sep, "escape": escape}).alias("row"),
-    ).selectExpr("source_file", "array(row.*) AS fields")
+    line = F.col("value") if encoding == "UTF-8" else F.decode(text.value.cast("binary"), encoding)
+    lines = text.select("_metadata.file_path", "_metadata.file_block_start", line)
+    lines = lines.toDF("source_file", "split", "line")
+
+    names = header_names("header", sep)
+    positions = F.array(*(F.array_position(names, name.lower()).cast("int") for name in headers))
+    layouts = _headers(lines).withColumn("positions", positions)
+    width, copies = layouts.agg(F.max(F.array_max("positions")), F.max("copies")).first()
+
+    laid_out = lines.where(~is_blank("line")).join(
+        broadcast_if_small(layouts, store=False), "source_file", "left"
+    )
+    is_record = F.expr("split != header_split OR line != header")
+    changed = F.raise_error(F.concat("source_file", F.lit(" changed while it was being read.")))
+    laid_out = laid_out.where(F.coalesce(is_record, changed))
+    laid_out = laid_out.select("source_file", "positions", "line")
+    if (copies or 0) > 1:
+        # Lines have no numbers, so those that read like the header went with it. They are records.
+        repeats = "explode(array_repeat(header, int(copies - 1)))"
+        laid_out = laid_out.union(layouts.selectExpr("source_file", "positions", repeats))
 
     values = [
         f"get(fields, positions[{index}] - 1) AS `{name}`"
         for index, name in enumerate(headers.values())
     ]
-    # A file that has arrived since the headers were read finds no layout and is left out whole.
-    laid_out = fields.join(broadcast_if_small(layouts, store=False), "source_file")
-    records = laid_out.selectExpr(*values, "source_file")
+    records = _with_fields(laid_out, width or 1, sep, escape).selectExpr(*values, "source_file")
     return records if with_source else records.drop("source_file")
 
 
@@ -72,18 +85,44 @@ def read_exported_incidents(spark: SparkSession, paths: str | Sequence[str]) ->
     return records.withColumn("record_id", F.col("record_id").try_cast("bigint"))
 
 
-def _layouts(text: DataFrame, wanted: list[str], sep: str) -> DataFrame:
-    """Per file, the position from 1 of each wanted name in its header, or 0 if it is missing."""
-    positions = F.transform(
-        F.lit([name.lower() for name in wanted]),
-        lambda name: F.array_position("names", name).cast("int"),
-    )
-    return (
-        text.where(r"_metadata.file_block_start = 0 AND value RLIKE '[^\\x00-\\x20]'")
-        .selectExpr(
-            "_metadata.file_path AS source_file", "value", "monotonically_increasing_id() AS line"
+def _with_fields(lines: DataFrame, width: int, sep: str, escape: str) -> DataFrame:
+    """Add ``fields``, at least the first ``width`` values of each line.
+
+    Spark's parser ends a line at U+FFFF and takes some first characters for byte order marks. The
+    rare lines that it might misread are split by a slower pattern.
+    """
+    closed = close_open_quote("line") if escape == '"' else F.col("line")
+    schema = ", ".join(f"field_{index} string" for index in range(width))
+    parsed = derive_once(lines, row=F.from_csv(closed, schema, {"sep": sep, "escape": escape}))
+    is_plain = F.ascii("line").between(0x20, 0x7E) & ~F.contains("line", F.lit("\uffff"))
+    fields = F.when(is_plain, F.expr("array(row.*)")).otherwise(field_values("line", sep, escape))
+    return derive_once(parsed.withColumn("values", fields), fields=F.col("values"))
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """Each file's first line that is not blank, its split, and how often that split has it."""
+    found = checkpoint(lines.where("split = 0").mapInArrow(_first_lines, _FIRST_LINES))
+    if found.where("header IS NULL").isEmpty():
+        return found
+    rest = lines.where("split > 0").mapInArrow(_first_lines, _FIRST_LINES)
+    filled = found.union(rest).where("header IS NOT NULL")
+    return checkpoint(first_per_group(filled, ["source_file"], ["header_split"]))
+
+
+def _first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same for each split of a task. A split of only blank lines has a null ``header``."""
+    splits = {}
+    for batch in batches:
+        ends = {end.as_py() for key in batch.columns[:2] for end in pc.run_end_encode(key).run_ends}
+        for start, end in pairwise([0, *sorted(ends)]):
+            key = batch["source_file"][start].as_py(), batch["split"][start].as_py()
+            lines = batch["line"][start:end].cast(pa.binary())
+            header, copies = splits.get(key, (None, 0))
+            if header is None:
+                header = next((line for line in lines if line.as_py().strip(b" ")), None)
+            splits[key] = header, copies + (pc.sum(pc.equal(lines, header)).as_py() or 0)
+    for (file, split), (header, copies) in splits.items():
+        header = pa.array([header], pa.binary()).view(pa.string())
+        yield pa.record_batch(
+            {"source_file": [file], "header_split": [split], "header": header, "copies": [copies]}
         )
-        .groupBy("source_file")
-        .agg(header_names(F.min_by("value", "line"), sep).alias("names"))
-        .select("source_file", positions.alias("positions"))
-    )

@@ -71,6 +71,27 @@ def test_a_file_that_arrives_after_the_headers_were_read_is_left_out(spark, monk
     assert rows(read_exports(spark, str(tmp_path)).select("category")) == [("ARSON",)]
 
 
+def test_odd_characters_are_kept_and_a_line_of_tabs_is_not_blank(spark, tmp_path):
+    lines = ["Category,X", "\t", 'a\uffffb,"c,""\uffff"', "\0lead,1", "\ufeffmark,", "Category,X"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    (tmp_path / "b.csv").write_text("\t\nCategory\nARSON\n")
+    expected = [("\t", None), ("a\uffffb", 'c,"\uffff'), ("\0lead", "1"), ("\ufeffmark", None)]
+    expected += [("Category", "X"), (None, None), (None, None)]
+    assert_same_rows(rows(read_exports(spark, str(tmp_path)).select("category", "x")), expected)
+
+
+def test_a_header_beyond_the_first_split_is_found(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "1024")
+    (tmp_path / "a.csv").write_text(" \n" * 2000 + "Category\n" + "ARSON\n" * 400)
+    (tmp_path / "b.csv").write_text("\n\n")
+    assert rows(read_exports(spark, str(tmp_path)).select("category")) == [("ARSON",)] * 400
+
+
+def test_another_encoding_can_be_named(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Category\nCAFÉ\n", encoding="latin-1")
+    assert read_exports(spark, str(tmp_path), encoding="ISO-8859-1").first().category == "CAFÉ"
+
+
 def test_another_dialect_can_be_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text('Descript;Category\n"say \\"hi; ok";ARSON\n')
     loaded = read_exports(spark, str(tmp_path), sep=";", escape="\\")
