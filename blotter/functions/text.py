@@ -1,5 +1,6 @@
 """Fields, numbers and labels inside text columns."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -25,14 +26,17 @@ def concat_fields(separator: str, first: ColumnOrName, *others: ColumnOrName) ->
 
 
 def to_number(value: ColumnOrName) -> Column:
-    """Decimal text as a double, ignoring outer spaces; null for anything else.
+    """Decimal text as a finite double, ignoring outer white space; null for anything else.
 
-    Text that ends in a letter is refused before the cast, which would accept ``NaN`` and ``1.5f``.
-    For a column that is numeric already the test folds away, so filters on it reach the scan.
+    Other characters are refused before the cast, which would accept ``NaN`` and ``0x1p3``. A column
+    that is numeric already is only cast, so filters on it still reach the scan.
     """
     value = as_column(value)
-    ends_in_digit = F.substring(F.rtrim(value), -1, 1) <= "9"
-    return F.when((F.typeof(value) != "string") | ends_in_digit, value.try_cast("double"))
+    number = value.try_cast("double")
+    # The remainder after dividing by infinity is the number itself, or NaN if that is infinite.
+    finite = F.nanvl(number % math.inf, F.lit(None))
+    is_decimal = value.cast("string").rlike(r"^[-+.\deE\s]*+\z")
+    return F.when(F.typeof(value) != "string", number).when(is_decimal, finite)
 
 
 def to_integer(text: ColumnOrName) -> Column:

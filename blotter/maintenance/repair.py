@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import CITY, City
 from blotter.functions.temporal import is_clock_time, parse_date, weekday_name
 from blotter.operators.typed import derive_once, with_position
+from blotter.schema import WEEKDAYS
 
 # Other spellings of a date, each with its rewrite towards MM/dd/yyyy. They apply in this order.
 _DATE_REWRITES = (
     (r" +\d\d?:\d\d(:\d\d)?\z", ""),
     (r"^(\d{4})-(\d\d)-(\d\d)\z", "$2/$3/$1"),
     (r"\b(\d)/", "0$1/"),
-    (r"^(\d\d/\d\d/)(\d\d)\z", r"$1\20$2"),
 )
 
 # The same for times, towards HH:mm.
@@ -27,22 +27,25 @@ def repair(records: DataFrame, city: City = CITY) -> DataFrame:
     """The same rows and columns in their standard spelling, plus ``repairs``, the columns changed.
 
     Labels and addresses are trimmed and upper-cased, and a corner's streets are put in order.
-    Dates and times in other common forms are rewritten, two-digit years being taken as 20xx. The
-    weekday follows the date. Swapped coordinates and a lost sign are put right if that brings the
-    position into the city. Anything else, such as 30 February or 24:00, stays as it is.
+    Weekdays, dates and times in other common forms are rewritten. A two-digit year gets the century,
+    19 or 20, in which the date falls on the stated weekday. Swapped coordinates and a lost sign are
+    put right if that brings the position into the city. Anything else stays for validation to find,
+    such as 30 February, 24:00, or a weekday and a date that disagree: either may be the wrong one.
     """
     derived = derive_once(
         with_position(records),
         _date=_rewritten("date_text", parse_date("date_text").isNotNull(), _DATE_REWRITES),
         _time=_rewritten("time_text", is_clock_time("time_text"), _TIME_REWRITES),
+        _weekday=_spelled_weekday(),
     )
-    derived = derive_once(derived, _day=parse_date("_date"), _position=_position(city))
+    derived = derive_once(derived, _full_date=_with_century("_date", "_weekday"))
+    derived = derive_once(derived, _day=parse_date("_full_date"), _position=_position(city))
     address = F.regexp_replace(_label("address"), r"\b(\d+) BLOCK OF\b", "$1 Block of")
     streets = F.sort_array(F.split(address, " +/ +"))
     repaired = {
         "category": _label("category"),
-        "dayofweek": F.coalesce(weekday_name("_day"), "dayofweek"),
-        "date_text": F.nvl2("_day", "_date", "date_text"),
+        "dayofweek": F.coalesce("_weekday", "dayofweek"),
+        "date_text": F.nvl2("_day", "_full_date", "date_text"),
         "time_text": F.when(is_clock_time("_time"), F.col("_time")).otherwise(F.col("time_text")),
         "pddistrict": _label("pddistrict"),
         "resolution": _label("resolution"),
@@ -65,6 +68,20 @@ def _label(column: str) -> Column:
     return F.upper(F.trim(column))
 
 
+def _spelled_weekday() -> Column:
+    """The weekday of which ``dayofweek`` has at least the first three letters; else null."""
+    text = F.initcap(F.trim("dayofweek"))
+    names = (F.when(F.lit(name).startswith(text), name) for name in WEEKDAYS)
+    return F.when(F.length(text) >= 3, F.coalesce(*names))
+
+
+def _with_century(date_text: str, weekday: str) -> Column:
+    """The date text, its year completed if it has two digits and the weekday tells the century."""
+    readings = (F.overlay(date_text, F.lit(century), 7, 0) for century in ("19", "20"))
+    fitting = (F.when(weekday_name(parse_date(text)) == F.col(weekday), text) for text in readings)
+    return F.coalesce(F.when(F.length(date_text) == 8, F.coalesce(*fitting)), date_text)
+
+
 def _rewritten(column: str, is_valid: Column, rewrites: tuple[tuple[str, str], ...]) -> Column:
     text = F.trim(column)
     for pattern, replacement in rewrites:

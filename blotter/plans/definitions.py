@@ -9,6 +9,12 @@ def parsed_date(text: str) -> str:
     )
 
 
+def number(text: str) -> str:
+    """The text as a double if it is a finite decimal number, else null."""
+    value = f"TRY_CAST(trim({text}, ' ') AS DOUBLE)"
+    return f"CASE WHEN isfinite({value}) AND NOT contains({text}, '_') THEN {value} END"
+
+
 def typed(table: str) -> str:
     """The rows with their parsed date, time and position, and whether that lies in the city."""
     return f"""(
@@ -21,7 +27,7 @@ def typed(table: str) -> str:
         SELECT *, {parsed_date("date_text")} AS day,
             CASE WHEN regexp_full_match(time_text, '([01][0-9]|2[0-3]):[0-5][0-9]')
                 THEN TRY_CAST(time_text AS TIME) END AS clock,
-            TRY_CAST(trim(x, ' ') AS DOUBLE) AS lon, TRY_CAST(trim(y, ' ') AS DOUBLE) AS lat
+            {number("x")} AS lon, {number("y")} AS lat
         FROM {table}
     )
 )"""

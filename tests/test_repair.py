@@ -10,8 +10,8 @@ from tests.compare import assert_same_rows, rows
 RECOVERABLE = [
     {},
     {"category": "burglary "},
-    {"dayofweek": "Sun"},
-    {"dayofweek": None, "date_text": "3/4/2016"},
+    {"dayofweek": "Fri"},
+    {"dayofweek": " FRIDAY", "date_text": "3/4/2016"},
     {"date_text": "03/04/16"},
     {"date_text": "3/04/16 9:30"},
     {"date_text": "2016-03-04 12:00:00"},
@@ -26,7 +26,11 @@ RECOVERABLE = [
 ]
 
 HOPELESS = [
-    {"date_text": "2/30/2016", "dayofweek": "Sun"},
+    {"date_text": "2/30/2016", "dayofweek": "Sunny"},
+    {"date_text": "01/01/1970", "dayofweek": "Sunday"},
+    {"date_text": "03/04/16", "dayofweek": "Monday"},
+    {"date_text": "03/04/16", "dayofweek": None},
+    {"dayofweek": "S"},
     {"date_text": "", "time_text": "24:00"},
     {"time_text": "UNK", "x": "n/a"},
     {"x": "0", "y": "0"},
@@ -46,6 +50,13 @@ def test_other_damage_is_left_for_validation_to_find(spark):
     assert_same_rows(rows(repair(frame(spark, records))), [(*row.values(), "") for row in records])
 
 
+def test_the_weekday_tells_the_century_and_is_respelled_beside_any_date(spark):
+    stated = [("03/04/99", "Thursday"), ("03/04/99", "wed"), ("02/30/2016", "SUNDAY")]
+    repaired = repair(frame(spark, [record(date_text=d, dayofweek=w) for d, w in stated]))
+    expected = [("03/04/1999", "Thursday"), ("03/04/2099", "Wednesday"), ("02/30/2016", "Sunday")]
+    assert_same_rows(rows(repaired.select("date_text", "dayofweek")), expected)
+
+
 def test_a_clean_block_address_keeps_its_spelling(spark):
     spellings = ["100 Block of TEST ST", "100 block of test st"]
     repaired = repair(frame(spark, [record(address=address) for address in spellings]))
