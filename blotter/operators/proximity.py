@@ -3,21 +3,28 @@
 The city and the period are fixed, so more records mean denser records, and the number of close
 pairs grows with the square. Events are therefore put in *boxes*: squares so small that any two
 events inside are within reach, cut into runs of days. Most questions are settled from one summary
-row per box. Only pairs of boxes that their summaries leave in doubt are looked at event by event,
-and that search stops at the first match.
+row per box. Pairs of boxes that their summaries leave in doubt are cut into ever smaller *parts*,
+until a pair is wholly within reach, wholly out of it, or small enough to compare event by event.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, City
 from blotter.operators.joins import broadcast_if_small
+from blotter.workspace import checkpoint
 
-# A box with more events than this is searched in several parts, by different tasks.
-EVENTS_PER_SEARCH = 20_000
+# A part with no more events than this is searched without being cut again.
+LEAF_EVENTS = 64
+
+# Each cut quarters the side of a part. After so many, parts are narrower than a double can tell.
+_CUTS = 20
+
+_EXTENT = {"west": "min(lon)", "east": "max(lon)", "south": "min(lat)", "north": "max(lat)"}
 
 
 @dataclass(frozen=True)
@@ -90,37 +97,77 @@ class Reach:
         )
 
     def search(
-        self, pairs: DataFrame, events: DataFrame, part_size: int = EVENTS_PER_SEARCH
+        self, pairs: DataFrame, events: DataFrame, leaf_events: int = LEAF_EVENTS
     ) -> DataFrame:
         """The events of each pair's box ``a`` that reach some event of its box ``b``.
 
         Returns ``event``, ``box`` and ``other_box``, possibly more than once.
         """
-        event = "struct(t, lon, lat)"
-        pairs = broadcast_if_small(
-            pairs.selectExpr(
-                "a.box AS box",
-                "b.box AS other_box",
-                "struct(b.west, b.east, b.south, b.north) AS b",
-                f"ceil(b.events / {part_size}) AS parts",
-            )
-        )
-        searched = broadcast_if_small(pairs.selectExpr("other_box AS box", "parts").distinct())
-        targets = events.join(searched, "box").selectExpr(
-            "box AS target_box",
-            "pmod(hash(t, lon, lat), parts) AS target_part",
-            f"{event} AS target",
+        whole = "named_struct('box', {}, 't', 0, 'x', 0L, 'y', 0L) AS {}".format
+        events = events.selectExpr("t", "lon", "lat", whole("box", "part"))
+        pairs = pairs.selectExpr(whole("a.box", "part"), whole("b.box", "other"), "b")
+        found = []
+        for cuts in range(_CUTS + 1):
+            pairs = checkpoint(pairs)
+            is_leaf = F.expr(f"b.events <= {leaf_events} OR {cuts} = {_CUTS}")
+            found.append(self._compare(pairs.where(is_leaf), events))
+            crowded = pairs.where(~is_leaf).select("part", "other")
+            if crowded.isEmpty():
+                break
+            events = checkpoint(self._cut(events, crowded, self.metres / 4 ** (cuts + 1)))
+            pairs = checkpoint(self._pairs_within(crowded, events))
+            sure = pairs.where("sure").select("part", "other_box").distinct()
+            found.append(events.join(sure, "part").select(*events.columns, "other_box"))
+            pairs = pairs.join(sure, ["part", "other_box"], "left_anti")
+        columns = ["struct(t, lon, lat) AS event", "part.box", "other_box"]
+        return reduce(DataFrame.union, (frame.selectExpr(*columns) for frame in found))
+
+    def _compare(self, pairs: DataFrame, events: DataFrame) -> DataFrame:
+        """The events of each ``part`` that reach an event of its ``other``, with ``other_box``."""
+        pairs = pairs.selectExpr("part", "other", "struct(b.west, b.east, b.south, b.north) AS b")
+        searched = broadcast_if_small(pairs.selectExpr("other AS part").distinct())
+        targets = events.join(searched, "part").selectExpr(
+            "part AS target_part", "struct(t, lon, lat) AS target"
         )
         seekers = (
-            events.join(pairs, "box")
+            events.join(broadcast_if_small(pairs, store=False), "part")
             .where(self._may_reach_b("lon", "lon", "lat", "lat"))
-            .selectExpr(
-                f"{event} AS event", "box", "other_box", "explode(sequence(0, parts - 1)) AS part"
-            )
+            .selectExpr("*", "struct(t, lon, lat) AS event", "other.box AS other_box")
+        )
+        is_match = F.expr("other = target_part") & self.holds("event", "target")
+        return seekers.join(targets, is_match, "left_semi")
+
+    def _cut(self, events: DataFrame, pairs: DataFrame, side: float) -> DataFrame:
+        """The events of the pairs, each in a ``part`` of its ``parent``: a square on one day."""
+        bounds = self.city.bounds
+        x = f"floor((lon - {bounds.x_min}D) * {self.city.metres_per_x / side}D)"
+        y = f"floor((lat - {bounds.y_min}D) * {self.city.metres_per_y / side}D)"
+        involved = pairs.selectExpr("explode(array(part, other)) AS part").distinct()
+        return events.join(broadcast_if_small(involved), "part").selectExpr(
+            "t",
+            "lon",
+            "lat",
+            "part AS parent",
+            f"named_struct('box', part.box, 't', t, 'x', {x}, 'y', {y}) AS part",
+        )
+
+    def _pairs_within(self, pairs: DataFrame, events: DataFrame) -> DataFrame:
+        """The pairs of their parts that may be in reach, ``sure`` if even the far corners are."""
+        parts = events.groupBy("parent", "part").agg(*_size_and_extent())
+        seekers = parts.selectExpr("parent AS part", "struct(*) AS a")
+        targets = parts.selectExpr("parent AS other", "struct(*) AS b")
+        farthest = self.city.metres(
+            F.expr("greatest(a.east - b.west, b.east - a.west)"),
+            F.expr("greatest(a.north - b.south, b.north - a.south)"),
+        )
+        return (
+            pairs.join(seekers, "part")
+            .join(targets, "other")
+            .where(f"b.part.t - a.part.t BETWEEN {self.from_day} AND {self.to_day}")
+            .where(self._may_reach_b("a.west", "a.east", "a.south", "a.north"))
+            .select("a.part", "b.part", "b.part.box", "b", farthest <= self.metres)
+            .toDF("part", "other", "other_box", "b", "sure")
         )
-        same_part = F.expr("other_box = target_box AND part = target_part")
-        matched = seekers.join(targets, same_part & self.holds("event", "target"), "left_semi")
-        return matched.drop("part")
 
     def _may_reach_b(self, west: str, east: str, south: str, north: str) -> Column:
         """Whether a rectangle comes within the distance of the extent of box ``b``."""
@@ -132,11 +179,11 @@ class Reach:
 def summarise_boxes(events: DataFrame) -> DataFrame:
     """Per box: its number of ``events``, their extent, and the ``first`` and ``last`` of them."""
     return events.groupBy("box", "square_x", "square_y").agg(
-        F.count("*").alias("events"),
-        F.expr("min(lon) AS west"),
-        F.expr("max(lon) AS east"),
-        F.expr("min(lat) AS south"),
-        F.expr("max(lat) AS north"),
+        *_size_and_extent(),
         F.expr("min(struct(t, lon, lat)) AS first"),
         F.expr("max(struct(t, lon, lat)) AS last"),
     )
+
+
+def _size_and_extent() -> list[Column]:
+    return [F.count("*").alias("events"), *(F.expr(f"{v} AS {k}") for k, v in _EXTENT.items())]

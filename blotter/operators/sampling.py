@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 
 from blotter.functions.text import fingerprint
 from blotter.operators.joins import broadcast_if_small
+from blotter.operators.ranking import first_per_group
 from blotter.workspace import checkpoint
 
+_ROW = ["_row", "_row_check"]
+
+# A row can tell by itself whether one of its first so many copies may have won.
+_USUAL_COPIES = 3
+
 
 def stratified_sample(
     records: DataFrame,
@@ -26,7 +32,8 @@ def stratified_sample(
 
     Null is a value of each stratum column. No stratum is sorted. Only tickets below a bar that the
     last winner is almost sure to clear are kept (Meng, "Scalable simple random sampling and
-    stratified sampling", 2013), and these are ranked in narrow bands.
+    stratified sampling", 2013), and these are ranked in narrow bands. The draw shuffles only
+    128-bit hashes. A second scan fetches the winners, passing over rows whose tickets are too high.
 
     Args:
         copies_per_task: More copies of one row than this get their tickets from several tasks.
@@ -41,11 +48,13 @@ def stratified_sample(
         .withColumn("_quota", F.expr(f"(_rows + {one_in - 1}) div {one_in}"))
         .select(F.struct(*strata).alias("_stratum"), "_quota", F.expr(bar).alias("_bar"))
     )
+    bars = broadcast_if_small(quotas, store=False)
+    hashes = dict(zip(_ROW, [fingerprint(columns, seed), fingerprint(columns, ~seed)]))
+    hashed = records.withColumns({"_stratum": F.struct(*strata), **hashes})
     hopeful = (
-        records.groupBy(*columns)
+        hashed.groupBy("_stratum", *_ROW)
         .agg(F.count("*").alias("_copies"))
-        .withColumns({"_stratum": F.struct(*strata), "_row": fingerprint(columns, seed)})
-        .join(broadcast_if_small(quotas, store=False), "_stratum")
+        .join(bars, "_stratum")
         .where(f"_copies > 1 OR {_ticket('1L')} < _bar")
     )
     tickets = checkpoint(
@@ -55,20 +64,33 @@ def stratified_sample(
     )
 
     entered = quotas.join(tickets.groupBy("_stratum").count(), "_stratum", "left")
-    if entered.where("coalesce(count, 0) < _quota").isEmpty():
-        return _winners(tickets, columns)
-    return stratified_sample(records, strata, one_in, seed, copies_per_task, 4 * margin + 25)
+    if not entered.where("coalesce(count, 0) < _quota").isEmpty():
+        return stratified_sample(records, strata, one_in, seed, copies_per_task, 4 * margin + 25)
+
+    winners = checkpoint(
+        _winners(tickets).groupBy(*_ROW, "_bar").agg(F.count("*").alias("_copies"))
+    )
+    tickets_at_hand = ", ".join(_ticket(f"{copy + 1}L") for copy in range(_USUAL_COPIES))
+    evident = F.expr(f"least({tickets_at_hand}) < _bar")
+    hidden = winners.where(~evident).select(*_ROW, F.lit(True).alias("_hidden"))
+    fetched = (
+        hashed.join(bars, "_stratum")
+        .join(broadcast_if_small(hidden, store=False), _ROW, "left")
+        .where(evident | F.col("_hidden"))
+        .join(broadcast_if_small(winners.drop("_bar"), store=False), _ROW)
+    )
+    return _number_copies(first_per_group(fetched, _ROW, _ROW), copies_per_task).select(*columns)
 
 
-def _winners(tickets: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows of each stratum's ``_quota`` lowest tickets."""
+def _winners(tickets: DataFrame) -> DataFrame:
+    """Each stratum's ``_quota`` lowest tickets."""
     band = ["_stratum", "_band"]
     banded = tickets.withColumn("_band", F.expr("floor(_ticket / _bar * sqrt(_quota))"))
     running = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_band"))
     ahead = banded.groupBy(*band).count().select(*band, (running - F.col("count")).alias("_ahead"))
-    in_band = F.row_number().over(Window.partitionBy(*band).orderBy("_ticket", *columns))
+    in_band = F.row_number().over(Window.partitionBy(*band).orderBy("_ticket", *_ROW))
     placed = banded.join(ahead, band).withColumn("_place", F.col("_ahead") + in_band)
-    return placed.where("_place <= _quota").select(*columns)
+    return placed.where("_place <= _quota")
 
 
 def _ticket(copy: str) -> str:

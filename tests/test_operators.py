@@ -6,9 +6,11 @@ from datetime import date
 from math import ceil, hypot, sqrt
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.analyses.repeats import linked_series, near_repeat_share
 from blotter.operators.components import with_component
 from blotter.operators.custom import count_by_functions, with_custom_column
 from blotter.operators.grid import join_nearest
@@ -19,6 +21,7 @@ from blotter.operators.series import apportion, fill_gaps
 from blotter.plans import estimates
 from blotter.sources.tables import read_incidents
 from blotter.workspace import shared_folder
+from tests.builders import at, frame, record
 from tests.compare import assert_same_rows, physical_plan, rows
 
 
@@ -102,10 +105,24 @@ def test_searching_crowded_boxes_in_parts_finds_every_event_in_reach(spark):
     reach = Reach(60, -2, -1)
     events = reach.with_box(spark.createDataFrame(as_event, "t int, lon double, lat double"), 1)
     boxes = summarise_boxes(events)
-    found = reach.search(reach.candidate_pairs(boxes, boxes), events, part_size=1)
+    found = reach.search(reach.candidate_pairs(boxes, boxes), events, leaf_events=1)
     assert {tuple(row.event) for row in found.collect()} == expected
 
 
+def test_two_dense_streets_that_almost_miss_each_other(spark):
+    along = np.arange(1500) * 0.1
+    across = 206 - 6.5 * (np.arange(1500) == 700)
+    earlier = np.column_stack([along + across, along - across]) / sqrt(2)
+    later = np.column_stack([along, along]) / sqrt(2)
+    expected = (np.linalg.norm(later[:, None] - earlier, axis=2) <= 200).any(axis=1).sum()
+    days = {"03/04/2016": earlier.tolist(), "03/05/2016": later.tolist()}
+    streets = frame(spark, [record(date_text=d, **at(*p)) for d in days for p in days[d]])
+    assert 0 < expected < 1500
+    assert rows(near_repeat_share(streets).select("events", "near_repeats")) == [(3000, expected)]
+    assert rows(linked_series(streets).select("events")) == [(3000,)]
+    assert rows(linked_series(streets, metres=199).select("events")) == [(1500,), (1500,)]
+
+
 def test_the_nearest_of_many_sites_is_found(spark):
     chance = random.Random(9)
 
