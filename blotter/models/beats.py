@@ -1,58 +1,97 @@
 """Redrawing districts into connected, compact patrol beats of about equal load."""
 
-import heapq
-from collections.abc import Iterator, Sequence
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, City
+from blotter.models.bisection import CELL_SIDE, halve
 from blotter.models.boundaries import DistrictMap
 from blotter.operators.components import with_component
-from blotter.operators.grid import CELL, NEIGHBOURHOOD, cell_number, spread, with_cell
+from blotter.operators.grid import CELL, cell_number, spread, with_cell
+from blotter.operators.joins import broadcast_if_small
 from blotter.operators.ranking import commonest, first_per_group
 from blotter.operators.series import apportion
 from blotter.workspace import checkpoint
 
-Cell = tuple[int, int]
-Loads = dict[Cell, float]
-
 _SIDES = ((1, 0), (-1, 0), (0, 1), (0, -1))
-_HEADINGS = tuple(step for step in NEIGHBOURHOOD if any(step))
 
-# How much imbalance, as a share of one beat's load, is worth a cut as long as the area is wide.
-_COMPACTNESS = 0.1
+# Shares of a beat's load, above which a position is a desk and a cell is divided into plots.
+_DESK_SHARE, _BUSY_CELL_SHARE = 0.5, 0.1
 
 
 def patrol_beats(
     records: DataFrame, districts: DataFrame, officers_per_beat: int = 25, city: City = CITY
 ) -> DataFrame:
-    """Every map cell with its district and beat.
+    """Every plot of the map with its district and beat, one beat per ``officers_per_beat``.
 
-    Spark reduces the records to loads per cell and gives each listed district with records one
-    connected territory. Each territory, never larger than the map grid, is then cut in a task of
-    its own, into one beat per ``officers_per_beat``. A single cell cannot be split, so loads can
-    still differ; ``beat_officers`` shares the district's officers by ``beat_count`` to make up.
+    Each listed district with records gets one connected territory, which is halved level by level,
+    every piece in a group of its own. A plot is a map cell, with a null ``plot``, or one of the 64
+    parts of a busy cell, numbered by column and then row from the south-west.
+
+    A single position with more than half a beat's records, such as a reporting desk, cannot be
+    shared out or patrolled. Its records are in ``desk_count`` and ``beat_desk_count``, and all the
+    others in ``count`` and ``beat_count``, by which ``beat_officers`` shares the officers.
     """
-    counts = checkpoint(with_cell(records, city).groupBy(*CELL).count())
     owners = DistrictMap.fit(records.join(districts, "pddistrict", "left_semi"), city).cells
+    positions = checkpoint(with_cell(records, city).groupBy(*CELL, "lon", "lat").count())
+    counts = positions.groupBy(*CELL).agg(F.sum("count").alias("count"))
     cells = owners.withColumnRenamed("predicted", "pddistrict").join(counts, CELL, "left")
     staff = districts.selectExpr(
         "pddistrict",
         "greatest(officers, 0) AS officers",
-        f"greatest(ceil(officers / {officers_per_beat}), 1) AS beats",
+        f"int(greatest(ceil(officers / {officers_per_beat}), 1)) AS beats",
+    )
+    cells = _connected_territories(cells.fillna(0, "count")).join(staff, "pddistrict")
+    plots = _plots(positions, checkpoint(cells.select(*CELL, "pddistrict", "beats")), city)
+
+    drawn = checkpoint(plots.withColumn("beat", F.lit(1)))
+    while not drawn.where("beats > 1").isEmpty():
+        drawn = checkpoint(drawn.groupBy("pddistrict", "beat").applyInPandas(halve, drawn.schema))
+
+    beat = ["pddistrict", "beat"]
+    totals = (F.sum(name).alias(f"beat_{name}") for name in ("count", "desk_count"))
+    claims = drawn.groupBy(*beat).agg(*totals).withColumn("count", F.expr("greatest(beat_count, 1)"))
+    staffed = apportion(claims.join(staff, "pddistrict"), beat[:1], "officers", "beat", "beat_officers")
+    drawn = drawn.select(*beat, *CELL, "plot", "count", "desk_count")
+    return drawn.join(staffed.drop("count", "officers", "beats"), beat)
+
+
+def _plots(positions: DataFrame, cells: DataFrame, city: City) -> DataFrame:
+    """The cells, busy ones in parts, as squares on a lattice with their patrol and desk loads."""
+    positions = positions.join(broadcast_if_small(cells, store=False), CELL)
+
+    def with_fair_load(patrolled: DataFrame) -> DataFrame:
+        fair = patrolled.groupBy("pddistrict").agg(F.expr("sum(count) / max(beats) AS fair"))
+        return positions.join(broadcast_if_small(fair), "pddistrict")
+
+    # Positions that outweigh whole beats must not raise the load that the others are measured by.
+    rough = with_fair_load(positions).withColumn("count", F.expr("if(count > fair, 0, count)"))
+    desk = f"if(beats > 1 AND count > greatest({_DESK_SHARE} * fair, 1), count, 0)"
+    steps = CELL_SIDE * city.cells_per_degree
+    column, row = (f"pmod(floor({axis} * {steps}), {CELL_SIDE})" for axis in ("lon", "lat"))
+    loads = checkpoint(
+        with_fair_load(rough)
+        .groupBy(*CELL, "fair", F.expr(f"int({column} * {CELL_SIDE} + {row}) AS part"))
+        .agg(F.expr(f"sum(count - {desk}) AS count"), F.expr(f"sum({desk}) AS desk_count"))
     )
-    drawn = checkpoint(
-        _connected_territories(cells.fillna(0, "count"))
-        .join(staff.drop("officers"), "pddistrict")
-        .groupBy("pddistrict")
-        .applyInPandas(_draw, "pddistrict string, beat int, cell_x int, cell_y int, count bigint")
+    is_busy = F.expr(f"count(*) > 1 AND sum(count) > {_BUSY_CELL_SHARE} * greatest(max(fair), 50)")
+    plots = (
+        cells.join(loads.groupBy(*CELL).agg(is_busy.alias("busy")), CELL, "left")
+        .withColumn("parts", F.expr(f"if(busy, sequence(0, {CELL_SIDE**2 - 1}), NULL)"))
+        .withColumn("plot", F.explode_outer("parts"))
+    )
+    own = "coalesce(sum({0}) FILTER (WHERE plot IS NULL OR plot = part), 0) AS {0}".format
+    return (
+        plots.join(loads, CELL, "left")
+        .groupBy(*cells.columns, "plot")
+        .agg(F.expr(own("count")), F.expr(own("desk_count")))
+        .selectExpr(
+            "*",
+            f"{CELL_SIDE}L * cell_x + coalesce(plot div {CELL_SIDE}, 0) AS x",
+            f"{CELL_SIDE}L * cell_y + coalesce(plot % {CELL_SIDE}, 0) AS y",
+            f"nvl2(plot, 1, {CELL_SIDE}) AS side",
+        )
     )
-    beats = drawn.groupBy("pddistrict", "beat").agg(F.sum("count").alias("beat_count"))
-    claims = beats.withColumn("count", F.expr("greatest(beat_count, 1)")).join(staff, "pddistrict")
-    staffed = apportion(claims, ["pddistrict"], "officers", "beat", "beat_officers")
-    return drawn.join(staffed.drop("count", "officers", "beats"), ["pddistrict", "beat"])
 
 
 def _connected_territories(cells: DataFrame) -> DataFrame:
@@ -86,74 +125,3 @@ def _adopt_strays(cells: DataFrame) -> DataFrame:
     )
     adopted = cells.join(hosts, "component", "left")
     return adopted.withColumn("pddistrict", F.coalesce("pddistrict", "host")).drop("host")
-
-
-def _draw(territory: pd.DataFrame) -> pd.DataFrame:
-    """Number the cells of one district by beat."""
-    beats = min(territory["beats"].iloc[0], len(territory))
-    # A cell that outweighs a whole beat counts as one, so that the others still come out even.
-    ranked = territory["count"].sort_values(ascending=False).to_numpy()
-    fair = min(ranked[heavy:].sum() / (beats - heavy) for heavy in range(beats))
-    cells = list(zip(territory["cell_x"], territory["cell_y"]))
-    loads = dict(zip(cells, territory["count"].clip(upper=max(fair, 1)) + 1e-6))
-    areas = sorted(_bisect(dict(sorted(loads.items())), beats), key=min)
-    numbers = {cell: number for number, area in enumerate(areas, 1) for cell in area}
-    return territory.drop(columns="beats").assign(beat=[numbers[cell] for cell in cells])
-
-
-def _bisect(loads: Loads, beats: int) -> list[Loads]:
-    """Cut a connected area in two along the best of eight headings, and so on down to one beat."""
-    if beats == 1 or len(loads) == 1:
-        return [loads]
-    shares = (beats // 2, beats - beats // 2)
-    target = sum(loads.values()) * shares[0] / beats
-    cuts = [_cut(loads, target, heading) for heading in _HEADINGS]
-    cuts.sort(key=lambda halves: _cost(halves, shares))
-
-    # Near the end, an even cut can leave a half that its heavy cells make impossible to split
-    # evenly, so there several cuts are followed through.
-    outcomes = [
-        _bisect(near, shares[0]) + _bisect(far, shares[1])
-        for near, far in cuts[: 4 if beats <= 4 else 1]
-    ]
-    return min(outcomes, key=lambda areas: (-len(areas), _cost(areas, [1] * len(areas))))
-
-
-def _cost(areas: Sequence[Loads], shares: Sequence[int]) -> float:
-    """The worst departure from a fair load, in beats, plus a charge for long borders."""
-    totals = [sum(area.values()) for area in areas]
-    per_beat = sum(totals) / sum(shares)
-    imbalance = max(abs(total / per_beat - share) for total, share in zip(totals, shares))
-    edges = sum(
-        (x + dx, y + dy) not in area for area in areas for x, y in area for dx, dy in _SIDES
-    )
-    return imbalance + _COMPACTNESS * edges / 2 / sum(map(len, areas)) ** 0.5
-
-
-def _cut(loads: Loads, target: float, heading: Cell) -> tuple[Loads, Loads]:
-    """Two connected halves: cells swept up until they hold ``target``, and the rest."""
-    rest, held = dict(loads), 0.0
-    for cell in _sweep(loads, heading):
-        if len(rest) == 1 or (held and held + loads[cell] / 2 > target):
-            break
-        held += rest.pop(cell)
-    # Pockets that the sweep cut off from the far end stay with the swept half.
-    far = {cell: loads[cell] for cell in _sweep(rest, (-heading[0], -heading[1]))}
-    return {cell: load for cell, load in loads.items() if cell not in far}, far
-
-
-def _sweep(cells: Loads, heading: Cell) -> Iterator[Cell]:
-    """Flood from the hindmost cell, always taking the hindmost one next to those taken."""
-
-    def progress(cell: Cell) -> tuple[int, Cell]:
-        return cell[0] * heading[0] + cell[1] * heading[1], cell
-
-    front = [min(map(progress, cells))]
-    seen = {front[0][1]}
-    while front:
-        _, (x, y) = heapq.heappop(front)
-        yield x, y
-        for cell in ((x + dx, y + dy) for dx, dy in _SIDES):
-            if cell in cells and cell not in seen:
-                seen.add(cell)
-                heapq.heappush(front, progress(cell))

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -179,6 +180,15 @@ def is_connected(cells):
     return not unvisited
 
 
+def lattice_points(plots):
+    """The 64ths of map cells that the plots cover."""
+    return [
+        (8 * plot.cell_x + part // 8, 8 * plot.cell_y + part % 8)
+        for plot in plots
+        for part in (range(64) if plot.plot is None else [plot.plot])
+    ]
+
+
 def by_beat(result):
     districts = defaultdict(lambda: defaultdict(list))
     for row in result.collect():
@@ -190,24 +200,33 @@ def test_beats_are_connected_and_account_for_all_records_and_officers(spark, dat
     districts = by_beat(jobs.balanced_patrol_beats(spark, data_dir))
     officers = dict(query(data_dir, "SELECT pddistrict, officers FROM districts"))
     cells = [cell for district in districts.values() for beat in district.values() for cell in beat]
-    assert len({(cell.cell_x, cell.cell_y) for cell in cells}) == len(cells) == (
-        4800 if officers else 0
-    )
+    covered = lattice_points(cells)
+    assert len(set(covered)) == len(covered) == (4800 * 64 if officers else 0)
     placed = query(data_dir, f"SELECT count(*) FROM {RECORDS} WHERE placed")[0][0]
-    assert sum(cell["count"] for cell in cells) == placed
+    assert sum(cell["count"] + cell.desk_count for cell in cells) == placed
     for name, district in districts.items():
         assert sum(beat[0].beat_officers for beat in district.values()) == (officers[name] or 0)
         for beat in district.values():
-            assert is_connected((cell.cell_x, cell.cell_y) for cell in beat)
+            assert is_connected(lattice_points(beat))
             assert {cell.beat_count for cell in beat} == {sum(cell["count"] for cell in beat)}
 
 
-def test_beats_are_balanced_unless_one_cell_outweighs_a_beat(spark, sample_dir):
-    for district in by_beat(jobs.balanced_patrol_beats(spark, sample_dir)).values():
-        typical = np.median([beat[0].beat_count for beat in district.values()])
-        for beat in district.values():
-            if max(cell["count"] for cell in beat) < typical:
-                assert beat[0].beat_count == pytest.approx(typical, rel=0.25)
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_every_beat_is_within_a_tenth_of_its_districts_mean_load(spark, sample_dir, scale):
+    data_dir = str(Path(sample_dir).with_name(scale))
+    for district in by_beat(jobs.balanced_patrol_beats(spark, data_dir)).values():
+        loads = [beat[0].beat_count for beat in district.values()]
+        assert loads == pytest.approx([np.mean(loads)] * len(loads), rel=0.1)
+
+
+def test_a_desk_is_set_apart_and_a_busy_cell_is_shared(spark):
+    block = [record(**at(10 + 20 * (n % 8), 10 + 27 * (n // 8))) for n in range(64)]
+    records = frame(spark, block * 5 + [record(**at(3000, 3000))] * 900)
+    staff = frame(spark, [{"pddistrict": "MISSION", "officers": 100}], "districts")
+    district = by_beat(beats.patrol_beats(records, staff))["MISSION"]
+    firsts = [beat[0] for beat in district.values()]
+    assert [(plot.beat_count, plot.beat_officers) for plot in firsts] == [(80, 25)] * 4
+    assert sorted(plot.beat_desk_count for plot in firsts) == [0, 0, 0, 900]
 
 
 def test_an_evenly_loaded_district_is_cut_into_compact_equal_beats(spark):
