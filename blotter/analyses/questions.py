@@ -6,8 +6,10 @@ date or time differently and so treat dirty text differently; see ``blotter.func
 Text always compares exactly, and counts are of rows, not of distinct incidents.
 """
 
-from collections.abc import Iterable
+import inspect
+from collections.abc import Callable, Iterable
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,32 +66,35 @@ def weekday_area_by_date(weekday: str = "Sunday", box: Box = DOWNTOWN_A) -> Tall
 
 def monthly_counts_text(years: Iterable[int] = YEARS) -> Tally:
     """Records per sliced month of the given years. Text after the year is ignored."""
-    year = temporal.slice_year("date_text")
+    year, years = temporal.slice_year("date_text"), list(years)
     return Tally(
         {"month": temporal.slice_month("date_text"), "year": year},
         where=year.isin(list(map(str, years))),
         order=["year", "month"],
+        months=_or_undated(F.col("year").isin(years)),
     )
 
 
 def monthly_category_counts(category: str = THEFT, years: Iterable[int] = YEARS) -> Tally:
     """One category's records per sliced month. Text after the year excludes a record."""
-    year = temporal.tail_year("date_text")
+    year, years = temporal.tail_year("date_text"), list(years)
     return Tally(
         {"year": year, "month": temporal.slice_month("date_text")},
         where=(F.col("category") == category) & year.isin(list(map(str, years))),
         order=["year", "month"],
+        months=_or_undated(F.col("year").isin(years)),
     )
 
 
 def monthly_counts(years: Iterable[int] = YEARS) -> Tally:
     """Records per calendar month of the given years. Only valid dates count."""
-    day = temporal.parse_date("date_text")
+    day, years = temporal.parse_date("date_text"), list(years)
     return Tally(
         {"year": F.year(day), "month": F.month(day)},
-        where=F.year(day).isin(list(years)),
+        where=F.year(day).isin(years),
         order=["year", "month"],
         precount=["date_text"],
+        months=F.col("year").isin(years),
     )
 
 
@@ -100,6 +105,7 @@ def months_by_volume(after_year: int = 2014) -> Tally:
         where=temporal.split_year("date_text") > after_year,
         order=smallest_first("month"),
         precount=["date_text"],
+        months=_or_undated(F.col("year") > after_year),
     )
 
 
@@ -110,11 +116,13 @@ def hourly_counts() -> Tally:
 
 def holiday_hourly_counts(month_day: str = "12/25") -> Tally:
     """Records per sliced hour of one annual day, all years pooled."""
-    return replace(hourly_counts(), where=temporal.on_annual_days("date_text", [month_day]))
+    on_day = temporal.on_annual_days("date_text", [month_day])
+    return replace(hourly_counts(), where=on_day, months=_months_of_year([month_day]))
 
 
 def holiday_span_hourly_counts(month_days: Iterable[str] = ("12/31", "01/01")) -> Tally:
     """Records per sliced hour of several annual days, the day latest in the year first."""
+    month_days = list(month_days)
     return Tally(
         {
             "hour": temporal.slice_hour("time_text"),
@@ -122,15 +130,18 @@ def holiday_span_hourly_counts(month_days: Iterable[str] = ("12/31", "01/01")) -
         },
         where=temporal.on_annual_days("date_text", month_days),
         order=[F.desc("date_in_year"), "hour"],
+        months=_months_of_year(month_days),
     )
 
 
 def date_hourly_counts(dates: Iterable[str] = VISIT_DATES) -> Tally:
     """Records per parsed hour of each given date. Bad times form one null hour per date."""
+    dates = list(dates)
     return Tally(
         {"hour": temporal.parse_hour("time_text"), "date": "date_text"},
-        where=F.col("date_text").isin(list(dates)),
+        where=F.col("date_text").isin(dates),
         order=["date", "hour"],
+        months=_months_of(dates),
     )
 
 
@@ -140,6 +151,7 @@ def hours_by_volume(date: str = VISIT_DATES[-1]) -> Tally:
         {"hour": temporal.hour_label("time_text")},
         where=F.col("date_text") == date,
         order=smallest_first("hour"),
+        months=_months_of([date]),
     )
 
 
@@ -171,9 +183,9 @@ def preview(records: DataFrame, years: Iterable[int] = YEARS, rows: int = 5) ->
     return with_calendar(records).where(F.col("year").isin(list(years))).limit(rows)
 
 
-def standard_questions() -> dict[str, Tally]:
-    """The fifteen tallies of the standard report, by name, with their default parameters."""
-    builders = (
+QUESTIONS: dict[str, Callable[..., Tally]] = {
+    build.__name__: build
+    for build in (
         category_counts,
         district_counts,
         weekday_area_by_year_day,
@@ -190,4 +202,35 @@ def standard_questions() -> dict[str, Tally]:
         top_districts,
         district_category_hour_counts,
     )
-    return {build.__name__: build() for build in builders}
+}
+
+
+def standard_questions(**parameters: Any) -> dict[str, Tally]:
+    """The fifteen tallies of the standard report, by name.
+
+    Each takes those ``parameters`` that it has, such as ``years``, ``dates``, ``box``, ``category``
+    and ``districts``. Unless ``date`` is given too, it is the last of ``dates``.
+    """
+    if "dates" in parameters:
+        parameters.setdefault("date", parameters["dates"][-1])
+    taken = {name: inspect.signature(build).parameters for name, build in QUESTIONS.items()}
+    if unknown := set(parameters).difference(*taken.values()):
+        raise TypeError(f"No standard question takes {', '.join(sorted(unknown))}.")
+    return {
+        name: build(**{key: value for key, value in parameters.items() if key in taken[name]})
+        for name, build in QUESTIONS.items()
+    }
+
+
+def _or_undated(months: Column) -> Column:
+    """Text that is no valid date can still match as text, so undated records must be read too."""
+    return months | F.isnull("year")
+
+
+def _months_of(dates: list[str]) -> Column:
+    label = F.printf(F.lit("%02d/%04d"), "month", "year")
+    return _or_undated(label.isin([date[:3] + date[6:] for date in dates]))
+
+
+def _months_of_year(month_days: list[str]) -> Column:
+    return _or_undated(F.printf(F.lit("%02d"), "month").isin([day[:2] for day in month_days]))

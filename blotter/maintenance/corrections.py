@@ -11,46 +11,82 @@ from blotter.operators.changes import NOT_DELETED, latest_messages
 from blotter.operators.joins import broadcast_if_small
 from blotter.operators.typed import with_calendar
 from blotter.schema import RECORD_COLUMNS
-from blotter.sources.versioned import VersionedTable
+from blotter.sources.versioned import Commit, VersionedTable
 
 _COUNT_KEYS = ("year", "month", "category")
 _APPLIED_COLUMNS = ("record_id", "message_id", "sent_at", "change_kind", "date_text", "category")
 
 
+def as_uncorrected(records: DataFrame) -> DataFrame:
+    """The records with the columns that describe their last message, all null."""
+    return records.selectExpr(
+        *RECORD_COLUMNS,
+        "CAST(NULL AS bigint) AS message_id",
+        "CAST(NULL AS timestamp_ntz) AS sent_at",
+        "CAST(NULL AS string) AS change_kind",
+    )
+
+
+def apply_messages(stored: DataFrame, feed: DataFrame) -> DataFrame:
+    """Let each record's latest message take the place of all its rows. Deletes stay as rows.
+
+    An update of an unknown record inserts it, and a later update undoes a delete. Rows that no
+    message names stay as they are.
+    """
+    corrected = stored.where("message_id IS NOT NULL").union(feed.select(*stored.columns))
+    named = broadcast_if_small(feed.select("record_id").distinct())
+    untouched = stored.where("message_id IS NULL").join(named, "record_id", "left_anti")
+    return latest_messages(corrected).unionByName(untouched)
+
+
 class CorrectedRecords:
     """The incident table with the feed merged in.
 
+    A merge commits only the changed records, so its cost follows the feed and not the table.
+    Readers apply these deltas, and once they have piled up, a merge writes the merged table whole.
+
     Args:
-        originals: The records as first published. The table holds these until the first merge.
+        originals: The records as first published. Deltas apply to these until the first compaction.
+        compact_after: The number of deltas at which the table is written whole.
+        compact_share: The same for their rows, as a share of the table's.
     """
 
-    def __init__(self, spark: SparkSession, path: str, originals: DataFrame) -> None:
-        self._table = VersionedTable(spark, path)
-        self._originals = originals.selectExpr(
-            *RECORD_COLUMNS,
-            "CAST(NULL AS bigint) AS message_id",
-            "CAST(NULL AS timestamp_ntz) AS sent_at",
-            "CAST(NULL AS string) AS change_kind",
-        )
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        originals: DataFrame,
+        compact_after: int = 30,
+        compact_share: float = 0.05,
+    ) -> None:
+        self._originals = as_uncorrected(originals)
+        self._table = VersionedTable(spark, path, self._originals.schema)
+        self._compact_after = compact_after
+        self._compact_share = compact_share
 
     def merge(self, feed: DataFrame) -> None:
-        """Let each record's latest message take the place of all its rows.
-
-        An update of an unknown record inserts it, and a later update undoes a delete. Rows that no
-        message names stay as they are. A stop leaves the old table or the new one, never a mix.
-        """
-        stored = self._stored()
-        corrected = stored.where("message_id IS NOT NULL").union(feed.select(*stored.columns))
-        named = broadcast_if_small(feed.select("record_id").distinct())
-        untouched = stored.where("message_id IS NULL").join(named, "record_id", "left_anti")
-        self._table.replace(latest_messages(corrected).unionByName(untouched))
+        """Apply a feed as ``apply_messages`` does. A stop leaves the old content or the new."""
+        self._table.append(latest_messages(feed.select(*self._originals.columns)))
+        base, deltas = self._base_and_deltas()
+        changed = self._table.read_commits(deltas)
+        if len(deltas) >= self._compact_after or changed.count() > self._compact_share * base.count():
+            self._table.replace(apply_messages(base, changed))
 
     def read(self) -> DataFrame:
         """The current records."""
-        return self._stored().where(NOT_DELETED).select(*RECORD_COLUMNS)
+        base, deltas = self._base_and_deltas()
+        rows = apply_messages(base, self._table.read_commits(deltas)) if deltas else base
+        return rows.where(NOT_DELETED).select(*RECORD_COLUMNS)
+
+    def superseded(self) -> list[str]:
+        """Paths of all that came before the last compaction, for a retention policy."""
+        return self._table.superseded()
 
-    def _stored(self) -> DataFrame:
-        return self._table.read() if self._table.exists() else self._originals
+    def _base_and_deltas(self) -> tuple[DataFrame, list[Commit]]:
+        commits = self._table.live_commits()
+        if commits and commits[0].kind == "replace":
+            return self._table.read_commits(commits[:1]), commits[1:]
+        return self._originals, commits
 
 
 class MonthlyCounts:
@@ -62,17 +98,18 @@ class MonthlyCounts:
     """
 
     def __init__(self, spark: SparkSession, path: str, originals: DataFrame) -> None:
+        self._first_counts = VersionedTable(spark, f"{path}/first")
         self._counts = VersionedTable(spark, f"{path}/counts")
         self._applied = VersionedTable(spark, f"{path}/applied")
         self._originals = originals
 
     def refresh(self, feed: DataFrame) -> None:
         """Take away what the changed records counted for, and add what they count for now."""
-        if not self._counts.exists():
-            self._counts.replace(_total(_contribution(self._originals, 1)))
+        if not self._first_counts.exists():
+            self._first_counts.replace(_total(_contribution(self._originals, 1)))
         current = self._counts.version()
         messages = feed.select(*_APPLIED_COLUMNS)
-        applied = self._applied.read(as_of=current) if current > 0 else messages.limit(0)
+        applied = self._applied.read(as_of=current) if current >= 0 else messages.limit(0)
 
         # The counts are committed last. Messages stored by a run that stopped before that carry a
         # version which the counts never get, so they are never read.
@@ -90,11 +127,11 @@ class MonthlyCounts:
 
     def read(self) -> DataFrame:
         """The current counts."""
-        return self._counts.read()
+        return (self._counts if self._counts.exists() else self._first_counts).read()
 
     def restatement(self) -> DataFrame:
         """``count_before`` any correction beside ``count_after`` all of them."""
-        before = self._counts.read(as_of=0).selectExpr(*_COUNT_KEYS, "count AS old", "0L AS new")
+        before = self._first_counts.read().selectExpr(*_COUNT_KEYS, "count AS old", "0L AS new")
         after = self.read().selectExpr(*_COUNT_KEYS, "0L AS old", "count AS new")
         return (
             before.union(after)

@@ -33,7 +33,11 @@ class MonthlyTable:
 
     def read(self) -> DataFrame:
         """The published records. Filters on ``year`` and ``month`` skip the other folders."""
-        return self._table.read_newest_partitions(_MONTH)
+        return self._table.read_newest_partitions()
+
+    def superseded(self) -> list[str]:
+        """Paths of the months that have been published again since, for a retention policy."""
+        return self._table.superseded()
 
     def summary(self) -> DataFrame:
         """Per published month: its records, those with a valid time, and its date range."""

@@ -5,7 +5,6 @@ messages sent at the same moment, the ``message_id``.
 """
 
 import datetime
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 from blotter.functions.temporal import occurred_at
 from blotter.functions.text import ColumnOrName
 from blotter.operators.ranking import first_per_group
+from blotter.operators.series import fill_gaps
+from blotter.workspace import checkpoint
 
 IS_INSERT = "change_kind = 'insert'"
 NOT_DELETED = "change_kind IS DISTINCT FROM 'delete'"
@@ -30,13 +31,14 @@ def once_each(messages: DataFrame) -> DataFrame:
     """
     if not messages.isStreaming:
         return messages.distinct()
-    return messages.mapInArrow(_first_copies, messages.schema).dropDuplicates(["message_id"])
+    thinned = messages.where(F.arrow_udf(_is_first_in_batch, "boolean")("message_id"))
+    return thinned.dropDuplicates(["message_id"])
 
 
-def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, first = np.unique(batch["message_id"].to_numpy(), return_index=True)
-        yield batch.take(first)
+def _is_first_in_batch(ids: pa.Array) -> pa.Array:
+    is_first = np.zeros(len(ids), bool)
+    is_first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+    return pa.array(is_first)
 
 
 def new_reports(feed: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -58,32 +60,34 @@ def version_history(feed: DataFrame, columns: tuple[str, ...] = HISTORY_COLUMNS)
     """Every version of every record, numbered from 1, with the span in which it was valid.
 
     A version ends with the record's next message, even a delete; the current one has a null
-    ``valid_to``. Messages are sorted within each hour of sending and the hours are then chained,
-    so a record that changes all the time is spread over many tasks.
+    ``valid_to``. The feed is cut into even slices by record and order of sending, and a record's
+    slices are then chained. So even a storm of changes to one record within one second is spread
+    over many tasks.
     """
-    slot = ["record_id", "sent_hour"]
-    messages = (
+    slot = ["record_id", "slice"]
+    messages = checkpoint(
         feed.select("message_id", "sent_at", "change_kind", "record_id", *columns)
         .distinct()
-        .withColumn("sent_hour", F.expr("unix_date(date(sent_at)) * 24L + hour(sent_at)"))
+        .repartitionByRange("record_id", "sent_at", "message_id")
+        .withColumn("slice", F.spark_partition_id())
     )
     versions = F.count_if(F.expr(NOT_DELETED))
 
-    by_hour = Window.partitionBy("record_id").orderBy("sent_hour")
+    by_slice = Window.partitionBy("record_id").orderBy("slice")
     chained = (
         messages.groupBy(*slot)
         .agg(versions.alias("versions"), F.min("sent_at").alias("opened"))
         .select(
             *slot,
-            (F.sum("versions").over(by_hour) - F.col("versions")).alias("earlier_versions"),
-            F.lead("opened").over(by_hour).alias("next_opened"),
+            (F.sum("versions").over(by_slice) - F.col("versions")).alias("earlier_versions"),
+            F.lead("opened").over(by_slice).alias("next_opened"),
         )
     )
-    in_hour = Window.partitionBy(*slot).orderBy("sent_at", "message_id")
+    in_slice = Window.partitionBy(*slot).orderBy("sent_at", "message_id")
     return (
         messages.join(chained, slot)
-        .withColumn("version", (F.col("earlier_versions") + versions.over(in_hour)).cast("int"))
-        .withColumn("valid_to", F.coalesce(F.lead("sent_at").over(in_hour), "next_opened"))
+        .withColumn("version", (F.col("earlier_versions") + versions.over(in_slice)).cast("int"))
+        .withColumn("valid_to", F.coalesce(F.lead("sent_at").over(in_slice), "next_opened"))
         .where(NOT_DELETED)
         .withColumnRenamed("sent_at", "valid_from")
         .select("record_id", "version", "message_id", "valid_from", "valid_to", *columns)
@@ -97,19 +101,24 @@ def valid_at(history: DataFrame, moment: datetime.datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= instant) & ~ended)
 
 
-def daily_standing_counts(history: DataFrame, key: str = "category") -> DataFrame:
-    """Per ``key``, the records that stood at the end of each day on which one was touched.
+def daily_standing_counts(feed: DataFrame, key: str = "category") -> DataFrame:
+    """Per ``key``, the records that stood at the end of each day from the feed's first to its last.
 
     ``opened`` and ``closed`` count the versions that began and ended that day. Their running
     balance restates every day at once, where ``valid_at`` would take a pass for each.
     """
-    changes = history.selectExpr(
+    first, last = feed.selectExpr("date(min(sent_at))", "date(max(sent_at))").first()
+    changes = version_history(feed, (key,)).selectExpr(
         key, "stack(2, date(valid_from), 1, 0, date(valid_to), 0, 1) AS (day, opened, closed)"
     )
-    balance = F.sum(F.expr("opened - closed")).over(Window.partitionBy(key).orderBy("day"))
-    return (
+    daily = (
         changes.where("day IS NOT NULL")
         .groupBy(key, "day")
         .agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
-        .withColumn("count", balance)
+        .withColumn("count", F.expr("opened - closed"))
+    )
+    return (
+        fill_gaps(daily, [key], "day", first or datetime.date.max, last or datetime.date.max)
+        .fillna(0, ["opened", "closed"])
+        .withColumn("count", F.sum("count").over(Window.partitionBy(key).orderBy("day")))
     )

@@ -9,12 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.text import ColumnOrName, as_column
-from blotter.operators.typed import derive_once
+from blotter.operators.typed import derive_once, has_calendar
 from blotter.workspace import checkpoint
 
-# This many finished counts are sorted faster in one partition than through a shuffle per tally.
-_FEW_COUNTS = 100_000
-
 
 @dataclass(frozen=True, eq=False)
 class Tally:
@@ -31,6 +28,8 @@ class Tally:
         limit: How many of the first rows to keep. Ties never extend it.
         precount: All the input columns used, if they have few values but are dear to parse. Rows
             are then counted by these first, and each value is parsed only once.
+        months: A condition on ``year`` and ``month`` that follows from ``where``. On a table
+            published by month, it keeps the other months from being opened.
     """
 
     keys: Mapping[str, ColumnOrName]
@@ -39,6 +38,7 @@ class Tally:
     order: Sequence[ColumnOrName] = ()
     limit: int | None = None
     precount: Sequence[str] = ()
+    months: Column | None = None
 
     @classmethod
     def by(cls, *columns: str, **clauses: Any) -> Self:
@@ -47,6 +47,8 @@ class Tally:
 
     def over(self, records: DataFrame) -> DataFrame:
         """The counts of ``records``, as a lazy frame."""
+        if self.months is not None and has_calendar(records):
+            records = records.where(self.months)
         condition = F.lit(True) if self.where is None else self.where
         if not self.precount:
             return self.arrange(records.where(condition).groupBy(*self.key_columns()).count())
@@ -99,8 +101,6 @@ def tally_together(records: DataFrame, tallies: Mapping[str, Tally]) -> dict[str
         votes.append(vote if tally.where is None else F.when(tally.where, vote))
     cast_votes = records.select(F.inline(F.array(*votes))).where("tally IS NOT NULL")
     counts = checkpoint(cast_votes.groupBy("tally", *slots).count())
-    if counts.count() <= _FEW_COUNTS:
-        counts = counts.coalesce(1)
 
     results = {}
     for number, (name, tally) in enumerate(tallies.items()):

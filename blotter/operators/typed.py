@@ -43,7 +43,7 @@ def with_position(records: DataFrame) -> DataFrame:
 
 def with_day(records: DataFrame) -> DataFrame:
     """Add ``day``, the date, null where it is not valid. Typed records are not parsed again."""
-    if _has_calendar(records):
+    if has_calendar(records):
         return records.withColumn("day", F.col("incidentdate"))
     return derive_once(records, day=parse_date("date_text"))
 
@@ -60,7 +60,7 @@ def dated(records: DataFrame, first_year: int = 1, last_year: int = 9999) -> Dat
 
     On a table published by month, the other years are not even opened.
     """
-    year = F.col("year") if _has_calendar(records) else F.year("day")
+    year = F.col("year") if has_calendar(records) else F.year("day")
     return with_day(records).where(year.between(first_year, last_year))
 
 
@@ -72,7 +72,7 @@ def count_by_day(
     A day has only one valid spelling, so the text is counted first and only the counts are parsed.
     That pays off while the keys have no more than a few dozen values.
     """
-    if _has_calendar(records):
+    if has_calendar(records):
         return dated(records, first_year, last_year).groupBy(*keys, "day").count()
     counts = records.groupBy(*keys, "date_text").count()
     return dated(counts, first_year, last_year).drop("date_text")
@@ -88,5 +88,6 @@ def placed(records: DataFrame, city: City = CITY) -> DataFrame:
     return with_position(records).where(city.bounds.holds("lon", "lat"))
 
 
-def _has_calendar(records: DataFrame) -> bool:
+def has_calendar(records: DataFrame) -> bool:
+    """Whether the records are typed already, as those of a table published by month are."""
     return {("incidentdate", "date"), ("month", "int"), ("year", "int")} <= set(records.dtypes)

@@ -136,13 +136,16 @@ QUALIFY change_kind != 'delete'
 
 def restated_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the feed's records stood in each category at the end of each day."""
-    return daily_standing_counts(version_history(read_table(spark, data_dir, "incident_feed")))
+    return daily_standing_counts(read_table(spark, data_dir, "incident_feed"))
 
 
 RESTATED_DAILY_COUNTS_SQL = f"""
 SELECT category, day, count(*) FILTER (valid_from::DATE = day) AS opened,
     count(*) FILTER (valid_to::DATE = day) AS closed,
     count(*) FILTER (valid_from::DATE <= day AND coalesce(valid_to::DATE > day, true)) AS count
-FROM ({RECORD_HISTORY_SQL}), (SELECT DISTINCT sent_at::DATE AS day FROM incident_feed)
-GROUP BY 1, 2 HAVING opened + closed > 0
+FROM ({RECORD_HISTORY_SQL}), (
+    SELECT unnest(generate_series(min(sent_at)::DATE, max(sent_at)::DATE, INTERVAL 1 DAY))::DATE
+    FROM incident_feed
+) calendar(day)
+GROUP BY 1, 2
 """

@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ class Commit(NamedTuple):
 
     version: int
     folder: str
-    replaces: bool
+    kind: str
 
 
 class VersionedTable:
@@ -48,9 +48,11 @@ class VersionedTable:
         """Whether anything has been committed."""
         return self.version() >= 0
 
-    def append(self, rows: DataFrame, version: int | None = None) -> bool:
+    def append(
+        self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+    ) -> bool:
         """Add rows. Does nothing and returns false if ``version`` has been reached already."""
-        return self._write(rows, "append", version)
+        return self._write(rows, "append", version, partition_by)
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
@@ -64,8 +66,9 @@ class VersionedTable:
         """Write whole partitions anew, for ``read_newest_partitions`` to pick up.
 
         These are the partitions that occur in ``rows`` and those named as in ``year=2016/month=3``.
+        The commit records which commit holds each partition, so that readers need list no other.
         """
-        self._write(rows, "append", None, partition_by, even_if_empty)
+        self._write(rows, "partitions", None, partition_by, even_if_empty)
 
     def live_commits(self, as_of: int | None = None) -> list[Commit]:
         """The commits that make up the content: the last replacement and all after it."""
@@ -73,7 +76,7 @@ class VersionedTable:
         for commit in self._newest_first():
             if as_of is None or commit.version <= as_of:
                 live.append(commit)
-                if commit.replaces:
+                if commit.kind == "replace":
                     break
         return live[::-1]
 
@@ -87,29 +90,46 @@ class VersionedTable:
         version = F.substring_index("commit", "_", 1).cast("long")
         return rows.withColumn("commit", version) if with_commit else rows.drop("commit")
 
-    def read_newest_partitions(self, partition_by: Sequence[str]) -> DataFrame:
-        """Of each partition, only the rows of the last commit that wrote to it."""
-        commits = self.live_commits()
-        pattern = "/".join(f"{column}=*" for column in partition_by)
-        newest = {
-            partition: f"{commit.folder}/{partition}"
-            for commit in commits
-            for partition in self._folder.names(f"{commit.folder}/{pattern}", len(partition_by))
-        }
-        return self._read(commits, list(newest.values())).drop("commit")
+    def read_commits(self, commits: Sequence[Commit], partitions: str | None = None) -> DataFrame:
+        """The rows of some commits, or only of their partitions that match a pattern."""
+        folders = [commit.folder for commit in commits]
+        if partitions:
+            found = self._folder.names(f"commit=*/{partitions}", 2 + partitions.count("/"))
+            chosen = set(folders)
+            folders = [name for name in found if name.split("/")[0] in chosen]
+        return self._read(commits, folders).drop("commit")
+
+    def read_newest_partitions(self) -> DataFrame:
+        """Of each partition, only the rows of the last commit that replaced it."""
+        newest = list(islice(self._newest_first(), 1))
+        folders = [f"{folder}/{partition}" for partition, folder in self._holders().items()]
+        return self._read(newest, folders).drop("commit")
 
     def superseded(self) -> list[str]:
-        """Paths of the commits that a later replacement has taken out of the content."""
-        first_live = min((commit.version for commit in self.live_commits()), default=0)
-        older = (commit for commit in self._newest_first() if commit.version < first_live)
-        return [f"{self.path}/{commit.folder}" for commit in older]
+        """Paths of the commits and partitions that later ones have taken out of the content."""
+        live, holders = set(self.live_commits()), self._holders()
+        folders = []
+        for commit in self._newest_first():
+            if commit not in live:
+                folders.append(commit.folder)
+            elif commit.kind == "partitions":
+                written = self._holders(commit).items()
+                folders += [f"{f}/{p}" for p, f in written if f == commit.folder != holders.get(p)]
+        return [f"{self.path}/{folder}" for folder in folders]
+
+    def _holders(self, commit: Commit | None = None) -> dict[str, str]:
+        """Each partition with the folder of the commit that held it then, or holds it now."""
+        commit = commit or next(self._newest_first(), None)
+        if commit is None or commit.kind != "partitions":
+            return {}
+        return json.loads(self._folder.read_text(f"{commit.folder}/_partitions.json"))
 
     def _newest_first(self) -> Iterator[Commit]:
         # Should two attempts ever finish the same version, only one of them counts.
         markers = self._folder.names("_commits/*")
         for version, attempts in groupby(markers, key=lambda marker: int(marker.split("_")[0])):
             name, kind = next(attempts).split(".")
-            yield Commit(version, f"commit={name}", kind == "replace")
+            yield Commit(version, f"commit={name}", kind)
 
     def _write(
         self,
@@ -125,8 +145,12 @@ class VersionedTable:
             return False
         name = f"{version:010d}_{uuid.uuid4().hex[:8]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/commit={name}")
-        for partition in even_if_empty:
-            self._folder.write_text(f"commit={name}/{partition}/_replaced", "")
+        if kind == "partitions":
+            pattern = "/".join(f"{column}=*" for column in partition_by)
+            written = self._folder.names(f"commit={name}/{pattern}", len(partition_by))
+            holders = {p: folder for p, folder in self._holders().items() if p not in even_if_empty}
+            holders |= dict.fromkeys(written, f"commit={name}")
+            self._folder.write_text(f"commit={name}/_partitions.json", json.dumps(holders))
         self._folder.write_text(f"commit={name}/_schema.json", rows.schema.json())
         self._folder.write_text(f"_commits/{name}.{kind}", "")
         return True

@@ -4,14 +4,16 @@ import os
 import re
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from blotter.analyses import trends
+from blotter.analyses import questions, trends
 from blotter.maintenance.audit import audit_lines
 from blotter.maintenance.corrections import CorrectedRecords, MonthlyCounts
+from blotter.maintenance.curation import CuratedRecords
 from blotter.maintenance.loading import ExportLoader
 from blotter.maintenance.publishing import MonthlyTable
 from blotter.maintenance.validation import ValidatedRecords
@@ -117,6 +119,74 @@ def test_analyses_of_a_published_table_skip_the_other_years(spark, odd_records,
     assert_same_rows(rows(result), rows(trends.linear_trends(odd_records, 2016, 2017)))
 
 
+def test_questions_about_some_months_open_no_others_and_lose_no_row(spark, odd_records, tmp_path):
+    table = MonthlyTable(spark, tmp_path / "t")
+    table.publish(odd_records)
+    pruning = [tally for tally in questions.standard_questions().values() if tally.months is not None]
+    assert len(pruning) == 8
+    for tally in pruning:
+        result = tally.over(table.read())
+        assert re.search(r"PartitionFilters: \[.*year#", physical_plan(result))
+        assert rows(result) == rows(tally.over(odd_records))
+
+
+def make_unreadable(folders):
+    for file in (file for folder in folders for file in Path(folder).rglob("*.parquet")):
+        file.write_text("not Parquet: made unreadable for the test")
+
+
+def test_replaced_months_are_listed_and_no_longer_needed(spark, tmp_path):
+    months = [record(date_text=f"0{month}/04/2016") for month in (3, 4, 5)]
+    table = MonthlyTable(spark, tmp_path / "t")
+    table.publish(frame(spark, months))
+    table.publish(frame(spark, months[:1] * 2))
+    table.publish_month(frame(spark, []), 2016, 5)
+    assert sorted(Path(path).name for path in table.superseded()) == ["month=3", "month=5"]
+    make_unreadable(table.superseded())
+    assert_same_rows(rows(table.summary().select("month", "count")), [(3, 2), (4, 1)])
+
+
+def test_a_small_feed_writes_only_a_delta_until_deltas_pile_up(spark, tmp_path):
+    originals = frame(spark, [record(record_id=number) for number in range(500)])
+    table = CorrectedRecords(spark, tmp_path / "t", originals, compact_after=3)
+    changes = [(2, "update", 7), (1, "delete", 7), (3, "delete", 8), (4, "insert", 900)]
+    for number, kind, record_id in changes:
+        sent = message(number, f"2019-07-0{number}", kind, record_id, category="NEW")
+        table.merge(frame(spark, [sent], "incident_feed"))
+    written = [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("t/commit=*"))]
+    assert written == [1, 1, 1, 500, 1]
+    make_unreadable(table.superseded())
+    assert table.read().count() == 500
+    assert sorted(rows(table.read().where("category = 'NEW'").select("record_id"))) == [(7,), (900,)]
+
+
+def test_curation_accounts_for_every_row_and_can_be_run_again(spark, tmp_path):
+    records = [record(record_id=1), record(record_id=1, category="burglary "), record(record_id=2)]
+    records += [record(record_id=3, x="n/a"), record(record_id=4, x="0", address="NOWHERE")]
+    records += [record(record_id=5, date_text="bad"), record(record_id=6)]
+    feed = [message(1, "2019-07-01", "update", 2, date_text="4/1/2016")] * 2
+    feed += [message(2, "2019-07-01", "delete", 6)]
+    line = "ARSON,Fri,03/04/2016,07:05,MISSION,100 Block of TEST ST\n"
+    (tmp_path / "a.csv").write_text("Category,DayOfWeek,Date,Time,PdDistrict,Address\n" + 3 * line)
+    districts = frame(spark, [{"pddistrict": "MISSION"}], "districts")
+    inputs = frame(spark, records), frame(spark, feed, "incident_feed"), districts
+
+    table = CuratedRecords(spark, tmp_path / "t")
+    for _ in range(2):
+        table.curate(*inputs, str(tmp_path / "a.csv"))
+        expected = [
+            ("incidents", 2016, 3, 4, 1, 1, 1, 1, 2),
+            ("incidents", None, None, 1, 0, 0, 0, 1, 0),
+            ("feed", 2016, 4, 1, 1, 0, 0, 0, 1),
+            ("exports", 2016, 3, 3, 3, 2, 1, 0, 1),
+        ]
+        assert_same_rows(rows(table.account()), expected)
+        published = rows(table.published().select("record_id", "x", "hour"))
+        assert_same_rows(published, [(number, "-122.44", 7) for number in (1, 2, 3, None)])
+        held = rows(table.quarantined().select("record_id", "reasons"))
+        assert_same_rows(held, [(4, "bad_position"), (5, "bad_date")])
+
+
 def in_pieces(feed):
     """Later messages first, then earlier ones, then all of them again."""
     late = F.dayofmonth("sent_at") > 14
@@ -154,9 +224,20 @@ def test_counts_can_be_refreshed_in_any_order_and_after_a_stop(
         counts.refresh(never_applied)
     for piece in others:
         counts.refresh(piece)
+        make_unreadable(VersionedTable(spark, tmp_path / "t" / "counts").superseded())
         assert_matches_sql(counts.restatement(), REFRESH_MONTHLY_COUNTS_SQL, odd_dir)
 
 
+def test_a_storm_of_changes_to_one_record_is_spread_and_chained(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    storm = [message(number, "2019-07-01 10:00", "update", 5) for number in range(1, 2001)]
+    history = version_history(frame(spark, storm, "incident_feed"))
+    found = history.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.version for row in found if row.version == row.message_id) == [*range(1, 2001)]
+    assert [row.version for row in found if row.valid_to is None] == [2000]
+    assert len({row.task for row in found}) > 1
+
+
 def test_the_history_restates_a_record_as_of_any_moment(spark):
     messages = [
         message(1, "2019-07-01 10:00", "insert", 5, category="A"),
