@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.operators.changes import (
     IS_INSERT,
@@ -13,7 +14,8 @@ from blotter.operators.changes import (
     reporting_delay,
 )
 from blotter.schema import TEXT_COLUMNS
-from blotter.streaming.sinks import AppendedTable, UpsertedTable
+from blotter.sources.versioned import VersionedTable
+from blotter.streaming.sinks import AppendedTable, LiveTable, UpsertedTable
 
 
 def message_archive(feed: DataFrame, path: str) -> AppendedTable:
@@ -34,40 +36,74 @@ def current_records(feed: DataFrame, path: str) -> UpsertedTable:
     return UpsertedTable(feed, path, ["record_id"], newest_first, view=living)
 
 
+class QuickCorrections(LiveTable):
+    """Pairs of inserts and changes, found batch by batch without any streaming state.
+
+    Every message is stored once, under the day it was sent. A batch opens only the days that its
+    own messages can match, both to drop redeliveries and to find partners. These are batch joins,
+    so adaptive execution splits a record that changes all the time.
+    """
+
+    def __init__(self, feed: DataFrame, path: str, within: timedelta) -> None:
+        columns = ["message_id", "record_id", "sent_at", "change_kind", "category"]
+        super().__init__(feed.selectExpr(*columns, "unix_date(date(sent_at)) AS day"), path)
+        spark = feed.sparkSession
+        self._within = within
+        self._messages = VersionedTable(spark, f"{path}/messages", self._stream.schema)
+        nothing = self._messages.read_commits([])
+        self._pairs = VersionedTable(spark, self._output, self._match(nothing, nothing).schema)
+
+    def read(self) -> DataFrame:
+        return self._pairs.read()
+
+    def _writer(self) -> DataStreamWriter:
+        return self._stream.writeStream.foreachBatch(self._store)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> None:
+        """Both tables are committed under the batch's number, so a repeat adds what is missing."""
+        reach = self._within.days + 1
+        sent = [day for (day,) in batch.select("day").distinct().collect()]
+        if not sent:
+            return
+        near = {str(day + step) for day in sent for step in range(-reach, reach + 1)}
+        earlier = self._messages.live_commits(as_of=batch_id - 1)
+        old = self._messages.read_commits(earlier, f"day={{{','.join(near)}}}")
+        unseen = batch.distinct().join(old, "message_id", "left_anti")
+        self._messages.append(unseen, batch_id, partition_by=["day"])
+
+        new = self._messages.read_commits(self._messages.live_commits(as_of=batch_id)[-1:])
+        self._pairs.append(self._match(new, new.union(old)).union(self._match(old, new)), batch_id)
+
+    def _match(self, firsts: DataFrame, seconds: DataFrame) -> DataFrame:
+        inserts = (
+            firsts.where(IS_INSERT)
+            .select("message_id", "record_id", "sent_at", "category")
+            .toDF("insert_id", "record_id", "inserted_at", "first_category")
+            .withColumn("deadline", F.col("inserted_at") + F.lit(self._within))
+            .withColumn("date", F.expr("explode(sequence(date(inserted_at), date(deadline)))"))
+            .withColumn("day", F.unix_date("date"))
+        )
+        return (
+            inserts.join(seconds.where(f"NOT {IS_INSERT}"), ["record_id", "day"])
+            .where("sent_at BETWEEN inserted_at AND deadline")
+            .selectExpr(
+                "insert_id",
+                "message_id AS change_id",
+                "record_id",
+                "change_kind",
+                f"{NOT_DELETED} AND category IS DISTINCT FROM first_category AS category_changed",
+            )
+        )
+
+
 def quick_corrections(
-    feed: DataFrame, path: str, within: timedelta = timedelta(hours=24), lanes: int = 4
-) -> AppendedTable:
+    feed: DataFrame, path: str, within: timedelta = timedelta(hours=24)
+) -> QuickCorrections:
     """Each insert paired with every change to its record sent at most ``within`` after it.
 
-    Either may arrive first. A record that changes all the time is split up by the day of the
-    change and, within a day, into ``lanes``; each insert waits in every lane of the days that it
-    can match. Like ``within``, that number must stay the same for the life of the table.
+    Either may arrive first. ``within`` must stay the same for the life of the table.
     """
-    inserts = (
-        new_reports(feed, "record_id", "sent_at", "category")
-        .toDF("insert_id", "record_id", "inserted_at", "first_category")
-        .withColumn("deadline", F.col("inserted_at") + F.lit(within))
-        .withColumn("day", F.expr("explode(sequence(date(inserted_at), date(deadline)))"))
-        .withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
-    )
-    others = feed.where(f"NOT {IS_INSERT}")
-    changes = (
-        once_each(others.select("message_id", "record_id", "sent_at", "change_kind", "category"))
-        .withColumnRenamed("message_id", "change_id")
-        .selectExpr("*", "date(sent_at) AS day", f"pmod(hash(change_id), {lanes}) AS lane")
-    )
-    pairs = (
-        inserts.join(changes, ["record_id", "day", "lane"])
-        .where("sent_at BETWEEN inserted_at AND deadline")
-        .selectExpr(
-            "insert_id",
-            "change_id",
-            "record_id",
-            "change_kind",
-            f"{NOT_DELETED} AND category IS DISTINCT FROM first_category AS category_changed",
-        )
-    )
-    return AppendedTable(pairs, path)
+    return QuickCorrections(feed, path, within)
 
 
 def timeliness(late_after: timedelta = timedelta(days=7)) -> Column:

@@ -1,18 +1,17 @@
 """Lasting tables fed by a stream. Each resumes after a stop without losing or doubling a row."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.operators.ranking import first_per_group
 from blotter.sources.versioned import VersionedTable
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
+from blotter.workspace import setting
 
 # Used where the session does not say otherwise.
 _STATE_DEFAULTS = {
@@ -49,7 +48,10 @@ class LiveTable(ABC):
         """The stream with its output mode and sink."""
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        with _state_settings(self._stream.sparkSession):
+        # A query copies the session's settings as it starts.
+        with ExitStack() as defaults:
+            for key, value in _STATE_DEFAULTS.items():
+                defaults.enter_context(setting(self._stream.sparkSession, key, value))
             return self._writer().trigger(**trigger).start(checkpointLocation=self._checkpoint)
 
 
@@ -120,25 +122,3 @@ class UpsertedTable(LiveTable):
     def _newest(self, rows: DataFrame) -> DataFrame:
         order = [*self._newest_first, F.desc("commit")]
         return first_per_group(rows, self._keys, order).drop("commit")
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Adjust the session for as long as it takes to start a query, which copies its settings."""
-    settings = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        # Every state partition is a database that each batch opens, and they are never coalesced.
-        # A single machine gains nothing from having more of them than cores.
-        settings[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), context.defaultParallelism)
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

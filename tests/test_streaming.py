@@ -91,6 +91,26 @@ def test_a_redelivery_loop_is_thinned_out_before_the_shuffle(spark, tmp_path):
     assert archive.read().count() == 1
 
 
+@pytest.mark.parametrize("stopped_table", ["messages", "table"])
+def test_corrections_store_each_message_once_and_survive_a_stop(spark, tmp_path, stopped_table):
+    inbox = Inbox(spark, tmp_path, "incident_feed")
+
+    def catch_up(*messages):
+        inbox.deliver(messages)
+        return records.quick_corrections(inbox.stream(), str(tmp_path / "out")).catch_up()
+
+    insert, change = message(1, "2019-07-01 23:00", "insert", 7), message(2, "2019-07-02", "delete", 7)
+    catch_up(change, message(3, "2019-06-01", "insert", 8))
+    (far_away,) = tmp_path.glob("out/messages/*/day=18048/*.parquet")
+    content = far_away.read_bytes()
+    far_away.write_text("not Parquet: made unreadable for the test")
+    with stop_before_commit(stopped_table), pytest.raises(StreamingQueryException):
+        catch_up(insert, insert)
+    assert rows(catch_up(insert, change).read()) == [(1, 2, 7, "delete", False)]
+    far_away.write_bytes(content)
+    assert VersionedTable(spark, tmp_path / "out" / "messages").read().count() == 3
+
+
 def test_compaction_keeps_the_newest_row_of_every_key(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "incidents")
     for batch in range(5):
