@@ -1,12 +1,17 @@
 """The command line. Run it with ``python -m blotter``, or hand ``__main__.py`` to spark-submit."""
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.analyses import questions, statements
 from blotter.analyses.report import Report
+from blotter.functions.geo import Box
 from blotter.maintenance.corrections import CorrectedRecords, MonthlyCounts
+from blotter.maintenance.curation import CuratedRecords
 from blotter.maintenance.loading import ExportLoader
 from blotter.maintenance.publishing import MonthlyTable
 from blotter.maintenance.validation import ValidatedRecords
@@ -37,6 +42,21 @@ _OPTIONS = {
     "--out": {"help": "new folder for the result; without it, the first rows are printed"},
 }
 
+# What the standard questions can be asked about. Each is an option, such as --month-day.
+_PARAMETERS = {
+    "years": {"nargs": "+", "type": int},
+    "dates": {"nargs": "+", "metavar": "MM/DD/YYYY"},
+    "box": {"nargs": 4, "type": float, "metavar": ("WEST", "EAST", "SOUTH", "NORTH")},
+    "category": {},
+    "districts": {"nargs": "+"},
+    "weekday": {},
+    "date": {"metavar": "MM/DD/YYYY"},
+    "month_day": {"metavar": "MM/DD"},
+    "month_days": {"nargs": "+", "metavar": "MM/DD"},
+    "after_year": {"type": int},
+    "k": {"type": int, "help": "how many of the busiest districts"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Spark's settings come from spark-submit or its defaults file."""
@@ -60,13 +80,17 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(flag, **_OPTIONS[flag])
         return subparser
 
-    command(_run, "--data", "--out").add_argument("job", choices=JOBS, metavar="job")
-    command(_report, "--exports", "--out")
+    run = command(_run, "--data", "--out")
+    run.add_argument("job", choices=JOBS, metavar="job")
+    report = command(_report, "--exports", "--out")
     command(_convert, "--exports", "--data")
     sql = command(_sql, "--data", "--out")
+    for asking, (name, settings) in product((run, report, sql), _PARAMETERS.items()):
+        asking.add_argument(f"--{name.replace('_', '-')}", **settings)
     sql.add_argument("statement")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     command(_load, "--exports", "--table")
+    command(_curate, "--data", "--exports", "--table")
     for maintain in (_validate, _publish, _merge, _refresh):
         command(maintain, "--data", "--table")
     stream = command(_stream, "--data", "--table")
@@ -76,13 +100,20 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made job."""
-    _deliver(JOBS[options.job](spark, options.data), options.out)
+    """Run a ready-made job. The standard questions and typed_sql_view take parameters."""
+    if question := questions.QUESTIONS.get(options.job):
+        tally = question(**_parameters(options, question))
+        _deliver(tally.over(read_incidents(spark, options.data)), options.out)
+    else:
+        job = JOBS[options.job]
+        taker = statements.bindings if options.job == "typed_sql_view" else job
+        _deliver(job(spark, options.data, **_parameters(options, taker)), options.out)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer all standard questions from CSV exports."""
-    report = Report.from_exports(spark, options.exports)
+    asked = questions.standard_questions(**_parameters(options))
+    report = Report.from_exports(spark, options.exports, asked)
     if options.out:
         report.write(options.out)
         return
@@ -97,9 +128,9 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run SQL over the view incident_records."""
-    incidents = read_incidents(spark, options.data)
-    _deliver(run_sql(incidents, options.statement, dict(options.param)), options.out)
+    """Run SQL over the views incident_records and typed_incident_records."""
+    values = statements.bindings(**_parameters(options, statements.bindings)) | dict(options.param)
+    _deliver(run_sql(read_incidents(spark, options.data), options.statement, values), options.out)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,6 +140,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(loader.files())
 
 
+def _curate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Build the analysis-ready table from the records, the feed and the CSV exports."""
+    table = CuratedRecords(spark, options.table)
+    names = ("incidents", "incident_feed", "districts")
+    table.curate(*(read_table(spark, options.data, name) for name in names), options.exports)
+    _deliver(table.account())
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Sort the records into accepted and quarantined ones."""
     tables = ValidatedRecords(spark, options.table)
@@ -152,6 +191,14 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         _deliver(table.catch_up().read())
 
 
+def _parameters(options: argparse.Namespace, taker: Callable | None = None) -> dict:
+    """The parameters that were given. One that ``taker`` does not take is an error."""
+    given = {name: value for name in _PARAMETERS if (value := getattr(options, name)) is not None}
+    if taker and (unused := given.keys() - inspect.signature(taker).parameters.keys()):
+        raise SystemExit(f"These parameters do not apply here: {', '.join(sorted(unused))}")
+    return {name: Box(*value) if name == "box" else value for name, value in given.items()}
+
+
 def _deliver(result: DataFrame, folder: str | None = None) -> None:
     if folder:
         result.write.parquet(folder)

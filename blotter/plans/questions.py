@@ -1,9 +1,12 @@
 """The standard questions, one job each, and the ways of taking their answers further."""
 
+from typing import Any
+
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.analyses import charts, questions
+from blotter.analyses import charts, questions, statements
 from blotter.operators import ranking
 from blotter.operators.custom import count_by_functions
 from blotter.operators.tally import Tally
@@ -243,8 +246,11 @@ SEMI JOIN ({TOP_DISTRICTS_SQL}) t ON r.pddistrict IS NOT DISTINCT FROM t.pddistr
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of the charts of categories, districts, months and the hours of one date."""
-    return charts.chart_series(read_incidents(spark, data_dir))
+    """The bars of the four standard charts, exactly as a plotting tool receives them in pandas."""
+    series = charts.chart_series(read_incidents(spark, data_dir))
+    delivered = (bars.assign(chart=name) for name, bars in charts.local_charts(series).items())
+    table = pd.concat(delivered)[series.columns].sort_values(["chart", "position"])
+    return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False), series.schema)
 
 
 CHART_SERIES_SQL = f"""
@@ -280,6 +286,22 @@ FROM incidents WHERE category = 'LARCENY/THEFT' GROUP BY 1, 2
 """
 
 
+def typed_sql_view(spark: SparkSession, data_dir: str, **parameters: Any) -> DataFrame:
+    """Downtown thefts by month and hour, through parameterised SQL over the typed view."""
+    values = statements.bindings(**parameters)
+    return run_sql(read_incidents(spark, data_dir), statements.AREA_MONTH_HOURS, values)
+
+
+TYPED_SQL_VIEW_SQL = f"""
+SELECT year, month, hour, count(*) AS count, min(day) AS first_date, avg(lon) AS mean_lon,
+    avg(lat) AS mean_lat
+FROM {sql.RECORDS}
+WHERE {sql.IN_BOX_A} AND year BETWEEN 2015 AND 2018 AND category = 'LARCENY/THEFT'
+    AND pddistrict IN ('SOUTHERN', 'MISSION', 'NORTHERN')
+GROUP BY 1, 2, 3
+"""
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any five typed records of 2015 to 2018, to check the derived columns by eye."""
     return questions.preview(read_incidents(spark, data_dir).select(*TEXT_COLUMNS))

@@ -4,19 +4,30 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from blotter.functions.temporal import parse_date, parse_hour
+from blotter.functions.text import to_number
+from blotter.operators.typed import has_calendar
 from blotter.schema import TEXT_COLUMNS
 
 DEFAULT_VIEW = "incident_records"
 
 
 def register_view(records: DataFrame, name: str = DEFAULT_VIEW) -> None:
-    """Make the twelve text columns a view of the session, replacing any view of that name.
+    """Make the records two views of the session, replacing any views of those names.
 
-    Derived columns are left out on purpose: a column called ``year`` or ``hour`` would win over
-    the alias of the same name in an analyst's ``GROUP BY``.
+    ``name`` has only the twelve text columns, because a column called ``year`` or ``hour`` would
+    win over the alias of the same name in an analyst's ``GROUP BY``. ``typed_<name>`` adds
+    ``incidentdate``, ``year``, ``month``, ``hour``, ``lon`` and ``lat``. Each is null where the
+    text is not valid, so no bad value stops a statement, and is computed only if it is used.
     """
     records.select(*TEXT_COLUMNS).createOrReplaceTempView(name)
+    day = parse_date("date_text")
+    calendar = {"incidentdate": day, "year": F.year(day), "month": F.month(day)}
+    dated = records if has_calendar(records) else records.withColumns(calendar)
+    typed = {"hour": parse_hour("time_text"), "lon": to_number("x"), "lat": to_number("y")}
+    dated.select(*TEXT_COLUMNS, *calendar).withColumns(typed).createOrReplaceTempView(f"typed_{name}")
 
 
 def run_sql(
@@ -25,7 +36,7 @@ def run_sql(
     parameters: Mapping[str, Any] | None = None,
     view: str = DEFAULT_VIEW,
 ) -> DataFrame:
-    """Run Spark SQL that reads ``records`` as ``view``.
+    """Run Spark SQL that reads ``records`` as ``view`` or as ``typed_<view>``.
 
     ``:name`` markers take their values from ``parameters``. They are bound as values and never
     become part of the statement's text.

@@ -2,9 +2,10 @@
 
 import pytest
 
+from blotter.analyses import statements
 from blotter.cli import main
 from blotter.plans.catalog import JOBS, defining_sql
-from tests.compare import assert_matches_sql, assert_same_rows, rows
+from tests.compare import assert_matches_sql, assert_same_rows, in_any_order, rows
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -49,6 +50,31 @@ def test_sql_binds_parameters(odd_dir, capsys):
     assert "o'hara" in capsys.readouterr().out
 
 
+def test_questions_and_statements_take_the_same_parameters(spark, odd_dir, tmp_path):
+    box = "--box -122.5 -122.4 37.7 37.8 --weekday Friday"
+    asked = {"weekday_area_by_date": box, "monthly_counts": "--years 2014 2016"}
+    asked["date_hourly_counts"] = "--dates 03/04/2016 12/15/2017"
+    for name, parameters in asked.items():
+        results = []
+        for command in (["run", name], ["sql", getattr(statements, name.upper())]):
+            out = str(tmp_path / name / command[0])
+            main([*command, "--data", odd_dir, "--out", out, *parameters.split()])
+            results.append(in_any_order(rows(spark.read.parquet(out))))
+        assert [] != results[0] == results[1] != in_any_order(rows(JOBS[name](spark, odd_dir)))
+
+
+def test_the_report_takes_parameters(exports, tmp_path):
+    out = tmp_path / "out"
+    main(["report", "--exports", exports, "--out", str(out), "--category", "ARSON "])
+    (months,) = out.glob("monthly_category_counts/*.csv")
+    assert months.read_text() == "year,month,count\n2017,12,1\n"
+
+
+def test_a_parameter_that_would_be_ignored_is_refused(odd_dir):
+    with pytest.raises(SystemExit, match="years"):
+        main(["run", "street_counts", "--data", odd_dir, "--years", "2016"])
+
+
 def test_load_reports_the_loaded_files(exports, tmp_path, capsys):
     main(["load", "--exports", exports, "--table", str(tmp_path / "table")])
     assert "2017-12-15" in capsys.readouterr().out
