@@ -1,13 +1,25 @@
 """Where records lie: watched areas, map cells, hot spots and stations."""
 
+from datetime import date
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, City
 from blotter.functions.temporal import parse_date
-from blotter.operators.grid import CELL, all_cells, join_areas, join_nearest, spread, with_cell
+from blotter.operators.grid import (
+    CELL,
+    all_cells,
+    join_areas,
+    join_areas_within,
+    join_nearest,
+    spread,
+    with_cell,
+)
+from blotter.operators.outlines import outline_edges, with_border_distance, with_outline
 from blotter.operators.ranking import commonest
-from blotter.operators.typed import placed, with_position
+from blotter.operators.typed import dated, placed, with_position
 from blotter.schema import WEEKDAYS
 from blotter.workspace import checkpoint
 
@@ -23,6 +35,61 @@ def area_weekday_counts(records: DataFrame, areas: DataFrame, city: City = CITY)
     )
 
 
+def area_displacement(
+    records: DataFrame,
+    areas: DataFrame,
+    before: tuple[date, date] = (date(2017, 1, 1), date(2017, 12, 31)),
+    after: tuple[date, date] = (date(2018, 1, 1), date(2018, 12, 31)),
+    ring_metres: float = 200,
+    city: City = CITY,
+) -> DataFrame:
+    """Per area with finite, ordered bounds: did its records fall, and did they move next door?
+
+    Records of both periods are counted ``inside`` the area, in the ``ring`` around it and in the
+    ``rest`` of the city. ``effect`` is the change in the ratio of inside to rest. ``displacement``
+    is the same change for the ring, over the effect (Bowers and Johnson's weighted displacement
+    quotient), so -1 means that all of a fall came back in the ring. A zero divisor gives null.
+    """
+    periods = {"before": before, "after": after}
+    years = [day.year for day in (*before, *after)]
+    points = placed(dated(records, min(years), max(years)), city).select(
+        "lon", "lat", *(F.col("day").between(*span).alias(name) for name, span in periods.items())
+    )
+    finite = "greatest(abs(x_min), abs(x_max), abs(y_min), abs(y_max)) < double('inf')"
+    usable = areas.where(f"x_min < x_max AND y_min < y_max AND {finite}")
+
+    # The city itself joins the areas, without an id, so that the same scan gives the totals.
+    bounds = {name: F.lit(value) for name, value in vars(city.bounds).items()}
+    watched = usable.unionByName(records.sparkSession.range(1).withColumns(bounds), True)
+    zones = {"inside": "inside", "ring": "NOT inside"}
+    counts = checkpoint(
+        join_areas_within(points, watched, ring_metres, city)
+        .groupBy("area_id")
+        .agg(*(F.expr(f"count_if({zones[z]} AND {p}) AS {z}_{p}") for z, p in product(zones, periods)))
+    )
+    result = usable.select("area_id").join(counts, "area_id", "left").fillna(0)
+    for period in periods:
+        total = counts.where("area_id IS NULL").select(f"inside_{period}").scalar()
+        rest = F.coalesce(total, F.lit(0)) - F.expr(f"inside_{period} + ring_{period}")
+        result = result.withColumn(f"rest_{period}", rest)
+    change = "try_divide({0}_after, rest_after) - try_divide({0}_before, rest_before)".format
+    result = result.withColumn("effect", F.expr(change("inside")))
+    return result.withColumn("displacement", F.try_divide(F.expr(change("ring")), "effect"))
+
+
+def boundary_audit(records: DataFrame, outlines: DataFrame, city: City = CITY) -> DataFrame:
+    """The placed records that do not lie in the outline of the district that took them.
+
+    ``located`` is the district that a record does lie in, if any. ``border_metres`` is how far it
+    is from the outline of its own, and null if that has none.
+    """
+    edges = checkpoint(outline_edges(outlines.selectExpr("pddistrict AS name", "vertices")))
+    points = placed(records, city).select("record_id", "pddistrict", "lon", "lat")
+    astray = with_outline(points, edges, city).where("(pddistrict = located) IS NOT TRUE")
+    measured = with_border_distance(astray, edges, "pddistrict", city)
+    return measured.select("record_id", "pddistrict", "located", "border_metres")
+
+
 def heatmap(records: DataFrame, city: City = CITY) -> DataFrame:
     """Records and the leading category per map cell and year. Bad dates form a null year."""
     return (

@@ -7,7 +7,7 @@ the calendar bounds however many records there are.
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import DOWNTOWN_A, DOWNTOWN_B, DOWNTOWN_B_WIDE, Box
@@ -16,6 +16,7 @@ from blotter.operators.ranking import first_per_group
 from blotter.operators.series import fill_gaps
 from blotter.operators.typed import count_by_day, dated, with_position
 from blotter.schema import WEEKDAYS
+from blotter.workspace import checkpoint
 
 Years = tuple[int, int]
 
@@ -32,6 +33,52 @@ def monthly_series(
     return fill_gaps(counts, keys, "period", months[0], months[-1])
 
 
+def observed_series(records: DataFrame, is_observed: Column) -> DataFrame:
+    """``count`` per category and observed ``period``, 0 if it has no record there.
+
+    ``is_observed`` decides from a month's ``days``, its number of different dates in the whole
+    table. That keeps out months before the table begins, and those of placeholder or stray dates.
+    """
+    daily = checkpoint(count_by_day(records, ["category"])).withColumn("period", month_number("day"))
+    months = daily.groupBy("period").agg(F.count_distinct("day").alias("days"))
+    months = checkpoint(months.withColumn("observed", is_observed).where("observed"))
+    counts = daily.join(months, "period", "left_semi").select("category", "period", "count")
+    zeros = (
+        counts.select("category")
+        .distinct()
+        .withColumn("periods", months.agg(F.collect_list("period")).scalar())
+        .selectExpr("category", "explode(periods)", "0L")
+    )
+    return counts.union(zeros).groupBy("category", "period").agg(F.sum("count").alias("count"))
+
+
+def seasonal_adjustment(records: DataFrame, min_days: int = 7) -> DataFrame:
+    """Each category's monthly count as the product of ``trend``, ``seasonal`` and ``remainder``.
+
+    Only months with at least ``min_days`` different dates in the table take part. ``trend`` is the
+    centred mean of a year, and is null unless all its thirteen months are observed. ``seasonal`` is
+    that month of the year's mean ratio of count to trend, scaled so that the twelve average 1, and
+    is null unless all twelve are known. ``adjusted`` is the count with the season taken out.
+    """
+    around = Window.partitionBy("category").orderBy("period")
+    outer, inner = (around.rangeBetween(-reach, reach) for reach in (6, 5))
+    trend = (F.sum("count").over(outer) + F.sum("count").over(inner)) / 24
+    same_month = Window.partitionBy("category", F.col("period") % 12)
+    once = F.when(F.col("period") == F.min("period").over(same_month), F.col("factor"))
+    category = Window.partitionBy("category")
+    level = F.when(F.count("once").over(category) == 12, F.avg("once").over(category))
+    return (
+        observed_series(records, F.col("days") >= min_days)
+        .withColumn("trend", F.when(F.count("*").over(outer) == 13, trend))
+        .withColumn("factor", F.avg(F.try_divide("count", "trend")).over(same_month))
+        .withColumn("once", once)
+        .withColumn("seasonal", F.try_divide("factor", level))
+        .select("category", *year_and_month("period"), "count", "trend", "seasonal")
+        .withColumn("adjusted", F.try_divide("count", "seasonal"))
+        .withColumn("remainder", F.try_divide("adjusted", "trend"))
+    )
+
+
 def year_over_year(records: DataFrame, first_year: int = 2015, last_year: int = 2018) -> DataFrame:
     """Each category's monthly count, its change on a year earlier and its share of the month.
 
@@ -107,22 +154,23 @@ def linear_trends(records: DataFrame, first_year: int = 2015, last_year: int = 2
     )
 
 
-def level_shifts(
-    records: DataFrame, first_year: int = 2013, last_year: int = 2018, min_score: float = 3
-) -> DataFrame:
+def level_shifts(records: DataFrame, min_score: float = 3) -> DataFrame:
     """The month from which each category rose most clearly, and the one from which it fell.
 
-    The twelve months from a candidate month are set against the twelve before it, so seasons
-    cancel. ``score`` is their difference in Poisson standard errors. Shifts below ``min_score``
-    are left out, and ties go to the earliest month.
+    Each of the twelve months from a candidate month is set against the same month a year earlier,
+    so seasons cancel. Only ``months`` that are observed both times count: those with at least half
+    as many different dates as the table's fullest month. ``score`` is the difference of the two
+    sums in Poisson standard errors. Shifts below ``min_score`` are left out, and ties go to the
+    earliest month.
     """
     in_order = Window.partitionBy("category").orderBy("period")
-    months = month_numbers(first_year, last_year)
+    coming = in_order.rangeBetween(0, 11)
     shifts = (
-        monthly_series(records, ["category"], first_year, last_year)
-        .withColumn("year_before", F.sum("count").over(in_order.rowsBetween(-12, -1)))
-        .withColumn("year_after", F.sum("count").over(in_order.rowsBetween(0, 11)))
-        .where(F.col("period").between(months.start + 12, months.stop - 12))
+        observed_series(records, F.expr("2 * days >= max(days) OVER ()"))
+        .withColumn("earlier", F.sum("count").over(in_order.rangeBetween(-12, -12)))
+        .withColumn("months", F.count("earlier").over(coming))
+        .withColumn("year_before", F.sum("earlier").over(coming))
+        .withColumn("year_after", F.expr("sum(nvl2(earlier, count, NULL))").over(coming))
         .selectExpr(
             "*",
             "if(year_after > year_before, 'rise', 'fall') AS direction",
@@ -132,7 +180,8 @@ def level_shifts(
     )
     keys = ["category", "direction"]
     clearest = first_per_group(shifts, keys, [F.desc("score"), "period"])
-    return clearest.select(*keys, *year_and_month("period"), "year_before", "year_after", "score")
+    measures = ["year_before", "year_after", "score", "months"]
+    return clearest.select(*keys, *year_and_month("period"), *measures)
 
 
 def daily_spikes(

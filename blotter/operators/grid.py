@@ -18,6 +18,8 @@ NEIGHBOURHOOD = tuple(product((-1, 0, 1), repeat=2))
 # Areas and stations are looked up through this many tiles along each side of the city.
 _TILES = 32
 
+_IS_INSIDE = "x_min < lon AND lon < x_max AND y_min < lat AND lat < y_max"
+
 
 def with_cell(records: DataFrame, city: City = CITY) -> DataFrame:
     """The records inside the city, with ``lon``, ``lat``, ``cell_x`` and ``cell_y`` added."""
@@ -58,16 +60,23 @@ def join_areas(points: DataFrame, areas: DataFrame, city: City = CITY) -> DataFr
     still matches, and even an infinite rectangle is listed in a bounded number of tiles.
     """
     usable = areas.where("x_min < x_max AND y_min < y_max AND NOT (isnan(x_max) OR isnan(y_max))")
-    low, high = _tile("x_min", "y_min", city), _tile("x_max", "y_max", city)
-    tiled = usable.select("area_id", "x_min", "x_max", "y_min", "y_max")
-    for axis in low:
-        tiled = tiled.withColumn(axis, F.explode(F.sequence(low[axis], high[axis])))
-    return (
-        points.withColumns(_tile("lon", "lat", city))
-        .join(broadcast_if_small(tiled, store=False), list(low))
-        .where("x_min < lon AND lon < x_max AND y_min < lat AND lat < y_max")
-        .select(*points.columns, "area_id")
+    near = _sharing_a_tile(points, usable, 0, city)
+    return near.where(_IS_INSIDE).select(*points.columns, "area_id")
+
+
+def join_areas_within(
+    points: DataFrame, areas: DataFrame, metres: float, city: City = CITY
+) -> DataFrame:
+    """The same for each rectangle at most ``metres`` away, with ``inside`` added as well.
+
+    The rectangles' bounds must be in order.
+    """
+    distance = city.metres(
+        F.expr("greatest(x_min - lon, lon - x_max, 0D)"),
+        F.expr("greatest(y_min - lat, lat - y_max, 0D)"),
     )
+    near = _sharing_a_tile(points, areas, metres + 1, city).where(distance <= metres)
+    return near.select(*points.columns, "area_id", F.expr(_IS_INSIDE).alias("inside"))
 
 
 def join_nearest(points: DataFrame, sites: DataFrame, city: City = CITY) -> DataFrame:
@@ -108,6 +117,17 @@ def join_nearest(points: DataFrame, sites: DataFrame, city: City = CITY) -> Data
     )
 
 
+def _sharing_a_tile(points: DataFrame, areas: DataFrame, margin: float, city: City) -> DataFrame:
+    """Each point with the rectangles that touch its tile, once grown by ``margin`` metres."""
+    x, y = margin / city.metres_per_x, margin / city.metres_per_y
+    low, high = (_tile(f"x_{edge} {x}D", f"y_{edge} {y}D", city) for edge in ("min -", "max +"))
+    tiled = areas.select("area_id", "x_min", "x_max", "y_min", "y_max")
+    for axis in low:
+        tiled = tiled.withColumn(axis, F.explode(F.sequence(low[axis], high[axis])))
+    filed = points.withColumns(_tile("lon", "lat", city))
+    return filed.join(broadcast_if_small(tiled, store=False), list(low))
+
+
 def _tile(x: str, y: str, city: City) -> dict[str, Column]:
     def index(value: str, low: float, high: float) -> Column:
         position = f"({value} - {low}D) * {_TILES / (high - low)}D"

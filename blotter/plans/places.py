@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.analyses import places
+from blotter.analyses import outbreaks, places
 from blotter.plans import definitions as sql
 from blotter.sources.tables import read_incidents, read_table
 
@@ -75,3 +75,76 @@ SELECT pddistrict, nearest_district, count(*) AS count, avg(metres) AS mean_metr
     max(metres) AS max_metres
 FROM nearest GROUP BY 1, 2
 """
+
+
+def area_displacement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each watched area's records fell in 2018, and whether they only moved next door."""
+    areas = read_table(spark, data_dir, "areas")
+    return places.area_displacement(read_incidents(spark, data_dir), areas)
+
+
+_TO_AREA = sql.metres(
+    "greatest(x_min - lon, lon - x_max, 0)", "greatest(y_min - lat, lat - y_max, 0)"
+)
+_ZONE_COUNTS = ", ".join(
+    f"count(*) FILTER (zone = '{zone}' AND year = {year}) AS {zone}_{period}"
+    for zone in ("inside", "ring", "rest")
+    for period, year in (("before", 2017), ("after", 2018))
+)
+AREA_DISPLACEMENT_SQL = f"""
+SELECT area_id, {_ZONE_COUNTS},
+    inside_after / nullif(rest_after, 0) - inside_before / nullif(rest_before, 0) AS effect,
+    (ring_after / nullif(rest_after, 0) - ring_before / nullif(rest_before, 0))
+        / nullif(effect, 0) AS displacement
+FROM (
+    SELECT area_id, year,
+        CASE WHEN {sql.IN_AREA} THEN 'inside' WHEN {_TO_AREA} <= 200 THEN 'ring' ELSE 'rest' END
+    FROM areas LEFT JOIN (FROM {sql.RECORDS} WHERE placed AND year IN (2017, 2018)) ON true
+    WHERE x_min < x_max AND y_min < y_max AND isfinite(x_min + x_max + y_min + y_max)
+) zoned(area_id, year, zone)
+GROUP BY 1
+"""
+
+
+def district_boundary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that lie outside the district that took them, and how far from its border."""
+    outlines = read_table(spark, data_dir, "district_outlines")
+    return places.boundary_audit(read_incidents(spark, data_dir), outlines)
+
+
+DISTRICT_BOUNDARY_AUDIT_SQL = f"""
+WITH edges AS (
+    SELECT pddistrict AS name, unnest(vertices) AS a, unnest(vertices[2:] || vertices[:1]) AS b
+    FROM district_outlines
+    WHERE len(vertices) >= 3
+        AND len(list_filter(vertices, lambda v: isfinite(v.x) AND isfinite(v.y))) = len(vertices)
+),
+points AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, record_id, pddistrict, lon, lat
+    FROM {sql.RECORDS} WHERE placed
+),
+holders AS (
+    SELECT id, name FROM points JOIN edges ON least(a.y, b.y) <= lat AND lat < greatest(a.y, b.y)
+    WHERE lon < a.x + (lat - a.y) * (b.x - a.x) / (b.y - a.y)
+    GROUP BY ALL HAVING count(*) % 2 = 1
+),
+astray AS (
+    SELECT * FROM points LEFT JOIN (SELECT id, min(name) AS located FROM holders GROUP BY 1) USING (id)
+    WHERE (pddistrict = located) IS NOT TRUE
+),
+gaps AS (
+    SELECT id, record_id, pddistrict, located,
+        (lon - a.x) * 88000 AS px, (lat - a.y) * 111000 AS py,
+        (b.x - a.x) * 88000 AS ex, (b.y - a.y) * 111000 AS ey,
+        least(greatest((px * ex + py * ey) / nullif(ex * ex + ey * ey, 0), 0), 1) AS along
+    FROM astray LEFT JOIN edges ON name = pddistrict
+)
+SELECT record_id, pddistrict, located,
+    min(sqrt((px - along * ex) ** 2 + (py - along * ey) ** 2)) AS border_metres
+FROM gaps GROUP BY id, record_id, pddistrict, located
+"""
+
+
+def space_time_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's place and recent span whose records most exceed what is to be expected."""
+    return outbreaks.weekly_outbreaks(read_incidents(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.analyses import trends
+from blotter.analyses import resolution, trends
 from blotter.plans import definitions as sql
 from blotter.sources.tables import read_incidents, read_table
 
@@ -61,20 +61,60 @@ def category_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.level_shifts(read_incidents(spark, data_dir))
 
 
+def _observed_series(is_observed: str) -> str:
+    return f"""
+used AS (SELECT *, year * 12 + month - 1 AS period FROM {sql.RECORDS} WHERE day IS NOT NULL),
+coverage AS (SELECT period, year, month, count(DISTINCT day) AS days FROM used GROUP BY ALL),
+observed AS (SELECT * FROM coverage WHERE {is_observed}),
+series AS (
+    SELECT category, m.period, m.year, m.month, count(*) FILTER (u.period = m.period) AS count
+    FROM (SELECT * FROM used SEMI JOIN observed USING (period)) u, observed m GROUP BY ALL
+)"""
+
+
 CATEGORY_LEVEL_SHIFTS_SQL = f"""
-WITH spans AS (
-    SELECT category, start,
-        count(*) FILTER (day < start AND day >= start - INTERVAL 1 YEAR) AS year_before,
-        count(*) FILTER (day >= start AND day < start + INTERVAL 1 YEAR) AS year_after
-    FROM {sql.RECORDS},
-        generate_series(DATE '2014-01-01', DATE '2018-01-01', INTERVAL 1 MONTH) s(start)
-    GROUP BY 1, 2
+WITH {_observed_series("2 * days >= (SELECT max(days) FROM coverage)")},
+spans AS (
+    SELECT a.category, s.year, s.month, sum(b.count)::BIGINT AS year_before,
+        sum(a.count)::BIGINT AS year_after, count(*) AS months
+    FROM observed s JOIN series a ON a.period - s.period BETWEEN 0 AND 11
+    JOIN series b ON b.category IS NOT DISTINCT FROM a.category AND b.period = a.period - 12
+    GROUP BY ALL
 )
-SELECT category, if(year_after > year_before, 'rise', 'fall') AS direction,
-    year(start)::INTEGER AS year, month(start)::INTEGER AS month, year_before, year_after,
-    abs(year_after - year_before) / sqrt(greatest(year_after + year_before, 1)) AS score
+SELECT category, if(year_after > year_before, 'rise', 'fall') AS direction, year, month,
+    year_before, year_after,
+    abs(year_after - year_before) / sqrt(greatest(year_after + year_before, 1)) AS score, months
 FROM spans WHERE score >= 3
-QUALIFY row_number() OVER (PARTITION BY category, direction ORDER BY score DESC, start) = 1
+QUALIFY row_number() OVER (PARTITION BY category, direction ORDER BY score DESC, year, month) = 1
+"""
+
+
+def seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly count split into trend, season and remainder."""
+    return trends.seasonal_adjustment(read_incidents(spark, data_dir))
+
+
+SEASONAL_ADJUSTMENT_SQL = f"""
+WITH {_observed_series("days >= 7")},
+smoothed AS (
+    SELECT a.category, a.year, a.month, a.count, CASE WHEN count(*) = 13
+        THEN sum(b.count * if(abs(a.period - b.period) = 6, 1, 2)) / 24 END AS trend
+    FROM series a
+    JOIN series b ON b.category IS NOT DISTINCT FROM a.category AND abs(a.period - b.period) <= 6
+    GROUP BY 1, 2, 3, 4
+),
+factors AS (
+    SELECT category, month, avg(count / trend) AS factor FROM smoothed WHERE trend > 0 GROUP BY ALL
+),
+seasons AS (
+    SELECT category, month,
+        if(count(*) OVER own = 12, factor / nullif(avg(factor) OVER own, 0), NULL) AS seasonal
+    FROM factors WINDOW own AS (PARTITION BY category)
+)
+SELECT a.*, seasonal, count / nullif(seasonal, 0) AS adjusted,
+    adjusted / nullif(trend, 0) AS remainder
+FROM smoothed a
+LEFT JOIN seasons s ON s.category IS NOT DISTINCT FROM a.category AND s.month = a.month
 """
 
 
@@ -137,3 +177,36 @@ FROM (SELECT DATE '2015-01-04' + 7 * i::INTEGER AS day FROM range(209) r(i)) s
 LEFT JOIN {sql.RECORDS} r ON r.day = s.day AND dayofweek = 'Sunday'
 GROUP BY 1 ORDER BY 1
 """
+
+
+def time_to_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the share of new reports that is still unresolved after each day."""
+    return resolution.open_shares(read_table(spark, data_dir, "incident_feed"))
+
+
+TIME_TO_RESOLUTION_SQL = """
+WITH messages AS (
+    SELECT *, upper(trim(resolution, ' ')) AS outcome,
+        row_number() OVER (PARTITION BY record_id ORDER BY sent_at, message_id) AS n
+    FROM (SELECT DISTINCT * FROM incident_feed)
+),
+endings AS (
+    SELECT * FROM messages WHERE n > 1 AND (change_kind = 'delete' OR outcome NOT IN ('', 'NONE'))
+    QUALIFY n = min(n) OVER (PARTITION BY record_id)
+),
+cases AS (
+    SELECT m.category, coalesce(e.change_kind != 'delete', false) AS solved,
+        (epoch_us(coalesce(e.sent_at, (SELECT max(sent_at) FROM messages))) - epoch_us(m.sent_at))
+            // 86400000000 AS days
+    FROM messages m LEFT JOIN endings e USING (record_id)
+    WHERE m.n = 1 AND m.change_kind = 'insert' AND m.outcome = 'NONE'
+),
+counts AS (
+    SELECT category, days::INTEGER AS days,
+        (sum(count(*)) OVER (PARTITION BY category ORDER BY cases.days DESC))::BIGINT AS at_risk,
+        count(*) FILTER (solved) AS resolved, count(*) FILTER (NOT solved) AS censored
+    FROM cases GROUP BY category, cases.days
+)
+SELECT *, product(1 - resolved / at_risk) OVER (PARTITION BY category ORDER BY days) AS open_share
+FROM counts
+"""

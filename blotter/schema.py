@@ -36,5 +36,6 @@ TABLE_SCHEMAS = {
     "districts": (
         "pddistrict string, station_x double, station_y double, officers int, residents int"
     ),
+    "district_outlines": "pddistrict string, vertices array<struct<x: double, y: double>>",
     "observances": "observance_id bigint, observance_name string, month_day string, only_year int",
 }

@@ -1,5 +1,6 @@
 """Rows for tests. All values are made up."""
 
+import re
 from collections.abc import Iterable
 from datetime import date, datetime
 from pathlib import Path
@@ -17,6 +18,7 @@ _ARROW_TYPES = {
     "int": pa.int32(),
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<struct<x: double, y: double>>": pa.list_(pa.struct(dict.fromkeys("xy", pa.float64()))),
 }
 
 _CLEAN_RECORD = {
@@ -67,7 +69,7 @@ def message(message_id: int, sent_at: str, change_kind: str, record_id: int, **v
 
 
 def as_arrow(table: str, rows: Iterable[dict]) -> pa.Table:
-    fields = (field.split() for field in TABLE_SCHEMAS[table].split(","))
+    fields = re.findall(r"(\w+) (array<.*>|\w+)", TABLE_SCHEMAS[table])
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
     return pa.Table.from_pylist(list(rows), schema)
 

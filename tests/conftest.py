@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.plans.catalog import JOBS
 from blotter.schema import TABLE_SCHEMAS
 from blotter.session import local_session
 from blotter.sources.tables import read_incidents
@@ -75,3 +76,16 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def odd_records(spark: SparkSession, odd_dir: str) -> DataFrame:
     return read_incidents(spark, odd_dir)
+
+
+@pytest.fixture
+def run_job(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """Run a ready-made job on the given incident rows and on the rows of any other tables."""
+
+    def run(name: str, incidents: list[dict], **tables: list[dict]) -> DataFrame:
+        folder = tmp_path_factory.mktemp(name)
+        for table, rows in {"incidents": incidents, **tables}.items():
+            write_rows(folder / f"{table}.parquet", table, rows)
+        return JOBS[name](spark, str(folder))
+
+    return run

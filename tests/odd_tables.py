@@ -58,6 +58,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "export_lines": _export_lines(chance),
         "areas": _areas(),
         "districts": _districts(),
+        "district_outlines": _outlines(),
         "observances": _observances(),
     }
 
@@ -169,6 +170,21 @@ def _districts() -> list[dict]:
     )
 
 
+def _outlines() -> list[dict]:
+    west, middle, east, south, level, north = -122.5, -122.44, -122.4, 37.71, 37.76, 37.8
+    notched = [(west, south), (middle, south), (middle, north), (-122.47, level), (west, north)]
+    return _table(
+        "pddistrict vertices",
+        ("MISSION", notched),
+        ("SOUTHERN", [(middle, south), (middle, south), (middle, north), (east, level)]),
+        ("ANNEX", [(-122.43, 37.775), (-122.3, 37.775), (-122.3, 38.5)]),
+        ("NORTHERN", [(west, south), (east, south), (math.nan, north)]),
+        ("DUNES", [(west, south), (east, south), (east, None), None]),
+        ("LINE", [(west, south), (east, north)]),
+        ("RAIL UNIT", None),
+    )
+
+
 def _observances() -> list[dict]:
     return _table(
         "observance_id observance_name month_day only_year",
