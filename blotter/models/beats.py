@@ -11,7 +11,7 @@ from blotter.operators.grid import CELL, cell_number, spread, with_cell
 from blotter.operators.joins import broadcast_if_small
 from blotter.operators.ranking import commonest, first_per_group
 from blotter.operators.series import apportion
-from blotter.workspace import checkpoint
+from blotter.workspace import checkpoint, loop_checkpoint
 
 _SIDES = ((1, 0), (-1, 0), (0, 1), (0, -1))
 
@@ -108,7 +108,7 @@ def _connected_territories(cells: DataFrame) -> DataFrame:
     pieces = pieces.select(*CELL, "count", "component")
     cells = checkpoint(pieces.join(busiest.select("component", "pddistrict"), "component", "left"))
     while not cells.where("pddistrict IS NULL").isEmpty():
-        cells = checkpoint(_adopt_strays(cells))
+        cells = loop_checkpoint(_adopt_strays(cells))
     return cells.drop("component")
 
 

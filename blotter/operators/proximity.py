@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, City
 from blotter.operators.joins import broadcast_if_small
-from blotter.workspace import checkpoint
+from blotter.workspace import checkpoint, loop_checkpoint
 
 # A part with no more events than this is searched without being cut again.
 LEAF_EVENTS = 64
@@ -114,8 +114,8 @@ class Reach:
             crowded = pairs.where(~is_leaf).select("part", "other")
             if crowded.isEmpty():
                 break
-            events = checkpoint(self._cut(events, crowded, self.metres / 4 ** (cuts + 1)))
-            pairs = checkpoint(self._pairs_within(crowded, events))
+            events = loop_checkpoint(self._cut(events, crowded, self.metres / 4 ** (cuts + 1)))
+            pairs = loop_checkpoint(self._pairs_within(crowded, events))
             sure = pairs.where("sure").select("part", "other_box").distinct()
             found.append(events.join(sure, "part").select(*events.columns, "other_box"))
             pairs = pairs.join(sure, ["part", "other_box"], "left_anti")

@@ -51,12 +51,22 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def loop_checkpoint(frame: DataFrame) -> DataFrame:
+    """A checkpoint that also forgets Spark's estimate of its size, for loops that join.
+
+    The estimate for a join is the product of its sides'. Carried from step to step, it gains digits
+    exponentially, until planning takes longer than the work.
+    """
+    stored, spark = checkpoint(frame)._jdf, frame.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(stored.javaRDD(), stored.schema()), spark)
+
+
 def counted_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
     """A checkpoint of narrow rows and their number, for loops whose data shrinks step by step.
 
     Nearly empty partitions are read together, so that late steps do not pay for idle tasks.
     """
-    stored = checkpoint(frame)
+    stored = loop_checkpoint(frame)
     rows = stored.count()
     return stored.coalesce(1 + rows // _NARROW_ROWS_PER_TASK), rows
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.analyses.repeats import linked_series, near_repeat_share
-from blotter.operators.components import with_component
+from blotter.operators.components import components, with_component
 from blotter.operators.custom import count_by_functions, with_custom_column
 from blotter.operators.grid import join_nearest
 from blotter.operators.joins import BROADCAST_SETTING, broadcast_if_small
@@ -91,6 +91,11 @@ def test_components_of_chains_stars_and_scattered_edges(spark, configure, limit)
     assert dict(rows(found)) == {node: min(group) for node, group in groups.items()}
 
 
+def test_a_very_long_chain_is_one_component(spark):
+    found = components(spark.range(30_000).selectExpr("id", "id + 1"))
+    assert rows(found.groupBy("component").count()) == [(0, 30_001)]
+
+
 def test_searching_crowded_boxes_in_parts_finds_every_event_in_reach(spark):
     chance = random.Random(5)
     points = [
