@@ -45,11 +45,12 @@ def weekly_outbreaks(
     squares = _square_sums(counts.groupBy(*CELL).agg(F.sum("count").alias("count")), radii, city)
 
     # A week's records count towards the spans that end with it and with the weeks after it.
+    sums = [f"sum(if(age < {w}, in_{r}, 0)) AS in_{r}_{w}" for r, w in product(radii, spans)]
     recent = (
         _square_sums(counts, radii, city, "week")
         .withColumn("age", F.expr(f"explode(sequence(0, {max_weeks - 1}))"))
         .groupBy(*CELL, F.expr("week + age AS week"))
-        .agg(*(F.expr(f"sum(if(age < {w}, in_{r}, 0)) AS in_{r}_{w}") for r, w in product(radii, spans)))
+        .agg(*map(F.expr, sums))
         .where(f"in_{max_radius}_{max_weeks} >= {min_count}")
     )
     shapes = [f"{r}, {w}, in_{r}_{w}, in_{r}, in_span[{w - 1}]" for r, w in product(radii, spans)]

@@ -62,11 +62,9 @@ def area_displacement(
     bounds = {name: F.lit(value) for name, value in vars(city.bounds).items()}
     watched = usable.unionByName(records.sparkSession.range(1).withColumns(bounds), True)
     zones = {"inside": "inside", "ring": "NOT inside"}
-    counts = checkpoint(
-        join_areas_within(points, watched, ring_metres, city)
-        .groupBy("area_id")
-        .agg(*(F.expr(f"count_if({zones[z]} AND {p}) AS {z}_{p}") for z, p in product(zones, periods)))
-    )
+    sums = [f"count_if({zones[z]} AND {p}) AS {z}_{p}" for z, p in product(zones, periods)]
+    near = join_areas_within(points, watched, ring_metres, city)
+    counts = checkpoint(near.groupBy("area_id").agg(*map(F.expr, sums)))
     result = usable.select("area_id").join(counts, "area_id", "left").fillna(0)
     for period in periods:
         total = counts.where("area_id IS NULL").select(f"inside_{period}").scalar()

@@ -39,7 +39,8 @@ def observed_series(records: DataFrame, is_observed: Column) -> DataFrame:
     ``is_observed`` decides from a month's ``days``, its number of different dates in the whole
     table. That keeps out months before the table begins, and those of placeholder or stray dates.
     """
-    daily = checkpoint(count_by_day(records, ["category"])).withColumn("period", month_number("day"))
+    daily = checkpoint(count_by_day(records, ["category"]))
+    daily = daily.withColumn("period", month_number("day"))
     months = daily.groupBy("period").agg(F.count_distinct("day").alias("days"))
     months = checkpoint(months.withColumn("observed", is_observed).where("observed"))
     counts = daily.join(months, "period", "left_semi").select("category", "period", "count")

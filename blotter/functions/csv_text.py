@@ -45,7 +45,8 @@ def field_values(line: ColumnOrName, separator: str = ",", escape: str = '"') ->
         value = F.when(raw.startswith('"'), inner).otherwise(raw)
         return F.when(value != "", value)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field)), unquoted)
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
+    return F.transform(fields, unquoted)
 
 
 def header_names(line: ColumnOrName, separator: str = ",") -> Column:

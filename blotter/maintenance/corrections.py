@@ -69,7 +69,8 @@ class CorrectedRecords:
         self._table.append(latest_messages(feed.select(*self._originals.columns)))
         base, deltas = self._base_and_deltas()
         changed = self._table.read_commits(deltas)
-        if len(deltas) >= self._compact_after or changed.count() > self._compact_share * base.count():
+        too_many = len(deltas) >= self._compact_after
+        if too_many or changed.count() > self._compact_share * base.count():
             self._table.replace(apply_messages(base, changed))
 
     def read(self) -> DataFrame:

@@ -45,7 +45,8 @@ class CuratedRecords:
         the usual one of their address, and whatever still has a fault is quarantined.
         """
         merged = apply_messages(as_uncorrected(records), feed).where(NOT_DELETED)
-        merged = merged.selectExpr(*RECORD_COLUMNS, "nvl2(message_id, 'feed', 'incidents') AS source")
+        source = "nvl2(message_id, 'feed', 'incidents') AS source"
+        merged = merged.selectExpr(*RECORD_COLUMNS, source)
         exported = read_exports(self._table.spark, exports).withColumn("source", F.lit("exports"))
         distinct = (
             repair(merged.unionByName(exported, allowMissingColumns=True), city)
@@ -54,7 +55,8 @@ class CuratedRecords:
         )
         checked = with_reasons(_with_filled(store(distinct, "distinct"), city), districts, city)
         verdict = F.when(F.col("reasons") == NO_FAULTS, "published").otherwise("quarantined")
-        typed = with_calendar(checked).withColumns({"hour": parse_hour("time_text"), "verdict": verdict})
+        typed = with_calendar(checked).withColumn("hour", parse_hour("time_text"))
+        typed = typed.withColumn("verdict", verdict)
         self._table.replace(typed.hint("rebalance", *_DIVISIONS), partition_by=_DIVISIONS)
 
     def published(self) -> DataFrame:

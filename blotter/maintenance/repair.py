@@ -27,10 +27,10 @@ def repair(records: DataFrame, city: City = CITY) -> DataFrame:
     """The same rows and columns in their standard spelling, plus ``repairs``, the columns changed.
 
     Labels and addresses are trimmed and upper-cased, and a corner's streets are put in order.
-    Weekdays, dates and times in other common forms are rewritten. A two-digit year gets the century,
-    19 or 20, in which the date falls on the stated weekday. Swapped coordinates and a lost sign are
-    put right if that brings the position into the city. Anything else stays for validation to find,
-    such as 30 February, 24:00, or a weekday and a date that disagree: either may be the wrong one.
+    Weekdays, dates and times in other common forms are rewritten. A two-digit year gets the
+    century, 19 or 20, in which the date falls on the stated weekday. Swapped coordinates and a lost
+    sign are put right if that brings the position into the city. Anything else stays for validation
+    to find, such as 30 February, 24:00, or a weekday and a date that disagree.
     """
     derived = derive_once(
         with_position(records),

@@ -50,8 +50,9 @@ def patrol_beats(
 
     beat = ["pddistrict", "beat"]
     totals = (F.sum(name).alias(f"beat_{name}") for name in ("count", "desk_count"))
-    claims = drawn.groupBy(*beat).agg(*totals).withColumn("count", F.expr("greatest(beat_count, 1)"))
-    staffed = apportion(claims.join(staff, "pddistrict"), beat[:1], "officers", "beat", "beat_officers")
+    claims = drawn.groupBy(*beat).agg(*totals).join(staff, "pddistrict")
+    claims = claims.withColumn("count", F.expr("greatest(beat_count, 1)"))
+    staffed = apportion(claims, ["pddistrict"], "officers", "beat", "beat_officers")
     drawn = drawn.select(*beat, *CELL, "plot", "count", "desk_count")
     return drawn.join(staffed.drop("count", "officers", "beats"), beat)
 

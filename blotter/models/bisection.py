@@ -3,6 +3,7 @@
 import heapq
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import product
 
 import pandas as pd
 
@@ -46,8 +47,8 @@ class _Ground:
         self._width = float((piece["side"] ** 2).sum()) ** 0.5
         self._borders = [Counter() for _ in squares]
         for (x, y, side), borders in zip(squares, self._borders):
-            for step in range(side):
-                for u, v in (x + step, y - 1), (x + step, y + side), (x - 1, y + step), (x + side, y + step):
+            for along, beyond in product(range(side), (-1, side)):
+                for u, v in (x + along, y + beyond), (x + beyond, y + along):
                     cell = u - u % CELL_SIDE, v - v % CELL_SIDE, CELL_SIDE
                     borders[numbers.get((u, v, 1), numbers.get(cell))] += 1
 

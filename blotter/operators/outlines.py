@@ -1,4 +1,4 @@
-"""Points in and near polygons, as lookups in tables of their edges that leave the points in place."""
+"""Points in and near polygons, as lookups in tables of their edges."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -129,7 +129,8 @@ holders AS (
     GROUP BY ALL HAVING count(*) % 2 = 1
 ),
 astray AS (
-    SELECT * FROM points LEFT JOIN (SELECT id, min(name) AS located FROM holders GROUP BY 1) USING (id)
+    SELECT * FROM points
+    LEFT JOIN (SELECT id, min(name) AS located FROM holders GROUP BY 1) USING (id)
     WHERE (pddistrict = located) IS NOT TRUE
 ),
 gaps AS (

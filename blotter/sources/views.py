@@ -27,7 +27,8 @@ def register_view(records: DataFrame, name: str = DEFAULT_VIEW) -> None:
     calendar = {"incidentdate": day, "year": F.year(day), "month": F.month(day)}
     dated = records if has_calendar(records) else records.withColumns(calendar)
     typed = {"hour": parse_hour("time_text"), "lon": to_number("x"), "lat": to_number("y")}
-    dated.select(*TEXT_COLUMNS, *calendar).withColumns(typed).createOrReplaceTempView(f"typed_{name}")
+    view = dated.select(*TEXT_COLUMNS, *calendar).withColumns(typed)
+    view.createOrReplaceTempView(f"typed_{name}")
 
 
 def run_sql(

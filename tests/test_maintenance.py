@@ -122,7 +122,7 @@ def test_analyses_of_a_published_table_skip_the_other_years(spark, odd_records,
 def test_questions_about_some_months_open_no_others_and_lose_no_row(spark, odd_records, tmp_path):
     table = MonthlyTable(spark, tmp_path / "t")
     table.publish(odd_records)
-    pruning = [tally for tally in questions.standard_questions().values() if tally.months is not None]
+    pruning = [each for each in questions.standard_questions().values() if each.months is not None]
     assert len(pruning) == 8
     for tally in pruning:
         result = tally.over(table.read())
@@ -153,11 +153,12 @@ def test_a_small_feed_writes_only_a_delta_until_deltas_pile_up(spark, tmp_path):
     for number, kind, record_id in changes:
         sent = message(number, f"2019-07-0{number}", kind, record_id, category="NEW")
         table.merge(frame(spark, [sent], "incident_feed"))
-    written = [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("t/commit=*"))]
-    assert written == [1, 1, 1, 500, 1]
+    commits = sorted(tmp_path.glob("t/commit=*"))
+    assert [spark.read.parquet(str(path)).count() for path in commits] == [1, 1, 1, 500, 1]
     make_unreadable(table.superseded())
     assert table.read().count() == 500
-    assert sorted(rows(table.read().where("category = 'NEW'").select("record_id"))) == [(7,), (900,)]
+    changed = table.read().where("category = 'NEW'").select("record_id")
+    assert sorted(rows(changed)) == [(7,), (900,)]
 
 
 def test_curation_accounts_for_every_row_and_can_be_run_again(spark, tmp_path):
@@ -233,7 +234,7 @@ def test_a_storm_of_changes_to_one_record_is_spread_and_chained(spark, configure
     storm = [message(number, "2019-07-01 10:00", "update", 5) for number in range(1, 2001)]
     history = version_history(frame(spark, storm, "incident_feed"))
     found = history.withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(row.version for row in found if row.version == row.message_id) == [*range(1, 2001)]
+    assert len(found) == 2000 and all(row.version == row.message_id for row in found)
     assert [row.version for row in found if row.valid_to is None] == [2000]
     assert len({row.task for row in found}) > 1
 

@@ -65,7 +65,8 @@ def test_spare_officers_go_to_the_earliest_of_tied_hours(run_job):
 
 def test_top_categories_stop_at_five_and_compare_with_the_city(run_job):
     records = [record(category=name) for name in [*"FFaEDCBA", None]]
-    result = run_job("district_top_categories", records + [record(pddistrict="B", category="F")] * 2)
+    records += [record(pddistrict="B", category="F")] * 2
+    result = run_job("district_top_categories", records)
     expected = [("B", 1, "F", 2, 1.0, 2.5), ("MISSION", 1, "F", 2, 0.25, 0.625)]
     expected += [("MISSION", rank, name, 1, 0.125, 1.25) for rank, name in enumerate("ABCD", 2)]
     assert_same_rows(rows(result), expected)
@@ -77,7 +78,8 @@ def test_yearly_rates_are_null_without_a_positive_divisor(run_job):
         {"pddistrict": "MISSION", "officers": 8, "residents": 2000},
         {"pddistrict": "DUNES", "residents": 0},
     ]
-    result = run_job("district_yearly_rates", [*records, record(pddistrict="X")], districts=districts)
+    records.append(record(pddistrict="UNLISTED"))
+    result = run_job("district_yearly_rates", records, districts=districts)
     assert result.count() == 8
     expected = [("MISSION", 2016, 4, 2.0, 0.5, 0.25), ("DUNES", 2016, 0, None, None, None)]
     assert_same_rows(rows(result.where("year = 2016")), expected)
@@ -88,7 +90,8 @@ def test_a_record_counts_in_every_area_strictly_around_it(run_job):
     areas = [square(1, 100), square(2, 9000), square(3, -100), {"area_id": 4}]
     result = run_job("area_weekday_counts", records, areas=areas)
     assert result.count() == 28
-    assert_same_rows(rows(result.where("count > 0")), [(1, "Friday", None, 1), (2, "Friday", None, 2)])
+    expected = [(1, "Friday", None, 1), (2, "Friday", None, 2)]
+    assert_same_rows(rows(result.where("count > 0")), expected)
 
 
 def test_a_fall_that_moves_next_door_is_displacement(run_job):
@@ -97,7 +100,8 @@ def test_a_fall_that_moves_next_door_is_displacement(run_job):
         return [record(date_text=text, **at(*place)) for place in places]
 
     records = year("12/31/2017", 5, 0) + year("01/01/2018", 1, 2) + year("01/01/2019", 9, 9)
-    result = run_job("area_displacement", records, areas=[square(1, 100), square(2, 900), square(3, 0)])
+    areas = [square(1, 100), square(2, 900), square(3, 0)]
+    result = run_job("area_displacement", records, areas=areas)
     expected = [(1, 5, 1, 1, 3, 2, 2, -2.0, -0.5), (2, 8, 6, 0, 0, 0, 0, None, None)]
     assert_same_rows(rows(result), expected)
 
@@ -141,7 +145,7 @@ def test_hot_spot_scores_allow_for_the_smaller_neighbourhoods_at_the_edge(run_jo
 
 def test_the_nearest_of_two_stations_in_one_place_is_the_first_by_name(run_job):
     stations = {"B": point(0, 0), "A": point(0, 0), "C": point(1000, 0), "D": (None, 37.76)}
-    districts = [dict(pddistrict=name, station_x=x, station_y=y) for name, (x, y) in stations.items()]
+    districts = [dict(pddistrict=s, station_x=x, station_y=y) for s, (x, y) in stations.items()]
     records = [record(**at(30, 40)), record(**at(0, -150)), record(pddistrict=None, **at(900, 0))]
     expected = [("MISSION", "A", 2, 100.0, 150.0), (None, "C", 1, 100.0, 100.0)]
     assert_same_rows(rows(run_job("nearest_station_load", records, districts=districts)), expected)
@@ -151,7 +155,8 @@ def test_a_long_diagonal_of_dense_cells_is_one_region(run_job):
     chain = [row for step in range(58) for row in in_cell(step, 57 - step, 2)]
     result = run_job("hotspot_regions", chain + in_cell(58, 0, 1) + in_cell(59, 0, 3))
     regions = result.groupBy("region_x", "region_y", "region_cells", "region_count").count()
-    assert_same_rows(rows(regions), [(_WEST, _SOUTH + 57, 58, 116, 58), (_WEST + 59, _SOUTH, 1, 3, 1)])
+    expected = [(_WEST, _SOUTH + 57, 58, 116, 58), (_WEST + 59, _SOUTH, 1, 3, 1)]
+    assert_same_rows(rows(regions), expected)
 
 
 def test_a_long_street_of_thefts_is_one_cluster_with_a_border_and_noise(run_job):
@@ -182,8 +187,8 @@ def test_a_near_repeat_needs_an_earlier_day_within_the_week(run_job):
 def test_outbreaks_are_the_best_of_all_squares_and_spans(run_job):
     chance, monday = random.Random(18), date(1969, 12, 15)
     counts = np.zeros((80, 60, 9), int)
-    for _ in range(300):
-        counts[chance.randrange(9), 59 - chance.randrange(9), chance.choice([0, 1, 2, 4, 5, 8])] += 1
+    for week in chance.choices([0, 1, 2, 4, 5, 8], k=300):
+        counts[chance.randrange(9), 59 - chance.randrange(9), week] += 1
     counts[0, 59, 2] += 9
     counts[[40, 42], 30, 4] += 4
     records = [
@@ -202,6 +207,6 @@ def test_outbreaks_are_the_best_of_all_squares_and_spans(run_job):
                 rest = (total - count) * log((total - count) / (total - expected))
                 score = count * log(count / expected) + rest
                 if score > best.get(week, [0])[-1]:
-                    start = monday + timedelta(7 * week)
-                    best[week] = (start, _WEST + x, _SOUTH + y, radius, weeks, count, expected, score)
+                    place = monday + timedelta(7 * week), _WEST + x, _SOUTH + y
+                    best[week] = (*place, radius, weeks, count, expected, score)
     assert_same_rows(rows(run_job("space_time_outbreaks", records)), best.values())

@@ -27,7 +27,8 @@ def test_concentration_counts_an_exact_half_and_is_zero_for_an_even_spread(run_j
 
 
 def test_streets_come_from_blocks_and_corners_in_any_case(run_job):
-    addresses = [" 100 block of a st", "A ST / B AV", "b av/a st ", "A ST / A ST", "/ C", "PIER", None]
+    addresses = [" 100 block of a st", "A ST / B AV", "b av/a st ", "A ST / A ST", "/ C"]
+    addresses += ["PIER", None]
     expected = [("A ST", 1, 3), ("B AV", 0, 2), ("C", 0, 1)]
     assert_same_rows(rows(run_job("street_counts", at_addresses(addresses))), expected)
 
@@ -83,7 +84,8 @@ def test_a_profile_counts_code_points_and_copes_with_a_column_of_nulls(run_job):
     result = run_job("column_profile", [record(category=value, x=None) for value in values])
     profiles = {row[0]: row[1:] for row in rows(result)}
     assert len(profiles) == 12
-    assert (profiles["category"], profiles["x"]) == ((3, 2, 5, 3, "B", 2), (10, 0, 0, None, None, 0))
+    assert profiles["category"] == (3, 2, 5, 3, "B", 2)
+    assert profiles["x"] == (10, 0, 0, None, None, 0)
 
 
 def test_only_finite_decimal_text_is_a_number(spark, run_job):

@@ -99,7 +99,8 @@ def test_corrections_store_each_message_once_and_survive_a_stop(spark, tmp_path,
         inbox.deliver(messages)
         return records.quick_corrections(inbox.stream(), str(tmp_path / "out")).catch_up()
 
-    insert, change = message(1, "2019-07-01 23:00", "insert", 7), message(2, "2019-07-02", "delete", 7)
+    insert = message(1, "2019-07-01 23:00", "insert", 7)
+    change = message(2, "2019-07-02", "delete", 7)
     catch_up(change, message(3, "2019-06-01", "insert", 8))
     (far_away,) = tmp_path.glob("out/messages/*/day=18048/*.parquet")
     content = far_away.read_bytes()

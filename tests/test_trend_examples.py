@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, rows
 
 
 def dated(counts: dict[str | None, int], **values) -> list[dict]:
-    return [record(date_text=text, **values) for text, count in counts.items() for _ in range(count)]
+    return [record(date_text=text, **values) for text, n in counts.items() for _ in range(n)]
 
 
 def monthly(first_year: int, counts: list[int], **values) -> list[dict]:
@@ -47,7 +47,8 @@ def test_category_shift_splits_at_the_turn_of_the_year(run_job):
 
 def test_a_straight_series_is_fitted_exactly_and_a_flat_one_explains_nothing(run_job):
     records = monthly(2015, list(range(48))) + monthly(2015, [2] * 48, pddistrict=None)
-    expected = [("MISSION", "BURGLARY", 1128, 1.0, 0.0, 1.0), (None, "BURGLARY", 96, 0.0, 2.0, None)]
+    expected = [("MISSION", "BURGLARY", 1128, 1.0, 0.0, 1.0)]
+    expected += [(None, "BURGLARY", 96, 0.0, 2.0, None)]
     assert_same_rows(rows(run_job("category_trend_fit", records)), expected)
 
 
@@ -90,7 +91,8 @@ def test_an_observance_is_set_against_its_weekday_even_across_years(run_job):
         {"observance_id": 2, "month_day": "02/29"},
     ]
     records = dated({"12/31/2018": 3, "01/28/2019": 2, "02/04/2019": 7, "12/30/2018": 7})
-    expected = [(1, date(2018, 12, 31), "EVE", 3, 0.25, 12.0), (2, date(2016, 2, 29), None, 0, 0.0, None)]
+    expected = [(1, date(2018, 12, 31), "EVE", 3, 0.25, 12.0)]
+    expected += [(2, date(2016, 2, 29), None, 0, 0.0, None)]
     assert_same_rows(rows(run_job("observance_uplift", records, observances=observances)), expected)
 
 
@@ -104,7 +106,8 @@ def test_downtown_boxes_need_a_real_and_stated_sunday_and_exclude_their_edges(ru
 
 
 def test_the_three_readings_of_a_month_are_reconciled(run_job):
-    records = dated({"02/01/2016": 1, "2/1/2016": 2, "02/30/2016": 4, "02/01/2016 9:30": 8, None: 1})
+    records = dated({"02/01/2016": 1, "2/1/2016": 2, "02/30/2016": 4, "02/01/2016 9:30": 8})
+    records += dated({None: 1})
     result = run_job("monthly_variant_reconciliation", records + dated({"03/01/2016": 1}))
     assert result.where("agree").count() == 47
     assert rows(result.where("NOT agree")) == [(2016, 2, 13, 7, 1, False)]
