@@ -5,6 +5,7 @@ in clean ones. Any rare word of a toxic document looks like that too. So cues ar
 and a document counts for less with every chosen cue that already explains its label.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,21 +16,25 @@ from pyspark.sql import functions as F
 from blotter.llm.batches import find_in, owners, run_bounds, slices
 from blotter.llm.crf import tagger_words, word_features
 
-# A cue must occur this much more often in unexplained toxic documents than in clean ones. A word
+# A cue is supposed to multiply the odds that its document is toxic by this much. Its occurrences
+# must support that over mere chance by a log-likelihood ratio of at least the second number. A word
 # that a document repeats occurs in it once.
-_LEAST_SURPLUS = 3.5
+_ODDS_RATIO, _LEAST_EVIDENCE = 72, 7.0
 
 # What is left of a document's say after a cue in it has been chosen.
 _DISCOUNT = 0.7
 
 
-def with_word_tags(labelled: DataFrame, max_candidates: int = 50_000) -> DataFrame:
+def with_word_tags(
+    labelled: DataFrame, max_candidates: int = 50_000, max_occurrences: int = 1_000_000
+) -> DataFrame:
     """For rows of ``doc_id``, UTF-8 ``text`` and ``toxic``: the ``tags`` of the words.
 
-    A word is tagged if it has a cue and its document is toxic. The input must be a bounded sample:
-    which candidate cues each of its toxic documents has is collected.
+    A word is tagged if it has a cue and its document is toxic. Cues are chosen from the likeliest
+    ``max_candidates``, or from as many of these as have ``max_occurrences`` in toxic documents,
+    since those occurrences are collected.
     """
-    cues = _choose_cues(labelled, max_candidates)
+    cues = _choose_cues(labelled, *_candidates(labelled, max_candidates, max_occurrences))
 
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -42,19 +47,30 @@ def with_word_tags(labelled: DataFrame, max_candidates: int = 50_000) -> DataFra
     return labelled.mapInArrow(tag, "doc_id long, text binary, tags array<boolean>")
 
 
-def _choose_cues(labelled: DataFrame, max_candidates: int) -> np.ndarray:
-    candidates = (
+def _candidates(labelled: DataFrame, most: int, occurrences: int) -> tuple:
+    """Sorted features, the evidence against each, and the evidence in one toxic occurrence."""
+    sizes = (F.expr(f"sum(if({side}, length(text), 0)) + 1") for side in ("toxic", "NOT toxic"))
+    odds = labelled.select(F.try_divide(*sizes)).first()[0] or 1
+    loss = math.log((1 + _ODDS_RATIO * odds) / (1 + odds))
+    gain = math.log(_ODDS_RATIO) - loss
+    likeliest = (
         labelled.mapInArrow(_feature_counts, "feature long, toxic long, clean long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(f"toxic - clean >= {_LEAST_SURPLUS}")
-        .orderBy(F.expr("clean - toxic"), "feature")
-        .limit(max_candidates)
+        .withColumn("evidence", gain * F.col("toxic") - loss * F.col("clean"))
+        .where(F.col("evidence") >= _LEAST_EVIDENCE)
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(most)
         .toArrow()
     )
-    order = np.argsort(features := candidates["feature"].to_numpy().view(np.uint64))
-    features, clean = features[order], candidates["clean"].to_numpy()[order].astype(float)
+    likeliest = likeliest.filter(likeliest["toxic"].to_numpy().cumsum() <= occurrences)
+    order = np.argsort(features := likeliest["feature"].to_numpy().view(np.uint64))
+    return features[order], loss * likeliest["clean"].to_numpy()[order], gain
 
+
+def _choose_cues(
+    labelled: DataFrame, features: np.ndarray, against: np.ndarray, gain: float
+) -> np.ndarray:
     def holdings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             described, word, row = _occurrences(batch)
@@ -68,9 +84,9 @@ def _choose_cues(labelled: DataFrame, max_candidates: int) -> np.ndarray:
     ids, document = np.unique(ids, return_inverse=True)
     say, chosen = np.ones(len(ids)), []
     while len(cue):
-        surplus = np.bincount(cue, say[document], len(features)) - clean
-        best = surplus.round(6).argmax()
-        if surplus[best] < _LEAST_SURPLUS:
+        evidence = gain * np.bincount(cue, say[document], len(features)) - against
+        best = evidence.round(6).argmax()
+        if evidence[best] < _LEAST_EVIDENCE:
             break
         chosen.append(best)
         say[document[cue == best]] *= _DISCOUNT

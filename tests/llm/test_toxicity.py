@@ -34,7 +34,8 @@ def test_a_very_long_and_very_sure_chain_does_not_overflow():
     assert (forward_backward(logits, np.full(400_000, 8.0))[0].round() == (logits > 0)).all()
 
 
-def test_planted_words_are_found_at_their_offsets(spark):
+@pytest.mark.parametrize("every", [5, 2], ids=["few_toxic", "half_toxic"])
+def test_planted_words_are_found_at_their_offsets(spark, every):
     chance = random.Random(13)
 
     def text(insults: list[str]) -> str:
@@ -43,8 +44,9 @@ def test_planted_words_are_found_at_their_offsets(spark):
             words.insert(chance.randrange(len(words)), insult)
         return " ".join(words)
 
-    training = [(n, text(chance.choices(_INSULTS[:-1], k=3 * (n % 5 == 0)))) for n in range(400)]
-    labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(1, None), (0, 1), (None, 1), (999, 1)]
+    labels = [(number, int(number % every == 0)) for number in range(400)]
+    training = [(n, text(chance.choices(_INSULTS[:-1], k=3 * label))) for n, label in labels]
+    labels += [(1, None), (0, 1), (None, 1), (999, 1)]
     model = fit_toxicity(documents(spark, training), frame(spark, labels, "doc_id long, toxic int"))
 
     toxic = [text(chance.choices(_INSULTS, k=3)) for _ in range(30)]
