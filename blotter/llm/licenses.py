@@ -71,14 +71,15 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and up to 1.")
-    scanner = _Scanner(default_templates() if templates is None else templates, threshold, gap_words)
+    templates = default_templates() if templates is None else templates
+    scanner = _Scanner(templates, threshold, gap_words)
     return texts_of(documents, id_col, text_col).mapInArrow(scanner.scan, _MATCHES)
 
 
 class _Scanner:
     def __init__(self, templates: Sequence[tuple[str, str]], threshold: float, gap: int) -> None:
         self._names = pa.array([name for name, _ in templates], pa.string())
-        words, bigrams = _normalised(pa.array([text.encode() for _, text in templates], pa.binary()))
+        words, bigrams = _normalised(pa.array([text for _, text in templates], pa.string()))
         self._sets = [set(own[1:].tolist()) for own in np.split(bigrams, words.offsets[1:-1])]
         if not all(self._sets):
             raise ValueError("There must be templates, and each needs at least two words.")

@@ -9,7 +9,6 @@ No source is ever sorted in one task. Its rows are ranked in about as many bands
 rows. Only the table with one row per source passes through a single window.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 

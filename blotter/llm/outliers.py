@@ -106,7 +106,7 @@ def _ring_moments(
     Before there is an estimate, distances are from the median of the vector's own random block.
     """
     size = len(spreads)
-    pieces = (batch[start : start + 128] for batch in batches for start in range(0, len(batch), 128))
+    pieces = (batch[at : at + 128] for batch in batches for at in range(0, len(batch), 128))
     for blocks in pieces:
         totals = defaultdict(lambda: np.zeros((len(_RINGS) + 1, size + 1, size + 1)))
         for block in blocks.to_struct_array():

@@ -56,8 +56,8 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
     while change > 1e-7:
         personal = counts * model.posterior(patterns)
         right = personal @ (patterns > 0) + (counts - personal) @ (patterns < 0)
-        cast = counts @ (patterns != 0)
-        accuracies = np.maximum((right + _PRIOR_VOTES * _PRIOR_ACCURACY) / (cast + _PRIOR_VOTES), 0.5)
+        cast = counts @ (patterns != 0) + _PRIOR_VOTES
+        accuracies = np.maximum((right + _PRIOR_VOTES * _PRIOR_ACCURACY) / cast, 0.5)
         share = (personal.sum() + _PRIOR_VOTES / 2) / (counts.sum() + _PRIOR_VOTES)
         change = np.abs(accuracies - model.accuracies).max() + abs(share - model.share)
         model = LabelModel(accuracies, share)

@@ -54,7 +54,7 @@ def docs(request, spark, tmp_path_factory):
         "wordless": [None, "", " \n"],
         "awkward": [prose(chance, 90), *ODD_TEXTS, prose(chance, 400_000)],
     }[request.param]
-    made = [(n, text, [None, "en"][n % 2], ["a", None][n % 2], n % 2) for n, text in enumerate(texts)]
+    made = [(n, t, [None, "en"][n % 2], ["a", None][n % 2], n % 2) for n, t in enumerate(texts)]
     made += [*made[:2], (None,) * 5, (None, "no id", "en", "a", 1)] if made else []
     table = frame(spark, made, _SCHEMA).select("*", *(F.lit("x").alias(c) for c in _CLASHING))
     path = str(tmp_path_factory.mktemp("awkward") / "documents.parquet")

@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from blotter.llm.__main__ import main
 from blotter.llm.exact_duplicates import exact_duplicates
-from blotter.llm.jobs import EXACT_COPIES_SQL, exact_copies
+from blotter.llm.jobs import EXACT_COPIES_SQL
 from blotter.llm.trie import PatriciaTrie, Terminal
 from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.faults import failing_once
@@ -58,5 +59,7 @@ def test_groups_match_a_dictionary(spark, keep, trie_bytes):
     assert_same_rows(rows(found), expected)
 
 
-def test_the_sample_corpus_matches_its_sql(spark, sample_dir):
-    assert_matches_sql(exact_copies(spark, sample_dir), EXACT_COPIES_SQL, sample_dir)
+def test_the_command_line_writes_what_the_sql_says(spark, sample_dir, tmp_path):
+    out = str(tmp_path / "out")
+    main(["exact_copies", "--data", sample_dir, "--out", out])
+    assert_matches_sql(spark.read.parquet(out), EXACT_COPIES_SQL, sample_dir)

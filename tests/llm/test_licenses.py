@@ -26,7 +26,8 @@ def test_every_template_is_told_from_all_the_others(spark):
     chance, templates = random.Random(14), default_templates()
     commented = [re.sub(r"\s+", "\n # ", text.upper()).strip(".") for _, text in templates]
     texts = [f"é😀 {prose(chance, 40)} x {text} x {prose(chance, 40)}" for text in commented]
-    for (name, _), notice, text, [match] in zip(templates, commented, texts, matches_of(spark, texts)):
+    found = matches_of(spark, texts)
+    for (name, _), notice, text, [match] in zip(templates, commented, texts, found):
         assert (match.license, match.dice) == (name, 1)
         assert text[match.start : match.end] == notice.strip("/")
 
@@ -53,7 +54,8 @@ def test_pruning_loses_no_edited_text_that_reaches_the_threshold(spark):
     texts = []
     for _ in range(200):
         words = chance.choice(list(templates.values())).split()
-        texts.append(" ".join(w if chance.random() > 0.08 else f"x{n}" for n, w in enumerate(words)))
+        edited = (word if chance.random() > 0.08 else f"x{n}" for n, word in enumerate(words))
+        texts.append(" ".join(edited))
 
     found = matches_of(spark, texts, templates=list(templates.items()))
     for text, matches in zip(texts, found):
