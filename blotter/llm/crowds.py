@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from blotter.llm.batches import find_in, flat_bytes, offsets_of, owners, slices, sums
 from blotter.llm.exchange import map_with_answers, merge_across_chunks, merged_values, store_chunks
 from blotter.llm.shingles import Similarity
-from blotter.operators.joins import broadcast_if_few
+from blotter.operators.joins import broadcast_if_few, broadcast_if_small
 from blotter.workspace import counted_checkpoint
 
 # Stands for "several components". Where it is a real component too, that only prunes less.
@@ -68,7 +68,7 @@ def _crowds(members: DataFrame) -> DataFrame:
         .where("n > 1")
     )
     columns = ["crowd", "doc_id", "n_shingles", "component"]
-    return members.join(divided, "region").select(*columns).distinct()
+    return members.join(broadcast_if_small(divided), "region").select(*columns).distinct()
 
 
 def _foreign_shingles(crowds: DataFrame, rows: int, sets: DataFrame) -> DataFrame:

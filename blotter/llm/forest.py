@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.batches import lists_of, scramble, slices
 from blotter.llm.shingles import Similarity
+from blotter.operators.joins import broadcast_if_small
 from blotter.operators.ranking import top_per_group
 from blotter.workspace import store
 
@@ -86,7 +87,7 @@ class Forest:
         labels = signed.select("doc_id", "n_shingles", F.inline("labels"))
         sizes = labels.groupBy("region").count().where("count > 1")
         regions = sizes.select("region", (F.col("count") > self.leaf_size).alias("crowded"))
-        return store(labels.join(regions, "region"), "forest")
+        return store(labels.join(broadcast_if_small(regions), "region"), "forest")
 
     def candidates(self, entries: DataFrame, similarity: Similarity) -> DataFrame:
         """Pairs ``a`` < ``b`` that are worth a comparison; a set has a bounded number per tree.

@@ -18,7 +18,7 @@ from blotter.llm.forest import Forest
 from blotter.llm.shingles import Similarity, confirmed, shingle_sets
 from blotter.operators.components import components
 from blotter.operators.joins import broadcast_if_small
-from blotter.workspace import store
+from blotter.workspace import release_unused, store
 
 
 def near_duplicates(
@@ -52,12 +52,10 @@ def near_duplicates(
     entries = forest.entries(distinct)
     in_company = broadcast_if_small(entries.select("doc_id").distinct())
     sets = store(shingle_sets(texts.join(in_company, "doc_id", "semi"), similarity), "shingles")
-    links = store(confirmed(forest.candidates(entries, similarity), sets, similarity), "links")
-    near = broadcast_if_small(components(links), store=False)
+    near = _merged(confirmed(forest.candidates(entries, similarity), sets, similarity))
 
     crowded = _relabelled(entries.where("crowded").withColumn("component", F.col("doc_id")), near)
-    bridges = remaining_links(crowded, sets, similarity, block_shingles)
-    bridged = broadcast_if_small(components(bridges), store=False)
+    bridged = _merged(remaining_links(crowded, sets, similarity, block_shingles))
 
     classes = distinct.select("set_key", F.col("doc_id").alias("component"))
     return (
@@ -67,6 +65,15 @@ def near_duplicates(
     )
 
 
+def _merged(links: DataFrame) -> DataFrame:
+    """The components of the links, ready to be joined. What led to either is released."""
+    links = store(links, "links")
+    release_unused(links.sparkSession)
+    merged = components(links)
+    release_unused(links.sparkSession)
+    return broadcast_if_small(merged, store=False)
+
+
 def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
     """The rows with each ``component`` that is a node of ``merged`` replaced by its new one."""
     joined = rows.join(merged.toDF("component", "merged"), "component", "left")
