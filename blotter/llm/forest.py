@@ -23,7 +23,8 @@ from blotter.operators.ranking import top_per_group
 from blotter.workspace import store
 
 _DIGITS, _DIGIT_BITS = 10, 6
-_SIGNED = "doc_id long, n_shingles long, set_key binary, labels array<struct<region long, path long>>"
+_SIGNED = """doc_id long, n_shingles long, set_key binary,
+    labels array<struct<region long, path long>>"""
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class Forest:
         neighbours: How many of its neighbours in crowded regions each set is first compared with.
     """
 
-    miss_rate: float = 1e-4
+    miss_rate: float = 1e-6
     least_depth: int = 5
     leaf_size: int = 8
     neighbours: int = 4
