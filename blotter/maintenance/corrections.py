@@ -96,31 +96,35 @@ class MonthlyCounts:
     Args:
         originals: The records as first published. They are counted once, and after that only
             looked up for the records that a feed changes for the first time.
+        compact_after: The number of commits at which the ledger of applied messages is folded.
     """
 
-    def __init__(self, spark: SparkSession, path: str, originals: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, originals: DataFrame, compact_after: int = 30
+    ) -> None:
         self._first_counts = VersionedTable(spark, f"{path}/first")
         self._counts = VersionedTable(spark, f"{path}/counts")
         self._applied = VersionedTable(spark, f"{path}/applied")
         self._originals = originals
+        self._compact_after = compact_after
 
     def refresh(self, feed: DataFrame) -> None:
         """Take away what the changed records counted for, and add what they count for now."""
         if not self._first_counts.exists():
             self._first_counts.replace(_total(_contribution(self._originals, 1)))
-        current = self._counts.version()
         messages = feed.select(*_APPLIED_COLUMNS)
-        applied = self._applied.read(as_of=current) if current >= 0 else messages.limit(0)
+        applied = self._applied_before(messages)
 
         # The counts are committed last. Messages stored by a run that stopped before that carry a
         # version which the counts never get, so they are never read.
-        version = max(current, self._applied.version()) + 1
-        self._applied.replace(latest_messages(applied.union(messages)), version)
+        version = max(self._counts.version(), self._applied.version()) + 1
+        self._applied.append(latest_messages(applied.union(messages)), version)
+        latest = self._applied.read_commits(self._applied.live_commits()[-1:])
 
         first_changed = messages.select("record_id").subtract(applied.select("record_id"))
         replaced = self._originals.join(broadcast_if_small(first_changed), "record_id", "left_semi")
         changes = (
-            _contribution(self._applied.read().where(NOT_DELETED), 1)
+            _contribution(latest.where(NOT_DELETED), 1)
             .union(_contribution(applied.where(NOT_DELETED), -1))
             .union(_contribution(replaced, -1))
         )
@@ -140,6 +144,19 @@ class MonthlyCounts:
             .agg(F.sum("old").alias("count_before"), F.sum("new").alias("count_after"))
         )
 
+    def _applied_before(self, messages: DataFrame) -> DataFrame:
+        """The last message that the counts reflect, for each record that these messages name."""
+        counted = self._counts.versions()
+        live = self._applied.live_commits()
+        commits = [each for each in live if each.kind == "replace" or each.version in counted]
+        if not commits:
+            return messages.limit(0)
+        ledger = self._applied.read_commits(commits)
+        if len(commits) >= self._compact_after:
+            self._applied.replace(latest_messages(ledger))
+        named = broadcast_if_small(messages.select("record_id").distinct())
+        return latest_messages(ledger.join(named, "record_id", "left_semi"))
+
 
 def _contribution(records: DataFrame, sign: int) -> DataFrame:
     counted = with_calendar(records).where("year IS NOT NULL")

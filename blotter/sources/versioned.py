@@ -44,6 +44,10 @@ class VersionedTable:
         """The number of the newest commit; -1 before the first."""
         return next((commit.version for commit in self._newest_first()), -1)
 
+    def versions(self) -> set[int]:
+        """The numbers of all commits ever made, superseded ones included."""
+        return {commit.version for commit in self._newest_first()}
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self.version() >= 0

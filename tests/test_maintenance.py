@@ -218,12 +218,12 @@ def test_counts_can_be_refreshed_in_any_order_and_after_a_stop(
     spark, odd_dir, odd_records, odd_feed, tmp_path
 ):
     first, *others = in_pieces(odd_feed)
-    counts = MonthlyCounts(spark, tmp_path / "t", odd_records)
+    counts = MonthlyCounts(spark, tmp_path / "t", odd_records, compact_after=2)
     counts.refresh(first)
     never_applied = frame(spark, [message(9999, "2030-01-01", "delete", 1)], "incident_feed")
     with stop_before_commit("counts"), pytest.raises(Stopped):
         counts.refresh(never_applied)
-    for piece in others:
+    for piece in [*others, first]:
         counts.refresh(piece)
         make_unreadable(VersionedTable(spark, tmp_path / "t" / "counts").superseded())
         assert_matches_sql(counts.restatement(), REFRESH_MONTHLY_COUNTS_SQL, odd_dir)
