@@ -1,8 +1,9 @@
 """Toxic spans and document scores from a conditional random field.
 
 Training works on a bounded sample of labelled documents. Their labels are passed down to words, the
-field learns to tag those, and a logistic curve learns to turn the sum of a text's marginals, its
-expected number of toxic words, into a probability. Scoring is one pass without a shuffle.
+field learns to tag those, and a logistic curve turns a text's marginals into a probability.
+They are squared and added up, so that a sure word counts as one and faint doubts about thousands of
+words count as nothing. Scoring is one pass without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -45,7 +46,7 @@ class ToxicityModel:
         each get a result, and rows without an id are left out.
 
         Returns:
-            ``doc_id``; ``score``, from 0 to 1; ``n_words``; the expected number of ``toxic_words``;
+            ``doc_id``; ``score``, from 0 to 1; ``n_words``; that soft count of ``toxic_words``;
             and ``spans``, the runs of words that are likelier toxic than not, each with ``start``
             and exclusive ``end`` in code points and the mean ``probability`` of its words.
         """
@@ -53,7 +54,7 @@ class ToxicityModel:
 
     def _score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words, marginals in self.tagger.marginals(batches):
-            n_words, toxic_words = np.diff(words.offsets), sums(marginals, words.offsets)
+            n_words, toxic_words = np.diff(words.offsets), sums(marginals**2, words.offsets)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -106,8 +107,8 @@ def fit_toxicity(
 
 
 def _evidence(n_words: np.ndarray, toxic_words: np.ndarray) -> np.ndarray:
-    """What the curve weighs. Length counts because long texts gather more stray marginals."""
-    length = np.log1p(n_words / 1000)
+    """What the curve weighs. Length counts because long texts gather more stray words."""
+    length = np.log1p(n_words / 10_000)
     return np.column_stack([np.ones(len(n_words)), np.log1p(toxic_words), length])
 
 

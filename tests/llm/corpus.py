@@ -3,9 +3,12 @@
 import random
 import re
 from collections.abc import Iterable
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SYLLABLES = "ba de ki lo mu na pe ri so tu vé wa xi yo zü an en in on un".split()
 _COMMON = "the of and to in a is it".split()
@@ -43,19 +46,17 @@ def invented_words(chance: random.Random, count: int) -> list[str]:
 
 def prose(chance: random.Random, count: int) -> str:
     """So many random words, in sentences and paragraphs."""
-    words, parts = invented_words(chance, count), []
-    while words:
-        length = chance.randint(5, 18)
-        parts.append(" ".join(words[:length]).capitalize() + chance.choice([". ", ". ", ".\n"]))
-        words = words[length:]
+    words, parts = iter(invented_words(chance, count)), []
+    while sentence := " ".join(islice(words, chance.randint(5, 18))):
+        parts.append(sentence.capitalize() + chance.choice([". ", ". ", ".\n"]))
     return "".join(parts).strip()
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """The rows in three partitions."""
-    names = [field.split()[0] for field in schema.split(",")]
-    table = pa.Table.from_pylist([dict(zip(names, row)) for row in rows])
-    return spark.createDataFrame(table if len(table) else [], schema).repartition(3)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table, schema).repartition(3)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
