@@ -2,7 +2,8 @@
 
 1. One pass over the texts stores every candidate span with the labelers' votes and its features.
 2. The patterns of votes are counted over the whole corpus, and expectation-maximisation estimates
-   from their agreement alone how reliable each labeler is.
+   from their agreement how reliable each labeler is. Each kind has its own estimates, so a flood
+   of false candidates of one kind cannot discredit the labelers of another.
 3. Each candidate's posterior is a soft label, from which a logistic classifier learns. It sees the
    span's shape and neighbours as well as the votes, and has the last word on all but base spans.
 """
@@ -14,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.batches import as_list, lists_of, slices, texts_of
 from blotter.llm.learning import Adagrad, bounded_sample, sigmoid
-from blotter.llm.pii_rules import CONTEXT_CHARACTERS, LABELERS, candidates, votes
+from blotter.llm.pii_rules import CONTEXT_CHARACTERS, KINDS, LABELERS, candidates, votes
 from blotter.workspace import store
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -47,14 +49,15 @@ class LabelModel:
         return sigmoid(patterns @ weights + np.log(self.share / (1 - self.share)))
 
 
-def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
-    """Estimate reliabilities without any true label, from rows of votes and how often each occurs.
+def fit_label_model(patterns: np.ndarray, counts: np.ndarray, sure: np.ndarray) -> LabelModel:
+    """Estimate reliabilities from rows of votes and how often each occurs.
 
-    No labeler is taken to be worse than chance, which rules out the mirror image of the answer.
+    The rows marked ``sure`` are known to be personal; there need not be any. No labeler is taken to
+    be worse than chance, which rules out the mirror image of the answer.
     """
     model, change = LabelModel(np.full(patterns.shape[1], _PRIOR_ACCURACY), 0.5), 1.0
     while change > 1e-7:
-        personal = counts * model.posterior(patterns)
+        personal = counts * np.where(sure, 1, model.posterior(patterns))
         right = personal @ (patterns > 0) + (counts - personal) @ (patterns < 0)
         cast = counts @ (patterns != 0) + _PRIOR_VOTES
         accuracies = np.maximum((right + _PRIOR_VOTES * _PRIOR_ACCURACY) / cast, 0.5)
@@ -126,15 +129,21 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def _fit_classifier(spans: DataFrame, max_spans: int, epochs: int = 30) -> np.ndarray:
-    """The weights of the hashed features. There are at most 3 ** labelers patterns of votes."""
-    counted = spans.groupBy("votes").count().toArrow()
-    label_model = fit_label_model(
-        _matrix(counted["votes"].combine_chunks(), len(LABELERS)), counted["count"].to_numpy()
-    )
+    """The weights of the hashed features. A kind has at most 3 ** labelers patterns of votes."""
+    counted = spans.groupBy("kind", "votes", "base").count().toArrow()
     key = ["doc_id", "kind", "start"]
-    sample = bounded_sample(spans, key, F.lit(1), max_spans)
-    sample = sample.select("votes", "features", F.hash(*key).alias("lot")).toArrow().sort_by("lot")
-    labels = label_model.posterior(_matrix(sample["votes"].combine_chunks(), len(LABELERS)))
+    sample = bounded_sample(spans, key, F.lit(1), max_spans).withColumn("lot", F.hash(*key))
+    sample = sample.select("kind", "votes", "features", "lot").toArrow().sort_by("lot")
+
+    def votes_of(table: pa.Table) -> np.ndarray:
+        return _matrix(table["votes"].combine_chunks(), len(LABELERS))
+
+    labels = np.zeros(len(sample))
+    for kind in KINDS:
+        own = counted.filter(pc.equal(counted["kind"], kind))
+        fitted = fit_label_model(votes_of(own), own["count"].to_numpy(), own["base"].to_numpy())
+        drawn = pc.equal(sample["kind"], kind).to_numpy()
+        labels[drawn] = fitted.posterior(votes_of(sample)[drawn])
     features = _matrix(sample["features"].combine_chunks(), _FEATURES)
 
     model = Adagrad(_HASHED, rate=0.5)
@@ -159,7 +168,7 @@ def _describe(text: str, kind: str, start: int, end: int, base: bool) -> tuple:
     shape = re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", re.sub(r"[0-9]+", "9", span)))
     features = [
         *(f"{labeler} {vote}" for labeler, vote in zip(LABELERS, cast)),
-        f"votes {cast}",
+        f"{kind} voted {cast}",
         kind,
         f"{kind} like {shape}",
         f"after {before.lower().split()[-1:]}",

@@ -108,9 +108,9 @@ KINDS = {
     ),
     "card": _Kind(
         loose=r"(?<![\w.])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?!\w)",
-        strict=r"[0-9]{4}([ .-]?)[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{1,7})?",
+        strict=r"[0-9]{4}([ .-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{1,7})?",
         cue="amex|card|carte|karte|mastercard|tarjeta|visa",
-        listed=r"^(?:2[2-7]|3[04-8]|4|5[1-5]|6)",
+        listed=r"^(?:2[2-7]|3[04-8]|4|5[1-5]|6011|6[245])",
         valid=_is_card,
     ),
     "phone": _Kind(

@@ -64,7 +64,7 @@ def test_reliabilities_are_recovered_without_labels():
     truth = np.where(chance.random((50_000, 1)) < 0.3, 1, -1)
     cast = np.where(chance.random((50_000, 4)) < accuracies, truth, -truth)
     cast *= chance.random(cast.shape) < 0.7
-    model = fit_label_model(*np.unique(cast, axis=0, return_counts=True))
+    model = fit_label_model(*np.unique(cast, axis=0, return_counts=True), sure=False)
     assert model.accuracies == pytest.approx(accuracies, abs=0.02)
     assert model.share == pytest.approx(0.3, abs=0.02)
 
@@ -88,6 +88,9 @@ def test_the_classifier_adds_personal_spans_and_leaves_look_alikes(spark):
     chance = random.Random(12)
     cases |= {text: text for text in (prose(chance, 80) for _ in range(20))}
 
+    # A flood of false names must not drown the other kinds.
+    cases |= {text: text for text in ["Spam " * 9000]}
+
     corpus = documents(spark, enumerate(list(cases) * 5))
     found = personal_spans(corpus).join(corpus, "doc_id")
     cleaned = found.select("text", redacted(F.col("text"), F.col("spans"))).collect()
@@ -95,10 +98,11 @@ def test_the_classifier_adds_personal_spans_and_leaves_look_alikes(spark):
     assert dict(cleaned) == cases
 
 
-def test_the_sample_corpus_keeps_every_base_span(spark, sample_dir):
+def test_the_sample_corpus_keeps_every_base_span_and_gains_its_secrets(spark, sample_dir):
     texts = dict(query(sample_dir, "SELECT doc_id, text FROM documents"))
     for row in personal_data(spark, sample_dir).collect():
-        spans = defined_spans(texts.pop(row.doc_id))
+        spans = defined_spans(text := texts.pop(row.doc_id))
+        assert row.spans.count("secret") == len(re.findall('(?i)token = "', text))
         named = [":".join(map(str, span)) for span in spans]
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
         assert row.base_sha256 == hashlib.sha256(",".join(named).encode()).hexdigest()
