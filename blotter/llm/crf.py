@@ -67,7 +67,7 @@ def forward_backward(logits: np.ndarray, couplings: np.ndarray) -> tuple[np.ndar
 def _recurrence(b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
     """All of ``r = (b + d * r') / (1 + c * r')``, where r' is the value before and starts at 0.
 
-    Two such steps make one of the same form, so the chain halves in every round of array work.
+    Two such steps make one of the same form, so the chain halves with every pass over the arrays.
     """
     values = b.copy()
     if len(b) > 1:

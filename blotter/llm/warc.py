@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,30 +23,42 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import slices, texts_of
+from blotter.llm.batches import slices
 from blotter.operators.joins import broadcast_if_small
 from blotter.sources.files import Folder
 
 _MIB = 1024 * 1024
+_STREAM_BYTES = 256 * 1024
 _GZIP = 16 + zlib.MAX_WBITS
 _RECORD_ID = "urn:page:"
 _NO_URL = "about:blank"
 _URL_MARKS = "%/:?#[]@!$&'()*+,;="
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_DESCRIPTION = {"page_id": "long", "url": "string", "record_type": "string", "digest": "string"}
+_DESCRIPTION = {
+    "page_id": "long",
+    "record_id": "string",
+    "url": "string",
+    "record_type": "string",
+    "digest": "string",
+}
 _INDEX = _DESCRIPTION | {"file": "string", "offset": "long", "length": "long"}
 _RECORDS = _DESCRIPTION | {"refers_to": "long", "payload_bytes": "long", "payload": "binary"}
 _ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
 
 
 class Archive:
-    """A folder of ``records/*.warc.gz`` and their ``index``, on storage that executors share."""
+    """A folder of ``records/*.warc.gz`` and their ``index``, on storage that executors share.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Args:
+        records: Where the files lie instead, such as the folder of a crawl that is to be indexed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, records: str | None = None) -> None:
         self._spark = spark
         self._index_path = f"{path}/index"
-        self._records_uri = Folder(spark, f"{path}/records").uri
+        self._records_path = records or f"{path}/records"
+        self._records_uri = Folder(spark, self._records_path).uri
 
     def write(
         self,
@@ -65,7 +78,11 @@ class Archive:
         and characters that a URL may not hold are percent-encoded. A repeated row is written
         again, and a row without an id is left out.
         """
-        pages = texts_of(pages, id_col, html_col, url=pages[url_col].cast("string"))
+        pages = pages.select(
+            pages[id_col].cast("long").alias("doc_id"),
+            pages[url_col].cast("string").alias("url"),
+            F.coalesce(pages[html_col].cast("binary"), F.lit(b"")).alias("text"),
+        ).where("doc_id IS NOT NULL")
         quick, strong = F.xxhash64("text"), F.sha2("text", 256)
         repeated = (
             pages.where(F.length("text") >= min_revisit_bytes if min_revisit_bytes else "true")
@@ -88,8 +105,22 @@ class Archive:
             .write.parquet(self._index_path)
         )
 
+    def build_index(self, task_bytes: int = 256 * _MIB) -> None:
+        """Index files that another tool has written, by streaming through each of them once.
+
+        Their records have a null ``page_id``. A file that is cut off or damaged fails the job.
+        """
+        listing = self._spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz")
+        files = listing.load(self._records_path).select("_metadata.file_name", "length")
+        [(size,)] = files.selectExpr("coalesce(sum(length), 0)").collect()
+        (
+            files.repartition(1 + size // task_bytes, "file_name")
+            .mapInArrow(partial(_index_files, uri=self._records_uri), _ddl(_INDEX))
+            .write.parquet(self._index_path)
+        )
+
     def index(self) -> DataFrame:
-        """Each record's ``page_id``, ``url``, ``record_type``, payload ``digest`` and place."""
+        """Each record's ids, ``url``, ``record_type``, payload ``digest`` and place in a file."""
         return self._spark.read.schema(_ddl(_INDEX)).parquet(self._index_path)
 
     def read(
@@ -110,9 +141,9 @@ class Archive:
                 further than one record beyond its stretch.
 
         Returns:
-            ``page_id``, ``url``, ``record_type``, and the base32 SHA-1 ``digest`` and
-            ``payload_bytes`` of the full payload. A response has its ``payload``, and a revisit
-            has the page that holds it in ``refers_to``.
+            ``page_id``, ``record_id``, ``url``, ``record_type``, and the base32 SHA-1 ``digest``
+            and ``payload_bytes`` of the full payload. A revisit has the page that holds the payload
+            in ``refers_to``, and any other record has its ``payload``.
         """
         chosen = self.index().where(where)
         chosen = chosen.selectExpr(
@@ -166,6 +197,34 @@ def _write_files(
                 batch = next(waiting, None)
 
 
+def _index_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    system, folder = FileSystem.from_uri(uri)
+    for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+        with system.open_input_stream(f"{folder}/{name}", compression=None) as stream:
+            entries = (
+                _parse_record(record) | dict(payload=None, file=name, offset=offset, length=length)
+                for offset, length, record in _members(stream, name)
+            )
+            while some := list(islice(entries, 10_000)):
+                yield _batch(some, _INDEX)
+
+
+def _members(stream: pa.NativeFile, name: str) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and content of each gzip member of a file."""
+    offset, data = 0, b""
+    while data := data or stream.read(_STREAM_BYTES):
+        inflater, length = zlib.decompressobj(_GZIP), len(data)
+        parts = [inflater.decompress(data)]
+        while not inflater.eof:
+            if not (data := stream.read(_STREAM_BYTES)):
+                raise ValueError(f"{name} is cut off in the record at byte {offset}.")
+            parts.append(inflater.decompress(data))
+            length += len(data)
+        data = inflater.unused_data
+        yield offset, length - len(data), b"".join(parts)
+        offset += length - len(data)
+
+
 def _read_ranges(
     batches: Iterator[pa.RecordBatch], uri: str, gap_bytes: int, payloads: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -177,7 +236,8 @@ def _read_ranges(
             data = memoryview(file.read_at(end - start, start))
         records, size = [], 0
         for entry in run:
-            record = _parse_record(data[entry["offset"] - start :][: entry["length"]])
+            member = data[entry["offset"] - start :][: entry["length"]]
+            record = _parse_record(zlib.decompress(member, wbits=_GZIP))
             if record["digest"] != entry["digest"]:
                 raise ValueError(f"Wrong digest at byte {entry['offset']} of {entry['file']}.")
             records.append(record if payloads else record | {"payload": None})
@@ -192,6 +252,7 @@ def _format_record(page: dict, date: str) -> tuple[dict, bytes]:
     payload, is_revisit = page["text"], page["refers_to"] is not None
     entry = {
         "page_id": page["doc_id"],
+        "record_id": f"{_RECORD_ID}{page['doc_id']}",
         "url": quote(page["url"] or _NO_URL, safe=_URL_MARKS),
         "record_type": "revisit" if is_revisit else "response",
         "digest": _digest(payload),
@@ -200,7 +261,7 @@ def _format_record(page: dict, date: str) -> tuple[dict, bytes]:
     block = _format_head("HTTP/1.1 200 OK", http) + (b"" if is_revisit else payload)
     fields = {
         "WARC-Type": entry["record_type"],
-        "WARC-Record-ID": f"<{_RECORD_ID}{entry['page_id']}>",
+        "WARC-Record-ID": f"<{entry['record_id']}>",
         "WARC-Date": date,
         "WARC-Target-URI": entry["url"],
         "WARC-Payload-Digest": f"sha1:{entry['digest']}",
@@ -215,19 +276,25 @@ def _format_record(page: dict, date: str) -> tuple[dict, bytes]:
     return entry, zlib.compress(record, level=3, wbits=_GZIP)
 
 
-def _parse_record(member: memoryview) -> dict:
-    fields, rest = _parse_head(zlib.decompress(member, wbits=_GZIP))
-    http, payload = _parse_head(rest[: int(fields["content-length"])])
+def _parse_record(content: bytes) -> dict:
+    fields, rest = _parse_head(content)
+    http, payload = {}, rest[: int(fields["content-length"])]
+    if rest[len(payload) :] != b"\r\n\r\n":
+        raise ValueError(f"Record {fields['warc-record-id']} is not a gzip member of its own.")
+    if fields.get("content-type", "").startswith("application/http"):
+        http, payload = _parse_head(payload)
     record = {
         "page_id": _page_id(fields["warc-record-id"]),
-        "url": fields["warc-target-uri"],
+        "record_id": fields["warc-record-id"].strip("<>"),
+        "url": fields.get("warc-target-uri"),
         "record_type": fields["warc-type"],
     }
     if record["record_type"] == "revisit":
+        stated = http.get("content-length", "")
         return record | {
-            "digest": fields["warc-payload-digest"].removeprefix("sha1:"),
-            "refers_to": _page_id(fields["warc-refers-to"]),
-            "payload_bytes": int(http["content-length"]),
+            "digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+            "refers_to": _page_id(fields.get("warc-refers-to", "")),
+            "payload_bytes": int(stated) if stated.isdecimal() else None,
             "payload": None,
         }
     return record | {"digest": _digest(payload), "payload_bytes": len(payload), "payload": payload}
@@ -241,12 +308,13 @@ def _format_head(first_line: str, fields: dict) -> bytes:
 def _parse_head(message: bytes) -> tuple[dict[str, str], bytes]:
     """The fields of a WARC or HTTP message under lower-case names, and all that follows them."""
     head, _, rest = message.partition(b"\r\n\r\n")
-    fields = (line.partition(":") for line in head.decode().split("\r\n")[1:])
+    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in fields}, rest
 
 
-def _page_id(record_id: str) -> int:
-    return int(record_id.strip("<>").removeprefix(_RECORD_ID))
+def _page_id(record_id: str) -> int | None:
+    _, is_ours, number = record_id.strip("<>").partition(_RECORD_ID)
+    return int(number) if is_ours else None
 
 
 def _digest(payload: bytes) -> str:

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 import re
 
 import pytest
@@ -68,6 +69,40 @@ def test_damage_matters_only_to_reads_that_choose_the_damaged_record(spark, tmp_
         archive.read("page_id = 8").collect()
 
 
+def test_indexing_the_files_afresh_gives_the_same_index(spark, tmp_path):
+    written = Archive(spark, str(tmp_path))
+    noise = random.Random(19).randbytes(400_000).hex()
+    written.write(frame(spark, [*_PAGES, (99, None, noise)], _SCHEMA))
+    again = Archive(spark, str(tmp_path / "again"), records=str(tmp_path / "records"))
+    again.build_index()
+    assert_same_rows(rows(again.index()), rows(written.index()))
+
+
+def test_another_tools_records_are_indexed_and_read(spark, tmp_path):
+    # A made-up crawl.
+    blocks = {
+        "warcinfo": ("application/warc-fields", "software: none"),
+        "response": ("application/http; msgtype=response", "HTTP/1.0 404 Gone\r\n\r\nsorry"),
+        "revisit": ("message/http", ""),
+    }
+    head = "WARC/1.0\r\nwarc-type: {0}\r\nWARC-Record-ID: <urn:{0}>\r\nContent-Type: {1}\r\n"
+    data = b"".join(
+        gzip.compress(
+            f"{head.format(kind, media)}Content-Length: {len(body)}\r\n\r\n{body}\r\n\r\n".encode()
+        )
+        for kind, (media, body) in blocks.items()
+    )
+    (tmp_path / "crawl.warc.gz").write_bytes(data)
+    archive = Archive(spark, str(tmp_path / "whole"), records=str(tmp_path))
+    archive.build_index()
+    found = archive.read("record_type != 'warcinfo'").select("page_id", "record_id", "payload")
+    assert rows(found) == [(None, "urn:response", b"sorry"), (None, "urn:revisit", None)]
+
+    (tmp_path / "crawl.warc.gz").write_bytes(data[:-9])
+    with pytest.raises(PySparkException, match="cut off"):
+        Archive(spark, str(tmp_path / "cut"), records=str(tmp_path)).build_index()
+
+
 def test_near_ranges_of_one_stretch_share_a_read():
     places = [("a", 0, 0), ("a", 0, 10), ("a", 0, 25), ("a", 0, 41), ("a", 1, 51), ("b", 1, 61)]
     entries = [dict(file=f, stretch=s, offset=offset, length=10) for f, s, offset in places]
