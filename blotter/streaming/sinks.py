@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter.operators.ranking import first_per_group
 from blotter.sources.versioned import VersionedTable
-from blotter.workspace import setting
+from blotter.workspace import default_settings
 
 # Used where the session does not say otherwise.
 _STATE_DEFAULTS = {
@@ -49,9 +48,7 @@ class LiveTable(ABC):
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         # A query copies the session's settings as it starts.
-        with ExitStack() as defaults:
-            for key, value in _STATE_DEFAULTS.items():
-                defaults.enter_context(setting(self._stream.sparkSession, key, value))
+        with default_settings(self._stream.sparkSession, _STATE_DEFAULTS):
             return self._writer().trigger(**trigger).start(checkpointLocation=self._checkpoint)
 
 

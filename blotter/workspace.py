@@ -6,7 +6,7 @@ Everything goes below the folder that the cluster names in ``spark.checkpoint.di
 import gc
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,12 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _NARROW_ROWS_PER_TASK = 10_000
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a large frame is stored, its shuffles are not kept and its wide rows go in small batches.
+_STORE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 # Row groups stay small even if single rows hold megabytes, so that readers can split the files.
 _PARQUET_OPTIONS = {
@@ -78,7 +83,7 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose)
-    with setting(spark, _RELEASE_SHUFFLES, "true"):
+    with default_settings(spark, _STORE_SETTINGS):
         frame.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -94,13 +99,13 @@ def release_unused(spark: SparkSession) -> None:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Hold a session setting for the length of a block, unless the caller has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold session settings for the length of a block, but for those that the caller has made."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in unset:
+            spark.conf.unset(key)
