@@ -29,12 +29,16 @@ def texts_of(documents: DataFrame, id_col: str, text_col: str, **more: Column) -
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in runs of about ``size`` bytes of ``text``. No text is ever cut."""
+    """The same rows in runs of about ``size`` bytes of ``text``. No text is ever cut.
+
+    Python workers outlive their tasks, so Arrow's spare memory is handed back after each run.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         bounds = run_bounds(offsets_of(lengths)[:-1] // size)
         for start, end in zip(bounds[:-1], bounds[1:]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

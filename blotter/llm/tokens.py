@@ -5,9 +5,18 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from blotter.llm.batches import as_list, binary_array, flat_bytes, offsets_of
+from blotter.llm.batches import (
+    among,
+    as_list,
+    binary_array,
+    find_in,
+    flat_bytes,
+    hashes_of,
+    offsets_of,
+)
 
 
 class Encoder:
@@ -27,8 +36,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        if self._by_word:
+            # No word reaches the model twice, and its own cache would outlive it in the worker.
+            self._tokenizer.model._resize_cache(0)
         self._remembered_words = remembered_words
+        self._forget()
 
         # A byte-level token is spelled with one character per byte; added tokens are plain text.
         vocabulary = self._tokenizer.get_vocab()
@@ -57,26 +69,41 @@ class Encoder:
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // self.dtype.itemsize
         return ids.view(self.dtype), offsets
 
-    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
-        """The packed ids of each word."""
-        if len(self._known) > self._remembered_words:
-            self._known.clear()
-        words = as_list(vocabulary)
-        unknown = [word for word in words if word not in self._known]
-        for start in range(0, len(unknown), 1024):
-            self._learn(unknown[start : start + 1024])
-        return pa.array(list(map(self._known.__getitem__, words)), pa.binary())
-
-    def _learn(self, words: list[bytes]) -> None:
+    def _forget(self) -> None:
+        """Start with no known words. They are kept in arrays, in a third of a dictionary's room."""
+        self._words = self._ids = pa.array([], pa.binary())
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct words."""
+        if len(self._words) > self._remembered_words:
+            self._forget()
+        order = np.argsort(hashes := hashes_of(words))
+        found, at = find_in(self._hashes, hashes[order])
+        places = np.zeros(len(words), np.int32)
+        places[order[found]] = self._places[at]
+        found[found] = pc.equal(self._words.take(self._places[at]), words.take(order[found]))
+
+        new = order[~found]
+        places[new] = len(self._words) + np.arange(len(new))
+        gaps = np.searchsorted(self._hashes, hashes[new])
+        self._hashes = np.insert(self._hashes, gaps, hashes[new])
+        self._places = np.insert(self._places, gaps, places[new])
+        unknown = words.take(new)
+        learned = (self._encode_words(unknown[at : at + 1024]) for at in range(0, len(new), 1024))
+        self._words = pa.concat_arrays([self._words, unknown])
+        self._ids = pa.concat_arrays([self._ids, *learned])
+        return self._ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode the words in one call, and tell their ids apart by the bytes that they cover."""
-        data, word_offsets = flat_bytes(pa.array(words, pa.binary()))
+        data, word_offsets = flat_bytes(words)
         runs = binary_array(data, word_offsets[~_sure_boundaries(data)[word_offsets]])
         [encoding] = self._tokenizer.encode_batch_fast(
             [as_list(runs.cast(pa.string()))], is_pretokenized=True, add_special_tokens=False
         )
         ids = np.array(encoding.ids, self.dtype)
-        offsets = np.searchsorted(offsets_of(self._widths[ids]), word_offsets)
-        self._known.update(zip(words, as_list(binary_array(ids, offsets))))
+        return binary_array(ids, np.searchsorted(offsets_of(self._widths[ids]), word_offsets))
 
 
 def _sure_boundaries(data: np.ndarray) -> np.ndarray:
@@ -99,6 +126,7 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and definition.get("normalizer") is None
+        and "merges" in definition["model"]
         and not definition["model"].get("continuing_subword_prefix")
         and not definition["model"].get("end_of_word_suffix")
         and not any(
