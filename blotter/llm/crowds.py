@@ -38,7 +38,7 @@ def remaining_links(
     Args:
         members: ``region``, ``doc_id``, ``n_shingles`` and ``component`` of the crowded entries.
         sets: ``doc_id`` and ``shingles`` of at least those documents.
-        block_shingles: The average size of each side of a tile.
+        block_shingles: The most that each side of a tile holds on average.
     """
     crowds, rows = counted_checkpoint(_crowds(members))
     if rows:
@@ -47,9 +47,10 @@ def remaining_links(
         crowds, rows = counted_checkpoint(_able_to_link(crowds, rows, similarity))
     if not rows:
         return crowds.selectExpr("doc_id AS a", "doc_id AS b")
+    needed = sets.join(broadcast_if_few(crowds.select("doc_id"), rows), "doc_id", "semi")
     return (
         _tiles(crowds, rows, block_shingles)
-        .join(sets.join(broadcast_if_few(crowds.select("doc_id"), rows), "doc_id", "semi"), "doc_id")
+        .join(needed, "doc_id")
         .groupBy("crowd", "row", "column")
         .applyInArrow(lambda tile: _compare(tile, similarity), "a long, b long")
     )
@@ -60,11 +61,12 @@ def _crowds(members: DataFrame) -> DataFrame:
 
     The same sets crowd together in many trees, and so come to be compared only once.
     """
+    largest = F.expr("min_by(component, struct(-count, component)) AS crowd")
     divided = (
         members.groupBy("region", "component")
         .count()
         .groupBy("region")
-        .agg(F.expr("min_by(component, struct(-count, component)) AS crowd"), F.count("*").alias("n"))
+        .agg(largest, F.count("*").alias("n"))
         .where("n > 1")
     )
     columns = ["crowd", "doc_id", "n_shingles", "component"]
@@ -127,12 +129,17 @@ def _tiles(crowds: DataFrame, rows: int, block_shingles: int) -> DataFrame:
     """Each set once per tile of its ``block``, which a ``row`` and a ``column`` block make up.
 
     Outsiders, who are not in the crowd's own component, fill the first blocks, and only those
-    blocks are rows.
+    blocks are rows. Small blocks spread the work and large ones copy less, so blocks grow with the
+    square root of their crowd until they reach ``block_shingles``.
     """
-    weight = f"(n_shingles + {_SET_WEIGHT}) / {block_shingles}"
+
+    def blocks(members: str) -> str:
+        volume = f"sum(if({members}, n_shingles + {_SET_WEIGHT}, 0))"
+        return f"ceil(greatest({volume} / {block_shingles}, sqrt(count_if({members})) / 3))"
+
     counts = crowds.groupBy("crowd").agg(
-        F.expr(f"ceil(sum(if(component != crowd, {weight}, 0))) AS outside"),
-        F.expr(f"ceil(sum(if(component = crowd, {weight}, 0))) AS inside"),
+        F.expr(blocks("component != crowd")).alias("outside"),
+        F.expr(blocks("component = crowd")).alias("inside"),
         F.expr("min(component) < max(component) AS divided"),
     )
     block = "if(component = crowd, outside + pmod(lot, inside), pmod(lot, outside))"
@@ -147,18 +154,20 @@ def _tiles(crowds: DataFrame, rows: int, block_shingles: int) -> DataFrame:
 
 def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
     block = tile["block"].to_numpy()
-    left, right = (tile.filter(block == tile[side].to_numpy()) for side in ("row", "column"))
-    shared, sizes = _overlaps(left["shingles"].combine_chunks(), right["shingles"].combine_chunks())
-    rows, columns = np.nonzero(similarity.holds(shared, sizes))
-    ends = left["component"].to_numpy()[rows], right["component"].to_numpy()[columns]
-
-    parents, links = {}, []
-    for pair in np.unique(np.column_stack(ends), axis=0).tolist():
-        a, b = (_root(parents, component) for component in pair)
+    in_row, in_column = (block == tile[side].to_numpy() for side in ("row", "column"))
+    sets = tile["shingles"].combine_chunks()
+    shared, sizes = _overlaps(sets.filter(in_row), sets.filter(in_column))
+    names, numbers = np.unique(tile["component"].to_numpy(), return_inverse=True)
+    pairs = np.add.outer(numbers[in_row] * len(names), numbers[in_column])
+    pairs = np.unique(pairs[similarity.holds(shared, sizes)])
+
+    parents, links = list(range(len(names))), []
+    for pair in np.column_stack(np.divmod(pairs, len(names))).tolist():
+        a, b = (_root(parents, number) for number in pair)
         if a != b:
-            parents[max(a, b)] = min(a, b)
+            parents[a] = b
             links.append(pair)
-    return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
+    return pa.table(dict(zip("ab", names[np.array(links, np.int64).reshape(-1, 2).T])))
 
 
 def _overlaps(left: pa.Array, right: pa.Array, width: int = 4096) -> tuple[np.ndarray, np.ndarray]:
@@ -181,7 +190,8 @@ def _overlaps(left: pa.Array, right: pa.Array, width: int = 4096) -> tuple[np.nd
     return shared, np.add.outer(*(np.diff(offsets) for _, offsets in sides))
 
 
-def _root(parents: dict[int, int], node: int) -> int:
-    while node in parents:
+def _root(parents: list[int], node: int) -> int:
+    while parents[node] != node:
+        parents[node] = parents[parents[node]]
         node = parents[node]
     return node

@@ -25,7 +25,7 @@ def near_duplicates(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
     forest: Forest = Forest(),
-    block_shingles: int = 2**17,
+    block_shingles: int = 2**19,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
