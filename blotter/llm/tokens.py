@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,14 @@ from blotter.llm.batches import (
     offsets_of,
 )
 
+_BREAKS, _STOPS = b" \n", b".,;:!?"
+
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A byte-level tokenizer never merges across a space that follows a visible character. Texts are
-    cut there, and each distinct word is encoded only once. Any other tokenizer gets whole texts.
+    A byte-level tokenizer never merges across the end of a word. Texts are cut there, and each
+    distinct word is encoded only once. Any other tokenizer gets whole texts.
 
     Attributes:
         dtype: The narrowest little-endian type that holds every id.
@@ -107,15 +110,17 @@ class Encoder:
 
 
 def _sure_boundaries(data: np.ndarray) -> np.ndarray:
-    """For each position in UTF-8 bytes and their end: is it a space after a visible character?
+    """For each position in UTF-8 bytes and their end: does a token end there in any context?
 
-    White space beyond ASCII has two bytes and begins with C2, or three and begins with E1 to E3.
+    One does at a space or line break after a visible character, and at a stop after an ASCII
+    letter. White space beyond ASCII has two bytes and begins with C2, or three and E1 to E3.
     """
-    sure = np.append(data == 0x20, False)
+    sure = np.append(among(data, _BREAKS), False)
     sure[0] = False
     sure[1:] &= data > 0x20
     sure[2:] &= data[:-1] != 0xC2
     sure[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    sure[1:-1] |= among(data[1:], _STOPS) & among(data[:-1], string.ascii_letters.encode())
     return sure
 
 
@@ -130,7 +135,9 @@ def _splits_at_spaces(definition: dict) -> bool:
         and not definition["model"].get("continuing_subword_prefix")
         and not definition["model"].get("end_of_word_suffix")
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
+            set(_BREAKS + _STOPS) & set(token["content"].encode())
+            or token["lstrip"]
+            or token["rstrip"]
             for token in definition.get("added_tokens", [])
         )
     )

@@ -20,7 +20,7 @@ from tests.compare import rows
 from tests.faults import failing_once
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
-_FRAGMENTS = [*"   \n\n\t\r\x85\xa0 　\x1cabé字😀1.'s°", "'ll", "<|endoftext|>", "the"]
+_FRAGMENTS = [*"   \n\n\t\r\x85\xa0 　\x1cabé字😀1.,!'s°", "'ll", "<|endoftext|>", "the"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
