@@ -93,9 +93,9 @@ def fit_toxicity(
     tasks = 1 + size // _TASK_BYTES
     sample = checkpoint(
         texts.join(broadcast_if_small(drawn.drop("size").distinct()), "doc_id")
-        .repartition(tasks, "text")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.bool_or("toxic").alias("toxic"))
+        .repartition(tasks, "doc_id")
     )
 
     tagger = fit_tagger(with_word_tags(sample), tasks)
