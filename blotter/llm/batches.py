@@ -53,6 +53,27 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts unsigned 64-bit hashes, and the bounds of their runs in that order.
+
+    Sorting numbers is several times faster than sorting indices, so each hash carries its index in
+    place of its lowest bits. Hashes that differ in those bits alone are put right afterwards.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        ordered = hashes[order := order[np.argsort(ordered, kind="stable")]]
+    return order, run_bounds(ordered)
+
+
+def ungrouped(values: np.ndarray, order: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each hash that ``grouped`` was given, the value of its run."""
+    spread = np.empty(len(order), values.dtype)
+    spread[order] = np.repeat(values, np.diff(bounds))
+    return spread
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each element of consecutive items, the number of its item."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
@@ -105,9 +126,12 @@ def as_list(values: pa.Array) -> list:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit numbers: the finishing step of SplitMix64."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    shifted = values >> 30
+    mixed = values ^ shifted
+    for factor, shift in ((0xBF58476D1CE4E5B9, 27), (0x94D049BB133111EB, 31)):
+        mixed *= np.uint64(factor)
+        mixed ^= np.right_shift(mixed, shift, out=shifted)
+    return mixed
 
 
 def hashes_of(values: pa.Array) -> np.ndarray:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.batches import binary_array, flat_bytes, offsets_of, run_bounds
+from blotter.llm.batches import binary_array, flat_bytes, grouped, offsets_of, run_bounds, ungrouped
 from blotter.workspace import store
 
 # Gives the unsigned 64-bit keys that occur in a chunk's row, and a value for each occurrence.
@@ -64,7 +64,7 @@ def map_with_answers(
 def merged_values(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     """The corpus-wide value for each of a chunk's entries, given all their keys."""
     packed, _ = flat_bytes(answers.sort_by("shard")["values"].combine_chunks())
-    return _unpack(packed)[np.unique(keys, return_inverse=True)[1]]
+    return ungrouped(_unpack(packed), *grouped(keys))
 
 
 def _ask(
@@ -74,9 +74,9 @@ def _ask(
         for row in range(len(batch)):
             [chunk] = batch.slice(row, 1).to_pylist()
             keys, values = entries(chunk)
-            order = np.argsort(keys)
-            starts = run_bounds(keys := keys[order])[:-1]
-            keys, values = keys[starts], merge(values[order].astype(np.uint64), starts)
+            order, bounds = grouped(keys)
+            values = merge(values[order].astype(np.uint64), bounds[:-1])
+            keys = keys[order[bounds[:-1]]]
 
             shard = ((keys >> 32) * shards >> 32).astype(np.int64)
             bounds = run_bounds(shard)
@@ -93,12 +93,11 @@ def _ask(
 
 def _answer(asked: pa.Table, merge: Merge) -> pa.Table:
     low_bytes, offsets = flat_bytes(asked["keys"].combine_chunks())
-    keys = np.pad(low_bytes.reshape(-1, _KEY_BYTES), [(0, 0), (0, 8 - _KEY_BYTES)])
+    keys = np.pad(low_bytes.reshape(-1, _KEY_BYTES), [(0, 0), (8 - _KEY_BYTES, 0)])
     keys = keys.view("<u8").ravel()
     values = _unpack(flat_bytes(asked["values"].combine_chunks())[0])
-    order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
-    values[order] = np.repeat(merge(values[order], bounds[:-1]), np.diff(bounds))
+    order, bounds = grouped(keys)
+    values = ungrouped(merge(values[order], bounds[:-1]), order, bounds)
     addresses = asked.select(["chunk", "shard"])
     return addresses.append_column("values", _pack(values, offsets // _KEY_BYTES))
 

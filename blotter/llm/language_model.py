@@ -22,6 +22,7 @@ from blotter.llm.batches import (
     Words,
     find_in,
     gram_hashes,
+    grouped,
     hashes_of,
     offsets_of,
     owners,
@@ -29,6 +30,7 @@ from blotter.llm.batches import (
     slices,
     sums,
     texts_of,
+    ungrouped,
 )
 from blotter.llm.exchange import map_with_answers, merge_across_chunks, merged_values, store_chunks
 from blotter.workspace import store
@@ -166,45 +168,53 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 
 class _Tokens:
-    """The tokens of a chunk, end to end."""
+    """The tokens of a chunk, end to end, as ``codes`` into a ``vocabulary`` of hashes."""
 
     def __init__(self, chunk: dict) -> None:
-        codes = np.frombuffer(chunk["codes"], np.uint8).reshape(4, -1).T.flatten().view("<u4")
-        self.hashes = np.frombuffer(chunk["vocabulary"], np.uint64)[codes]
+        self.codes = np.frombuffer(chunk["codes"], np.uint8).reshape(4, -1).T.flatten().view("<u4")
+        self.vocabulary = np.frombuffer(chunk["vocabulary"], np.uint64)
         self.lengths = np.array(chunk["lengths"])
         self.offsets = offsets_of(self.lengths)
         self.training = np.repeat(chunk["training"], self.lengths)
 
     def grams(self, n: int) -> np.ndarray:
-        return gram_hashes(self.hashes, self.offsets, n)
-
-    def counts(self, answers: pa.Table, n: int, deleted: bool) -> np.ndarray:
-        """The training count of each token's n-gram, ``deleted`` of its own document's share."""
-        grams = self.grams(n)
-        counts = merged_values(grams, answers.filter(pc.equal(answers["n"], n))).view(np.int64)
-        if deleted:
-            in_document = scramble(grams) + owners(self.offsets).view(np.uint64)
-            _, which, own = np.unique(in_document[self.training], False, True, True)
-            counts[self.training] -= own[which]
-        return counts
+        return gram_hashes(self.vocabulary[self.codes], self.offsets, n)
+
+    def word_counts(self, answers: pa.Table) -> np.ndarray:
+        """The training count of each token."""
+        return _counts(self.vocabulary, answers, 1)[self.codes]
 
     def estimates(self, answers: pa.Table, model: _Model, deleted: bool) -> tuple[np.ndarray, list]:
         """Each token's bucket, and its maximum-likelihood estimate of every order.
 
         A context is seen as often as the shorter n-gram that ends one token earlier, and the start
-        of a document as often as there are documents. A bucket has six bits for each context.
+        of a document as often as there are documents. A bucket has six bits for each context. If
+        ``deleted``, counts leave out the token's own document, which can repeat an n-gram only
+        where it repeats the shorter one too.
         """
         left_out = self.training & deleted
+        repeated, document = np.flatnonzero(left_out), owners(self.offsets).view(np.uint64)
         contexts = model.tokens - left_out * np.repeat(self.lengths, self.lengths)
-        buckets, estimates, firsts = np.zeros(len(contexts), np.int64), [], self.offsets[:-1]
+        buckets, estimates, firsts = (contexts > 0).astype(np.int32), [], self.offsets[:-1]
         for n in range(1, model.order + 1):
-            level = contexts > 0 if n == 1 else np.frexp(contexts)[1]
-            buckets |= level.astype(np.int64) << 6 * (n - 1)
-            counts = self.counts(answers, n, deleted)
-            estimates.append(counts / np.maximum(contexts, 1))
-            contexts = np.roll(counts, 1)
-            contexts[firsts] = model.documents - left_out[firsts].astype(np.int64)
-        return buckets, estimates
+            grams = self.grams(n)
+            counts = self.word_counts(answers) if n == 1 else _counts(grams, answers, n)
+            order, bounds = grouped(scramble(scramble(grams[repeated]) + document[repeated]))
+            own = ungrouped(np.diff(bounds), order, bounds)
+            counts -= left_out
+            counts[repeated] -= own - 1
+            repeated = repeated[own > 1]
+
+            estimates.append(counts / np.maximum(contexts, 1, out=contexts))
+            if n < model.order:
+                contexts = np.roll(counts, 1)
+                contexts[firsts] = model.documents - left_out[firsts].astype(np.int64)
+                buckets |= np.frexp(contexts)[1] << 6 * n
+        return buckets.astype(np.int64), estimates
+
+
+def _counts(grams: np.ndarray, answers: pa.Table, n: int) -> np.ndarray:
+    return merged_values(grams, answers.filter(pc.equal(answers["n"], n))).view(np.int64)
 
 
 def _usable(buckets: np.ndarray, order: int) -> np.ndarray:
@@ -215,6 +225,9 @@ def _usable(buckets: np.ndarray, order: int) -> np.ndarray:
 
 def _training_grams(chunk: dict, n: int) -> tuple[np.ndarray, np.ndarray]:
     tokens = _Tokens(chunk)
+    if n == 1:
+        seen = np.bincount(tokens.codes[tokens.training], minlength=len(tokens.vocabulary))
+        return tokens.vocabulary, seen
     return tokens.grams(n), tokens.training
 
 
@@ -225,25 +238,21 @@ def _held_out_events(chunk: dict, answers: pa.Table, model: _Model) -> pa.Table:
     """
     tokens = _Tokens(chunk)
     buckets, estimates = tokens.estimates(answers, model, deleted=True)
-    buckets, estimates = buckets[tokens.training], [p[tokens.training] for p in estimates]
-    cells = buckets.view(np.uint64)
+    cells = scramble(buckets.view(np.uint64))
     for estimate in estimates:
-        cells = scramble(cells) + (estimate.view(np.uint64) >> 52)
-    cells, which, counts = np.unique(cells, False, True, True)
-    cell_buckets = np.zeros(len(cells), np.int64)
-    cell_buckets[which] = buckets
+        # The exponent of a double tells which power of two it is near.
+        cells = scramble(cells + (estimate.view(np.uint64) >> 52))
+    order, bounds = grouped(cells[tokens.training])
+    order = np.flatnonzero(tokens.training)[order]
 
-    totals = np.column_stack([np.bincount(which, estimate) for estimate in estimates])
-    types = np.bincount(which, 1 / tokens.counts(answers, 1, deleted=False)[tokens.training])
+    totals = np.column_stack([sums(estimate[order], bounds) for estimate in estimates]).ravel()
     return pa.table(
         {
-            "bucket": cell_buckets,
-            "cell": cells.view(np.int64),
-            "tokens": counts,
-            "types": types.astype(float),
-            "estimates": pa.ListArray.from_arrays(
-                model.order * np.arange(len(cells) + 1), totals.astype(float).ravel()
-            ),
+            "bucket": buckets[order[bounds[:-1]]],
+            "cell": cells[order[bounds[:-1]]].view(np.int64),
+            "tokens": np.diff(bounds),
+            "types": sums(1 / tokens.word_counts(answers)[order], bounds),
+            "estimates": pa.ListArray.from_arrays(model.order * np.arange(len(bounds)), totals),
         }
     )
 
@@ -262,7 +271,7 @@ def _score(chunk: dict, answers: pa.Table, model: _Model, leave_self_out: bool)
     components = [1 / (model.types + 1), *estimates]
     mixed = sum(weight[which] * component for weight, component in zip(weights.T, components))
 
-    counts = tokens.counts(answers, 1, deleted=False)
+    counts = tokens.word_counts(answers)
     base = (counts + 0.5) / (model.tokens + 0.5 * (model.types + 1))
     return pa.table(
         {

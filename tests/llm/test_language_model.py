@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.llm.batches import grouped, ungrouped
 from blotter.llm.jobs import trigram_scores
 from blotter.llm.language_model import language_model_scores, mixture_weights
 from tests.faults import failing_once
@@ -84,6 +85,13 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     assert 0.999 < mass <= 1
 
 
+def test_hashes_that_differ_only_in_their_lowest_bits_are_told_apart():
+    hashes = np.array([2**63 + 2, 2**63 + 1, 5, 2**63 + 2, 2**63], np.uint64)
+    order, bounds = grouped(hashes)
+    assert hashes[order].tolist() == sorted(hashes.tolist())
+    assert ungrouped(np.diff(bounds), order, bounds).tolist() == [2, 1, 1, 2, 1]
+
+
 def test_expectation_maximisation_recovers_known_weights():
     components = np.array([[0.7, 0.1, 0.2], [0.2, 0.8, 0.1], [0.1, 0.1, 0.7]])
     counts = 1e7 * components @ [0.5, 0.3, 0.2]
