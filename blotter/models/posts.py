@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, City
-from blotter.operators.grid import CELL
 from blotter.operators.kmeans import Scales, assign, group_means, lloyd_steps
 from blotter.operators.median import geometric_medians
 from blotter.operators.typed import placed
 from blotter.workspace import checkpoint
 
+# The warm start cuts the city into about this many columns and rows.
+_WARM_COLUMNS, _WARM_ROWS = 80, 60
+
 
 def city_posts(
     records: DataFrame,
@@ -71,16 +73,21 @@ def _positions(records: DataFrame, city: City, *keys: str) -> DataFrame:
 def _settle_on_cells(
     points: DataFrame, scales: Scales, across: int, down: int, city: City
 ) -> np.ndarray:
-    """A warm start: k-means on the centroids of the map cells, of which there is a fixed number.
+    """A warm start: k-means on the centroids of a coarse lattice, in place of dozens of passes.
 
-    It replaces dozens of passes over the positions with one.
+    The lattice refines the even division. Its size depends neither on the records nor on the city's
+    map grid, which may be as fine as the caller likes.
     """
-    scale = np.array(list(scales.values()))
-    cells = group_means(points.withColumns(city.cell()), scales, *CELL).toArrow().to_pandas()
-    cells = cells.sort_values(CELL)
+    bounds, scale = city.bounds, np.array(list(scales.values()))
+    columns, rows = across * max(_WARM_COLUMNS // across, 1), down * max(_WARM_ROWS // down, 1)
+    lattice = {
+        "column": F.width_bucket("lon", F.lit(bounds.x_min), F.lit(bounds.x_max), columns),
+        "row": F.width_bucket("lat", F.lit(bounds.y_min), F.lit(bounds.y_max), rows),
+    }
+    cells = group_means(points.withColumns(lattice), scales, *lattice).toArrow().to_pandas()
+    cells = cells.sort_values(list(lattice))
     centroids, weights = cells[list(scales)].to_numpy() * scale, cells["weight"].to_numpy()
 
-    bounds = city.bounds
     xs = np.linspace(bounds.x_min, bounds.x_max, 2 * across + 1)[1::2]
     ys = np.linspace(bounds.y_min, bounds.y_max, 2 * down + 1)[1::2]
     centres, owners = np.array(list(product(xs, ys))) * scale, None

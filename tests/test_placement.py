@@ -2,11 +2,13 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
 import pytest
 
+from blotter.functions.geo import CITY
 from blotter.models import beats, posts, profiles
 from blotter.plans import models as jobs
 from blotter.plans.definitions import RECORDS
@@ -59,6 +61,17 @@ def check_city_posts(result, points):
     assert (apart.min(axis=1) ** 2).sum() <= (distances(points, even).min(axis=1) ** 2).sum()
 
 
+def test_city_posts_do_not_depend_on_the_map_grid(spark):
+    chance = random.Random(3)
+    places = [(chance.uniform(-6000, 6000), chance.uniform(-6000, 6000)) for _ in range(3000)]
+    records = frame(spark, [record(**at(*place)) for place in places])
+    coarse, fine = (
+        posts.city_posts(records, city=replace(CITY, cells_per_degree=cells)).collect()
+        for cells in (50, 5_000_000)
+    )
+    assert np.array(coarse) == pytest.approx(np.array(fine))
+
+
 def least_mean_distance(points):
     """Nested ternary search, which is exact for a convex function."""
     distinct, weights = np.unique(points, axis=0, return_counts=True)
