@@ -1,16 +1,15 @@
 """The tables behind the standard bar charts. Drawing is left to the caller's plotting tool."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import replace
-from functools import reduce
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.analyses import questions
-from blotter.operators.tally import Tally
+from blotter.operators.ranking import numbered
+from blotter.operators.tally import Tally, largest_first, smallest_first, tally_together
 from blotter.sources.local import to_local
 
 
@@ -21,6 +20,12 @@ class Chart(NamedTuple):
     tallest_first: bool = False
     logarithmic: bool = False
 
+    def bars(self, counts: DataFrame) -> DataFrame:
+        """``label``, ``count`` and ``height`` of the question's counts, in drawing order."""
+        order = largest_first if self.tallest_first else smallest_first
+        height = F.expr("log10(count)" if self.logarithmic else "double(count)")
+        return counts.toDF("label", "count").withColumn("height", height).orderBy(*order("label"))
+
 
 CHARTS = {
     "category_counts": Chart(questions.category_counts, tallest_first=True, logarithmic=True),
@@ -31,31 +36,14 @@ CHARTS = {
 
 
 def chart_series(records: DataFrame) -> DataFrame:
-    """The bars of all standard charts, counted from raw records."""
-    unsorted = {name: replace(chart.question(), order=()) for name, chart in CHARTS.items()}
-    return bars({name: tally.over(records) for name, tally in unsorted.items()})
+    """The bars of all standard charts, counted in one scan of the raw records."""
+    return bars(tally_together(records, {name: chart.question() for name, chart in CHARTS.items()}))
 
 
 def bars(results: Mapping[str, DataFrame]) -> DataFrame:
     """One row per bar from finished counts: chart, position from 1, label, count and height."""
-    series = [
-        results[name]
-        .toDF("label", "count")
-        .select(
-            F.lit(name).alias("chart"),
-            "*",
-            F.expr("log10(count)" if chart.logarithmic else "double(count)").alias("height"),
-            F.expr("-count" if chart.tallest_first else "count").alias("sort_key"),
-        )
-        for name, chart in CHARTS.items()
-    ]
-    in_chart = Window.partitionBy("chart").orderBy("sort_key", F.asc_nulls_last("label"))
-    return (
-        reduce(DataFrame.union, series)
-        .withColumn("position", F.row_number().over(in_chart))
-        .select("chart", "position", "label", "count", "height")
-        .orderBy("chart", "position")
-    )
+    series = {name: chart.bars(results[name]) for name, chart in CHARTS.items()}
+    return numbered(series, "chart").orderBy("chart", "position")
 
 
 def local_charts(series: DataFrame, max_bars: int = 100_000) -> dict[str, pd.DataFrame]:

@@ -1,7 +1,6 @@
 """The whole standard analysis in one call and one pass over the records."""
 
 from collections.abc import Mapping
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,14 +49,13 @@ class Report:
         """All results in one table: analysis, position from 1, its keys as text, and count."""
         width = max(len(tally.keys) for tally in self._tallies.values())
         slots = [f"key_{index}" for index in range(1, width + 1)]
-        sections = []
+        sections = {}
         for name, tally in self._tallies.items():
             keys = [f"`{key}`" for key in tally.keys] + ["NULL"] * (width - len(tally.keys))
-            as_text = [F.expr(f"CAST({key} AS string)") for key in keys]
-            rows = numbered(self.results[name], tally.order or list(tally.keys), "_position")
-            sections.append(rows.select(F.lit(name), "_position", *as_text, "count"))
-        table = reduce(DataFrame.union, sections).toDF("analysis", "position", *slots, "count")
-        return table.orderBy("analysis", "position")
+            as_text = (f"CAST({key} AS string) AS {slot}" for key, slot in zip(keys, slots))
+            ordered = self.results[name] if tally.order else self.results[name].orderBy(*tally.keys)
+            sections[name] = ordered.selectExpr(*as_text, "count")
+        return numbered(sections, "analysis").orderBy("analysis", "position")
 
     def write(self, folder: str) -> None:
         """Write each analysis and the chart series as CSV, into new subfolders of ``folder``."""

@@ -1,6 +1,7 @@
-"""The largest groups of a table, and the first rows of each group."""
+"""The largest groups of a table, the first rows of each group, and positions in sorted results."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,23 +9,35 @@ from pyspark.sql import functions as F
 from blotter.functions.text import ColumnOrName
 from blotter.operators.joins import broadcast_if_small
 from blotter.operators.tally import largest_first, largest_groups
+from blotter.workspace import checkpoint
 
 # Up to this many keys are broadcast on the strength of the limit alone.
 _FEW_KEYS = 1000
 
 
-def numbered(counts: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Put a column ``name`` in front that numbers the rows from 1 in the given order.
+def numbered(sections: Mapping[str, DataFrame], heading: str) -> DataFrame:
+    """Sorted frames of like columns as one table, led by each one's name and a ``position`` from 1.
 
-    One task does the numbering, so this is for finished counts and never for records.
+    A sort leaves a frame in consecutive slices. Each slice numbers its own rows and learns only how
+    many lie before it, so no task sees a whole section, however many rows that has.
+
+    Args:
+        heading: The column for the names of the sections.
     """
-    return counts.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    marks = F.spark_partition_id().alias("_slice"), F.monotonically_increasing_id().alias("_place")
+    marked = (own.select(F.lit(name).alias(heading), *marks, "*") for name, own in sections.items())
+    table = checkpoint(reduce(DataFrame.union, marked))
+
+    through_slice = F.sum(F.count("*")).over(Window.partitionBy(heading).orderBy("_slice"))
+    shifts = table.groupBy(heading, "_slice").agg((through_slice - F.max("_place")).alias("_shift"))
+    position = F.expr("int(_place + _shift) AS position")
+    return table.join(shifts, [heading, "_slice"]).select(heading, position, *table.columns[3:])
 
 
 def top_keys(records: DataFrame, key: str, k: int) -> DataFrame:
     """``rank`` and ``key`` of the ``k`` values with the most rows. Null can rank."""
-    largest = largest_groups(key, k).over(records)
-    return numbered(largest, largest_first(key), "rank").drop("count").orderBy("rank")
+    rank = F.row_number().over(Window.orderBy(*largest_first(key))).alias("rank")
+    return largest_groups(key, k).over(records).select(rank, key).orderBy("rank")
 
 
 def within_top_groups(records: DataFrame, key: str, k: int) -> DataFrame:

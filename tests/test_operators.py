@@ -16,6 +16,7 @@ from blotter.operators.custom import count_by_functions, with_custom_column
 from blotter.operators.grid import join_nearest
 from blotter.operators.joins import BROADCAST_SETTING, broadcast_if_small
 from blotter.operators.proximity import Reach, summarise_boxes
+from blotter.operators.ranking import numbered
 from blotter.operators.sampling import stratified_sample
 from blotter.operators.series import apportion, fill_gaps
 from blotter.plans import estimates
@@ -49,6 +50,24 @@ def test_shares_are_exact_even_when_the_products_exceed_64_bits(spark):
     assert [row.share for row in shares.collect()] == [666_666_667, 666_666_667, 0, 666_666_666]
 
 
+def test_positions_run_on_across_the_slices_of_each_section(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    values = spark.range(0, 3000, numPartitions=5).selectExpr("id * 7 % 3000 AS value")
+    sections = {
+        "rising": values.orderBy("value"),
+        "falling": values.orderBy(F.desc("value")),
+        "first": values.orderBy("value").limit(2),
+        "none": values.where("value < 0").orderBy("value"),
+    }
+    expected = {"rising": range(3000), "falling": range(2999, -1, -1), "first": range(2)}
+    table = numbered(sections, "section")
+    assert table.columns == ["section", "position", "value"]
+    assert_same_rows(
+        rows(table), [(name, *row) for name, own in expected.items() for row in enumerate(own, 1)]
+    )
+    assert "SinglePartition" not in physical_plan(table)
+
+
 def test_a_side_is_broadcast_only_while_its_bytes_fit(spark, configure):
     configure(BROADCAST_SETTING, "10000")
 

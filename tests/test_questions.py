@@ -125,7 +125,7 @@ def test_the_report_gives_each_question_its_own_answer(odd_records):
     assert rows(report.chart_series()) == rows(charts.chart_series(odd_records))
 
 
-def test_the_report_reads_its_records_once(spark, records):
+def test_the_report_and_the_charts_each_read_their_records_once(spark, records):
     seen = spark.sparkContext.accumulator(0)
 
     def watch(batches):
@@ -136,6 +136,8 @@ def test_the_report_reads_its_records_once(spark, records):
     report = Report(records.mapInArrow(watch, records.schema))
     assert report.combined().count() > report.chart_series().count() > 0
     assert seen.value == 14
+    assert charts.chart_series(records.mapInArrow(watch, records.schema)).count() > 0
+    assert seen.value == 28
 
 
 def test_the_report_takes_other_tallies(records):
