@@ -50,8 +50,7 @@ def near_duplicates(
     distinct = store(distinct, "distinct-sets")
 
     entries = forest.entries(distinct)
-    in_company = broadcast_if_small(entries.select("doc_id").distinct())
-    sets = store(shingle_sets(texts.join(in_company, "doc_id", "semi"), similarity), "shingles")
+    sets = _full_sets(texts, entries, similarity)
     near = _merged(confirmed(forest.candidates(entries, similarity), sets, similarity))
 
     crowded = _relabelled(entries.where("crowded").withColumn("component", F.col("doc_id")), near)
@@ -65,6 +64,17 @@ def near_duplicates(
     )
 
 
+def _full_sets(texts: DataFrame, entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored set of each document that has an entry, once however often its row is repeated.
+
+    Repeats would all meet in one task, and multiply with those of every partner.
+    """
+    in_company = broadcast_if_small(entries.select("doc_id").distinct())
+    sets = store(shingle_sets(texts.join(in_company, "doc_id", "semi"), similarity), "shingles")
+    repeated = sets.groupBy("doc_id").count().where("count > 1")
+    return sets if repeated.isEmpty() else store(sets.distinct(), "shingles")
+
+
 def _merged(links: DataFrame) -> DataFrame:
     """The components of the links, ready to be joined. What led to either is released."""
     links = store(links, "links")

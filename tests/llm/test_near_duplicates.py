@@ -9,7 +9,7 @@ import pytest
 from blotter.llm.forest import Forest, leaf_depths
 from blotter.llm.jobs import near_copies
 from blotter.llm.near_duplicates import near_duplicates
-from blotter.llm.shingles import Similarity
+from blotter.llm.shingles import Similarity, confirmed
 from tests.compare import assert_same_rows, query, rows
 from tests.llm.corpus import ODD_TEXTS, documents, invented_words, words_of
 
@@ -57,6 +57,22 @@ def test_default_settings_lose_no_link(spark, corpus):
     assert_same_rows(rows(near_duplicates(documents(spark, corpus))), by_brute_force(corpus, 5, 80))
 
 
+def test_repeated_rows_are_compared_only_once(spark, monkeypatch):
+    words = invented_words(random.Random(7), 200)
+    corpus = [(1, " ".join(words)), (2, " ".join(words[:-1]))] * 300
+    links = []
+
+    def watched(*arguments):
+        found = confirmed(*arguments)
+        links.append(found.count())
+        return found
+
+    monkeypatch.setattr("blotter.llm.near_duplicates.confirmed", watched)
+    found = Counter(rows(near_duplicates(documents(spark, corpus))))
+    assert found == {(1, 196, 1, True): 300, (2, 195, 1, False): 300}
+    assert links == [1]
+
+
 def test_tiny_leaves_blocks_and_batches_lose_no_link_either(spark, configure, corpus):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     forest = Forest(leaf_size=3, neighbours=1)
