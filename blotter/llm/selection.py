@@ -13,7 +13,11 @@ from blotter.workspace import checkpoint
 
 
 def kept_documents(documents: DataFrame, verdicts: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One row for each document that ``verdicts``, of ``doc_id`` and ``kept``, does not reject."""
+    """One row for each document that ``verdicts``, of ``doc_id`` and ``kept``, does not reject.
+
+    If the rows of one id differ, it stays when any of them is kept, as its fullest row: the longest
+    as JSON, and the last in that spelling if tied. So a retried task makes the same choice.
+    """
     exceptions = checkpoint(
         verdicts.groupBy("doc_id")
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
@@ -24,7 +28,9 @@ def kept_documents(documents: DataFrame, verdicts: DataFrame, id_col: str = "doc
     repeated = exceptions.where("kept").select("doc_id")
     if not repeated.isEmpty():
         repeats = rows.join(broadcast_if_small(repeated, store=False), "doc_id", "semi")
-        kept = kept.union(repeats.dropDuplicates(["doc_id"]))
+        fullest = F.expr("max_by(row, struct(length(json), json)) AS row")
+        repeats = repeats.withColumn("json", F.to_json("row")).groupBy("doc_id").agg(fullest)
+        kept = kept.union(repeats)
     return kept.select("row.*")
 
 
