@@ -48,9 +48,11 @@ def remaining_links(
     if not rows:
         return crowds.selectExpr("doc_id AS a", "doc_id AS b")
     needed = sets.join(broadcast_if_few(crowds.select("doc_id"), rows), "doc_id", "semi")
+    # Ranges give every task about as many sets, where a hash would heap several tiles on some.
     return (
         _tiles(crowds, rows, block_shingles)
         .join(needed, "doc_id")
+        .repartitionByRange("crowd", "row", "column")
         .groupBy("crowd", "row", "column")
         .applyInArrow(lambda tile: _compare(tile, similarity), "a long, b long")
     )
