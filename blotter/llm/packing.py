@@ -28,7 +28,7 @@ from blotter.llm.batches import (
     slices,
     texts_of,
 )
-from blotter.llm.tokens import Encoder
+from blotter.llm.tokens import shared_encoder
 
 _PIECES = "doc_id long, repeat long, start long, length long, doc_tokens long, ids binary"
 _SEQUENCES = """sequence_id long, n_tokens long, token_ids binary,
@@ -128,7 +128,7 @@ def _cut_into_pieces(
     """Each document as full pieces and a remainder. ``repeat`` sends equal rows different ways."""
     encoder, seen = None, Counter()
     for batch in slices(batches):
-        encoder = encoder or Encoder(definition)
+        encoder = encoder or shared_encoder(definition)
         ids, offsets = encoder.encode(batch["text"])
         wide_enough = np.promote_types(ids.dtype, np.min_scalar_type(end_id))
         ids = np.insert(ids.astype(wide_enough, copy=False), offsets[1:], end_id)

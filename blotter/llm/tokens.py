@@ -2,48 +2,56 @@
 
 import json
 import os
-import string
+import sys
+from itertools import pairwise
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from blotter.llm.batches import (
-    among,
-    as_list,
-    binary_array,
-    find_in,
-    flat_bytes,
-    hashes_of,
-    offsets_of,
-)
+from blotter.llm.batches import among, as_list, binary_array, flat_bytes, offsets_of, scramble
 
-_BREAKS, _STOPS = b" \n", b".,;:!?"
+_BREAKS, _STOPS = b" \n", b'.,;:!?"#$%&()*'
+
+# A word that a byte-level tokenizer does not split further, whatever its version of Unicode.
+_PLAIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]+$"
+
+# The character that stands for each byte in a byte-level vocabulary.
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[[*range(33), *range(127, 161), 173]] = 256 + np.arange(68)
+
+# The room for a remembered word and its ids. Words are filled up with FF, which UTF-8 never has.
+_WORD_BYTES, _WORD_IDS = 32, 16
+_FILLING = np.triu(np.full((_WORD_BYTES + 1, _WORD_BYTES), 0xFF, np.uint8))
+_HASH_FACTORS = scramble(np.arange(1, 1 + _WORD_BYTES // 8, dtype=np.uint64)) | np.uint64(1)
+
+_WORDS_PER_CALL, _WORDS_PER_RUN = 1024, 32
+
+_WORKER_MODULE = "_blotter_worker_encoder"
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     A byte-level tokenizer never merges across the end of a word. Texts are cut there, and each
-    distinct word is encoded only once. Any other tokenizer gets whole texts.
+    distinct word of a batch is encoded only once. Any other tokenizer gets whole texts.
+
+    Words are remembered from batch to batch in a table of fixed size. A new word displaces only
+    the one in its own slot, so common words stay known however many rare ones pass through.
 
     Attributes:
         dtype: The narrowest little-endian type that holds every id.
     """
 
-    def __init__(self, definition: str, remembered_words: int = 600_000) -> None:
+    def __init__(self, definition: str, remembered_words: int = 1_500_000) -> None:
         # Spark has given this task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_spaces(json.loads(definition))
-        if self._by_word:
-            # No word reaches the model twice, and its own cache would outlive it in the worker.
-            self._tokenizer.model._resize_cache(0)
-        self._remembered_words = remembered_words
-        self._forget()
 
         # A byte-level token is spelled with one character per byte; added tokens are plain text.
         vocabulary = self._tokenizer.get_vocab()
@@ -53,6 +61,16 @@ class Encoder:
             self._widths[number] = len(token.content.encode())
         self.dtype = np.dtype("<u2" if len(self._widths) <= 1 << 16 else "<u4")
 
+        parsed = json.loads(definition)
+        self._by_word = _splits_at_spaces(parsed)
+        if self._by_word:
+            # Hardly a word reaches the model twice, so its own cache would only take up room.
+            self._tokenizer.model._resize_cache(0)
+            self._merger = _merges_only(parsed, separator_id=len(self._widths))
+            self._words = np.zeros((remembered_words, _WORD_BYTES // 8), np.uint64)
+            self._ids = np.zeros((remembered_words, _WORD_IDS), self.dtype)
+            self._counts = np.zeros(remembered_words, np.uint8)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts end to end, and the offsets of the texts in them."""
         if not self._by_word:
@@ -72,31 +90,63 @@ class Encoder:
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // self.dtype.itemsize
         return ids.view(self.dtype), offsets
 
-    def _forget(self) -> None:
-        """Start with no known words. They are kept in arrays, in a third of a dictionary's room."""
-        self._words = self._ids = pa.array([], pa.binary())
-        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
-
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The packed ids of each of some distinct words."""
-        if len(self._words) > self._remembered_words:
-            self._forget()
-        order = np.argsort(hashes := hashes_of(words))
-        found, at = find_in(self._hashes, hashes[order])
-        places = np.zeros(len(words), np.int32)
-        places[order[found]] = self._places[at]
-        found[found] = pc.equal(self._words.take(self._places[at]), words.take(order[found]))
-
-        new = order[~found]
-        places[new] = len(self._words) + np.arange(len(new))
-        gaps = np.searchsorted(self._hashes, hashes[new])
-        self._hashes = np.insert(self._hashes, gaps, hashes[new])
-        self._places = np.insert(self._places, gaps, places[new])
-        unknown = words.take(new)
-        learned = (self._encode_words(unknown[at : at + 1024]) for at in range(0, len(new), 1024))
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._ids = pa.concat_arrays([self._ids, *learned])
-        return self._ids.take(places)
+        data, offsets = flat_bytes(words)
+        lengths = np.minimum(np.diff(offsets), _WORD_BYTES)
+        windows = sliding_window_view(np.pad(data, (0, _WORD_BYTES)), _WORD_BYTES)
+        keys = (windows[offsets[:-1]] | _FILLING.take(lengths, axis=0)).view(np.uint64)
+        slots = (scramble(keys @ _HASH_FACTORS) % len(self._words)).astype(np.int64)
+        fits = lengths < _WORD_BYTES
+        found = fits & (self._words.take(slots, axis=0) == keys).all(axis=1)
+
+        known, new = np.flatnonzero(found), np.flatnonzero(~found)
+        parts = [(known, self._recall(slots[known]))]
+        is_plain = np.zeros(len(new), bool)
+        if self._merger is not None:
+            is_plain[:] = pc.match_substring_regex(words.take(new).cast(pa.string()), _PLAIN_WORD)
+        ways = (new[is_plain], self._encode_plain_words), (new[~is_plain], self._encode_words)
+        for chosen, encode in ways:
+            for at in range(0, len(chosen), _WORDS_PER_CALL):
+                some = chosen[at : at + _WORDS_PER_CALL]
+                parts.append((some, ids := encode(words.take(some))))
+                short = fits[some]
+                self._remember(slots[some[short]], keys[some[short]], ids.filter(short))
+
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate([some for some, _ in parts])] = np.arange(len(words))
+        return pa.concat_arrays([ids for _, ids in parts]).take(places)
+
+    def _recall(self, slots: np.ndarray) -> pa.Array:
+        counts = self._counts[slots]
+        used = np.arange(_WORD_IDS, dtype=np.uint8) < counts[:, None]
+        return binary_array(self._ids.take(slots, axis=0)[used], offsets_of(counts))
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: pa.Array) -> None:
+        """Keep the words whose ids fit, and of several that want the same slot the first."""
+        data, offsets = flat_bytes(ids)
+        offsets //= self.dtype.itemsize
+        counts = np.diff(offsets)
+        kept = np.unique(slots, return_index=True)[1]
+        kept = kept[counts[kept] <= _WORD_IDS]
+        self._words[slots[kept]] = keys[kept]
+        self._counts[slots[kept]] = counts[kept]
+        spans = offsets[kept, None] + np.arange(_WORD_IDS)
+        self._ids[slots[kept]] = data.view(self.dtype).take(spans, mode="clip")
+
+    def _encode_plain_words(self, words: pa.Array) -> pa.Array:
+        """Encode words that need no splitting, which would take as long as merging them does."""
+        data, offsets = flat_bytes(words)
+        spelled = np.insert(_SPELLING[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le")
+        starts = (offsets[:-1] + np.arange(len(words)))[::_WORDS_PER_RUN]
+        runs = [spelled[start:end] for start, end in pairwise([*starts, None])]
+        [encoding] = self._merger.encode_batch_fast(
+            [runs], is_pretokenized=True, add_special_tokens=False
+        )
+        ids = np.array(encoding.ids, np.uint32)
+        is_separator = ids == len(self._widths)
+        ends = np.flatnonzero(is_separator) - np.arange(len(words))
+        return binary_array(ids[~is_separator].astype(self.dtype), np.append(0, ends))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode the words in one call, and tell their ids apart by the bytes that they cover."""
@@ -109,21 +159,52 @@ class Encoder:
         return binary_array(ids, np.searchsorted(offsets_of(self._widths[ids]), word_offsets))
 
 
+def shared_encoder(definition: str) -> Encoder:
+    """This process's encoder. Python workers outlive their tasks, and so do the words it knows.
+
+    Each task brings its own copy of this module, so the encoder is kept in one made on the spot.
+    """
+    worker = sys.modules.setdefault(_WORKER_MODULE, ModuleType(_WORKER_MODULE))
+    if getattr(worker, "definition", None) != definition:
+        worker.encoder, worker.definition = Encoder(definition), definition
+    return worker.encoder
+
+
 def _sure_boundaries(data: np.ndarray) -> np.ndarray:
     """For each position in UTF-8 bytes and their end: does a token end there in any context?
 
-    One does at a space or line break after a visible character, and at a stop after an ASCII
-    letter. White space beyond ASCII has two bytes and begins with C2, or three and E1 to E3.
+    One does at a space or line break after a visible character, between such a line break and an
+    ASCII letter, and at a stop after a letter of Latin-1. White space beyond ASCII has two bytes
+    and begins with C2, or three and E1 to E3. C3 begins letters, but for C3 97 and C3 B7.
     """
-    sure = np.append(among(data, _BREAKS), False)
+    is_line_break = data == ord("\n")
+    sure = np.append(is_line_break | (data == ord(" ")), False)
     sure[0] = False
     sure[1:] &= data > 0x20
     sure[2:] &= data[:-1] != 0xC2
     sure[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    sure[1:-1] |= among(data[1:], _STOPS) & among(data[:-1], string.ascii_letters.encode())
+
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    sure[1:-1] |= sure[:-2] & is_line_break[:-1] & is_letter[1:]
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    sure[1:-1] |= among(data[1:], _STOPS) & is_letter[:-1]
     return sure
 
 
+def _merges_only(definition: dict, separator_id: int) -> Tokenizer | None:
+    """The tokenizer's model alone, for spelled words between spaces, which merge with nothing.
+
+    None if the ids of a plain word may depend on more than the merges.
+    """
+    model, added = definition["model"], definition.get("added_tokens", [])
+    if model.get("ignore_merges") or any(token["content"].isalpha() for token in added):
+        return None
+    model = {**model, "vocab": {**model["vocab"], " ": separator_id}}
+    merger = Tokenizer.from_str(json.dumps({"model": model}))
+    merger.model._resize_cache(0)
+    return merger
+
+
 def _splits_at_spaces(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (

@@ -5,17 +5,19 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from blotter.llm.jobs import packed_sequences, training_tokenizer
 from blotter.llm.packing import first_fit, pack_documents, packed_pieces
-from blotter.llm.tokens import Encoder
+from blotter.llm.tokens import Encoder, shared_encoder
 from tests.compare import rows
 from tests.faults import failing_once
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -38,6 +40,47 @@ def test_encoding_by_word_gives_the_tokenizers_ids(both_encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def assert_encodes_like(encoder, tokenizer, texts):
+    ids, offsets = encoder.encode(pa.array(texts).cast(pa.binary()))
+    found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_signs_accents_and_overlong_words_keep_their_ids_when_met_again(both_encoders):
+    # Gibberish made up for the test.
+    chance = random.Random(2)
+    fragments = [*_FRAGMENTS, *'"#$%&()*×÷ßñÿɏЖ\0', "a" * 15, "qz" * 8, "\0" * 32]
+    for _ in range(300):
+        texts = ["".join(chance.choices(fragments, k=chance.randint(0, 30))) for _ in range(8)]
+        for _ in range(2):
+            assert_encodes_like(*both_encoders, texts + ["a" * n for n in (31, 32, 33)])
+
+
+def test_an_added_token_is_found_inside_a_plain_word():
+    tokenizer = Tokenizer.from_file(training_tokenizer())
+    tokenizer.add_tokens(["blot"])
+    assert_encodes_like(Encoder(tokenizer.to_str()), tokenizer, ["an unblotted blotter"])
+
+
+def test_the_tasks_of_a_worker_share_one_encoder():
+    definition = Path(training_tokenizer()).read_text()
+    first, second = (cloudpickle.loads(cloudpickle.dumps(shared_encoder)) for _ in range(2))
+    assert first is not second
+    assert first(definition) is second(definition)
+
+
+def test_a_flood_of_rare_words_never_drives_out_all_common_ones():
+    encoder = Encoder(Path(training_tokenizer()).read_text(), remembered_words=2000)
+    common = [b" c%d" % number for number in range(100)]
+    encoder.encode(pa.array(common))
+    for turn in range(40):
+        rare = [b" r%d" % (100 * turn + number) for number in range(100)]
+        with patch.object(encoder, "_encode_words", wraps=encoder._encode_words) as encode:
+            encoder.encode(pa.array(common + rare))
+        encoded = {word for call in encode.call_args_list for word in call.args[0].to_pylist()}
+        assert encoded >= set(rare) and len(encoded & set(common)) < 30
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 20)))
 def test_the_tournament_tree_finds_the_first_bin_with_room(sizes):
