@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.changes import NOT_DELETED, latest_messages
-from blotter.operators.joins import broadcast_if_small
+from blotter.operators.joins import broadcast_if_small, without_keys
 from blotter.operators.typed import with_calendar
 from blotter.schema import RECORD_COLUMNS
 from blotter.sources.versioned import Commit, VersionedTable
@@ -34,8 +34,7 @@ def apply_messages(stored: DataFrame, feed: DataFrame) -> DataFrame:
     message names stay as they are.
     """
     corrected = stored.where("message_id IS NOT NULL").union(feed.select(*stored.columns))
-    named = broadcast_if_small(feed.select("record_id").distinct())
-    untouched = stored.where("message_id IS NULL").join(named, "record_id", "left_anti")
+    untouched = without_keys(stored.where("message_id IS NULL"), feed, "record_id")
     return latest_messages(corrected).unionByName(untouched)
 
 

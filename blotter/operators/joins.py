@@ -1,4 +1,4 @@
-"""Choosing between a broadcast and a shuffle from the measured size of a join side."""
+"""Keeping large tables out of shuffles, by the measured size of what they are joined with."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ from blotter.workspace import checkpoint
 BROADCAST_SETTING = "spark.blotter.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A row of a Bloom filter has eight 64-bit words, and each of its keys sets one bit in every word.
+# With 32 keys to a row, about one other key in 800 gets through.
+_BLOOM_WORDS, _BLOOM_ROW_KEYS = 8, 32
+_BLOOM_ROW_BYTES = 24 + 8 * _BLOOM_WORDS
+
 
 def broadcast_if_small(frame: DataFrame, store: bool = True) -> DataFrame:
     """Measure ``frame``, then mark it for a broadcast join or a sort-merge join.
@@ -23,9 +28,7 @@ def broadcast_if_small(frame: DataFrame, store: bool = True) -> DataFrame:
             that is stored already or cheap to compute.
     """
     side = checkpoint(frame) if store else frame
-    row_bytes = " + ".join(["16L", *map(_field_bytes, side.schema)])
-    [(size,)] = side.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return _marked(side, size)
+    return _marked(side, _measured(side))
 
 
 def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
@@ -33,9 +36,60 @@ def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
     return _marked(frame, rows * (16 + 8 * len(frame.columns)))
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` does not occur in ``keys``. A null key never does.
+
+    If the keys are too many to broadcast, only the rows that may have one of them are shuffled.
+    """
+    named = checkpoint(keys.select(key).distinct())
+    if _measured(named) <= _broadcast_limit(named):
+        return rows.join(F.broadcast(named), key, "left_anti").select(*rows.columns)
+    clear, doubtful = sift(rows, named, key)
+    return clear.unionByName(doubtful.join(named.hint("merge"), key, "left_anti"))
+
+
+def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is surely not among the stored, distinct ``keys``, and all others.
+
+    No row is shuffled. The keys are broadcast as a Bloom filter, in under three bytes each. It
+    stops growing at the broadcast limit, and from there on leaves more rows in doubt. Each part
+    reads ``rows`` anew, so they must be the same every time.
+    """
+    size = min(1 + keys.count() // _BLOOM_ROW_KEYS, _broadcast_limit(keys) // _BLOOM_ROW_BYTES)
+    if size < 1:
+        return rows.limit(0), rows
+
+    # Equal numbers of different types have different hashes.
+    value = F.col(key).cast(rows.select(key).union(keys.select(key)).schema[0].dataType)
+    hashes = {"_slot": F.pmod(F.xxhash64(value), F.lit(size)), "_bits": F.xxhash64(value, F.lit(1))}
+    bits = {
+        f"_word_{number}": f"shiftleft(1L, int(shiftright(_bits, {6 * number}) & 63))"
+        for number in range(_BLOOM_WORDS)
+    }
+    bloom = checkpoint(
+        keys.withColumns(hashes)
+        .repartition("_slot")
+        .groupBy("_slot")
+        .agg(*(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()))
+    )
+    probed = rows.withColumns(hashes).join(F.broadcast(bloom), "_slot", "left")
+    all_set = " AND ".join(f"(coalesce({word}, 0) & {bit}) != 0" for word, bit in bits.items())
+    clear, doubtful = probed.where(f"NOT ({all_set})"), probed.where(all_set)
+    return clear.drop(*hashes, *bits), doubtful.drop(*hashes, *bits)
+
+
 def _marked(side: DataFrame, size: int) -> DataFrame:
-    limit = int(side.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(side) if size <= limit else side.hint("merge")
+    return F.broadcast(side) if size <= _broadcast_limit(side) else side.hint("merge")
+
+
+def _broadcast_limit(side: DataFrame) -> int:
+    return int(side.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _measured(side: DataFrame) -> int:
+    row_bytes = " + ".join(["16L", *map(_field_bytes, side.schema)])
+    [(size,)] = side.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
+    return size
 
 
 def _field_bytes(field: StructField) -> str:
