@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.temporal import is_clock_time
 from blotter.functions.text import is_arrest, is_incident_number
+from blotter.operators.copies import sift_copies
 from blotter.operators.typed import with_day
 from blotter.workspace import checkpoint
 
@@ -19,10 +20,13 @@ def collapse_to_incidents(records: DataFrame) -> DataFrame:
     ``count`` is its rows and ``offences`` those that differ in any column. ``categories`` lists
     its distinct categories in order, joined by ``|``.
     """
-    offences = records.where(is_incident_number()).groupBy(*records.columns).count()
+    single, doubtful = sift_copies(records.where(is_incident_number()), records.columns)
+    counted = doubtful.groupBy(*records.columns).count()
+    offences = counted.union(single.withColumn("count", F.lit(1)))
     categories = F.sort_array(F.collect_set("category"))
     return (
         with_day(offences)
+        .select("incidntnum", "count", "category", "day", is_arrest().alias("arrested"))
         .groupBy("incidntnum")
         .agg(
             F.sum("count").alias("count"),
@@ -30,7 +34,7 @@ def collapse_to_incidents(records: DataFrame) -> DataFrame:
             F.when(F.count("category") > 0, F.array_join(categories, "|")).alias("categories"),
             F.min("day").alias("first_date"),
             F.max("day").alias("last_date"),
-            F.bool_or(is_arrest()).alias("arrested"),
+            F.bool_or("arrested").alias("arrested"),
         )
     )
 
