@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.sources.files import Folder
+from blotter.workspace import default_settings
+
+# A task keeps a file open for each of a few partitions, rather than sort and spill all its rows.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 class Commit(NamedTuple):
@@ -148,7 +152,8 @@ class VersionedTable:
         if version <= newest:
             return False
         name = f"{version:010d}_{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/commit={name}")
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS if partition_by else {}):
+            rows.write.partitionBy(*partition_by).parquet(f"{self.path}/commit={name}")
         if kind == "partitions":
             pattern = "/".join(f"{column}=*" for column in partition_by)
             written = self._folder.names(f"commit={name}/{pattern}", len(partition_by))
