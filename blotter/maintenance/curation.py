@@ -10,14 +10,23 @@ from blotter.maintenance.corrections import apply_messages, as_uncorrected
 from blotter.maintenance.repair import repair
 from blotter.maintenance.validation import NO_FAULTS, with_reasons
 from blotter.operators.changes import NOT_DELETED
+from blotter.operators.copies import sift_copies
 from blotter.operators.joins import broadcast_if_small
 from blotter.operators.typed import with_calendar, with_position
 from blotter.schema import RECORD_COLUMNS
 from blotter.sources.exports import read_exports
 from blotter.sources.versioned import VersionedTable
-from blotter.workspace import store
+from blotter.workspace import default_settings, store
 
 _DIVISIONS = ("verdict", "year", "month")
+_IDENTITY = (*RECORD_COLUMNS, "source")
+_DERIVED = ("placed", "incidentdate", "month", "year")
+
+# Rows are stored in lots of up to a million. So many of one month in a lot are worth a file.
+_LOT_BITS, _LEAST_FILE_ROWS = 20, 5000
+
+# A task sorts its rows by month to write them, and should do so in memory.
+_ROWS_PER_TASK = 600_000
 
 
 class CuratedRecords:
@@ -43,21 +52,34 @@ class CuratedRecords:
         Rows are repaired first, so that repeats are recognised however they were spelled. Of rows
         that are then equal, also in ``source``, one stays. Those without a position in the city get
         the usual one of their address, and whatever still has a fault is quarantined.
+
+        Whole rows are shuffled only if they may be repeats, lack a position, or lie far from the
+        others of their month.
         """
+        spark = self._table.spark
         merged = apply_messages(as_uncorrected(records), feed).where(NOT_DELETED)
         source = "nvl2(message_id, 'feed', 'incidents') AS source"
         merged = merged.selectExpr(*RECORD_COLUMNS, source)
-        exported = read_exports(self._table.spark, exports).withColumn("source", F.lit("exports"))
-        distinct = (
-            repair(merged.unionByName(exported, allowMissingColumns=True), city)
-            .groupBy(*merged.columns)
-            .agg(F.count("*").alias("received"), F.expr("count_if(repairs != '') AS repaired"))
+        exported = read_exports(spark, exports).withColumn("source", F.lit("exports"))
+        rows = _store_repaired(merged.unionByName(exported, allowMissingColumns=True), city)
+
+        single, doubtful = sift_copies(rows, _IDENTITY)
+        settled, strays = _split_strays(single, rows)
+        aside = store(
+            doubtful.unionByName(strays)
+            .groupBy(*_IDENTITY, *_DERIVED)
+            .agg(F.sum("received").alias("received"), F.sum("repaired").alias("repaired")),
+            "aside",
         )
-        checked = with_reasons(_with_filled(store(distinct, "distinct"), city), districts, city)
-        verdict = F.when(F.col("reasons") == NO_FAULTS, "published").otherwise("quarantined")
-        typed = with_calendar(checked).withColumn("hour", parse_hour("time_text"))
-        typed = typed.withColumn("verdict", verdict)
-        self._table.replace(typed.hint("rebalance", *_DIVISIONS), partition_by=_DIVISIONS)
+        settled = settled.select(*aside.columns)
+        usual = usual_positions(settled.union(aside), city)
+        gathered = _judged(_with_filled(aside, usual), districts, city)
+        in_place = _judged(settled.withColumn("filled", F.lit(False)), districts, city)
+        curated = in_place.union(gathered.hint("rebalance", *_DIVISIONS))
+
+        tasks = max(rows.count() // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+        with default_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
+            self._table.replace(curated, partition_by=_DIVISIONS)
 
     def published(self) -> DataFrame:
         """The rows without faults. Filters on ``year`` and ``month`` skip the other folders."""
@@ -93,12 +115,38 @@ class CuratedRecords:
         return self._table.superseded()
 
 
-def _with_filled(records: DataFrame, city: City) -> DataFrame:
+def _store_repaired(received: DataFrame, city: City) -> DataFrame:
+    """The repaired rows on shared storage, each with its counts, its date and its ``lot``."""
+    rows = with_calendar(with_position(repair(received, city))).withColumns(
+        {
+            "placed": city.bounds.holds("lon", "lat").eqNullSafe(True),
+            "received": F.lit(1).cast("long"),
+            "repaired": F.expr("bigint(repairs != '')"),
+            "lot": F.shiftright(F.monotonically_increasing_id(), _LOT_BITS),
+        }
+    )
+    return store(rows.select(*_IDENTITY, *_DERIVED, "received", "repaired", "lot"), "repaired")
+
+
+def _split_strays(rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The placed rows whose lot in ``stored`` has plenty of their month, and all others."""
+    run = {"run": F.expr("lot * 1000000 + coalesce(year * 100 + month, 0)")}
+    runs = stored.withColumns(run).groupBy("run").count().where(F.col("count") >= _LEAST_FILE_ROWS)
+    counted = rows.withColumns(run).join(broadcast_if_small(runs), "run", "left")
+    stays = F.col("placed") & F.isnotnull("count")
+    return counted.where(stays).select(*rows.columns), counted.where(~stays).select(*rows.columns)
+
+
+def _judged(records: DataFrame, districts: DataFrame, city: City) -> DataFrame:
+    """Add ``reasons``, ``hour`` and ``verdict``."""
+    verdict = F.when(F.col("reasons") == NO_FAULTS, "published").otherwise("quarantined")
+    checked = with_reasons(records.drop("placed"), districts, city)
+    return checked.withColumns({"hour": parse_hour("time_text"), "verdict": verdict})
+
+
+def _with_filled(records: DataFrame, usual: DataFrame) -> DataFrame:
     """Give unplaced rows their address's position, and add ``filled``. Only they are joined."""
-    located = with_position(records)
-    is_placed = city.bounds.holds("lon", "lat").eqNullSafe(True)
-    usual = broadcast_if_small(usual_positions(records, city))
-    unplaced = located.where(~is_placed).join(usual, "address", "left")
+    unplaced = records.where("NOT placed").join(broadcast_if_small(usual), "address", "left")
     location = "nvl2(filled_x, concat('(', filled_y, ', ', filled_x, ')'), location_text)"
     filled = unplaced.withColumns(
         {
@@ -108,5 +156,5 @@ def _with_filled(records: DataFrame, city: City) -> DataFrame:
             "filled": F.isnotnull("filled_x"),
         }
     )
-    untouched = located.where(is_placed).select(*records.columns, F.lit(False).alias("filled"))
+    untouched = records.where("placed").select(*records.columns, F.lit(False).alias("filled"))
     return untouched.union(filled.select(*untouched.columns))
