@@ -28,7 +28,8 @@ from blotter.llm.batches import (
     slices,
     texts_of,
 )
-from blotter.llm.tokens import shared_encoder
+from blotter.llm.tokens import release_encoder_when_idle, shared_encoder
+from blotter.workspace import SMALL_BATCHES, default_settings
 
 _PIECES = "doc_id long, repeat long, start long, length long, doc_tokens long, ids binary"
 _SEQUENCES = """sequence_id long, n_tokens long, token_ids binary,
@@ -67,7 +68,8 @@ def pack_documents(
     if sequence_tokens < 1:
         raise ValueError("A sequence must hold at least one token.")
     texts = texts_of(documents, id_col, text_col)
-    [(size,)] = texts.selectExpr("coalesce(sum(length(text) + 32L), 0)").collect()
+    with default_settings(documents.sparkSession, SMALL_BATCHES):
+        [(size,)] = texts.selectExpr("coalesce(sum(length(text) + 32L), 0)").collect()
     cut = partial(
         _cut_into_pieces,
         definition=Path(tokenizer_file).read_text(encoding="utf-8"),
@@ -153,6 +155,7 @@ def _cut_into_pieces(
                 "ids": binary_array(ids, offsets_of(length)),
             }
         )
+    release_encoder_when_idle()
 
 
 def _pack_group(pieces: pa.Table, capacity: int) -> pa.Table:

@@ -1,9 +1,12 @@
 """Token ids of whole batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
+import ctypes
 import json
 import os
 import sys
+from collections.abc import Iterator
 from itertools import pairwise
+from threading import Timer
 from types import ModuleType
 
 import numpy as np
@@ -23,15 +26,58 @@ _PLAIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0400-\u0481]+$
 _SPELLING = np.arange(256, dtype="<u2")
 _SPELLING[[*range(33), *range(127, 161), 173]] = 256 + np.arange(68)
 
-# The room for a remembered word and its ids. Words are filled up with FF, which UTF-8 never has.
-_WORD_BYTES, _WORD_IDS = 32, 16
-_FILLING = np.triu(np.full((_WORD_BYTES + 1, _WORD_BYTES), 0xFF, np.uint8))
-_HASH_FACTORS = scramble(np.arange(1, 1 + _WORD_BYTES // 8, dtype=np.uint64)) | np.uint64(1)
+# The room for a remembered word. Most are short, and would leave a wide slot half empty.
+_SHORT_WORD_BYTES, _LONG_WORD_BYTES = 16, 32
 
 _WORDS_PER_CALL, _WORDS_PER_RUN = 1024, 32
 
 _WORKER_MODULE = "_blotter_worker_encoder"
 
+# Longer than a worker waits between two tasks of one stage.
+_IDLE_SECONDS = 5
+
+
+class _WordTable:
+    """The ids of words of under ``width`` bytes, each in the one slot that its hash names."""
+
+    def __init__(self, slots: int, width: int, dtype: np.dtype) -> None:
+        self.width = width
+        self._words = np.zeros((slots, width // 8), np.uint64)
+        self._ids = np.zeros((slots, width // 2), dtype)
+        self._counts = np.zeros(slots, np.uint8)
+        self._places = np.arange(width // 2, dtype=np.uint8)
+        # Words are filled up with FF, which UTF-8 never has.
+        self._filling = np.triu(np.full((width + 1, width), 0xFF, np.uint8))
+        self._factors = scramble(np.arange(1, 1 + width // 8, dtype=np.uint64)) | np.uint64(1)
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, ...]:
+        """For each word its slot, its key, whether it fits and whether the slot holds it."""
+        data, offsets = flat_bytes(words)
+        lengths = np.minimum(np.diff(offsets), self.width)
+        windows = sliding_window_view(np.pad(data, (0, self.width)), self.width)
+        keys = (windows[offsets[:-1]] | self._filling.take(lengths, axis=0)).view(np.uint64)
+        slots = (scramble(keys @ self._factors) % len(self._words)).astype(np.int64)
+        fits = lengths < self.width
+        return slots, keys, fits, fits & (self._words.take(slots, axis=0) == keys).all(axis=1)
+
+    def recall(self, slots: np.ndarray) -> pa.Array:
+        """The packed ids in each of some slots."""
+        counts = self._counts[slots]
+        used = self._places < counts[:, None]
+        return binary_array(self._ids.take(slots, axis=0)[used], offsets_of(counts))
+
+    def remember(self, slots: np.ndarray, keys: np.ndarray, ids: pa.Array) -> None:
+        """Keep the words whose ids fit, and of several that want the same slot the first."""
+        data, offsets = flat_bytes(ids)
+        offsets //= self._ids.itemsize
+        counts = np.diff(offsets)
+        kept = np.unique(slots, return_index=True)[1]
+        kept = kept[counts[kept] <= len(self._places)]
+        self._words[slots[kept]] = keys[kept]
+        self._counts[slots[kept]] = counts[kept]
+        spans = offsets[kept, None] + self._places
+        self._ids[slots[kept]] = data.view(self._ids.dtype).take(spans, mode="clip")
+
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
@@ -39,7 +85,7 @@ class Encoder:
     A byte-level tokenizer never merges across the end of a word. Texts are cut there, and each
     distinct word of a batch is encoded only once. Any other tokenizer gets whole texts.
 
-    Words are remembered from batch to batch in a table of fixed size. A new word displaces only
+    Words are remembered from batch to batch in tables of fixed size. A new word displaces only
     the one in its own slot, so common words stay known however many rare ones pass through.
 
     Attributes:
@@ -67,9 +113,9 @@ class Encoder:
             # Hardly a word reaches the model twice, so its own cache would only take up room.
             self._tokenizer.model._resize_cache(0)
             self._merger = _merges_only(parsed, separator_id=len(self._widths))
-            self._words = np.zeros((remembered_words, _WORD_BYTES // 8), np.uint64)
-            self._ids = np.zeros((remembered_words, _WORD_IDS), self.dtype)
-            self._counts = np.zeros(remembered_words, np.uint8)
+            wide = 1 + remembered_words // 5
+            self._short = _WordTable(max(remembered_words - wide, 1), _SHORT_WORD_BYTES, self.dtype)
+            self._long = _WordTable(wide, _LONG_WORD_BYTES, self.dtype)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts end to end, and the offsets of the texts in them."""
@@ -92,16 +138,25 @@ class Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The packed ids of each of some distinct words."""
-        data, offsets = flat_bytes(words)
-        lengths = np.minimum(np.diff(offsets), _WORD_BYTES)
-        windows = sliding_window_view(np.pad(data, (0, _WORD_BYTES)), _WORD_BYTES)
-        keys = (windows[offsets[:-1]] | _FILLING.take(lengths, axis=0)).view(np.uint64)
-        slots = (scramble(keys @ _HASH_FACTORS) % len(self._words)).astype(np.int64)
-        fits = lengths < _WORD_BYTES
-        found = fits & (self._words.take(slots, axis=0) == keys).all(axis=1)
+        is_short = pc.binary_length(words).to_numpy() < self._short.width
+        tables = (self._short, np.flatnonzero(is_short)), (self._long, np.flatnonzero(~is_short))
+        parts = [
+            (chosen[some], ids)
+            for table, chosen in tables
+            for some, ids in self._recall_or_encode(table, words.take(chosen))
+        ]
+        places = np.empty(len(words), np.int64)
+        places[np.concatenate([some for some, _ in parts])] = np.arange(len(words))
+        return pa.concat_arrays([ids for _, ids in parts]).take(places)
 
+    def _recall_or_encode(
+        self, table: _WordTable, words: pa.Array
+    ) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """The places of some words and their packed ids, until every word has had its turn."""
+        slots, keys, fits, found = table.find(words)
         known, new = np.flatnonzero(found), np.flatnonzero(~found)
-        parts = [(known, self._recall(slots[known]))]
+        yield known, table.recall(slots[known])
+
         is_plain = np.zeros(len(new), bool)
         if self._merger is not None:
             is_plain[:] = pc.match_substring_regex(words.take(new).cast(pa.string()), _PLAIN_WORD)
@@ -109,30 +164,9 @@ class Encoder:
         for chosen, encode in ways:
             for at in range(0, len(chosen), _WORDS_PER_CALL):
                 some = chosen[at : at + _WORDS_PER_CALL]
-                parts.append((some, ids := encode(words.take(some))))
-                short = fits[some]
-                self._remember(slots[some[short]], keys[some[short]], ids.filter(short))
-
-        places = np.empty(len(words), np.int64)
-        places[np.concatenate([some for some, _ in parts])] = np.arange(len(words))
-        return pa.concat_arrays([ids for _, ids in parts]).take(places)
-
-    def _recall(self, slots: np.ndarray) -> pa.Array:
-        counts = self._counts[slots]
-        used = np.arange(_WORD_IDS, dtype=np.uint8) < counts[:, None]
-        return binary_array(self._ids.take(slots, axis=0)[used], offsets_of(counts))
-
-    def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: pa.Array) -> None:
-        """Keep the words whose ids fit, and of several that want the same slot the first."""
-        data, offsets = flat_bytes(ids)
-        offsets //= self.dtype.itemsize
-        counts = np.diff(offsets)
-        kept = np.unique(slots, return_index=True)[1]
-        kept = kept[counts[kept] <= _WORD_IDS]
-        self._words[slots[kept]] = keys[kept]
-        self._counts[slots[kept]] = counts[kept]
-        spans = offsets[kept, None] + np.arange(_WORD_IDS)
-        self._ids[slots[kept]] = data.view(self.dtype).take(spans, mode="clip")
+                ids, short = encode(words.take(some)), fits[some]
+                table.remember(slots[some[short]], keys[some[short]], ids.filter(short))
+                yield some, ids
 
     def _encode_plain_words(self, words: pa.Array) -> pa.Array:
         """Encode words that need no splitting, which would take as long as merging them does."""
@@ -165,11 +199,43 @@ def shared_encoder(definition: str) -> Encoder:
     Each task brings its own copy of this module, so the encoder is kept in one made on the spot.
     """
     worker = sys.modules.setdefault(_WORKER_MODULE, ModuleType(_WORKER_MODULE))
+    _call_off_release(worker)
     if getattr(worker, "definition", None) != definition:
         worker.encoder, worker.definition = Encoder(definition), definition
+        # Parsing the definition leaves as much free memory behind as the tokenizers take.
+        _return_free_memory()
     return worker.encoder
 
 
+def release_encoder_when_idle() -> None:
+    """Give this process's encoder back to the system, unless it is soon asked for again.
+
+    No task knows whether it is its worker's last, and whatever runs there later needs the room.
+    """
+    if (worker := sys.modules.get(_WORKER_MODULE)) is not None:
+        _call_off_release(worker)
+        worker.release = Timer(_IDLE_SECONDS, _release, [worker])
+        worker.release.daemon = True
+        worker.release.start()
+
+
+def _call_off_release(worker: ModuleType) -> None:
+    if hasattr(worker, "release"):
+        worker.release.cancel()
+        worker.release.join()
+
+
+def _release(worker: ModuleType) -> None:
+    worker.encoder = worker.definition = None
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """A tokenizer is many small blocks, which the GNU C library keeps after they are freed."""
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(ctypes.c_size_t(0))
+
+
 def _sure_boundaries(data: np.ndarray) -> np.ndarray:
     """For each position in UTF-8 bytes and their end: does a token end there in any context?
 

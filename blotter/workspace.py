@@ -15,11 +15,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _NARROW_ROWS_PER_TASK = 10_000
 
+# Spark's usual batches of thousands of rows are tens of megabytes when the rows are documents.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 # While a large frame is stored, its shuffles are not kept and its wide rows go in small batches.
 _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    **SMALL_BATCHES,
 }
 
 # Row groups stay small even if single rows hold megabytes, so that readers can split the files.

@@ -40,8 +40,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a sequence of 1024 tokens, with its ids. Repeats are packed again."""
-    return packed_pieces(pack_documents(docs, training_tokenizer()), with_ids=True)
+    """One row per piece of a sequence of 1024 tokens, with its ids. Repeats are packed again.
+
+    The stage stores its own result. Texts then reach the tokenizer in small batches, and do not
+    crowd the executors beside it, however the caller goes on to write the pieces.
+    """
+    pieces = packed_pieces(pack_documents(docs, training_tokenizer()), with_ids=True)
+    return store(pieces, "packing")
 
 
 STAGES = [
@@ -56,6 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
     docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
+    *selections, (_, pack) = STAGES
+    for name, stage in selections:
         docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    return pack(spark, docs, sf_dir)

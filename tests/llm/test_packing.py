@@ -2,9 +2,12 @@
 
 import os
 import random
+import tracemalloc
+import weakref
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from threading import Event
 from unittest.mock import patch
 
 import numpy as np
@@ -16,7 +19,7 @@ from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from blotter.llm.jobs import packed_sequences, training_tokenizer
-from blotter.llm.packing import first_fit, pack_documents, packed_pieces
+from blotter.llm.packing import _cut_into_pieces, first_fit, pack_documents, packed_pieces
 from blotter.llm.tokens import Encoder, shared_encoder
 from tests.compare import rows
 from tests.faults import failing_once
@@ -69,6 +72,31 @@ def test_the_tasks_of_a_worker_share_one_encoder():
     assert first(definition) is second(definition)
 
 
+def test_a_worker_keeps_its_encoder_between_tasks_and_drops_it_after_the_last():
+    definition = Path(training_tokenizer()).read_text()
+    dropped = Event()
+    weakref.finalize(shared_encoder(definition), dropped.set)
+    batch = pa.record_batch({"doc_id": [1], "text": [b"a few words"]})
+    first, second = (list(_cut_into_pieces([batch], definition, 1024, 0)) for _ in range(2))
+    assert not dropped.is_set()
+    assert dropped.wait(15)
+    assert first == second == list(_cut_into_pieces([batch], definition, 1024, 0))
+
+
+def test_a_remembered_word_takes_about_forty_bytes():
+    definition = Path(training_tokenizer()).read_text()
+    tracemalloc.start()
+    try:
+        encoder = Encoder(definition, remembered_words=1_000_000)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 45 * 1_000_000
+    words = [" " + "a" * length for length in range(40)]
+    for texts in (words, words, words[:15], words[15:], [""]):
+        assert_encodes_like(encoder, Tokenizer.from_str(definition), texts)
+
+
 def test_a_flood_of_rare_words_never_drives_out_all_common_ones():
     encoder = Encoder(Path(training_tokenizer()).read_text(), remembered_words=2000)
     common = [b" c%d" % number for number in range(100)]

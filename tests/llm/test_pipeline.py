@@ -45,3 +45,16 @@ def test_planted_faults_go_and_clean_documents_are_packed(spark, tmp_path, monke
         for start in range(0, len(ids), 1024):
             expected[number, start, np.array(ids[start : start + 1024], "<u4").tobytes()] = copies
     assert Counter((row.doc_id, row.start, bytes(row.token_ids)) for row in pieces) == expected
+
+
+def test_the_packing_stage_hands_texts_to_python_in_small_batches(spark):
+    def refuse_large(batches):
+        for batch in batches:
+            if batch.nbytes > 8_000_000:
+                raise ValueError(f"A batch has {batch.nbytes} bytes.")
+            yield batch
+
+    docs = spark.range(0, 4000, 1, 1).selectExpr("id AS doc_id", "repeat(' sequence', 500) AS text")
+    docs = docs.mapInArrow(refuse_large, docs.schema)
+    pieces = corpus_pipeline.pack_into_sequences(spark, docs, "")
+    assert pieces.groupBy().sum("length").first()[0] == 4000 * 501
