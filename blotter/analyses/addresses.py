@@ -89,10 +89,16 @@ def street_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def usual_positions(records: DataFrame, city: City = CITY) -> DataFrame:
-    """Each address's commonest position inside the city, and the records that ``support`` it."""
+def usual_positions(records: DataFrame, city: City = CITY, weight: str | None = None) -> DataFrame:
+    """Each address's commonest position inside the city, and the records that ``support`` it.
+
+    Args:
+        weight: For rows that are counts already, the column with the records that each stands for.
+    """
     positions = (
-        placed(records.where("address IS NOT NULL"), city).groupBy("address", "lon", "lat").count()
+        placed(records.where("address IS NOT NULL"), city)
+        .groupBy("address", "lon", "lat")
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
     )
     usual = first_per_group(positions, ["address"], largest_first("lon", "lat"))
     return usual.toDF("address", "filled_x", "filled_y", "support")

@@ -16,7 +16,7 @@ from blotter.operators.typed import with_calendar, with_position
 from blotter.schema import RECORD_COLUMNS
 from blotter.sources.exports import read_exports
 from blotter.sources.versioned import VersionedTable
-from blotter.workspace import default_settings, store
+from blotter.workspace import checkpoint, default_settings, store
 
 _DIVISIONS = ("verdict", "year", "month")
 _IDENTITY = (*RECORD_COLUMNS, "source")
@@ -24,6 +24,7 @@ _DERIVED = ("placed", "incidentdate", "month", "year")
 
 # Rows are stored in lots of up to a million. So many of one month in a lot are worth a file.
 _LOT_BITS, _LEAST_FILE_ROWS = 20, 5000
+_RUN = "lot * 1000000 + coalesce(year * 100 + month, 0)"
 
 # A task sorts its rows by month to write them, and should do so in memory.
 _ROWS_PER_TASK = 600_000
@@ -63,21 +64,22 @@ class CuratedRecords:
         exported = read_exports(spark, exports).withColumn("source", F.lit("exports"))
         rows = _store_repaired(merged.unionByName(exported, allowMissingColumns=True), city)
 
-        single, doubtful = sift_copies(rows, _IDENTITY)
-        settled, strays = _split_strays(single, rows)
-        aside = store(
-            doubtful.unionByName(strays)
-            .groupBy(*_IDENTITY, *_DERIVED)
-            .agg(F.sum("received").alias("received"), F.sum("repaired").alias("repaired")),
-            "aside",
-        )
+        runs, positions = _count_runs_and_positions(rows)
+        settled, others = _split_strays(rows, runs)
+        totals = F.sum("received").alias("received"), F.sum("repaired").alias("repaired")
+        aside = store(others.groupBy(*_IDENTITY, *_DERIVED).agg(*totals), "aside")
         settled = settled.select(*aside.columns)
-        usual = usual_positions(settled.union(aside), city)
+
+        # Only kept rows count towards the usual position, so the dropped repeats are taken off.
+        repeated = with_position(aside.where("received > 1"))
+        dropped = repeated.selectExpr("address", "lon AS x", "lat AS y", "1 - received AS count")
+        usual = usual_positions(positions.unionByName(dropped), city, weight="count")
         gathered = _judged(_with_filled(aside, usual), districts, city)
         in_place = _judged(settled.withColumn("filled", F.lit(False)), districts, city)
         curated = in_place.union(gathered.hint("rebalance", *_DIVISIONS))
 
-        tasks = max(rows.count() // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+        [(received,)] = runs.selectExpr("coalesce(sum(count), 0)").collect()
+        tasks = max(received // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
         with default_settings(spark, {"spark.sql.files.minPartitionNum": str(tasks)}):
             self._table.replace(curated, partition_by=_DIVISIONS)
 
@@ -128,13 +130,20 @@ def _store_repaired(received: DataFrame, city: City) -> DataFrame:
     return store(rows.select(*_IDENTITY, *_DERIVED, "received", "repaired", "lot"), "repaired")
 
 
-def _split_strays(rows: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The placed rows whose lot in ``stored`` has plenty of their month, and all others."""
-    run = {"run": F.expr("lot * 1000000 + coalesce(year * 100 + month, 0)")}
-    runs = stored.withColumns(run).groupBy("run").count().where(F.col("count") >= _LEAST_FILE_ROWS)
-    counted = rows.withColumns(run).join(broadcast_if_small(runs), "run", "left")
-    stays = F.col("placed") & F.isnotnull("count")
-    return counted.where(stays).select(*rows.columns), counted.where(~stays).select(*rows.columns)
+def _count_runs_and_positions(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one scan, ``count`` per ``run`` (a month of a lot) and per address, ``x`` and ``y``."""
+    position = ["address", "lon", "lat"]
+    keyed = with_position(rows).withColumn("run", F.expr(_RUN))
+    counts = checkpoint(keyed.groupingSets([["run"], position], "run", *position).count())
+    runs = counts.where("run IS NOT NULL").select("run", "count")
+    return runs, counts.where("run IS NULL").selectExpr("address", "lon AS x", "lat AS y", "count")
+
+
+def _split_strays(rows: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The placed, surely unrepeated rows whose lot has plenty of their month, and all others."""
+    plenty = broadcast_if_small(runs.where(F.col("count") >= _LEAST_FILE_ROWS))
+    counted = rows.withColumn("run", F.expr(_RUN)).join(plenty, "run", "left")
+    return sift_copies(counted, _IDENTITY, also=~F.col("placed") | F.isnull("count"))
 
 
 def _judged(records: DataFrame, districts: DataFrame, city: City) -> DataFrame:

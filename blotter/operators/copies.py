@@ -2,21 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from blotter.functions.text import fingerprint
 from blotter.operators.joins import sift
 from blotter.workspace import checkpoint
 
 
-def sift_copies(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sift_copies(
+    rows: DataFrame, columns: Sequence[str], also: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows that surely equal no other in ``columns``, and all others. Null equals null.
 
     Only a hash of each row is shuffled. Rows that merely share a hash land among the others, so
     grouping those by their columns gives an exact result. ``rows`` are read three times, and must
     be the same every time.
+
+    Args:
+        also: Rows that meet this condition go with the others, so that one read collects both.
     """
     hashed = rows.withColumn("_hash", fingerprint(columns, seed=0))
     shared = checkpoint(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
-    single, doubtful = sift(hashed, shared, "_hash")
+    single, doubtful = sift(hashed, shared, "_hash", also)
     return single.drop("_hash"), doubtful.drop("_hash")

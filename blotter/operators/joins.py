@@ -1,6 +1,6 @@
 """Keeping large tables out of shuffles, by the measured size of what they are joined with."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -48,12 +48,17 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return clear.unionByName(doubtful.join(named.hint("merge"), key, "left_anti"))
 
 
-def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, keys: DataFrame, key: str, also: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` is surely not among the stored, distinct ``keys``, and all others.
 
     No row is shuffled. The keys are broadcast as a Bloom filter, in under three bytes each. It
     stops growing at the broadcast limit, and from there on leaves more rows in doubt. Each part
     reads ``rows`` anew, so they must be the same every time.
+
+    Args:
+        also: Rows that meet this condition go with the others, whatever their key.
     """
     size = min(1 + keys.count() // _BLOOM_ROW_KEYS, _broadcast_limit(keys) // _BLOOM_ROW_BYTES)
     if size < 1:
@@ -74,7 +79,8 @@ def sift(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFra
     )
     probed = rows.withColumns(hashes).join(F.broadcast(bloom), "_slot", "left")
     all_set = " AND ".join(f"(coalesce({word}, 0) & {bit}) != 0" for word, bit in bits.items())
-    clear, doubtful = probed.where(f"NOT ({all_set})"), probed.where(all_set)
+    in_doubt = F.expr(all_set) if also is None else F.expr(all_set) | also.eqNullSafe(True)
+    clear, doubtful = probed.where(~in_doubt), probed.where(in_doubt)
     return clear.drop(*hashes, *bits), doubtful.drop(*hashes, *bits)
 
 

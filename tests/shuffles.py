@@ -1,7 +1,8 @@
-"""Telling whether a job sends whole rows through a shuffle."""
+"""Telling whether a job sends whole rows through a shuffle, or reads them too often."""
 
 import os
 import random
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 
@@ -38,3 +39,20 @@ def shuffling_less_than(spark: SparkSession, wide_rows: int) -> Iterator[None]:
     yield
     written = sum(size for name, size in sizes().items() if name not in before)
     assert written < wide_rows * _TEXT_BYTES, f"{written} bytes were shuffled"
+
+
+@contextmanager
+def reading_less_than(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Fail if the tasks of the block read so many rows from files."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, tag = context.statusTracker(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds()}
+    read = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    assert 0 < read < rows, f"{read} rows were read"

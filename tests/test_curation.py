@@ -3,7 +3,21 @@
 from blotter.maintenance.curation import CuratedRecords
 from tests.builders import frame, record, write_rows
 from tests.compare import assert_same_rows, rows
-from tests.shuffles import shuffling_less_than, wide_records
+from tests.shuffles import reading_less_than, shuffling_less_than, wide_records
+
+
+def curated(spark, folder, records):
+    """The table made from these records, without corrections or exported rows."""
+    write_rows(folder / "records.parquet", "incidents", records)
+    (folder / "a.csv").write_text("Category\n")
+    table = CuratedRecords(spark, folder / "t")
+    table.curate(
+        spark.read.parquet(str(folder / "records.parquet")),
+        frame(spark, [], "incident_feed"),
+        frame(spark, [{"pddistrict": "MISSION"}], "districts"),
+        str(folder / "a.csv"),
+    )
+    return table
 
 
 def test_only_repeats_unplaced_rows_and_strays_are_shuffled(spark, tmp_path):
@@ -31,3 +45,30 @@ def test_only_repeats_unplaced_rows_and_strays_are_shuffled(spark, tmp_path):
     assert rows(table.published().where("record_id = -1").select("x")) == [("-122.44",)]
     held = rows(table.quarantined().select("record_id", "reasons"))
     assert_same_rows(held, [(-2, "bad_time"), (1, "bad_date")])
+
+
+def test_the_records_are_read_once_and_their_repaired_copy_four_times(spark, tmp_path):
+    records = [record(record_id=number) for number in range(6000)] + [record(), record(x=None)]
+    with reading_less_than(spark, rows=5 * len(records) + 100):
+        table = curated(spark, tmp_path, records)
+    assert rows(table.account()) == [("incidents", 2016, 3, 6002, 0, 1, 1, 0, 6001)]
+
+
+def test_dropped_repeats_have_no_say_in_the_usual_position(spark, tmp_path):
+    records = [record(record_id=None, address="A", x="-122.45")] * 5
+    records += [record(address="A", x=text) for text in ("-122.41", "-122.410")]
+    records += [record(address="B", x="-122.41")] * 3 + [record(address="B", x="-122.42")]
+    records += [record(address=None), dict.fromkeys(record())] * 2
+    records += [record(record_id=9, address=name, x="0") for name in ("A", "B", "C", None)] * 4
+    table = curated(spark, tmp_path, records)
+    filled = table.published().where("record_id = 9").select("address", "x")
+    assert_same_rows(rows(filled), [("A", "-122.41"), ("B", "-122.42")])
+    held = table.quarantined().where("record_id = 9").select("address", "reasons")
+    assert_same_rows(rows(held), [("C", "bad_position"), (None, "bad_position")])
+    expected = [("incidents", 2016, 3, 29, 0, 19, 2, 2, 8)]
+    expected += [("incidents", None, None, 2, 0, 1, 0, 1, 0)]
+    assert_same_rows(rows(table.account()), expected)
+
+
+def test_no_records_give_an_empty_account(spark, tmp_path):
+    assert rows(curated(spark, tmp_path, []).account()) == []

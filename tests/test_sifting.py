@@ -1,6 +1,7 @@
 """Keys that are too many to broadcast cost a shuffle only of the rows that may have them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.maintenance.corrections import CorrectedRecords
 from blotter.operators import joins
@@ -19,6 +20,16 @@ def test_rows_without_keys_are_exact_whatever_may_be_broadcast(spark, configure,
     assert_same_rows(rows(left), [row for row in table if row[1] not in named])
 
 
+@pytest.mark.parametrize("limit", [-1, 1_000_000])
+def test_rows_that_meet_a_condition_join_the_doubtful_and_none_is_lost(spark, configure, limit):
+    configure(joins.BROADCAST_SETTING, str(limit))
+    table = [(number, flag) for number in (1, 2, None) for flag in (True, False, None)] * 2
+    flagged = spark.createDataFrame(table, "id long, flag boolean")
+    clear, doubtful = map(rows, joins.sift(flagged, spark.range(2), "id", also=F.col("flag")))
+    assert_same_rows(clear + doubtful, table)
+    assert not [row for row in clear if row[0] == 1 or row[1]]
+
+
 def test_a_feed_too_large_to_broadcast_moves_only_the_records_it_names(spark, configure, tmp_path):
     configure(joins.BROADCAST_SETTING, "2000")
     originals = frame(spark, wide_records(3000) + [record(record_id=None)] * 2)
