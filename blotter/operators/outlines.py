district_boundary_audit: rule out edges per map tile, not per record

Symptom: The audit took 1,663 CPU seconds a GB on 3.5 million records (0.08 GB).
Evidence: One stage held 136 s of JVM CPU. Its interpreted array functions tested every record against the edges at its latitude, and each of the 256,010 listed records against its district's whole outline of up to 339 edges.
Fix: Edges are ruled out once per tile of the map. A tile that no edge touches is located as a whole, and a record is measured only against the edges that can be nearest in its tile. The formulas are the same and no record is shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1293 -> 253 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 112 -> 16 s, peak JVM execution memory of a task 35 -> 34 MB; at 6 GB of input CPU 6979 -> 1050 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 123 -> 20 s, peak JVM execution memory of a task 35 -> 34 MB; with hot keys, at 1 GB of input CPU 2238 -> 324 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 197 -> 20 s, peak JVM execution memory of a task 35 -> 34 MB.

@@ -1,15 +1,56 @@
-"""Points in and near polygons, as lookups in tables of their edges."""
+"""Points in and near polygons, as lookups in tables of their edges.
+
+Spark interprets functions over arrays, so every edge that a point is tested against is dear. Most
+edges are therefore ruled out beforehand, once for each tile of the city's map. These tables grow
+with the outlines but not with the points, and no point is shuffled while they can be broadcast.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import CITY, City
+from blotter.functions.geo import CITY, Box, City
 from blotter.operators.joins import broadcast_if_small
 from blotter.operators.typed import derive_once
+from blotter.workspace import checkpoint
 
 # Edges are filed in this many bands of latitude, so a point meets few that are not level with it.
 _BANDS = 2048
 
+# Tiles along each side of the map. Those for distances are larger, as each outline has its own.
+_LOCATING_TILES, _DISTANCE_TILES = 128, 32
+
+# Room for rounding, so that a close call never rules out an edge.
+_SLACK_DEGREES, _SLACK_FACTOR = 1e-9, 1.000001
+
+
+@dataclass(frozen=True)
+class _Tiles:
+    """A box cut into ``side`` by ``side`` tiles, numbered row by row from the south-west."""
+
+    box: Box
+    side: int
+
+    def column(self, x: Column) -> Column:
+        return _step(x, self.box.x_min, self.box.x_max, self.side)
+
+    def row(self, y: Column) -> Column:
+        return _step(y, self.box.y_min, self.box.y_max, self.side)
+
+    def holding(self, x: Column, y: Column) -> Column:
+        """The tile of a point, or -1 if it is not inside the box."""
+        return F.when(self.box.holds(x, y), self.row(y) * self.side + self.column(x)).otherwise(-1)
+
+    def point(self, east: Column | float, north: Column | float) -> dict[str, Column]:
+        """``lon`` and ``lat`` at these shares of the width and height of ``tile``."""
+        box, tile = self.box, F.col("tile")
+        width, height = (box.x_max - box.x_min) / self.side, (box.y_max - box.y_min) / self.side
+        return {
+            "lon": box.x_min + (tile % self.side + east) * width,
+            "lat": box.y_min + (F.floor(tile / self.side) + north) * height,
+        }
+
 
 def outline_edges(outlines: DataFrame) -> DataFrame:
     """``name`` and ``edge`` for rows of ``name`` and ``vertices``, a ring of points ``x``, ``y``.
@@ -32,14 +73,14 @@ def with_outline(points: DataFrame, edges: DataFrame, city: City = CITY) -> Data
 
     An outline holds a point if an odd number of its edges pass strictly east of it. An edge
     includes its southern end but not its northern. ``points`` has ``lon`` and ``lat``.
+
+    In a tile that no edge touches, all points lie where its centre does, so only that is tested.
     """
 
     def band(latitude: str) -> Column:
-        bounds = city.bounds
-        position = f"({latitude} - {bounds.y_min}D) * {_BANDS / (bounds.y_max - bounds.y_min)}D"
-        return F.expr(f"int(least(greatest({position}, 0D), {_BANDS}D))")
+        return _step(F.col(latitude), city.bounds.y_min, city.bounds.y_max, _BANDS)
 
-    bands = (
+    bands = broadcast_if_small(
         edges.withColumn("band", F.explode(F.sequence(band("edge.y1"), band("edge.y2"))))
         .groupBy("band", "name")
         .agg(F.collect_list("edge").alias("edges"))
@@ -49,8 +90,22 @@ def with_outline(points: DataFrame, edges: DataFrame, city: City = CITY) -> Data
     crossing = "e.x1 + (lat - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)"
     passes = f"e.y1 <= lat AND lat < e.y2 AND lon < {crossing}"
     holding = f"filter(outlines, o -> size(filter(o.edges, e -> {passes})) % 2 = 1)"
-    filed = points.withColumn("band", band("lat")).join(broadcast_if_small(bands), "band", "left")
-    located = derive_once(filed, located=F.expr(f"get({holding}, 0).name"))
+    holder = F.expr(f"get({holding}, 0).name")
+
+    tiles = _Tiles(city.bounds, _LOCATING_TILES)
+    whole_tiles = broadcast_if_small(
+        _untouched_tiles(edges, tiles)
+        .withColumns(tiles.point(0.5, 0.5))
+        .withColumn("band", band("lat"))
+        .join(bands, "band", "left")
+        .select("tile", holder.alias("tile_holder"))
+    )
+    filed = (
+        points.join(whole_tiles, tiles.holding(F.col("lon"), F.col("lat")) == F.col("tile"), "left")
+        .withColumn("band", F.when(F.isnull("tile"), band("lat")))
+        .join(bands, "band", "left")
+    )
+    located = derive_once(filed, located=F.coalesce("tile_holder", holder))
     return located.select(*points.columns, "located")
 
 
@@ -58,16 +113,86 @@ def with_border_distance(
     points: DataFrame, edges: DataFrame, name: str, city: City = CITY
 ) -> DataFrame:
     """Add ``border_metres``: the least distance to the outline named in a column, or null."""
+    tiles = _Tiles(city.bounds, _DISTANCE_TILES)
+    candidates = (
+        _edges_that_may_be_nearest(edges, tiles, city)
+        .unionByName(edges.where("name IS NOT NULL").selectExpr("name", "-1 AS tile", "edge"))
+        .groupBy("tile", "name")
+        .agg(F.collect_set("edge").alias("edges"))
+        .groupBy("tile")
+        .agg(F.expr("map_from_entries(collect_list(struct(name, edges))) AS outlines"))
+    )
+    own = F.col("outlines")[F.col(name)]
+    shares = F.transform(own, lambda edge: _along(edge, city))
+    metres = F.zip_with(own, shares, lambda edge, along: F.hypot(*_offset(edge, along, city)))
+    return (
+        points.withColumn("tile", tiles.holding(F.col("lon"), F.col("lat")))
+        .join(broadcast_if_small(candidates), "tile", "left")
+        .select(*points.columns, F.array_min(metres).alias("border_metres"))
+    )
+
+
+def _untouched_tiles(edges: DataFrame, tiles: _Tiles) -> DataFrame:
+    """Each ``tile`` that lies clear of the bounding boxes of all edges."""
+    west, east = F.least("edge.x1", "edge.x2"), F.greatest("edge.x1", "edge.x2")
+    south, north = F.col("edge.y1"), F.col("edge.y2")
+    columns = F.sequence(tiles.column(west - _SLACK_DEGREES), tiles.column(east + _SLACK_DEGREES))
+    rows = F.sequence(tiles.row(south - _SLACK_DEGREES), tiles.row(north + _SLACK_DEGREES))
+    touched = (
+        edges.withColumn("column", F.explode(columns))
+        .withColumn("row", F.explode(rows))
+        .selectExpr(f"row * {tiles.side} + column AS tile")
+        .distinct()
+    )
+    every = edges.sparkSession.range(tiles.side**2).toDF("tile")
+    return every.join(F.broadcast(touched), "tile", "left_anti")
+
 
-    def metres(edge: Column) -> Column:
-        x, y = F.col("lon") - edge.x1, F.col("lat") - edge.y1
-        dx, dy = edge.x2 - edge.x1, edge.y2 - edge.y1
-        stretch = (city.metres_per_y / city.metres_per_x) ** 2
-        along = F.try_divide(x * dx + stretch * y * dy, dx * dx + stretch * dy * dy)
-        along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-        return F.hypot((x - along * dx) * city.metres_per_x, (y - along * dy) * city.metres_per_y)
-
-    rings = edges.groupBy(F.col("name").alias(name)).agg(F.collect_list("edge").alias("edges"))
-    return points.join(broadcast_if_small(rings), name, "left").select(
-        *points.columns, F.array_min(F.transform("edges", metres)).alias("border_metres")
+def _edges_that_may_be_nearest(edges: DataFrame, tiles: _Tiles, city: City) -> DataFrame:
+    """``name``, ``tile`` and each ``edge`` that may be the outline's nearest somewhere in the tile.
+
+    Edges are held against an anchor: a vertex of their outline near the tile's centre. The points
+    that are closer to a vertex than to an edge form a convex region. So an edge that loses to the
+    anchor at all four corners loses in the whole tile. Any other is listed once or more.
+    """
+    gap = city.metres(F.expr("lon - edge.x1"), F.expr("lat - edge.y1"))
+    anchors = checkpoint(
+        edges.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles.side**2 - 1))))
+        .withColumns(tiles.point(0.5, 0.5))
+        .groupBy("name", "tile")
+        .agg(F.min_by("edge.x1", gap).alias("x"), F.min_by("edge.y1", gap).alias("y"))
     )
+    edge = F.col("edge")
+    length = city.metres(edge.x2 - edge.x1, edge.y2 - edge.y1)
+    east, north = _offset(edge, _along(edge, city), city)
+    return (
+        anchors.selectExpr("*", "inline(array((0, 0), (0, 1), (1, 0), (1, 1))) AS (east, north)")
+        .withColumns(tiles.point(F.col("east"), F.col("north")))
+        .withColumn("reach", city.metres(F.expr("lon - x"), F.expr("lat - y")) * _SLACK_FACTOR)
+        .join(broadcast_if_small(edges, store=False), "name")
+        .where(gap <= F.col("reach") + length)
+        .where(F.nanvl(F.sqrt(east**2 + north**2), F.lit(0.0)) <= F.col("reach"))
+        .select("name", "tile", "edge")
+    )
+
+
+def _along(edge: Column, city: City) -> Column:
+    """How far along an edge, from 0 to 1, it comes nearest to ``lon`` and ``lat``."""
+    x, y = F.col("lon") - edge.x1, F.col("lat") - edge.y1
+    dx, dy = edge.x2 - edge.x1, edge.y2 - edge.y1
+    stretch = (city.metres_per_y / city.metres_per_x) ** 2
+    along = F.try_divide(x * dx + stretch * y * dy, dx * dx + stretch * dy * dy)
+    return F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+
+
+def _offset(edge: Column, along: Column, city: City) -> tuple[Column, Column]:
+    """The metres east and north to ``lon`` and ``lat`` from the point so far ``along`` an edge."""
+    x = F.col("lon") - edge.x1 - along * (edge.x2 - edge.x1)
+    y = F.col("lat") - edge.y1 - along * (edge.y2 - edge.y1)
+    return x * city.metres_per_x, y * city.metres_per_y
+
+
+def _step(value: Column, low: float, high: float, steps: int) -> Column:
+    """Which of so many equal steps from ``low`` to ``high`` holds the value, or is nearest."""
+    position = (value - low) * (steps / (high - low))
+    return F.least(F.greatest(position, F.lit(0.0)), F.lit(steps - 1.0)).cast("int")
