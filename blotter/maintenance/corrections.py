@@ -12,6 +12,7 @@ from blotter.operators.joins import broadcast_if_small, without_keys
 from blotter.operators.typed import with_calendar
 from blotter.schema import RECORD_COLUMNS
 from blotter.sources.versioned import Commit, VersionedTable
+from blotter.workspace import checkpoint
 
 _COUNT_KEYS = ("year", "month", "category")
 _APPLIED_COLUMNS = ("record_id", "message_id", "sent_at", "change_kind", "date_text", "category")
@@ -27,14 +28,18 @@ def as_uncorrected(records: DataFrame) -> DataFrame:
     )
 
 
-def apply_messages(stored: DataFrame, feed: DataFrame) -> DataFrame:
+def apply_messages(stored: DataFrame, feed: DataFrame, named: DataFrame | None = None) -> DataFrame:
     """Let each record's latest message take the place of all its rows. Deletes stay as rows.
 
     An update of an unknown record inserts it, and a later update undoes a delete. Rows that no
     message names stay as they are.
+
+    Args:
+        named: The feed's ``record_id`` values, if the caller has stored them already.
     """
     corrected = stored.where("message_id IS NOT NULL").union(feed.select(*stored.columns))
-    untouched = without_keys(stored.where("message_id IS NULL"), feed, "record_id")
+    uncorrected, keys = stored.where("message_id IS NULL"), feed if named is None else named
+    untouched = without_keys(uncorrected, keys, "record_id", store=named is None)
     return latest_messages(corrected).unionByName(untouched)
 
 
@@ -64,24 +69,35 @@ class CorrectedRecords:
         self._compact_share = compact_share
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply a feed as ``apply_messages`` does. A stop leaves the old content or the new."""
-        self._table.append(latest_messages(feed.select(*self._originals.columns)))
+        """Apply a feed as ``apply_messages`` does. A stop leaves the old content or the new.
+
+        The feed's ids are read before its messages, so it must be the same both times.
+        """
+        messages = feed.select(*self._originals.columns)
         base, deltas = self._base_and_deltas()
-        changed = self._table.read_commits(deltas)
-        too_many = len(deltas) >= self._compact_after
-        if too_many or changed.count() > self._compact_share * base.count():
-            self._table.replace(apply_messages(base, changed))
+        earlier = self._table.read_commits(deltas) if deltas else messages.limit(0)
+        newly_named = checkpoint(messages.select("record_id").distinct())
+        named = earlier.select("record_id").union(newly_named)
+        if named.count() > self._compact_share * base.count():
+            # A delta would be superseded at once, so the feed goes straight into the whole table.
+            self._table.replace(apply_messages(base, earlier.union(messages), named))
+            return
+        self._table.append(latest_messages(messages))
+        if len(deltas) + 1 >= self._compact_after:
+            self._table.replace(self._with_deltas_applied())
 
     def read(self) -> DataFrame:
         """The current records."""
-        base, deltas = self._base_and_deltas()
-        rows = apply_messages(base, self._table.read_commits(deltas)) if deltas else base
-        return rows.where(NOT_DELETED).select(*RECORD_COLUMNS)
+        return self._with_deltas_applied().where(NOT_DELETED).select(*RECORD_COLUMNS)
 
     def superseded(self) -> list[str]:
         """Paths of all that came before the last compaction, for a retention policy."""
         return self._table.superseded()
 
+    def _with_deltas_applied(self) -> DataFrame:
+        base, deltas = self._base_and_deltas()
+        return apply_messages(base, self._table.read_commits(deltas)) if deltas else base
+
     def _base_and_deltas(self) -> tuple[DataFrame, list[Commit]]:
         commits = self._table.live_commits()
         if commits and commits[0].kind == "replace":

@@ -36,12 +36,16 @@ def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
     return _marked(frame, rows * (16 + 8 * len(frame.columns)))
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, key: str, store: bool = True) -> DataFrame:
     """The rows whose ``key`` does not occur in ``keys``. A null key never does.
 
     If the keys are too many to broadcast, only the rows that may have one of them are shuffled.
+
+    Args:
+        store: Checkpoint the distinct keys. Turn this off for keys that are stored already and
+            have few repeats.
     """
-    named = checkpoint(keys.select(key).distinct())
+    named = checkpoint(keys.select(key).distinct()) if store else keys.select(key)
     if _measured(named) <= _broadcast_limit(named):
         return rows.join(F.broadcast(named), key, "left_anti").select(*rows.columns)
     clear, doubtful = sift(rows, named, key)
