@@ -1,6 +1,6 @@
 """From the published records, their corrections and CSV exports to one analysis-ready table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.analyses.addresses import usual_positions
@@ -75,7 +75,8 @@ class CuratedRecords:
         dropped = repeated.selectExpr("address", "lon AS x", "lat AS y", "1 - received AS count")
         usual = usual_positions(positions.unionByName(dropped), city, weight="count")
         gathered = _judged(_with_filled(aside, usual), districts, city)
-        in_place = _judged(settled.withColumn("filled", F.lit(False)), districts, city)
+        unfilled = settled.withColumn("filled", F.lit(False))
+        in_place = _judged(unfilled, districts, city, placed=F.col("placed"))
         curated = in_place.union(gathered.hint("rebalance", *_DIVISIONS))
 
         [(received,)] = runs.selectExpr("coalesce(sum(count), 0)").collect()
@@ -146,10 +147,12 @@ def _split_strays(rows: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFram
     return sift_copies(counted, _IDENTITY, also=~F.col("placed") | F.isnull("count"))
 
 
-def _judged(records: DataFrame, districts: DataFrame, city: City) -> DataFrame:
+def _judged(
+    records: DataFrame, districts: DataFrame, city: City, placed: Column | None = None
+) -> DataFrame:
     """Add ``reasons``, ``hour`` and ``verdict``."""
     verdict = F.when(F.col("reasons") == NO_FAULTS, "published").otherwise("quarantined")
-    checked = with_reasons(records.drop("placed"), districts, city)
+    checked = with_reasons(records, districts, city, placed).drop("placed")
     return checked.withColumns({"hour": parse_hour("time_text"), "verdict": verdict})
 
 

@@ -39,17 +39,17 @@ def repair(records: DataFrame, city: City = CITY) -> DataFrame:
         _weekday=_spelled_weekday(),
     )
     derived = derive_once(derived, _full_date=_with_century("_date", "_weekday"))
-    derived = derive_once(derived, _day=parse_date("_full_date"), _position=_position(city))
+    derived = derive_once(derived, _position=_position(city))
     address = F.regexp_replace(_label("address"), r"\b(\d+) BLOCK OF\b", "$1 Block of")
-    streets = F.sort_array(F.split(address, " +/ +"))
+    corner = F.array_join(F.sort_array(F.split(address, " +/ +")), " / ")
     repaired = {
         "category": _label("category"),
         "dayofweek": F.coalesce("_weekday", "dayofweek"),
-        "date_text": F.nvl2("_day", "_full_date", "date_text"),
-        "time_text": F.when(is_clock_time("_time"), F.col("_time")).otherwise(F.col("time_text")),
+        "date_text": _replaced("date_text", "_full_date", parse_date("_full_date").isNotNull()),
+        "time_text": _replaced("time_text", "_time", is_clock_time("_time")),
         "pddistrict": _label("pddistrict"),
         "resolution": _label("resolution"),
-        "address": F.array_join(streets, " / "),
+        "address": F.when(F.col("address").contains("/"), corner).otherwise(address),
         "x": F.coalesce("_position.x", "x"),
         "y": F.coalesce("_position.y", "y"),
         "location_text": F.expr(
@@ -72,7 +72,8 @@ def _spelled_weekday() -> Column:
     """The weekday of which ``dayofweek`` has at least the first three letters; else null."""
     text = F.initcap(F.trim("dayofweek"))
     names = (F.when(F.lit(name).startswith(text), name) for name in WEEKDAYS)
-    return F.when(F.length(text) >= 3, F.coalesce(*names))
+    stated = F.col("dayofweek")
+    return F.when(stated.isin(*WEEKDAYS), stated).when(F.length(text) >= 3, F.coalesce(*names))
 
 
 def _with_century(date_text: str, weekday: str) -> Column:
@@ -89,6 +90,12 @@ def _rewritten(column: str, is_valid: Column, rewrites: tuple[tuple[str, str], .
     return F.when(is_valid, F.col(column)).otherwise(text)
 
 
+def _replaced(column: str, rewrite: str, is_valid: Column) -> Column:
+    """The rewrite if it is valid, else the column. One that changed nothing is not tested."""
+    old, new = F.col(column), F.col(rewrite)
+    return F.when((new != old) & is_valid, new).otherwise(old)
+
+
 def _position(city: City) -> Column:
     """The texts ``x`` and ``y`` of the first reading that lies in the city; null if none does."""
     x, y, lon, lat = F.trim("x"), F.trim("y"), F.col("lon"), F.col("lat")

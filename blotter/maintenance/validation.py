@@ -1,6 +1,6 @@
 """Sorting records into accepted and quarantined ones before analysis."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import CITY, City
@@ -12,22 +12,30 @@ from blotter.sources.versioned import VersionedTable
 NO_FAULTS = "ok"
 
 
-def with_reasons(records: DataFrame, districts: DataFrame, city: City = CITY) -> DataFrame:
+def with_reasons(
+    records: DataFrame, districts: DataFrame, city: City = CITY, placed: Column | None = None
+) -> DataFrame:
     """Add ``reasons``: a record's faults joined by commas, or ``ok``. A missing value is a fault.
 
     The weekday is only tested against a good date.
+
+    Args:
+        placed: Whether ``x`` and ``y`` lie in the city, if that is known. They are then not parsed.
     """
+    typed = with_day(records)
+    if placed is None:
+        typed, placed = with_position(typed), city.bounds.holds("lon", "lat")
     passes = {
         "bad_category": ~is_blank("category"),
         "bad_date": F.isnotnull("day"),
         "bad_district": F.col("listed"),
-        "bad_position": city.bounds.holds("lon", "lat"),
+        "bad_position": placed,
         "bad_time": is_clock_time("time_text"),
         "bad_weekday": F.isnull("day") | (F.col("dayofweek") == weekday_name("day")),
     }
     faults = (F.when(passed, None).otherwise(fault) for fault, passed in passes.items())
     return (
-        with_listed(with_position(with_day(records)), districts)
+        with_listed(typed, districts)
         .select(*records.columns, F.concat_ws(",", *faults).alias("reasons"))
         .replace("", NO_FAULTS, "reasons")
     )

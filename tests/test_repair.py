@@ -1,5 +1,7 @@
 """Repairs undo known damage and touch nothing else. The damage is made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from blotter.maintenance.repair import repair
 from blotter.maintenance.validation import with_reasons
 from blotter.plans.quality import repair_records
@@ -64,6 +66,19 @@ def test_a_clean_block_address_keeps_its_spelling(spark):
     assert_same_rows(rows(repaired.select("address", "repairs")), expected)
 
 
+def test_a_clean_weekday_is_not_respelled_and_a_block_address_is_not_split(spark, monkeypatch):
+    needless = F.raise_error("a clean value was worked on")
+    monkeypatch.setattr(F, "initcap", lambda *_: needless.cast("string"))
+    monkeypatch.setattr(F, "split", lambda *_: needless.cast("array<string>"))
+    assert rows(repair(frame(spark, [record()]))) == [(*record().values(), "")]
+
+
+def test_only_a_slash_between_spaces_makes_a_corner(spark):
+    cases = {None: None, "": "", " ": "", "/": "/", "b/a": "B/A", "b  / a": "A / B", "b /": "B /"}
+    repaired = repair(frame(spark, [record(address=text, descript=text) for text in cases]))
+    assert dict(rows(repaired.select("descript", "address"))) == cases
+
+
 def test_repairing_twice_changes_nothing_more(spark, data_dir):
     again = repair(repair_records(spark, data_dir).drop("repairs"))
     assert again.where("repairs = ''").count() == read_incidents(spark, data_dir).count()

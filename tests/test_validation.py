@@ -1,8 +1,11 @@
 """Validation hands each row to its table as it comes, so a task never has to hold its input."""
 
-from blotter.maintenance.validation import ValidatedRecords
+from pyspark.sql import functions as F
+
+from blotter.maintenance.validation import ValidatedRecords, with_reasons
 from blotter.schema import TABLE_SCHEMAS
 from tests.builders import as_arrow, frame, record
+from tests.compare import assert_same_rows, physical_plan, rows
 
 
 def test_both_tables_are_being_written_before_the_input_ends(spark, tmp_path):
@@ -20,3 +23,12 @@ def test_both_tables_are_being_written_before_the_input_ends(spark, tmp_path):
     tables = ValidatedRecords(spark, tmp_path / "t")
     tables.validate(records, frame(spark, [{"pddistrict": "MISSION"}], "districts"))
     assert 0 < tables.accepted().count() == tables.quarantined().count() < 1000 * most_batches
+
+
+def test_a_position_that_is_judged_already_is_not_parsed_again(spark):
+    records = frame(spark, [record(), record(x="0"), record(x=None), dict.fromkeys(record())] * 2)
+    districts = frame(spark, [{"pddistrict": "MISSION"}], "districts")
+    parsed = with_reasons(records, districts)
+    told = with_reasons(records, districts, placed=F.col("x") != "0")
+    assert "lon#" in physical_plan(parsed) and "lon#" not in physical_plan(told)
+    assert_same_rows(rows(told), rows(parsed))
